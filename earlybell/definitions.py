@@ -1,12 +1,14 @@
 """Plain SQL definitions of the jobs' results, in DuckDB's dialect.
 
-Beside a job's code lies a ``.sql`` file that states the same result with no regard for scale.
-The tests compare the two. A file may build on others, which it names in a ``-- uses:`` line.
+Beside a job's code lies a ``.sql`` file that states the same result for the default settings, with
+no regard for scale. The tests compare the two. A file may build on others, which it names in a
+``-- uses:`` line.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
@@ -14,21 +16,18 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
-def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+def statements(folder: Path = Path(__file__).parent) -> Mapping[str, str]:
+    """The SQL files under a folder, by name."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.rglob("*.sql"))}
 
 
-def _used_by(name: str) -> list[str]:
-    direct = [used for line in _USES.findall(_statements()[name]) for used in line.split(", ")]
-    return list(dict.fromkeys(step for used in direct for step in [*_used_by(used), used]))
-
-
-def defined_names() -> list[str]:
-    """The results that have a SQL definition."""
-    return sorted(_statements())
+def definition(name: str, known: Mapping[str, str] | None = None) -> str:
+    """One self-contained statement for ``name``, over views named like the input tables."""
+    known = known or statements()
 
+    def steps_to(result: str) -> list[str]:
+        used = [step for line in _USES.findall(known[result]) for step in line.split(", ")]
+        return [*(earlier for step in used for earlier in steps_to(step)), result]
 
-def definition(name: str) -> str:
-    """One self-contained statement for ``name``, over views named like the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in [*_used_by(name), name])
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{known[step]})" for step in dict.fromkeys(steps_to(name)))
     return f"WITH {steps}\nSELECT * FROM {name}"
