@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -25,3 +26,9 @@ def all_jobs() -> dict[str, Job]:
     for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
         importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
+
+
+def required_arguments(function: Job) -> list[str]:
+    """What a job needs besides the session and the data folder."""
+    parameters = list(inspect.signature(function).parameters.values())[2:]
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

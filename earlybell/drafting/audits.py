@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.drafting.protocol import MESSAGE_WORD_LIMIT, SUMMARY_SENTENCES
 from earlybell.drafting.replies import read_logged_batches
 
-SUMMARY_SENTENCES = 2
-MESSAGE_WORD_LIMIT = 100
-
 _SENTENCE_END = r"(?<![.!?])[.!?]++(?=[ \t\r\n]|\z)"
 _WORD = r"[^ \t\r\n]+"
 
@@ -24,10 +22,11 @@ def coverage_gaps(batches: DataFrame) -> DataFrame:
     """Per accepted batch, the students that its reply omitted, invented or repeated."""
     ids = F.struct(F.array_distinct("student_ids").alias("asked"), F.sort_array("items.student_id").alias("returned"))
     asked, returned = F.array_compact("asked"), F.col("returned")
+    repeats = F.filter(returned, lambda student, place: student == F.get(returned, place - 1))
     gaps = {
         "omitted_ids": F.sort_array(F.array_except(asked, returned)),
         "unknown_ids": F.sort_array(F.array_except(returned, asked)),
-        "repeated_ids": F.array_distinct(F.filter(returned, lambda student, place: student == F.get(returned, place - 1))),
+        "repeated_ids": F.array_distinct(repeats),
     }
     return (
         batches.select("batch_id", F.inline(_if_accepted(F.array(ids))))

@@ -29,8 +29,8 @@ def batch_students(scored: DataFrame, batch_size: int) -> DataFrame:
 def build_requests(scored: DataFrame, batch_size: int) -> DataFrame:
     """One row per batch, with its students as a JSON ``payload`` in slot order."""
     slots = F.sort_array(F.collect_list(F.struct("slot", F.struct(*REQUEST_FIELDS).alias("student"))))
-    batches = batch_students(scored, batch_size).groupBy("campus_id", "batch_no").agg(slots["student"].alias("students"))
-    return batches.select(
+    batches = batch_students(scored, batch_size).groupBy("campus_id", "batch_no")
+    return batches.agg(slots["student"].alias("students")).select(
         "campus_id",
         "batch_no",
         F.size("students").alias("student_count"),

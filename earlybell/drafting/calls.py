@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
-from earlybell.drafting import protocol
+from earlybell.drafting import language_model, protocol
 from earlybell.drafting.batches import REQUEST_FIELDS, build_requests
 from earlybell.drafting.protocol import Exchange, Service, ask
 from earlybell.drafting.replies import USAGE_COLUMNS, judge_batches, student_answers, total_usage
@@ -31,8 +31,9 @@ from earlybell.storage.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
-# The protocol travels with the task, so executors need no copy of this library.
+# These two modules travel with the task, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(protocol)
+cloudpickle.register_pickle_by_value(language_model)
 
 WAVE_REQUESTS = 50_000
 MAX_WAVES = 100

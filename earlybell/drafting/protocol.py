@@ -1,6 +1,6 @@
 """What a drafting service looks like to this library: any picklable ``Request -> Reply`` function.
 
-This is the only drafting code that runs in Python workers.
+Apart from the service itself, this is the only drafting code that runs in Python workers.
 """
 
 from __future__ import annotations
@@ -8,6 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+# What a reply must say about each student, and the rules that the request sets for the texts.
+ITEM_FIELDS = ("student_id", "facilitator_summary", "whatsapp_message")
+SUMMARY_SENTENCES = 2
+MESSAGE_WORD_LIMIT = 100
+
 
 class Request(NamedTuple):
     """One attempt to have a batch drafted.

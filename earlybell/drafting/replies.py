@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.drafting.protocol import ITEM_FIELDS
 from earlybell.functions.numbers import total
 from earlybell.sources.tables import CALLS, read_table
 
-ITEM_FIELDS = ("student_id", "facilitator_summary", "whatsapp_message")
 USAGE_COLUMNS = ("api_calls", "input_tokens", "output_tokens", "fallbacks")
 ATTEMPT_COLUMNS = ("attempt", "error_kind", "stop_reason", "input_tokens", "output_tokens", "content")
 

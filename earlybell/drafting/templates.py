@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earlybell.functions.numbers import round_half_even
 from earlybell.scoring.risk import has_level, is_at_risk, read_scored
-from earlybell.settings import COURSE, Settings
+from earlybell.settings import Settings
 from earlybell.sources.tables import TEMPLATES, read_table
 
 DRAFT_COLUMNS = ("facilitator_summary", "whatsapp_message", "generated_by", "llm_error_reason")
@@ -27,15 +27,36 @@ class Template(NamedTuple):
 
 Templates = Mapping[str, Template]
 
-# The fields that a template may hold. Java's formatter rounds halves up, so values are rounded first.
+_FIGURES = (
+    "score {risk_score}, in class on {attendance_rate:.0%} of days, {avg_practice_questions:.1f} questions a day, "
+    "trend {trend_direction}, last note {days_since_last_note:.0f} days ago"
+)
+DEFAULT_TEMPLATES: Templates = {
+    "CRITICAL": Template(
+        "{student_id} cannot wait: " + _FIGURES + ". {recommended_action}.",
+        "Hello! We have missed your child in class and would like to help them catch up. May we ring you today?",
+    ),
+    "HIGH": Template(
+        "{student_id} is slipping: " + _FIGURES + ". {recommended_action}.",
+        "Hello! A little extra support would do your child good before the next quiz. When could we talk this week?",
+    ),
+}
+
+
+def _fixed(value: Column, decimals: int) -> Column:
+    """Java's formatter takes halves up, so the value is rounded before it is formatted."""
+    return F.format_string(f"%.{decimals}f", round_half_even(value, decimals))
+
+
+# The fields that a template may hold, and the text that each stands for.
 _FIELDS: dict[str, Callable[[], Column]] = {
     "{student_id}": lambda: F.col("student_id"),
     "{trend_direction}": lambda: F.col("trend_direction"),
     "{recommended_action}": lambda: F.col("recommended_action"),
     "{risk_score}": lambda: F.col("risk_score").cast("string"),
-    "{attendance_rate:.0%}": lambda: F.format_string("%.0f%%", F.rint(F.col("attendance_rate") * 100)),
-    "{avg_practice_questions:.1f}": lambda: F.format_string("%.1f", round_half_even(F.col("avg_practice_questions"), 1)),
-    "{days_since_last_note:.0f}": lambda: F.col("days_since_last_note").cast("int").cast("string"),
+    "{attendance_rate:.0%}": lambda: F.concat(_fixed(F.col("attendance_rate") * 100, 0), F.lit("%")),
+    "{avg_practice_questions:.1f}": lambda: _fixed(F.col("avg_practice_questions"), 1),
+    "{days_since_last_note:.0f}": lambda: _fixed(F.col("days_since_last_note"), 0),
 }
 _ANY_FIELD = re.compile(f"({'|'.join(map(re.escape, _FIELDS))})")
 

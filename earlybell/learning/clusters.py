@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
@@ -26,7 +26,7 @@ Centre = Sequence[float]
 def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add each point's ``cluster``, counted from 1, with its ``centre`` and the ``distance`` to it."""
 
-    def distance(centre: Centre):
+    def distance(centre: Centre) -> Column:
         gaps = [F.col(name) - coordinate for name, coordinate in zip(COMPONENT_COLUMNS, centre)]
         return F.sqrt(sum(gap * gap for gap in gaps))
 
@@ -52,11 +52,11 @@ def find_centres(points: DataFrame, clusters: int, seed: int) -> list[Centre]:
     vectors = points.withColumn("features", array_to_vector(F.array(*COMPONENT_COLUMNS)))
     model = KMeans(k=clusters, weightCol="count", seed=seed, tol=SETTLED_WITHIN / 2, maxIter=100).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
+    mean = F.array(*(F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in COMPONENT_COLUMNS))
+    farthest = F.max(F.struct("distance", F.array(*COMPONENT_COLUMNS).alias("point")))
     while True:
-        found = with_nearest_centre(points, centres).groupBy("centre").agg(
-            F.array(*(F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in COMPONENT_COLUMNS)).alias("mean"),
-            F.max(F.struct("distance", F.array(*COMPONENT_COLUMNS).alias("point"))).alias("farthest"),
-        ).collect()
+        members = with_nearest_centre(points, centres).groupBy("centre")
+        found = members.agg(mean.alias("mean"), farthest.alias("farthest")).collect()
         if len(found) < clusters:
             centres = [*(cluster.centre for cluster in found), max(cluster.farthest for cluster in found).point]
         elif all(math.dist(cluster.centre, cluster.mean) <= SETTLED_WITHIN for cluster in found):

@@ -102,6 +102,12 @@ def predict(model: PipelineModel, students: DataFrame, name: str) -> DataFrame:
     return estimated.select(*students.columns, estimate.alias(name))
 
 
+def _read_profiles(spark: SparkSession, data_dir: str, settings: Settings, label: str) -> DataFrame:
+    held_out, features = is_held_out().alias("held_out"), profile_features(settings).alias("features")
+    tracked = read_tracked(spark, data_dir, settings)
+    return materialize(tracked.select("student_id", "risk_score", held_out, label, features))
+
+
 def _classifier(prior: float, rows: int) -> LogisticRegression:
     return LogisticRegression(regParam=prior / rows, probabilityCol="estimate", tol=1e-5)
 
@@ -110,6 +116,12 @@ def _held_out_auc(predicted: DataFrame, label: str) -> dict[str, object]:
     return area_under_curve(predicted.where("held_out"), ["probability"], label).drop("signal").first().asDict()
 
 
+def _held_out_error(predicted: DataFrame) -> dict[str, object]:
+    error = F.col("predicted_score") - F.col("quiz2_score")
+    figures = F.count(error).alias("students"), F.sqrt(F.avg(error * error)).alias("rmse")
+    return predicted.where("held_out").agg(*figures).first().asDict()
+
+
 def _save(spark: SparkSession, model: PipelineModel, quality: Mapping[str, object], path: str) -> None:
     model.write().overwrite().save(f"{path}/model")
     files.write_text(spark, f"{path}/quality.json", json.dumps(quality, indent=2))
@@ -121,8 +133,7 @@ def reengagement_model(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from past outreach which students re-engage when contacted, and score everyone."""
-    columns = ("student_id", "risk_score", is_held_out().alias("held_out"), "re_engaged")
-    students = materialize(read_tracked(spark, data_dir, settings).select(*columns, profile_features(settings).alias("features")))
+    students = _read_profiles(spark, data_dir, settings, "re_engaged")
     model = train(students, "re_engaged", lambda rows: [_classifier(PROFILE_PRIOR, rows)], blind_guess=0.5)
     predicted = predict(model, students, "probability").drop("features")
     _save(spark, model, _held_out_auc(predicted, "re_engaged"), f"{output_folder(spark, output_dir)}/reengagement")
@@ -138,16 +149,12 @@ def quiz_score_forecast(
     def stages(rows: int) -> list[Estimator]:
         return [LinearRegression(regParam=PROFILE_PRIOR / rows, solver="normal", predictionCol="estimate")]
 
-    columns = ("student_id", is_held_out().alias("held_out"), "quiz2_score")
-    students = materialize(read_tracked(spark, data_dir, settings).select(*columns, profile_features(settings).alias("features")))
+    students = _read_profiles(spark, data_dir, settings, "quiz2_score").drop("risk_score")
     model = train(students, "quiz2_score", stages, blind_guess=50)
-    forecast = F.col("predicted_score")
-    predicted = predict(model, students, "predicted_score").withColumn("predicted_score", clip(forecast, 0, 100))
-
-    error = forecast - F.col("quiz2_score")
-    quality = predicted.where("held_out").agg(F.count(error).alias("students"), F.sqrt(F.avg(error * error)).alias("rmse"))
-    _save(spark, model, quality.first().asDict(), f"{output_folder(spark, output_dir)}/quiz_forecast")
-    return predicted.drop("features")
+    unbounded = predict(model, students, "predicted_score").drop("features")
+    predicted = unbounded.withColumn("predicted_score", clip(F.col("predicted_score"), 0, 100))
+    _save(spark, model, _held_out_error(predicted), f"{output_folder(spark, output_dir)}/quiz_forecast")
+    return predicted
 
 
 @job

@@ -28,11 +28,10 @@ def area_under_curve(rows: DataFrame, signals: Sequence[str], label: str) -> Dat
     No pair is formed: rows are counted per value, at six decimals, and each value's positives
     beat the running total of the negatives below it. Rows with a null label are left out.
     """
-    values = (F.struct(F.lit(name).alias("signal"), F.rint(F.col(name) * 1e6).cast("bigint").alias("value")) for name in signals)
     counts = materialize(
         rows.where(F.isnotnull(label))
-        .select(label, F.inline(F.array(*values)))
-        .groupBy("signal", "value")
+        .unpivot(label, list(signals), "signal", "reading")
+        .groupBy("signal", F.rint(F.col("reading") * 1e6).cast("bigint").alias("value"))
         .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
     )
     ranked = with_running_total(counts, ["signal"], "value", F.col("negatives"), "negatives_so_far")
@@ -49,7 +48,9 @@ def sweep_thresholds(tracked: DataFrame) -> DataFrame:
     """Workload, precision and recall at every whole threshold, from one count per whole score."""
     disengaged = F.col("disengaged")
     counts = tracked.groupBy(F.floor("risk_score").cast("int").alias("threshold")).agg(
-        F.count("*").alias("students"), F.count_if(disengaged).alias("positives"), F.count_if(~disengaged).alias("negatives")
+        F.count("*").alias("students"),
+        F.count_if(disengaged).alias("positives"),
+        F.count_if(~disengaged).alias("negatives"),
     )
     thresholds = tracked.sparkSession.range(101, numPartitions=1).select(F.col("id").cast("int").alias("threshold"))
     from_top = Window.orderBy(F.desc("threshold"))

@@ -43,7 +43,8 @@ def _is_flat(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest node around it."""
-    around = with_group_figures(_both_ways(links), ["node"], F.min("neighbour").alias("smallest"), spread_by=["neighbour"])
+    smallest = F.min("neighbour").alias("smallest")
+    around = with_group_figures(_both_ways(links), ["node"], smallest, spread_by=["neighbour"])
     larger = around.where(F.col("neighbour") > F.col("node"))
     return larger.select("neighbour", F.least("node", "smallest")).toDF("node", "root").distinct()
 

@@ -59,10 +59,10 @@ def _shorter_length() -> Column:
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     """Move each entry into one bucket per segment that it might share, and take that segment out."""
-    part, shift, length = F.col("part"), F.col("shift"), _shorter_length()
+    part, shift, surplus, length = F.col("part"), F.col("shift"), F.col("surplus"), _shorter_length()
     # Some unchanged segment has at most `part` edits before it and the remaining ones after it.
     edits_after = max_edits - part
-    shifts = F.sequence(F.greatest(-part, F.col("surplus") - edits_after), F.least(part, F.col("surplus") + edits_after))
+    shifts = F.sequence(F.greatest(-part, surplus - edits_after), F.least(part, surplus + edits_after))
     start, end = (F.floor(length * bound / (max_edits + 1)).cast("int") + shift for bound in (part, part + 1))
     return (
         entries.where(length >= 0)

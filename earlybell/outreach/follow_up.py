@@ -57,7 +57,8 @@ def minutes_around_notes(roster: DataFrame, metrics: DataFrame, notes: DataFrame
 
     def minutes(direction: int) -> Column:
         day = F.datediff("note_date", F.lit(start))
-        return F.coalesce(sum(F.get("minutes", day + direction * step) for step in range(1, EFFECT_DAYS + 1)), F.lit(0.0))
+        neighbours = (F.get("minutes", day + direction * step) for step in range(1, EFFECT_DAYS + 1))
+        return F.coalesce(sum(neighbours), F.lit(0.0))
 
     return (
         note_days.join(roster, "student_id", "left_semi")
@@ -73,7 +74,8 @@ def outreach_rate(
 ) -> DataFrame:
     """Measure the share of students who failed the quiz and have since been followed up."""
     exports, outcomes = Exports.from_tables(spark, data_dir), read_table(spark, data_dir, OUTCOMES)
-    return follow_up_rates(scored_students(exports, settings), exports.notes_to_match, outcomes, quiz_day, settings.as_of)
+    scored = scored_students(exports, settings)
+    return follow_up_rates(scored, exports.notes_to_match, outcomes, quiz_day, settings.as_of)
 
 
 @job

@@ -28,9 +28,10 @@ _SCHEMA = (
 def score_campuses(exports: Exports, campuses: Sequence[str], settings: Settings) -> DataFrame:
     """Score only these campuses. The metrics of all others are dropped before they are parsed."""
     roster = materialize(exports.roster.where(F.col("campus_id").isin(*campuses)))
-    own = salted_join(exports.to_match(METRICS), roster.select("student_id"), ["student_id"], "left_semi", spread_by=["line_no"])
+    key = exports.student_key
+    own = salted_join(exports.to_match(METRICS), roster.select(*key), key, "left_semi", spread_by=["line_no"])
     metrics = materialize(typed_metrics(own).drop("metric_date"))
-    return with_risk(join_students(roster, metrics, exports.notes_to_match, ["student_id"]), settings)
+    return with_risk(join_students(roster, metrics, exports.notes_to_match, key), settings)
 
 
 class CampusScores:
@@ -45,7 +46,8 @@ class CampusScores:
         if campuses is None:
             scored = scored_students(exports, settings)
         else:
-            scored, stored = score_campuses(exports, campuses, settings), stored.where(F.col("campus_id").isin(*campuses))
+            scored = score_campuses(exports, campuses, settings)
+            stored = stored.where(F.col("campus_id").isin(*campuses))
         rows = scored.withColumn("as_of", F.lit(settings.as_of)).join(stored.select("student_id"), "student_id", "full")
         self.table.upsert(f"{settings.as_of}-{uuid4().hex}", rows, remove_where=F.isnull("as_of"))
 

@@ -140,16 +140,6 @@ def load_exports(spark: SparkSession, exports: Exports) -> dict[str, DataFrame]:
     return run_together(spark, {table: partial(exports.raw, table) for table in EXPORT_COLUMNS})
 
 
-def ingest(spark: SparkSession, exports: Exports, folder: str) -> DataFrame:
-    """The first step alone: write the student table and the quality events, and return the former."""
-    load_exports(spark, exports)
-    writes = {
-        STUDENTS: lambda: save_table(student_table(exports).select(*STUDENT_COLUMNS), f"{folder}/{STUDENTS}"),
-        "events": lambda: write_events(exports, folder),
-    }
-    return run_together(spark, writes)[STUDENTS]
-
-
 def list_outputs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
     """Count the records of a successful run's outputs, as they are on storage."""
     single = [
@@ -159,7 +149,20 @@ def list_outputs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
         for name, key in _OUTPUT_KEYS.items()
     ]
     campuses = campus_list_locations(outputs[CAMPUS_LISTS], folder)
-    return stack([*single, campuses.withColumn("output_key", F.concat(F.lit("campus_"), "campus_id")).drop("campus_id")])
+    campus_key = F.concat(F.lit("campus_"), "campus_id").alias("output_key")
+    return stack([*single, campuses.select(campus_key, "row_count", "location")])
+
+
+@job
+def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read, clean and join the three CSV exports; write the student table and the quality events."""
+    exports, folder = Exports.from_csv(spark, data_dir), output_folder(spark, output_dir)
+    load_exports(spark, exports)
+    writes = {
+        STUDENTS: lambda: save_table(student_table(exports).select(*STUDENT_COLUMNS), f"{folder}/{STUDENTS}"),
+        "events": lambda: write_events(exports, folder),
+    }
+    return run_together(spark, writes)[STUDENTS]
 
 
 @job
@@ -167,8 +170,8 @@ def publish_outputs(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job with drafting switched off, and list what it wrote."""
-    folder = output_folder(spark, output_dir)
-    result = DailyRun(spark, Exports.from_tables(spark, data_dir), read_templates(spark, data_dir), folder, settings).run()
+    exports, folder = Exports.from_tables(spark, data_dir), output_folder(spark, output_dir)
+    result = DailyRun(spark, exports, read_templates(spark, data_dir), folder, settings).run()
     if result.error:
         raise result.error
     if not result.outputs:

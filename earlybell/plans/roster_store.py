@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlybell.catalog import job
 from earlybell.functions.cells import as_text, is_blank
 from earlybell.ingest.exports import typed_roster
-from earlybell.sources.tables import ROSTER, ROSTER_DETAILS, SCHEMAS
+from earlybell.sources.tables import ROSTER, ROSTER_DETAILS, SCHEMAS, read_table
 from earlybell.storage.keyed_table import KeyedTable
 
 _STUDENT_SCHEMA = ", ".join(
@@ -39,3 +40,11 @@ class RosterStore:
         self.quarantine.upsert(label, records.where(blank).withColumn("student_id", as_text("student_id")).distinct())
         delivered = _latest(records.where(~blank).withColumn("first_line_no", F.col("line_no")))
         self.students.merge(label, delivered, lambda new, stored: _latest(new.unionByName(stored)))
+
+
+@job
+def apply_roster_delivery(spark: SparkSession, data_dir: str, output_dir: str, label: str) -> DataFrame:
+    """Upsert the roster records of a data folder into the stored roster."""
+    store = RosterStore(spark, output_dir)
+    store.apply(label, read_table(spark, data_dir, ROSTER))
+    return store.students.read()

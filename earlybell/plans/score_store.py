@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlybell.catalog import job
 from earlybell.functions.cells import is_blank
 from earlybell.ingest.activity import merge_summaries, summarize_metrics, summarize_notes
-from earlybell.ingest.exports import typed_metrics, typed_notes
+from earlybell.ingest.exports import Exports, typed_metrics, typed_notes
 from earlybell.ingest.students import with_activity
 from earlybell.operators.rows import stack
 from earlybell.scoring.risk import with_risk
-from earlybell.settings import Settings
+from earlybell.settings import COURSE, Settings
+from earlybell.sources.tables import METRICS, NOTES
 from earlybell.storage.keyed_table import KeyedTable
 
 _ACTIVITY_SCHEMA = """
@@ -62,3 +64,13 @@ class ScoreStore:
         """Upsert the scores of ``students``; those without a summary are scored as inactive."""
         active = with_activity(students.select("student_id", "campus_id"), summaries, ["student_id"])
         self.scores.upsert(label, with_risk(active, self.settings))
+
+
+@job
+def apply_activity_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str, label: str, settings: Settings = COURSE
+) -> DataFrame:
+    """Update the stored scores from a data folder with the roster and only the new metrics and notes."""
+    exports, store = Exports.from_tables(spark, data_dir), ScoreStore(spark, output_dir, settings)
+    store.deliver(label, exports.roster, exports.raw(METRICS), exports.raw(NOTES))
+    return store.scores.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
@@ -27,7 +27,7 @@ def changed_details(records: DataFrame) -> DataFrame:
     identified = typed_roster(records.where(~is_blank("student_id")))
     repeats = with_previous(identified, ["student_id"], "line_no", "previous").where(F.isnotnull("previous"))
 
-    def change(name: str):
+    def change(name: str) -> Column:
         old, new = F.col(f"previous.{name}"), F.col(name)
         return F.when(~old.eqNullSafe(new), F.struct(F.lit(name).alias("name"), old.alias("old"), new.alias("new")))
 
@@ -61,8 +61,8 @@ def likely_duplicates(roster: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Dat
 
 
 def _sharing_a_phone(roster: DataFrame) -> DataFrame:
-    keyed = roster.select("student_id", phone_key("parent_phone").alias("phone_key"), folded("student_name").alias("name"))
-    students = materialize(keyed).dropna()
+    keys = phone_key("parent_phone").alias("phone_key"), folded("student_name").alias("name")
+    students = materialize(roster.select("student_id", *keys)).dropna()
     shared = students.groupBy("phone_key").count().where(F.col("count") > 1).select("phone_key")
     return materialize(salted_join(students, shared, ["phone_key"], "left_semi", spread_by=["student_id"]))
 

@@ -17,11 +17,6 @@ PERCENTILES = {"p50": 0.5, "p80": 0.8, "p95": 0.95}
 PERCENTILE_ACCURACY = 1000
 
 
-def urgent_counts() -> list[Column]:
-    """Aggregates for the students at the two at-risk levels."""
-    return [F.count_if(has_level("CRITICAL")).alias("critical_count"), F.count_if(has_level("HIGH")).alias("high_count")]
-
-
 def level_shares(scored: DataFrame) -> DataFrame:
     """Students and their share at each of the four levels, empty ones included."""
 
@@ -35,7 +30,11 @@ def level_shares(scored: DataFrame) -> DataFrame:
 
 def campus_totals(scored: DataFrame) -> DataFrame:
     """Students per campus, and how many of them need contact."""
-    counts = scored.groupBy("campus_id").agg(F.count("*").alias("total_students"), *urgent_counts())
+    counts = scored.groupBy("campus_id").agg(
+        F.count("*").alias("total_students"),
+        F.count_if(has_level("CRITICAL")).alias("critical_count"),
+        F.count_if(has_level("HIGH")).alias("high_count"),
+    )
     at_risk = F.col("critical_count") + F.col("high_count")
     return counts.withColumn("coverage_pct", percent(at_risk, F.col("total_students"), 1))
 

@@ -29,9 +29,8 @@ def explain_risk(scored: DataFrame, weights: Weights) -> DataFrame:
     # Six decimals keep floating-point noise from breaking a tie, which goes to the first component.
     millionths = {name: F.rint(value * 1e6) for name, value in points.items()}
     most = F.greatest(*millionths.values())
-    placed = salted_join(
-        scored.where(is_at_risk()), campus_standings(scored), ["campus_id", "risk_score"], "left", spread_by=["student_id"]
-    )
+    flagged, standings = scored.where(is_at_risk()), campus_standings(scored)
+    placed = salted_join(flagged, standings, ["campus_id", "risk_score"], "left", spread_by=["student_id"])
     return placed.select(
         "student_id",
         "campus_id",

@@ -42,11 +42,12 @@ class Calendars:
         """Enter raw metric records, and return the pages that changed with the bits that are new."""
         day = F.pmod(F.unix_date("metric_date"), F.lit(_PAGE_DAYS))
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day)
+        bit_if_present = F.when(attended(), bit).otherwise(0)
         marks = (
             typed_metrics(records.where(~is_blank("student_id")))
             .where(F.isnotnull("metric_date"))
             .groupBy("student_id", F.date_sub("metric_date", day).alias("page_start"))
-            .agg(F.bit_or(bit).alias("now_reported"), F.bit_or(F.when(attended(), bit).otherwise(0)).alias("now_present"))
+            .agg(F.bit_or(bit).alias("now_reported"), F.bit_or(bit_if_present).alias("now_present"))
         )
         return self.pages.merge(label, marks, self._combine)
 

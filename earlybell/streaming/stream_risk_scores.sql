@@ -1,4 +1,4 @@
--- uses: score_students, student_table
+-- uses: delivered_scores
 SELECT student_id, campus_id, attendance_days, practice_total_q,
        trend_direction, days_since_last_note, risk_score, risk_level
-FROM score_students JOIN student_table USING (student_id, campus_id)
+FROM delivered_scores
