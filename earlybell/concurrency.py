@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side."""
+"""Keeping the cluster busy."""
 
 from __future__ import annotations
 
@@ -20,3 +20,8 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     with ThreadPoolExecutor(len(actions)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps every core busy and suits the data that the session is set up for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

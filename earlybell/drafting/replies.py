@@ -16,18 +16,17 @@ USAGE_COLUMNS = ("api_calls", "input_tokens", "output_tokens", "fallbacks")
 ATTEMPT_COLUMNS = ("attempt", "error_kind", "stop_reason", "input_tokens", "output_tokens", "content")
 
 
-def reply_items(content: Column) -> Column:
-    """The student list of a reply's first tool_use block; null if the reply has none or is not JSON."""
+def reply_items() -> Column:
+    """The student list of the first tool_use block in ``content``; null if there is none or it is not JSON."""
     # The parser stops at the end of the first value. It reaches the closing field only if nothing
     # trails the reply.
-    document = F.try_parse_json(F.concat(F.lit('{"blocks":'), content, F.lit(',"closed":true}')))
-    is_closed = F.try_variant_get(document, "$.closed", "boolean")
-    blocks = F.when(is_closed, F.try_variant_get(document, "$.blocks", "array<variant>"))
-    tool_blocks = F.filter(blocks, lambda block: F.try_variant_get(block, "$.type", "string") == "tool_use")
-    return F.transform(
-        F.try_variant_get(F.get(tool_blocks, 0), "$.input.students", "array<variant>"),
-        lambda item: F.struct(*(F.try_variant_get(item, f"$.{name}", "string").alias(name) for name in ITEM_FIELDS)),
-    )
+    document = """try_parse_json(concat('{"blocks":', content, ',"closed":true}'))"""
+    parsed = f"try_variant_get({document}, '$', 'struct<blocks: array<variant>, closed: boolean>')"
+    blocks = f"get(filter(array({parsed}), reply -> reply.closed), 0).blocks"
+    tool_blocks = f"filter({blocks}, block -> try_variant_get(block, '$.type', 'string') = 'tool_use')"
+    students = f"try_variant_get(get({tool_blocks}, 0), '$.input.students', 'array<variant>')"
+    fields = ", ".join(f"try_variant_get(item, '$.{name}', 'string') AS {name}" for name in ITEM_FIELDS)
+    return F.expr(f"transform({students}, item -> struct({fields}))")
 
 
 def judge_batches(batches: DataFrame) -> DataFrame:
@@ -36,22 +35,23 @@ def judge_batches(batches: DataFrame) -> DataFrame:
     A batch has its ``student_ids``, the ``first_error`` and the ``ATTEMPT_COLUMNS`` of the attempt
     that decides. A readable reply counts as a call even if its items then prove incomplete.
     """
-    was_cut_off = (F.col("attempt") == 1) & F.col("stop_reason").eqNullSafe("max_tokens")
-    items = F.when(F.isnull("error_kind") & ~was_cut_off, reply_items(F.col("content")))
-    counted = F.isnotnull("items")
-    is_ok = counted & F.forall("items", lambda item: F.concat(*(item[name] for name in ITEM_FIELDS)).isNotNull())
-    first_error = F.col("first_error")
-    outcome = (
-        F.when(is_ok, "ok")
-        .when(first_error.isNull(), "malformed_response")
-        .when(first_error.isin("timeout", "rate_limit"), first_error)
-        .otherwise("max_retries_exceeded")
-    )
-    tokens = {name: F.coalesce(F.when(counted, F.col(name)), F.lit(0)) for name in ("input_tokens", "output_tokens")}
+    came_whole = F.expr("error_kind IS NULL AND NOT (attempt = 1 AND stop_reason <=> 'max_tokens')")
+    is_complete = " AND ".join(f"item.{name} IS NOT NULL" for name in ITEM_FIELDS)
+    verdict = {
+        "outcome": f"""CASE
+            WHEN forall(items, item -> {is_complete}) THEN 'ok'
+            WHEN first_error IS NULL THEN 'malformed_response'
+            WHEN first_error IN ('timeout', 'rate_limit') THEN first_error
+            ELSE 'max_retries_exceeded'
+        END""",
+        "api_calls": "INT(items IS NOT NULL)",
+        "input_tokens": "IF(items IS NULL, 0, coalesce(input_tokens, 0))",
+        "output_tokens": "IF(items IS NULL, 0, coalesce(output_tokens, 0))",
+    }
     return (
-        batches.withColumn("items", items)
-        .withColumns({"outcome": outcome, "api_calls": counted.cast("int"), **tokens})
-        .withColumn("fallbacks", F.when(F.col("outcome") == "ok", 0).otherwise(F.size("student_ids")))
+        batches.withColumn("items", F.when(came_whole, reply_items()))
+        .withColumns({name: F.expr(rule) for name, rule in verdict.items()})
+        .withColumn("fallbacks", F.expr("IF(outcome = 'ok', 0, size(student_ids))"))
     )
 
 
@@ -59,18 +59,17 @@ def logged_batches(calls: DataFrame) -> DataFrame:
     """The judged batches of a call log. Repeated rows count once; a lone repeat is no batch."""
 
     def attempt(number: int, *columns: str) -> Column:
-        return F.first(F.when(F.col("attempt") == number, F.struct(*columns)), ignorenulls=True)
+        return F.expr(f"first(struct({', '.join(columns)})) FILTER (WHERE attempt = {number})")
 
     paired = calls.groupBy("batch_id").agg(
         attempt(1, "campus_id", "called_at", "student_ids").alias("request"),
-        attempt(1, *ATTEMPT_COLUMNS).alias("first"),
+        attempt(1, *ATTEMPT_COLUMNS).alias("initial"),
         attempt(2, *ATTEMPT_COLUMNS).alias("repeat"),
     )
-    deciding = F.when(F.isnull("first.error_kind"), F.col("first")).otherwise(F.col("repeat"))
     return judge_batches(
-        paired.where(F.isnotnull("request"))
-        .withColumn("deciding", deciding)
-        .select("batch_id", "request.*", F.col("first.error_kind").alias("first_error"), "deciding.*")
+        paired.where("request IS NOT NULL")
+        .withColumn("deciding", F.expr("IF(initial.error_kind IS NULL, initial, repeat)"))
+        .selectExpr("batch_id", "request.*", "initial.error_kind AS first_error", "deciding.*")
     )
 
 

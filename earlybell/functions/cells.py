@@ -15,30 +15,35 @@ MISSING_TOKENS = (
 EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
-_TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _WHITE_SPACE = r"^\p{IsWhite_Space}*+\z"
 _DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 _NUMBER = r"^\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?))\s*+\z"
 
+_TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+
+# Nearly all measures are one of these, and a set lookup costs far less than the pattern.
+_USUAL_NUMBERS = ", ".join(f"'{number}'" for number in range(100))
+
 
 def is_token(name: str) -> Column:
     """Whether the cell spells out a missing value; null for a null cell."""
-    return F.expr(f"`{name}` IN ({_TOKEN_LIST})")
+    return F.expr(f"{name} IN ({_TOKENS})")
 
 
 def is_missing(name: str) -> Column:
     """Whether the cell is null, empty or a missing-value token."""
-    return F.isnull(name) | is_token(name)
+    return F.expr(f"{name} IS NULL OR {name} IN ({_TOKENS})")
 
 
 def is_blank(name: str) -> Column:
     """Whether an id cell is missing or holds only Unicode white space."""
-    return is_missing(name) | F.col(name).rlike(_WHITE_SPACE)
+    starts_unusually = f"({name} < '!' OR {name} > '~')"
+    return is_missing(name) | F.expr(f"{starts_unusually} AND {name} RLIKE r'{_WHITE_SPACE}'")
 
 
 def as_text(name: str) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~is_token(name), F.col(name))
+    return F.expr(f"IF({name} IN ({_TOKENS}), NULL, {name})")
 
 
 def as_date(name: str) -> Column:
@@ -46,16 +51,16 @@ def as_date(name: str) -> Column:
 
     Spark's cast alone would also accept padding, a time of day or a bare year.
     """
-    cell = F.col(name)
-    parsed = cell.try_cast("date")
-    return F.when(cell.rlike(_DATE) & parsed.between(EARLIEST_DATE, LATEST_DATE), parsed)
+    parsed = f"try_cast({name} AS DATE)"
+    in_range = f"({name} BETWEEN '1700' AND '2200' OR {parsed} BETWEEN '{EARLIEST_DATE}' AND '{LATEST_DATE}')"
+    return F.expr(f"IF({name} RLIKE r'{_DATE}' AND {in_range}, {parsed}, NULL)")
 
 
 def is_number(name: str) -> Column:
     """Whether the cell is a plain decimal number; Spark's cast alone would also accept '30d'."""
-    return F.col(name).rlike(_NUMBER)
+    return F.expr(f"{name} IN ({_USUAL_NUMBERS}) OR {name} RLIKE r'{_NUMBER}'")
 
 
 def as_measure(name: str) -> Column:
     """The cell as a number, or 0 if it is missing or unreadable."""
-    return F.when(is_number(name), F.col(name).try_cast("double")).otherwise(0.0)
+    return F.when(is_number(name), F.expr(f"try_cast({name} AS DOUBLE)")).otherwise(0.0)

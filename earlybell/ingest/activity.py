@@ -1,30 +1,31 @@
 """Fixed-size summaries of a student's metrics and notes.
 
-Summaries of separate sets of records merge into exactly the summary of their union. That one
-property splits a shared login over many tasks, rolls days up into weeks, and lets incremental and
-streaming jobs add a delivery to what they have stored.
+Summaries of separate sets of records merge into exactly the summary of their union, which lets
+incremental and streaming jobs add a delivery to what they have stored.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlybell.operators.ordering import over
 from earlybell.operators.rows import keep_last
-from earlybell.operators.skew import HeavyKeys
+from earlybell.operators.skew import MIDDLE, mark_middles
 from earlybell.settings import Settings
 
 # The trend compares the mean of a student's last sessions with that of the first ones.
 EARLY_SESSIONS = 11
 RECENT_SESSIONS = 3
 
-TOTALS = ("session_total_min", "practice_total_q", "attendance_days", "metric_rows")
-
-# How many summaries of one student are merged in one step.
-MERGE_FAN_IN = 4096
+TOTALS = {
+    "session_total_min": "sum(session_attended_min)",
+    "practice_total_q": "sum(practice_questions)",
+    "attendance_days": "count_if(session_attended_min > 0)",
+    "metric_rows": "count(*)",
+}
 
 # Means closer than this differ only by floating-point noise.
 _MEAN_TOLERANCE = 1e-12
@@ -45,94 +46,98 @@ def last_record_per_day(metrics: DataFrame) -> DataFrame:
     return keep_last(metrics.where(F.isnotnull("metric_date")), ["student_id", "metric_date"])
 
 
-def _trimmed(summaries: DataFrame) -> DataFrame:
-    sessions = F.col("edge_sessions")
-    edges = F.concat(F.slice(sessions, 1, EARLY_SESSIONS), F.slice(sessions, -RECENT_SESSIONS, RECENT_SESSIONS))
-    is_long = F.size(sessions) > EARLY_SESSIONS + RECENT_SESSIONS
-    return summaries.withColumn("edge_sessions", F.when(is_long, edges).otherwise(sessions))
-
-
-def summarize_small_groups(metrics: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
-    """The totals of each group and its first and last sessions. A group must fit in memory."""
-    session = F.struct(F.col(order).alias("place"), F.col("session_attended_min").alias("minutes"))
-    return _trimmed(
-        metrics.groupBy(*keys).agg(
-            F.sum("session_attended_min").alias("session_total_min"),
-            F.sum("practice_questions").alias("practice_total_q"),
-            F.count_if(attended()).alias("attendance_days"),
-            F.count("*").alias("metric_rows"),
-            F.sort_array(F.collect_list(session)).alias("edge_sessions"),
-        )
+def days_of_period(metrics: DataFrame, settings: Settings) -> DataFrame:
+    """``last_record_per_day`` of the scoring period, with each student's days together after one shuffle.
+
+    The middle of a crowded day cannot hold its last record, and so does not enter the shuffle.
+    """
+    marked = mark_middles(metrics.where(in_period(settings)), ["student_id", "metric_date"], "line_no", 1, 1)
+    return last_record_per_day(marked.where(F.isnull(MIDDLE)).repartition("student_id"))
+
+
+def summarize_metrics(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summarise cleaned metrics per key, however many records a key has."""
+    return summarize_sessions(gather_sessions(metrics, keys), keys)
+
+
+def gather_sessions(metrics: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Bring the records of each key together, except those in the middle of a heavy key.
+
+    The middle of a shared login only adds to totals, so it is scattered over all tasks. With
+    columns ``within``, the first and last sessions of each of their values stay with the key.
+    """
+    marked = mark_middles(metrics, [*keys, *within], "line_no", EARLY_SESSIONS, RECENT_SESSIONS)
+    return marked.repartition(*keys, MIDDLE)
+
+
+def summarize_sessions(gathered: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
+    """Per key: ``TOTALS``, the mean minutes of its first and of its last sessions, and these sessions.
+
+    Spark builds the list ``edge_sessions`` only for a job that reads it.
+    """
+    # Ids share long prefixes, which slows a sort; a hash in front settles most comparisons at once.
+    piece = [*keys, MIDDLE]
+    in_order = over(["_hash", *piece], order)
+    placed = gathered.withColumn("_hash", F.xxhash64(*piece)).selectExpr(
+        "*",
+        f"{MIDDLE} IS NULL AND row_number() {in_order} <= {EARLY_SESSIONS} AS is_early",
+        f"{MIDDLE} IS NULL AND lead({order}, {RECENT_SESSIONS}) {in_order} IS NULL AS is_recent",
     )
+    session = f"struct({order} AS place, session_attended_min AS minutes)"
+    figures = {
+        **TOTALS,
+        "early_minutes": "avg(session_attended_min) FILTER (WHERE is_early)",
+        "recent_minutes": "avg(session_attended_min) FILTER (WHERE is_recent)",
+        "edge_sessions": f"sort_array(collect_list({session}) FILTER (WHERE is_early OR is_recent))",
+    }
+    return placed.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Merge a bounded number of summaries per key, computing any further aggregates on the way."""
-    return _trimmed(
-        summaries.groupBy(*keys).agg(
-            *(F.sum(name).alias(name) for name in TOTALS),
-            F.sort_array(F.flatten(F.collect_list("edge_sessions"))).alias("edge_sessions"),
-            *figures,
-        )
+    """Merge a few summaries per key, computing any further aggregates on the way."""
+    merged = summaries.groupBy(*keys).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in TOTALS),
+        F.expr("sort_array(flatten(collect_list(edge_sessions))) AS sessions"),
+        *figures,
     )
+    early, recent = f"slice(sessions, 1, {EARLY_SESSIONS})", f"slice(sessions, -{RECENT_SESSIONS}, {RECENT_SESSIONS})"
 
+    def mean_minutes(sessions: str) -> str:
+        return f"try_divide(aggregate({sessions}.minutes, 0D, (total, minutes) -> total + minutes), size({sessions}))"
 
-def summarize_metrics(
-    metrics: DataFrame, keys: Sequence[str], periods: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Summarise cleaned metrics per key, however many records a key has.
-
-    A heavy key is summarised in slices of bounded size, which are then merged as a tree.
-    ``periods`` names generators that put a record into several overlapping periods, each with a
-    summary of its own. They run after the shuffle, so a record still travels only once.
-    """
-    periods = dict(periods or {})
-    heavy = HeavyKeys.of(metrics, keys)
-    # Exports come day by day, so a file rarely holds a student twice. Shuffling the narrow records
-    # first is cheaper than building one-element lists on the map side.
-    if not heavy:
-        return summarize_small_groups(metrics.repartition(*keys).withColumns(periods), [*keys, *periods])
-
-    salted = metrics.withColumn("_salt", heavy.salt(F.xxhash64("line_no"))).repartition(*keys, "_salt")
-    piece = [*keys, *periods, "_salt"]
-    summaries, slices = summarize_small_groups(salted.withColumns(periods), piece), heavy.slices
-    while slices > MERGE_FAN_IN:
-        slices = math.ceil(slices / MERGE_FAN_IN)
-        summaries = merge_summaries(summaries.withColumn("_salt", F.col("_salt") % slices), piece)
-    return merge_summaries(summaries, [*keys, *periods])
+    return merged.selectExpr(
+        "* EXCEPT (sessions)",
+        f"{mean_minutes(early)} AS early_minutes",
+        f"{mean_minutes(recent)} AS recent_minutes",
+        f"IF(size(sessions) > {EARLY_SESSIONS + RECENT_SESSIONS}, {early} || {recent}, sessions) AS edge_sessions",
+    )
 
 
 def trend_sign() -> Column:
     """From a summary: -1 if sessions got shorter, 1 if longer, 0 if neither; null if too few."""
-    minutes = F.col("edge_sessions.minutes")
-
-    def mean(values: Column) -> Column:
-        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
-
-    change = mean(F.slice(minutes, -RECENT_SESSIONS, RECENT_SESSIONS)) - mean(F.slice(minutes, 1, EARLY_SESSIONS))
-    sign = F.signum(F.rint(F.nanvl(change, F.lit(0.0)) / _MEAN_TOLERANCE))
-    return F.when(F.size("edge_sessions") >= RECENT_SESSIONS, sign.cast("int"))
+    change = f"rint(nanvl(recent_minutes - early_minutes, 0) / {_MEAN_TOLERANCE})"
+    return F.expr(f"IF(metric_rows >= {RECENT_SESSIONS}, INT(signum({change})), NULL)")
 
 
 def note_summaries(notes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each cleaned note as a summary of itself, ready for ``merged_note_figures``."""
-    return notes.select(
+    return notes.selectExpr(
         *keys,
-        F.lit(1).cast("bigint").alias("note_rows"),
-        F.col("note_date").alias("latest_note_date"),
-        F.col("line_no").alias("latest_note_line"),
-        F.col("note_text").alias("latest_note_text"),
+        "1L AS note_rows",
+        "note_date AS latest_note_date",
+        "line_no AS latest_note_line",
+        "note_text AS latest_note_text",
     )
 
 
 def merged_note_figures() -> list[Column]:
     """Aggregates that keep the latest note. Undated notes rank last; the earlier line wins a tie."""
-    recency = F.struct("latest_note_date", F.bitwise_not("latest_note_line"))
+    recency = "struct(latest_note_date, ~latest_note_line)"
     return [
-        F.sum("note_rows").alias("note_rows"),
-        F.max("latest_note_date").alias("latest_note_date"),
-        F.max_by("latest_note_line", recency).alias("latest_note_line"),
-        F.max_by("latest_note_text", recency).alias("latest_note_text"),
+        F.expr("sum(note_rows) AS note_rows"),
+        F.expr("max(latest_note_date) AS latest_note_date"),
+        F.expr(f"max_by(latest_note_line, {recency}) AS latest_note_line"),
+        F.expr(f"max_by(latest_note_text, {recency}) AS latest_note_text"),
     ]
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.functions.cells import as_date, as_measure, as_text
-from earlybell.ingest.placeholders import PLACEHOLDER_PREFIX, count_blank_ids, with_placeholders
+from earlybell.ingest.placeholders import PLACEHOLDER_PREFIX, BlankIds, flag_blank_ids
 from earlybell.operators.rows import keep_last
 from earlybell.sources.csv_exports import read_csv_export
-from earlybell.sources.tables import MEASURES, METRICS, NOTES, ROSTER, ROSTER_DETAILS, read_table
+from earlybell.sources.tables import EXPORT_COLUMNS, MEASURES, METRICS, NOTES, ROSTER, ROSTER_DETAILS, read_table
 
 # The id columns of each export, in the order in which placeholders are numbered.
 ID_COLUMNS = {ROSTER: ("student_id", "campus_id"), METRICS: ("student_id",), NOTES: ("student_id",)}
@@ -21,27 +21,21 @@ ID_COLUMNS = {ROSTER: ("student_id", "campus_id"), METRICS: ("student_id",), NOT
 
 def typed_roster(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Roster records with missing details as null. The student id stays as it is."""
-    details = (as_text(name).alias(name) for name in ROSTER_DETAILS)
-    return records.select(*scope, "student_id", "line_no", *details)
+    typed = records.withColumns({name: as_text(name) for name in ROSTER_DETAILS})
+    return typed.selectExpr(*scope, "student_id", "line_no", *ROSTER_DETAILS)
 
 
 def typed_metrics(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Metric records with dates and numbers in place of text. The student id stays as it is."""
-    measures = (as_measure(name).alias(name) for name in MEASURES)
-    return records.select(*scope, "line_no", "student_id", as_date("metric_date").alias("metric_date"), *measures)
+    typed = {"metric_date": as_date("metric_date"), **{name: as_measure(name) for name in MEASURES}}
+    return records.withColumns(typed).selectExpr(*scope, "line_no", *EXPORT_COLUMNS[METRICS])
 
 
 def typed_notes(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Note records with parsed dates and missing cells as null. The student id stays as it is."""
-    return records.select(
-        *scope,
-        "line_no",
-        as_text("note_id").alias("note_id"),
-        "student_id",
-        as_text("facilitator_email").alias("facilitator_email"),
-        as_date("note_date").alias("note_date"),
-        as_text("note_text").alias("note_text"),
-    )
+    texts = {name: as_text(name) for name in ("note_id", "facilitator_email", "note_text")}
+    typed = records.withColumns({"note_date": as_date("note_date"), **texts})
+    return typed.selectExpr(*scope, "line_no", *EXPORT_COLUMNS[NOTES])
 
 
 class Exports:
@@ -56,6 +50,7 @@ class Exports:
         self.raw = cache(load)
         self.scope = tuple(scope)
         self.student_key = [*scope, "student_id"]
+        self._blank_ids = cache(lambda table: BlankIds(self.raw(table), ID_COLUMNS[table], scope))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Exports:
@@ -72,20 +67,20 @@ class Exports:
         """The exports from any source, as frames with the declared columns."""
         return cls({ROSTER: roster, METRICS: metrics, NOTES: notes}.__getitem__)
 
+    def with_table(self, table: str, records: DataFrame) -> Exports:
+        """These exports, but with other raw records for one of them."""
+        return Exports(lambda name: records if name == table else self.raw(name), self.scope)
+
     def identified(self, table: str) -> DataFrame:
         """An export with placeholders for its blank ids; all other cells are still raw."""
         tables = list(ID_COLUMNS)
-        used = [
-            count_blank_ids(self.raw(earlier), ID_COLUMNS[earlier], self.scope)
-            for earlier in tables[: tables.index(table)]
-        ]
-        return with_placeholders(self.raw(table), ID_COLUMNS[table], self.scope, used)
+        return self._blank_ids(table).replaced(after=[self._blank_ids(name) for name in tables[: tables.index(table)]])
 
     @cached_property
     def roster(self) -> DataFrame:
         """One row per student: the last record, and how many ``versions`` there were."""
         records = typed_roster(self.identified(ROSTER), self.scope)
-        return keep_last(records, self.student_key, F.count("*").alias("versions"))
+        return keep_last(records, self.student_key, F.expr("count(*) AS versions"))
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -108,16 +103,18 @@ class Exports:
         return typed_notes(self.to_match(NOTES), self.scope)
 
     def to_match(self, table: str) -> DataFrame:
-        """Raw activity with ids that are fit to be joined to the roster.
+        """Raw activity with blank ids flagged, fit to be joined to the roster.
 
         A blank id matches no student, and neither does its placeholder unless someone typed that
         very text into the roster. Only then is the numbering worth its extra scans.
         """
-        return self.identified(table) if self._roster_imitates_placeholders else self.raw(table)
+        if self._roster_imitates_placeholders:
+            return self.identified(table)
+        return flag_blank_ids(self.raw(table), ID_COLUMNS[table])
 
     @cached_property
     def _roster_imitates_placeholders(self) -> bool:
-        return not self.raw(ROSTER).where(F.col("student_id").startswith(PLACEHOLDER_PREFIX)).isEmpty()
+        return not self.raw(ROSTER).where(F.startswith("student_id", F.lit(PLACEHOLDER_PREFIX))).isEmpty()
 
 
 @job

@@ -3,69 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.functions.cells import is_blank
-from earlybell.functions.numbers import total
-from earlybell.operators.ordering import block_of, total_before
+from earlybell.operators.ordering import block_of, over
 from earlybell.operators.rows import stack
 
 PLACEHOLDER_PREFIX = "UNKNOWN_"
 
 
 def was_blank(id_column: str) -> str:
-    """The name of the flag that says an id is a placeholder."""
+    """The name of the flag that says an id arrived blank."""
     return f"{id_column}_was_blank"
 
 
-def count_blank_ids(records: DataFrame, id_columns: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    """How many placeholders an export uses up in each scope, as column ``blank_ids``."""
-    blank_ids = reduce(add, (F.count_if(is_blank(name)) for name in id_columns))
-    return records.groupBy(*scope).agg(blank_ids.alias("blank_ids"))
+def flag_blank_ids(records: DataFrame, id_columns: Sequence[str]) -> DataFrame:
+    """Add a ``was_blank`` flag for each id column of raw records."""
+    return records.withColumns({was_blank(name): is_blank(name) for name in id_columns})
 
 
-def with_placeholders(
-    records: DataFrame, id_columns: Sequence[str], scope: Sequence[str] = (), used: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """Replace blank ids by UNKNOWN_001, UNKNOWN_002, ... and flag them.
+class BlankIds:
+    """The blank cells in the id columns of one export. Each value of ``scope`` has its own counter.
 
-    One counter per scope runs through ``id_columns`` one after the other, each in line order. It
-    starts after the placeholders that earlier exports ``used``, given by ``count_blank_ids``.
-
-    Intact records are not shuffled. Damaged ones are numbered within blocks of line numbers, and
+    Intact records are never shuffled. Damaged ones are numbered within blocks of line numbers, and
     only one row of counts per block is added up in order.
     """
-    flags = [was_blank(name) for name in id_columns]
-    is_damaged = reduce(or_, map(F.col, flags))
-    flagged = records.withColumns({was_blank(name): is_blank(name) for name in id_columns})
-    intact = flagged.where(~is_damaged).withColumns(dict.fromkeys(flags, F.lit(False)))
-    damaged = flagged.where(is_damaged).withColumn("_block", block_of("line_no"))
-
-    so_far = Window.partitionBy(*scope, "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    filled = {}
-    for name, flag in zip(id_columns, flags):
-        number = F.col(f"{flag}_start") + F.count_if(flag).over(so_far)
-        placeholder = F.format_string(f"{PLACEHOLDER_PREFIX}%03d", number)
-        filled[name] = F.when(F.col(flag), placeholder).otherwise(F.col(name))
-    starts = _counter_at_block_start(damaged, flags, scope, used)
-    repaired = damaged.join(starts, [*scope, "_block"], "left").withColumns(filled)
-    return intact.unionByName(repaired.select(*intact.columns))
-
-
-def _counter_at_block_start(
-    damaged: DataFrame, flags: Sequence[str], scope: Sequence[str], used: Sequence[DataFrame]
-) -> DataFrame:
-    own = damaged.select(*scope, "_block", *(F.col(flag).cast("bigint") for flag in flags))
-    # Earlier exports enter as the null block of the first column, which sorts before all others.
-    earlier = [counts.withColumnRenamed("blank_ids", flags[0]) for counts in used]
-    blocks = stack([own, *earlier]).groupBy(*scope, "_block").agg(*(total(flag).alias(flag) for flag in flags))
-
-    starts, earlier_columns = [], F.lit(0)
-    for flag in flags:
-        starts.append((earlier_columns + total_before(flag, scope, "_block")).alias(f"{flag}_start"))
-        earlier_columns += F.sum(flag).over(Window.partitionBy(*scope))
-    return blocks.select(*scope, "_block", *starts)
+
+    def __init__(self, records: DataFrame, id_columns: Sequence[str], scope: Sequence[str] = ()) -> None:
+        self._flags = {name: was_blank(name) for name in id_columns}
+        self._scope, self._block = list(scope), [*scope, "_block"]
+        self._flagged = flag_blank_ids(records, id_columns)
+        self._is_damaged = " OR ".join(self._flags.values())
+        self._damaged = self._flagged.where(self._is_damaged).withColumn("_block", block_of("line_no"))
+        counts = (F.expr(f"count_if({flag}) AS {flag}") for flag in self._flags.values())
+        self._counts = self._damaged.groupBy(*self._block).agg(*counts)
+
+    def replaced(self, after: Sequence[BlankIds] = ()) -> DataFrame:
+        """The flagged records with UNKNOWN_001, UNKNOWN_002, ... for their blank ids.
+
+        The counter goes on from the exports that it comes ``after``, and runs through the id
+        columns one by one, each in line order.
+        """
+        unflagged = dict.fromkeys(self._flags.values(), F.lit(False))
+        intact = self._flagged.where(f"NOT ({self._is_damaged})").withColumns(unflagged)
+        filled = {}
+        for name, flag in self._flags.items():
+            number = f"{flag}_before + count_if({flag}) {over(self._block, 'line_no')}"
+            filled[name] = F.expr(f"IF({flag}, format_string('{PLACEHOLDER_PREFIX}%03d', {number}), {name})")
+        blocks = self._damaged.repartition(*self._block).join(self._counter_per_block(after), self._block, "left")
+        return intact.union(blocks.withColumns(filled).selectExpr(*intact.columns))
+
+    def _counter_per_block(self, after: Sequence[BlankIds]) -> DataFrame:
+        flags = list(self._flags.values())
+        # Earlier exports enter as null blocks of the first column, which sort before all others.
+        used = (other._used(flags[0]) for other in after)
+        counters, earlier_columns = [], "0"
+        for flag in flags:
+            counters.append(f"{earlier_columns} + sum({flag}) {over(self._scope, '_block')} - {flag} AS {flag}_before")
+            earlier_columns += f" + sum({flag}) {over(self._scope)}"
+        return stack([self._counts, *used]).selectExpr(*self._block, *counters)
+
+    def _used(self, name: str) -> DataFrame:
+        return self._counts.selectExpr(*self._scope, f"{' + '.join(self._flags.values())} AS {name}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earlybell.catalog import job
 from earlybell.ingest.exports import Exports
 from earlybell.operators.ordering import with_running_total
+from earlybell.operators.rows import stack
 from earlybell.operators.skew import HeavyKeys
 from earlybell.sources.tables import MEASURES
 
@@ -21,21 +22,31 @@ def series_blocks(roster: DataFrame, metrics: DataFrame, length: int = SERIES_LE
     one row of null lists.
     """
     heavy = HeavyKeys.of(metrics, ["student_id"])
-    numbered = with_running_total(metrics, ["student_id"], "line_no", F.lit(1), "place", heavy)
-    blocks = numbered.groupBy("student_id", F.ceil(F.col("place") / length).alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "metric_date", *MEASURES))).alias("records")
+    split, key = heavy.for_join(), ["student_id", "salt"]
+    # Only heavy students are numbered first. All others are shuffled once and cut up afterwards.
+    numbered = with_running_total(metrics.where(heavy.holds_row()), ["student_id"], "line_no", F.lit(1), "place")
+    lists = (
+        stack([metrics.where(~heavy.holds_row()), numbered])
+        .withColumn("blocks_before", F.expr(f"coalesce(place - 1, 0) DIV {length}"))
+        .withColumn("salt", split.salt(F.col("blocks_before")))
+        .repartition(*key)
+        .groupBy(*key, "blocks_before")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "metric_date", *MEASURES))).alias("records"))
     )
-
-    split = heavy.for_join()
-    students = roster.select("student_id", split.every_salt().alias("salt"))
-    joined = students.join(blocks.withColumn("salt", split.salt(F.col("block_no") - 1)), students.columns, "left")
-    # Every first block has salt 0, so only that copy of a student can stand for "no metrics".
-    return joined.where(F.isnotnull("block_no") | (F.col("salt") == 0)).select(
-        "student_id",
-        F.coalesce("block_no", F.lit(1)).alias("block_no"),
-        F.col("records.session_attended_min").alias("daily_session_series"),
-        F.col("records.practice_questions").alias("daily_practice_series"),
-        F.col("records.metric_date").alias("daily_dates"),
+    return (
+        roster.select("student_id", split.every_salt().alias("salt"))
+        .join(lists, key, "left")
+        # Every first block has salt 0, so only that copy of a student can stand for "no metrics".
+        .where("records IS NOT NULL OR salt = 0")
+        .withColumn("cut", F.expr(f"explode_outer(sequence(0, (array_size(records) - 1) DIV {length}))"))
+        .withColumn("records", F.expr(f"slice(records, INT(cut * {length} + 1), {length})"))
+        .selectExpr(
+            "student_id",
+            "coalesce(blocks_before + cut, 0) + 1 AS block_no",
+            "records.session_attended_min AS daily_session_series",
+            "records.practice_questions AS daily_practice_series",
+            "records.metric_date AS daily_dates",
+        )
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earlybell.ingest.activity import TOTALS, summarize_metrics, summarize_notes, trend_sign
 from earlybell.ingest.exports import Exports
@@ -19,9 +18,8 @@ STUDENT_COLUMNS = (
 
 def with_activity(students: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add totals and ``trend_sign`` from metric summaries. Students without one get zero totals."""
-    figures = summaries.withColumn("trend_sign", trend_sign()).drop("edge_sessions")
-    joined = students.join(figures, list(keys), "left")
-    return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in TOTALS})
+    figures = summaries.withColumn("trend_sign", trend_sign()).drop("early_minutes", "recent_minutes", "edge_sessions")
+    return students.join(figures, list(keys), "left").fillna(0, list(TOTALS))
 
 
 def join_students(roster: DataFrame, metrics: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:

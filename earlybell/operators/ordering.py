@@ -25,10 +25,15 @@ def block_of(order: str) -> Column:
     return F.shiftright(order, BLOCK_BITS)
 
 
-def total_before(amount: Column | str, groups: Sequence[str], order: Column | str) -> Column:
-    """The sum of ``amount`` over the group's earlier rows. For groups known to be small."""
-    earlier = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+def over(groups: Sequence[str], order: str | None = None) -> str:
+    """The SQL clause of a plain window. For groups known to be small."""
+    clauses = (groups and f"PARTITION BY {', '.join(groups)}", order and f"ORDER BY {order}")
+    return f"OVER ({' '.join(filter(None, clauses))})"
+
+
+def total_before(amount: str, groups: Sequence[str], order: str) -> Column:
+    """The sum of ``amount`` over the earlier rows of a small group, in which ``order`` is unique."""
+    return F.expr(f"sum({amount}) {over(groups, order)} - {amount}")
 
 
 def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -58,31 +63,20 @@ def number_as_read(frame: DataFrame, groups: Sequence[str], run: Column, name: s
     return placed.join(shifts, piece, "left").select(*frame.columns, number.alias(name))
 
 
-def with_running_total(
-    frame: DataFrame,
-    groups: Sequence[str],
-    order: str,
-    amount: Column,
-    name: str,
-    heavy: HeavyKeys | None = None,
-) -> DataFrame:
+def with_running_total(frame: DataFrame, groups: Sequence[str], order: str, amount: Column, name: str) -> DataFrame:
     """Add up ``amount`` within each group, up to and including the row.
 
-    ``order`` is an integer that is unique within a group. If ``heavy`` is given, only those groups
-    are cut into blocks.
+    ``order`` is an integer that is unique within a group.
     """
-    is_cut = F.lit(True) if heavy is None else heavy.holds_row()
     piece = [*groups, "_block"]
-    blocked = frame.withColumn("_block", F.when(is_cut, block_of(order)).otherwise(0))
+    blocked = frame.withColumns({"_block": block_of(order), "_amount": amount})
     carried = (
-        blocked.where(is_cut)
-        .groupBy(*piece)
-        .agg(F.sum(amount).alias("_amount"))
+        blocked.groupBy(*piece)
+        .agg(F.sum("_amount").alias("_amount"))
         .select(*piece, total_before("_amount", groups, "_block").alias("_carried"))
     )
-    so_far = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.coalesce("_carried", F.lit(0)) + F.sum(amount).over(so_far)
-    return blocked.join(carried, piece, "left").select(*frame.columns, running.alias(name))
+    running = f"_carried + sum(_amount) {over(piece, order)} AS {name}"
+    return blocked.repartition(*piece).join(carried, piece, "left").selectExpr(*frame.columns, running)
 
 
 def with_previous(frame: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:

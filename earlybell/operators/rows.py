@@ -16,7 +16,7 @@ def keep_last(frame: DataFrame, keys: Sequence[str], *figures: Column, order: st
     Records combine before the shuffle, so a heavy key costs nothing extra, and columns that no
     later step reads are not scanned. Records that agree in key and ``order`` must be copies.
     """
-    kept = (F.max_by(name, order).alias(name) for name in frame.columns if name not in keys)
+    kept = (F.expr(f"max_by({name}, {order}) AS {name}") for name in frame.columns if name not in keys)
     return frame.groupBy(*keys).agg(*kept, *figures)
 
 

@@ -16,15 +16,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.earlybell.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
+DEFAULT_SLICE_ROWS = 10_000
 
 MAX_LISTED_KEYS = 2_000
+MAX_MARKED_KEYS = 20_000
 MAX_JOIN_SLICES = 2_048
 
+MIDDLE = "_middle"
+
 # Key sizes are estimated from about this many rows per slice. A key of twice the slice size then
 # goes unnoticed with a probability below 1e-14.
 _PROBES_PER_SLICE = 100
 
+_SMALLEST_ORDER, _LARGEST_ORDER = -(2**63), 2**63 - 1
+
+
+def _probe(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A random sample that reveals the heavy keys, and how many of its rows stand for one slice."""
+    slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    probes_per_slice = min(_PROBES_PER_SLICE, slice_rows)
+    return frame.sample(probes_per_slice / slice_rows, seed=0), probes_per_slice
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
@@ -38,11 +50,9 @@ class HeavyKeys:
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Estimate them with one scan of the key columns. ``frame`` should be cheap to read."""
-        slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        probes_per_slice = min(_PROBES_PER_SLICE, slice_rows)
+        probes, probes_per_slice = _probe(frame)
         heaviest = (
-            frame.sample(probes_per_slice / slice_rows, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
+            probes.groupBy(F.xxhash64(*keys).alias("hash"))
             .agg(F.count("*").alias("probes"))
             .where(F.col("probes") > probes_per_slice)
             .orderBy(F.desc("probes"), "hash")
@@ -83,14 +93,21 @@ class HeavyKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` per key with few ``lookup`` rows per key, splitting the heavy keys.
 
     ``how`` is inner, left, left_semi or left_anti. The columns ``spread_by`` tell a key's rows
-    apart; their hash picks the slice, so a repeated task sends each row the same way.
+    apart; their hash picks the slice, so a repeated task sends each row the same way. Where
+    ``rows`` is costly to compute, ``sized_like`` gives a cheap frame with the same heavy keys.
     """
-    heavy = HeavyKeys.of(rows, keys).for_join()
+    heavy = HeavyKeys.of(rows if sized_like is None else sized_like, keys).for_join()
     if not heavy:
         return rows.join(lookup, list(keys), how)
     salted = rows.withColumn("_salt", heavy.salt(F.xxhash64(*spread_by)))
@@ -105,3 +122,34 @@ def with_group_figures(
     ``rows`` is read more than once, and its keys must not be null.
     """
     return salted_join(rows, rows.groupBy(*keys).agg(*figures), keys, "left", spread_by=spread_by)
+
+
+def mark_middles(rows: DataFrame, keys: Sequence[str], order: str, head: int, tail: int) -> DataFrame:
+    """Mark rows of heavy keys that are certainly not among their key's first ``head`` or last ``tail``.
+
+    Such a row repeats its ``order``, an integer, in column ``MIDDLE``, where all others have null.
+    Grouping by the keys and ``MIDDLE`` thus keeps both ends of every key together and scatters the
+    rest, all but a few thousand rows of a key of any size. ``rows`` is read twice.
+
+    The proof is a set of witnesses. A key's probes are dealt into ``head`` lanes, and a row that
+    comes after the first probe of every lane has at least ``head`` rows before it.
+    """
+
+    def lane_ends(end: str, lanes: int, if_empty: int) -> list[str]:
+        return [f"{end}(IF(pmod(hash({order}), {lanes}) = {lane}, {order}, {if_empty}L))" for lane in range(lanes)]
+
+    firsts, lasts = lane_ends("min", head, _LARGEST_ORDER), lane_ends("max", tail, _SMALLEST_ORDER)
+    probes, probes_per_slice = _probe(rows)
+    middles = (
+        probes.groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS _probes"),
+            F.expr(f"array_max(array({', '.join(firsts)})) AS _after"),
+            F.expr(f"array_min(array({', '.join(lasts)})) AS _before"),
+        )
+        .where(f"_after < _before AND _probes > {probes_per_slice // 4}")
+        .orderBy("_probes", ascending=False)
+        .limit(MAX_MARKED_KEYS)
+    )
+    middle = f"IF({order} > _after AND {order} < _before, {order}, NULL) AS {MIDDLE}"
+    return rows.join(F.broadcast(middles), list(keys), "left").selectExpr(*rows.columns, middle)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.functions.numbers import total
+from earlybell.ingest.activity import days_of_period
 from earlybell.ingest.exports import Exports
 from earlybell.scoring.risk import is_at_risk, scored_students
 from earlybell.settings import COURSE, LAST_QUIZ, Settings
@@ -39,31 +41,25 @@ def follow_up_rates(scored: DataFrame, notes: DataFrame, outcomes: DataFrame, qu
 def minutes_around_notes(roster: DataFrame, metrics: DataFrame, notes: DataFrame, settings: Settings) -> DataFrame:
     """Time in class in the days before and after each day with a note.
 
-    A student's period becomes one array of minutes, so no join over a range of dates is needed.
-    Only notes with ``EFFECT_DAYS`` days of the period on either side count.
+    Only notes with ``EFFECT_DAYS`` days of the period on either side count. Both sides of the join
+    have at most one row per student and day, however many records there were.
     """
-    start, margin = settings.period_start, timedelta(days=EFFECT_DAYS)
+    margin = timedelta(days=EFFECT_DAYS)
     note_days = (
-        notes.where(F.col("note_date").between(start + margin, settings.as_of - margin))
+        notes.where(F.col("note_date").between(settings.period_start + margin, settings.as_of - margin))
         .groupBy("student_id", "note_date")
         .agg(F.count("*").alias("notes"))
     )
-    last_minutes = (
-        F.coalesce(F.max_by("session_attended_min", F.when(F.col("day") == day, F.col("line_no"))), F.lit(0.0))
-        for day in range(settings.period_days)
-    )
-    days = metrics.withColumn("day", F.datediff("metric_date", F.lit(start)))
-    periods = days.groupBy("student_id").agg(F.array(*last_minutes).alias("minutes"))
 
-    def minutes(direction: int) -> Column:
-        day = F.datediff("note_date", F.lit(start))
-        neighbours = (F.get("minutes", day + direction * step) for step in range(1, EFFECT_DAYS + 1))
-        return F.coalesce(sum(neighbours), F.lit(0.0))
+    def minutes(first: int, last: int) -> Column:
+        counted = F.datediff("metric_date", "note_date").between(first, last)
+        return total(F.when(counted, F.col("session_attended_min")))
 
     return (
         note_days.join(roster, "student_id", "left_semi")
-        .join(periods, "student_id", "left")
-        .select(*note_days.columns, minutes(-1).alias("minutes_before"), minutes(1).alias("minutes_after"))
+        .join(days_of_period(metrics, settings), "student_id", "left")
+        .groupBy(*note_days.columns)
+        .agg(minutes(-EFFECT_DAYS, -1).alias("minutes_before"), minutes(1, EFFECT_DAYS).alias("minutes_after"))
         .withColumn("improved", F.col("minutes_after") > F.col("minutes_before"))
     )
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.concurrency import run_together
 from earlybell.functions.cells import as_text, is_blank
 from earlybell.ingest.exports import typed_roster
+from earlybell.operators.rows import stack
 from earlybell.sources.tables import ROSTER, ROSTER_DETAILS, SCHEMAS, read_table
 from earlybell.storage.keyed_table import KeyedTable
 
@@ -16,8 +20,8 @@ _STUDENT_SCHEMA = ", ".join(
 )
 
 
-def _latest(records: DataFrame) -> DataFrame:
-    return records.groupBy("student_id").agg(
+def _latest(*records: DataFrame) -> DataFrame:
+    return stack(records).groupBy("student_id").agg(
         F.max("line_no").alias("line_no"),
         F.min("first_line_no").alias("first_line_no"),
         *(F.max_by(name, "line_no").alias(name) for name in ROSTER_DETAILS),
@@ -37,9 +41,13 @@ class RosterStore:
     def apply(self, label: str, delivery: DataFrame) -> None:
         """Upsert raw roster records. Until this has finished, readers see the earlier roster."""
         records, blank = typed_roster(delivery), is_blank("student_id")
-        self.quarantine.upsert(label, records.where(blank).withColumn("student_id", as_text("student_id")).distinct())
+        set_aside = records.where(blank).withColumn("student_id", as_text("student_id")).distinct()
         delivered = _latest(records.where(~blank).withColumn("first_line_no", F.col("line_no")))
-        self.students.merge(label, delivered, lambda new, stored: _latest(new.unionByName(stored)))
+        updates = {
+            "quarantine": partial(self.quarantine.upsert, label, set_aside),
+            "students": partial(self.students.merge, label, delivered, _latest),
+        }
+        run_together(delivery.sparkSession, updates)
 
 
 @job

@@ -18,7 +18,8 @@ from earlybell.storage.keyed_table import KeyedTable
 
 _ACTIVITY_SCHEMA = """
     student_id string, session_total_min double, practice_total_q double, attendance_days bigint,
-    metric_rows bigint, edge_sessions array<struct<place: bigint, minutes: double>>, latest_note_date date
+    metric_rows bigint, early_minutes double, recent_minutes double,
+    edge_sessions array<struct<place: bigint, minutes: double>>, latest_note_date date
 """
 _SCORE_SCHEMA = """
     student_id string, campus_id string, session_total_min double, practice_total_q double,
@@ -27,6 +28,16 @@ _SCORE_SCHEMA = """
 """
 
 
+def _summaries(metrics: DataFrame, notes: DataFrame) -> DataFrame:
+    sessions = summarize_metrics(typed_metrics(metrics), ["student_id"])
+    noted = summarize_notes(typed_notes(notes), ["student_id"]).select("student_id", "latest_note_date")
+    return stack([sessions, noted]).where(~is_blank("student_id"))
+
+
+def _merged(new: DataFrame, stored: DataFrame) -> DataFrame:
+    return merge_summaries(stack([new, stored]), ["student_id"], F.max("latest_note_date").alias("latest_note_date"))
+
+
 class ScoreStore:
     """``activity`` holds a fixed-size summary per student, and ``scores`` the scores that follow.
 
@@ -45,20 +56,12 @@ class ScoreStore:
         A ``label`` counts once. After a stop, offering the delivery again finishes what was left.
         """
         if not self.scores.has_applied(label):
-            self.absorb(label, metrics, notes)
+            self.activity.rewrite(label, _merged(_summaries(metrics, notes), self.activity.read()))
             self.rescore(label, roster, self.activity.read())
 
     def absorb(self, label: str, metrics: DataFrame, notes: DataFrame) -> DataFrame:
-        """Merge raw records into the stored summaries, and return the summaries that they touched."""
-        key, identified = ["student_id"], ~is_blank("student_id")
-        sessions = summarize_metrics(typed_metrics(metrics), key)
-        noted = summarize_notes(typed_notes(notes), key).select(*key, "latest_note_date")
-        latest_note = F.max("latest_note_date").alias("latest_note_date")
-        return self.activity.merge(
-            label,
-            stack([sessions, noted]).where(identified),
-            lambda new, stored: merge_summaries(stack([new, stored]), key, latest_note),
-        )
+        """Merge a few raw records into the stored summaries, and return only those that they touched."""
+        return self.activity.merge(label, _summaries(metrics, notes), _merged)
 
     def rescore(self, label: str, students: DataFrame, summaries: DataFrame) -> None:
         """Upsert the scores of ``students``; those without a summary are scored as inactive."""

@@ -5,6 +5,8 @@ Events hold ids and unreadable numbers, never names, phones or note texts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +16,10 @@ from earlybell.catalog import job
 from earlybell.functions.cells import as_date, is_missing, is_number
 from earlybell.functions.numbers import total
 from earlybell.ingest.exports import ID_COLUMNS, Exports
-from earlybell.ingest.placeholders import was_blank
+from earlybell.ingest.placeholders import flag_blank_ids, was_blank
 from earlybell.operators.rows import one_row_each, stack
 from earlybell.sources.tables import MEASURES, METRICS, NOTES, ROSTER
-from earlybell.storage.workspace import output_folder, save_table
+from earlybell.storage.workspace import materialize, output_folder, save_table
 
 # The types of event, with the action that the report names for them.
 EVENT_ACTIONS = {
@@ -55,16 +57,14 @@ def events_of(records: DataFrame, table: str, repairs: list[Repair], scope: tupl
     """One row per record and repair that it needs, found in a single pass."""
 
     def event(repair: Repair) -> Column:
-        nothing = F.lit(None).cast("string")
-        cell = F.col(repair.column_name)
-        details = F.struct(
-            F.lit(repair.column_name).alias("column_name"),
-            F.lit(repair.event_type).alias("event_type"),
-            "student_id",
-            (cell if repair.event_type == "missing_id" else nothing).alias("assigned"),
-            (cell if repair.event_type == "type_mismatch" else nothing).alias("raw_value"),
-        )
-        return F.when(repair.needed, details)
+        details = f"""struct(
+            '{repair.column_name}' AS column_name,
+            '{repair.event_type}' AS event_type,
+            student_id,
+            STRING({repair.column_name if repair.event_type == "missing_id" else "NULL"}) AS assigned,
+            STRING({repair.column_name if repair.event_type == "type_mismatch" else "NULL"}) AS raw_value
+        )"""
+        return F.when(repair.needed, F.expr(details))
 
     events = one_row_each(records, map(event, repairs), "event")
     return events.select(*scope, F.lit(table).alias("source_table"), "line_no", "event.*")
@@ -72,7 +72,11 @@ def events_of(records: DataFrame, table: str, repairs: list[Repair], scope: tupl
 
 def repair_events(exports: Exports) -> DataFrame:
     """Every repair made to the three exports, also in records that are later superseded."""
-    in_cells = [events_of(exports.identified(table), table, cell_repairs(table), exports.scope) for table in ID_COLUMNS]
+    # Numbering placeholders takes several passes. The largest export is read once, for its dirty records.
+    flagged = flag_blank_ids(exports.raw(METRICS), ID_COLUMNS[METRICS])
+    dirty = flagged.where(reduce(or_, (repair.needed for repair in cell_repairs(METRICS))))
+    reduced = exports.with_table(METRICS, materialize(dirty))
+    in_cells = [events_of(reduced.identified(table), table, cell_repairs(table), exports.scope) for table in ID_COLUMNS]
     repeated = Repair("duplicate_id", "student_id", F.col("versions") > 1)
     return stack([*in_cells, events_of(exports.roster, ROSTER, [repeated], exports.scope)])
 

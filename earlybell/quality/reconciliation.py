@@ -46,12 +46,11 @@ def reconcile(students: DataFrame, exports: Exports) -> DataFrame:
 
 
 def unmatched_records(exports: Exports, roster_ids: DataFrame) -> DataFrame:
-    """The cleaned metric and note records whose id is not on the roster."""
-    activity = stack(
-        records.select(F.lit(table).alias("source_table"), "*")
-        for table, records in ((METRICS, exports.metrics), (NOTES, exports.notes))
-    )
-    return salted_join(activity, roster_ids, ["student_id"], "left_anti", spread_by=["line_no"])
+    """The metric and note records whose id is not on the roster, with all other cells as they came."""
+    tables = (METRICS, NOTES)
+    activity = stack(exports.identified(table).select(F.lit(table).alias("source_table"), "*") for table in tables)
+    raw = stack(map(exports.raw, tables))
+    return salted_join(activity, roster_ids, ["student_id"], "left_anti", spread_by=["line_no"], sized_like=raw)
 
 
 def suggest_owners(unmatched: DataFrame, roster_ids: DataFrame) -> DataFrame:

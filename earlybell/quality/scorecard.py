@@ -9,7 +9,7 @@ from earlybell.catalog import job
 from earlybell.ingest.exports import ID_COLUMNS, Exports
 from earlybell.operators.rows import stack
 from earlybell.quality.events import Repair, cell_repairs
-from earlybell.sources.tables import MEASURES, METRICS
+from earlybell.sources.tables import MEASURES, METRICS, ROSTER
 
 
 def _needed(repairs: list[Repair]) -> Column:
@@ -18,7 +18,8 @@ def _needed(repairs: list[Repair]) -> Column:
 
 def _repairs_per_record(exports: Exports, table: str) -> DataFrame:
     repairs = cell_repairs(table)
-    return exports.identified(table).select(
+    records = exports.identified(table) if table == ROSTER else exports.to_match(table)
+    return records.select(
         "student_id",
         F.lit(int(table == METRICS)).alias("metric_rows"),
         _needed([repair for repair in repairs if repair.column_name in MEASURES]).alias("zeroed_cells"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.concurrency import task_count
 from earlybell.drafting.templates import read_offline_drafts
 from earlybell.functions.text import folder_name
 from earlybell.ingest.exports import Exports
@@ -23,6 +24,9 @@ CAMPUS_LISTS = "campus_lists"
 CAMPUS_LIST_COLUMNS = (*PRIORITY_COLUMNS, "facilitator_summary", "whatsapp_message", "generated_by")
 DOWNLOAD_PREFIX = "facilitator_dashboard_"
 
+# A campus is cut into part files only at multiples of this many students.
+SHEET_STUDENTS = 5_000
+
 
 def write_campus_lists(drafted: DataFrame, folder: str) -> DataFrame:
     """Write a folder per campus, and return the student rows that the folders hold.
@@ -32,7 +36,13 @@ def write_campus_lists(drafted: DataFrame, folder: str) -> DataFrame:
     """
     ranked = with_rank(drafted.select("line_no", *CAMPUS_LIST_COLUMNS), ["campus_id"], priority_order(), "rank")
     lines = stack([ranked.select("rank", *CAMPUS_LIST_COLUMNS), campus_totals(ranked)])
-    sheets = lines.withColumn("campus", folder_name("campus_id")).orderBy("campus", F.asc_nulls_first("rank"))
+    # Creating files costs more than filling them, so the tasks are not merged by size.
+    tasks, sheet = task_count(drafted.sparkSession), F.expr(f"coalesce(rank - 1, 0) DIV {SHEET_STUDENTS}")
+    sheets = (
+        lines.withColumn("campus", folder_name("campus_id"))
+        .repartitionByRange(tasks, "campus", sheet)
+        .sortWithinPartitions("campus", "rank")
+    )
     written = save_spreadsheet(sheets, f"{folder}/{CAMPUS_LISTS}", partition_by=["campus"])
     return written.where(F.isnotnull("rank")).select("rank", *CAMPUS_LIST_COLUMNS)
 

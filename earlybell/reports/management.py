@@ -76,6 +76,7 @@ def risk_report(
     """Write the tables of the management report and return its headline figures."""
     exports = Exports.from_tables(spark, data_dir)
     reported = ("student_id", "line_no", "student_name", "campus_id", *SCORE_COLUMNS)
-    scored = materialize(scored_students(exports, settings).select(*reported))
-    drafted = with_template_drafts(scored, read_templates(spark, data_dir))
-    return write_report(drafted, repair_events(exports), settings, output_folder(spark, output_dir))
+    scored = scored_students(exports, settings).select(*reported)
+    inputs = run_together(spark, {"scored": partial(materialize, scored), "events": partial(repair_events, exports)})
+    drafted = with_template_drafts(inputs["scored"], read_templates(spark, data_dir))
+    return write_report(drafted, inputs["events"], settings, output_folder(spark, output_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
-from earlybell.ingest.activity import in_period, last_record_per_day, summarize_small_groups
+from earlybell.ingest.activity import days_of_period, summarize_sessions
 from earlybell.ingest.exports import Exports
 from earlybell.ingest.students import with_activity
 from earlybell.scoring.risk import scored_students, with_risk
@@ -15,8 +15,7 @@ from earlybell.settings import COURSE, Settings
 
 def compare_with_calendar(scored: DataFrame, metrics: DataFrame, settings: Settings) -> DataFrame:
     """Each student's score beside the one from a single record per day of the period, in date order."""
-    days = last_record_per_day(metrics.where(in_period(settings))).repartition("student_id")
-    summaries = summarize_small_groups(days, ["student_id"], order="metric_date")
+    summaries = summarize_sessions(days_of_period(metrics, settings), ["student_id"], order="metric_date")
     as_exported = F.struct("risk_score", "risk_level", "trend_direction").alias("as_exported")
     students = with_activity(scored.select("student_id", "latest_note_date", as_exported), summaries, ["student_id"])
     return with_risk(students, settings).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.functions.dates import WEEK_DAYS
-from earlybell.ingest.activity import summarize_metrics
+from earlybell.ingest.activity import gather_sessions, summarize_sessions
 from earlybell.ingest.exports import Exports
 from earlybell.ingest.students import with_activity
 from earlybell.scoring.risk import is_at_risk, with_risk
@@ -34,7 +34,9 @@ def risk_history(exports: Exports, settings: Settings, since: date | None = None
     day = F.col("metric_date")
     week_ends = F.sequence(F.greatest(day, F.lit(first)), F.least(F.date_add(day, WEEK_DAYS - 1), F.lit(last)))
     metrics = exports.metrics_to_match.where(day.between(first - _REST_OF_WEEK, last))
-    weeks = summarize_metrics(metrics, ["student_id"], periods={"as_of": F.explode(week_ends)})
+    # A record is copied into its weeks only after the shuffle, so it travels once.
+    sessions = gather_sessions(metrics, ["student_id"], within=["metric_date"])
+    weeks = summarize_sessions(sessions.withColumn("as_of", F.explode(week_ends)), ["student_id", "as_of"])
 
     noted = F.col("note_date")
     latest_by_date = F.array(*(F.max(F.when(noted <= as_of, noted)) for as_of in dates))
@@ -45,7 +47,7 @@ def risk_history(exports: Exports, settings: Settings, since: date | None = None
         .withColumn("latest_note_date", F.get("latest_by_date", "place"))
     )
     students = with_activity(student_days, weeks, ["student_id", "as_of"])
-    scored = with_risk(students, replace(settings, period_days=WEEK_DAYS), as_of=F.col("as_of"))
+    scored = with_risk(students, replace(settings, period_days=WEEK_DAYS), as_of_column="as_of")
     return scored.select("as_of", "student_id", "campus_id", "trend_direction", "risk_score", "risk_level")
 
 

@@ -40,7 +40,7 @@ def rejection_reason() -> Column:
 
 def compare_profiles(scored: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
     """Students per valid profile and level, and how many got there by moving up or down."""
-    current = level_index(F.col("risk_score"), settings.high_from, settings.critical_from)
+    current = level_index(settings.high_from, settings.critical_from)
     points = materialize(scored.groupBy(*COMPONENT_COLUMNS, current.alias("current")).count())
     every_level = profiles.select("profile_name", F.explode(F.lit(list(range(len(LEVELS))))).alias("level"))
     zeros = every_level.withColumns({"current": F.col("level"), "count": F.lit(0)})
@@ -60,10 +60,8 @@ def compare_profiles(scored: DataFrame, profiles: DataFrame, settings: Settings)
 
 def _levels_under(points: DataFrame, profiles: Sequence[Row]) -> DataFrame:
     constants = (F.struct(*(F.lit(profile[name]).alias(name) for name in _PROFILE_COLUMNS)) for profile in profiles)
-    score = weighted_score({name: F.col(column) for name, column in _WEIGHTS.items()})
-    level = level_index(score, F.col("high_from"), F.col("critical_from"))
-    tried = points.select("*", F.inline(F.array(*constants)))
-    return tried.select("profile_name", level.alias("level"), "current", "count")
+    tried = points.select("*", F.inline(F.array(*constants))).withColumn("risk_score", weighted_score(_WEIGHTS))
+    return tried.select("profile_name", level_index("high_from", "critical_from").alias("level"), "current", "count")
 
 
 @job

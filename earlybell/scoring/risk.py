@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
-from earlybell.functions.numbers import clip, round_half_even
 from earlybell.ingest.exports import Exports
 from earlybell.ingest.students import student_table
 from earlybell.settings import ACTIONS, AT_RISK_LEVELS, COMPONENTS, COURSE, LEVELS, MEDIUM_FROM, Settings
@@ -20,22 +19,26 @@ logger = logging.getLogger(__name__)
 
 DAILY_PRACTICE_GOAL = 15
 STALEST_NOTE_DAYS = 30
-UNKNOWN_TREND_RISK = 50.0
+NEUTRAL_TREND = 50
 
 COMPONENT_COLUMNS = tuple(f"{name}_component" for name in COMPONENTS)
 SIGNAL_COLUMNS = ("attendance_rate", "avg_practice_questions", "trend_direction", "days_since_last_note")
 SCORE_COLUMNS = (*SIGNAL_COLUMNS, *COMPONENT_COLUMNS, "risk_score", "risk_level", "recommended_action")
 
 
-def weighted_score(weights: Mapping[str, Column | float]) -> Column:
-    """The score from the component columns, to two decimals."""
-    points = sum(F.col(f"{name}_component") * weights[name] for name in COMPONENTS)
-    return clip(round_half_even(points, 2), 0, 100)
+def weighted_score(weights: Mapping[str, float | str]) -> Column:
+    """The score from the component columns, rounded half-even. A weight is a number or a column's name."""
+    points = " + ".join(f"{name}_component * DOUBLE({weights[name]})" for name in COMPONENTS)
+    return F.expr(_clipped(f"rint(({points}) * 100) / 100", 100))
 
 
-def level_index(score: Column, high_from: Column | float, critical_from: Column | float) -> Column:
-    """The place of a score's level in ``LEVELS``: 0 is the most severe."""
-    return F.when(score >= critical_from, 0).when(score >= high_from, 1).when(score >= MEDIUM_FROM, 2).otherwise(3)
+def level_index(high_from: float | str, critical_from: float | str) -> Column:
+    """The place in ``LEVELS`` of the level of ``risk_score``. A threshold is a number or a column's name."""
+    return F.expr(" + ".join(f"INT(risk_score < {lowest})" for lowest in (critical_from, high_from, MEDIUM_FROM)))
+
+
+def _clipped(value: str, highest: float) -> str:
+    return f"least(greatest(DOUBLE({value}), 0), {highest})"
 
 
 def has_level(level: str) -> Column:
@@ -53,32 +56,29 @@ def priority_order() -> list[Column]:
     return [F.desc("risk_score"), F.asc("line_no")]
 
 
-def with_risk(students: DataFrame, settings: Settings, as_of: Column | None = None) -> DataFrame:
-    """Add ``SCORE_COLUMNS`` to the student table. ``as_of`` gives each row a date of its own."""
-    note_age = F.datediff(F.lit(settings.as_of) if as_of is None else as_of, "latest_note_date")
-    trend = F.col("trend_sign")
+def with_risk(students: DataFrame, settings: Settings, as_of_column: str | None = None) -> DataFrame:
+    """Add ``SCORE_COLUMNS`` to the student table. ``as_of_column`` gives each row a date of its own."""
+    as_of = as_of_column or f"DATE '{settings.as_of}'"
+    note_age = f"coalesce(datediff({as_of}, latest_note_date), {STALEST_NOTE_DAYS})"
     signals = {
-        "attendance_rate": F.col("attendance_days") / settings.period_days,
-        "avg_practice_questions": F.col("practice_total_q") / settings.period_days,
-        "trend_direction": F.when(trend < 0, "declining").when(trend > 0, "improving").otherwise("stable"),
-        "days_since_last_note": clip(F.coalesce(note_age, F.lit(STALEST_NOTE_DAYS)), 0, STALEST_NOTE_DAYS),
+        "attendance_rate": f"attendance_days / {settings.period_days}",
+        "avg_practice_questions": f"practice_total_q / {settings.period_days}",
+        "trend_direction": "CASE trend_sign WHEN -1 THEN 'declining' WHEN 1 THEN 'improving' ELSE 'stable' END",
+        "days_since_last_note": _clipped(note_age, STALEST_NOTE_DAYS),
     }
     components = {
-        "attendance_component": clip((1 - F.col("attendance_rate")) * 100, 0, 100),
-        "practice_component": clip((1 - F.col("avg_practice_questions") / DAILY_PRACTICE_GOAL) * 100, 0, 100),
-        "trend_component": F.when(trend < 0, 100.0).when(trend >= 0, 0.0).otherwise(UNKNOWN_TREND_RISK),
-        "notes_component": F.col("days_since_last_note") / STALEST_NOTE_DAYS * 100,
-    }
-    level = level_index(F.col("risk_score"), settings.high_from, settings.critical_from)
-    verdict = {
-        "risk_level": F.get(F.lit(list(LEVELS)), level),
-        "recommended_action": F.get(F.lit(list(ACTIONS.values())), level),
+        "attendance_component": "(1 - attendance_rate) * 100",
+        "practice_component": f"(1 - avg_practice_questions / {DAILY_PRACTICE_GOAL}) * 100",
+        "trend_component": f"CASE WHEN trend_sign < 0 THEN 100 WHEN trend_sign >= 0 THEN 0 ELSE {NEUTRAL_TREND} END",
+        "notes_component": f"days_since_last_note / {STALEST_NOTE_DAYS} * 100",
     }
+    level = level_index(settings.high_from, settings.critical_from)
+    verdict = {"risk_level": list(ACTIONS), "recommended_action": list(ACTIONS.values())}
     return (
-        students.withColumns(signals)
-        .withColumns(components)
+        students.withColumns({name: F.expr(signal) for name, signal in signals.items()})
+        .withColumns({name: F.expr(_clipped(component, 100)) for name, component in components.items()})
         .withColumn("risk_score", weighted_score(asdict(settings.weights)))
-        .withColumns(verdict)
+        .withColumns({name: F.get(F.lit(by_level), level) for name, by_level in verdict.items()})
     )
 
 

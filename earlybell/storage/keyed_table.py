@@ -64,7 +64,7 @@ class KeyedTable:
         if len(live) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where(~F.col("_removed")).select(*self.columns)
+        return rows.where("NOT _removed").selectExpr(*self.columns)
 
     def upsert(self, label: str, rows: DataFrame, remove_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return what this label wrote.
@@ -73,9 +73,14 @@ class KeyedTable:
         """
         if not self.has_applied(label):
             if len(self._live()) >= SNAPSHOT_EVERY:
-                self._commit(_SNAPSHOT, label, self.read(), F.lit(False))
+                self.rewrite(f"snapshot-{uuid4().hex}", self.read())
             self._commit(_CHANGES, label, rows, F.lit(False) if remove_where is None else remove_where)
-        return self._scan(self._labelled(label)).where(~F.col("_removed")).select(*self.columns)
+        return self._scan(self._labelled(label)).where("NOT _removed").selectExpr(*self.columns)
+
+    def rewrite(self, label: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, which is cheaper than an upsert that touches most keys."""
+        if not self.has_applied(label):
+            self._commit(_SNAPSHOT, label, rows, F.lit(False))
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Upsert ``combine(rows, stored)``, where ``stored`` is what the table holds for their keys."""
@@ -83,14 +88,16 @@ class KeyedTable:
             rows = materialize(rows)
         return self.upsert(label, combine(rows, self.read(matching=rows.select(*self.keys))))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows a later snapshot holds. Nothing here deletes them; their owner may."""
+        return [f"{self.path}/data/{commit.folder}" for commit in self._commits()[: -len(self._live())]]
+
     def _commit(self, kind: str, label: str, rows: DataFrame, removed: Column) -> None:
         version = len(self._commits())
         commit = _Commit(f"{version:010d}", kind, uuid4().hex, quote(label, safe=""))
-        rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._fields),
-            F.lit(version).cast("bigint").alias("_version"),
-            removed.alias("_removed"),
-        ).write.parquet(f"{self.path}/data/{commit.folder}")
+        typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
+        stored = rows.withColumn("_removed", removed).selectExpr(*typed, f"{version}L AS _version", "_removed")
+        stored.write.parquet(f"{self.path}/data/{commit.folder}")
         files.write_text(self.spark, f"{self.path}/commits/{'+'.join(commit)}", "")
 
     def _commits(self) -> list[_Commit]:
@@ -98,8 +105,7 @@ class KeyedTable:
         return [_Commit(*name.split("+")) for name in names if not name.startswith(".")]
 
     def _labelled(self, label: str) -> list[_Commit]:
-        wanted = (_CHANGES, quote(label, safe=""))
-        return [commit for commit in self._commits() if (commit.kind, commit.label) == wanted]
+        return [commit for commit in self._commits() if commit.label == quote(label, safe="")]
 
     def _live(self) -> list[_Commit]:
         commits = self._commits()

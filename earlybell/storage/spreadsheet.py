@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from earlybell.functions.csv_text import BYTE_ORDER_MARK
 
+# Spreadsheet programs open little more than this many rows.
+ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 # The reader takes an empty field for this text and this text for null, which leaves "" empty.
@@ -29,6 +32,7 @@ def save_spreadsheet(
         emptyValue='""' if keep_empty_text else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=ROWS_PER_FILE,
         partitionOverwriteMode="static",
     ).partitionBy(*partition_by).csv(path, mode="overwrite")
     reader = frame.sparkSession.read.options(

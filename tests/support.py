@@ -14,7 +14,7 @@ import pytest
 
 from earlybell.definitions import definition
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, SCHEMAS, table_path
-from earlybell.storage.keyed_table import KeyedTable
+from earlybell.storage import files
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -127,13 +127,12 @@ def files_under(folder):
 @contextmanager
 def stopping_after(table_name):
     """Expect the enclosed job to stop, right after it has committed rows to the named keyed table."""
-    upsert = KeyedTable.upsert
+    write_text = files.write_text
 
-    def upsert_then_stop(table, *arguments, **options):
-        written = upsert(table, *arguments, **options)
-        if table.path.endswith(f"/{table_name}"):
+    def write_then_stop(spark, path, text):
+        write_text(spark, path, text)
+        if f"/{table_name}/commits/" in path:
             raise RuntimeError("stopped for the test")
-        return written
 
-    with patch.object(KeyedTable, "upsert", upsert_then_stop), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(files, "write_text", write_then_stop), pytest.raises(Exception, match="stopped for the test"):
         yield

@@ -73,7 +73,10 @@ def test_totals_count_every_record_and_the_latest_note_wins(spark):
     ]
 
 
-def test_a_long_series_is_cut_into_blocks_without_loss(spark, small_slices):
+@pytest.mark.parametrize("is_heavy", [True, False])
+def test_a_long_series_is_cut_into_blocks_without_loss(spark, request, is_heavy):
+    if is_heavy:
+        request.getfixturevalue("small_slices")
     metrics = [(line * 70_000, "S1", "never", str(line), "0") for line in range(250)]
     exports = exports_of(spark, [(1, "S1", "Guest", "C1"), (2, "S2", "Omar", "C1")], metrics)
     *blocks, idle = series_blocks(exports.roster, exports.metrics, length=7).orderBy("student_id", "block_no").collect()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earlybell.operators import near_matches, skew
 from earlybell.operators.components import component_roots
 from earlybell.operators.ordering import with_previous, with_rank, with_running_total
-from earlybell.operators.skew import HeavyKeys, salted_join
+from earlybell.operators.skew import MIDDLE, HeavyKeys, mark_middles, salted_join
 from earlybell.quality import roster
 from tests.support import assert_same_rows, defined, frame, rows_of
 
@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, defined, frame, rows_of
 @pytest.fixture(params=[2000, 1], ids=["heavy keys listed", "too many to list"])
 def lopsided(request, spark, small_slices, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", request.param)
+    monkeypatch.setattr(skew, "MAX_MARKED_KEYS", request.param)
     chance = random.Random(0)
     keys = ["hot"] * 300 + ["warm"] * 60 + [f"cold{number % 40}" for number in range(140)]
     lines = chance.sample(range(-(10**6), 10**7), len(keys))
@@ -32,6 +33,19 @@ def test_a_heavy_key_is_spread_over_small_slices(lopsided):
     assert heavy.slices == 15 and max(slices.values()) < 40
 
 
+def test_marking_the_middles_keeps_every_row_and_spares_both_ends(lopsided):
+    marked = mark_middles(lopsided, ["key"], "line", head=11, tail=3)
+    assert_same_rows(marked.drop(MIDDLE), rows_of(lopsided))
+    marks = marked.orderBy("line").toPandas().groupby("key")[MIDDLE]
+    assert marks.head(11).isna().all() and marks.tail(3).isna().all() and marks.count()["hot"] > 200
+
+
+def test_few_rows_of_a_huge_key_stay_together(spark):
+    rows = spark.range(2_000_000).selectExpr("IF(id % 3 = 0, -1, id % 100000) AS key", "id * 1000 - 7 AS line")
+    groups = mark_middles(rows, ["key"], "line", head=11, tail=3).groupBy("key", MIDDLE).count()
+    assert 14 <= groups.agg(F.max("count")).first()[0] < 10_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, lopsided, how):
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("cold1", 3), ("absent", 4), (None, 5)], "key string, extra int")
@@ -48,7 +62,7 @@ def test_rank_equals_a_row_number(lopsided, many_partitions, groups):
 
 def test_running_total_and_previous_row_equal_their_windows(lopsided):
     window, amount = Window.partitionBy("key").orderBy("line"), F.coalesce("amount", F.lit(0))
-    totals = with_running_total(lopsided, ["key"], "line", amount, "total", HeavyKeys.of(lopsided, ["key"]))
+    totals = with_running_total(lopsided, ["key"], "line", amount, "total")
     assert_same_rows(totals, rows_of(lopsided.withColumn("total", F.sum(amount).over(window))))
     previous = with_previous(lopsided, ["key"], "line", "previous")
     assert_same_rows(previous, rows_of(lopsided.withColumn("previous", F.lag(F.struct("*")).over(window))))

@@ -1,6 +1,7 @@
 """The files that facilitators and management receive, read back without Spark where possible."""
 
 import json
+import math
 from pathlib import Path
 
 from earlybell.plans.run_log import run_log
@@ -25,7 +26,8 @@ def test_the_priority_list_is_written_in_rank_order(spark, odd_dir, tmp_path, ma
     assert [record["student_id"] for record in written] == [row["student_id"] for row in expected]
 
 
-def test_every_campus_gets_its_own_sheet_with_a_summary_line(spark, odd_dir, tmp_path, many_partitions):
+def test_every_campus_gets_its_own_sheet_with_a_summary_line(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("earlybell.reports.campuses.SHEET_STUDENTS", 12)
     campus_lists(spark, odd_dir, output_dir=str(tmp_path))
     summaries = {row["campus_id"]: row for row in defined("campus_summary", odd_dir)}
     assert [path.name for path in tmp_path.iterdir()] == ["campus_lists"]
@@ -37,6 +39,8 @@ def test_every_campus_gets_its_own_sheet_with_a_summary_line(spark, odd_dir, tmp
         assert {name: summary[name] for name in expected} == {name: str(value) for name, value in expected.items()}
         assert [int(student["rank"]) for student in students] == list(range(1, expected["total_students"] + 1))
         assert {student["campus_id"] for student in students} == {summary["campus_id"]}
+        assert len(list(folder.glob("part-*"))) <= math.ceil(len(students) / 12)
+    assert len(list(tmp_path.rglob("part-*"))) > len(folders)
 
 
 def test_parent_messages_keep_roster_order_and_every_character(spark, odd_dir, tmp_path, many_partitions):

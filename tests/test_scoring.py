@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from earlybell.functions.numbers import percent
 from earlybell.ingest import activity
 from earlybell.ingest.exports import typed_metrics
+from earlybell.operators.rows import stack
 from earlybell.scoring import profiles
 from earlybell.scoring.history import risk_history_backfill
 from earlybell.scoring.risk import score_students, with_risk
@@ -82,13 +83,16 @@ def test_trend_compares_the_last_three_sessions_with_the_first_eleven(spark):
     assert trends == {name: sign for name, (_, sign) in series.items()}
 
 
-def test_a_heavy_student_is_merged_as_a_tree(spark, small_slices, monkeypatch):
-    monkeypatch.setattr(activity, "MERGE_FAN_IN", 3)
+def test_a_heavy_student_is_summarised_exactly_at_once_and_in_parts(spark, small_slices):
     lines = random.Random(1).sample(range(1000), 1000)
     metrics = typed_metrics(frame(spark, [(line, "guest", None, str(line), "2") for line in lines], METRICS))
-    [summary] = activity.summarize_metrics(metrics, ["student_id"]).collect()
-    assert [session.minutes for session in summary.edge_sessions] == [*range(11), 997, 998, 999]
-    assert (summary.metric_rows, summary.attendance_days, summary.practice_total_q) == (1000, 999, 2000)
+    key = ["student_id"]
+    parts = stack(activity.summarize_metrics(metrics.where(f"line_no % 3 = {part}"), key) for part in range(3))
+    for summaries in (activity.summarize_metrics(metrics, key), activity.merge_summaries(parts, key)):
+        [summary] = summaries.collect()
+        assert [session.minutes for session in summary.edge_sessions] == [*range(11), 997, 998, 999]
+        assert (summary.early_minutes, summary.recent_minutes) == (5, 998)
+        assert (summary.metric_rows, summary.attendance_days, summary.practice_total_q) == (1000, 999, 2000)
 
 
 def test_infinite_measures_still_give_a_score(spark, tmp_path):

@@ -39,6 +39,16 @@ def test_upserts_replace_remove_and_count_once_across_snapshots(spark, table, mo
     assert dict(table.read().collect()) == expected
 
 
+def test_a_rewrite_replaces_all_rows_once_and_supersedes_their_folders(spark, table):
+    table.upsert("first", frame(spark, [("a", 1)], PAIRS))
+    earlier = table.read().inputFiles()
+    assert not table.superseded_folders()
+    for rows in ([("b", 2)], [("c", 3)]):
+        table.rewrite("second", frame(spark, rows, PAIRS))
+    [folder] = table.superseded_folders()
+    assert table.read().collect() == [("b", 2)] and all(folder in path for path in earlier)
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     table.upsert("first", frame(spark, [("a", 1)], PAIRS))
     failing = spark.range(4).select(F.col("id").alias("key"), F.assert_true(F.col("id") < 3, "lost").alias("amount"))
