@@ -18,6 +18,7 @@ from earlybell.drafting.protocol import Service
 from earlybell.drafting.templates import DEFAULT_TEMPLATES, load_templates
 from earlybell.ingest.exports import Exports
 from earlybell.plans.daily_run import DailyRun
+from earlybell.reports.dashboard import Search
 from earlybell.session import get_session
 from earlybell.settings import COURSE, InvalidSettings, Settings, Weights
 
@@ -29,6 +30,10 @@ class _Parser(argparse.ArgumentParser):
         raise InvalidSettings(message)
 
 
+def _search(text: str) -> Search:
+    return Search(*(part or None for part in text.split(":", 2)))
+
+
 def _shared_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--local-cores", type=int, help="run on this machine rather than under spark-submit")
@@ -62,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--format", choices=("csv", "parquet"), default="csv")
     daily.add_argument("--templates", help="a Parquet table of fallback texts, in place of the built-in ones")
     daily.add_argument("--parallel-calls", type=int, help="the most service calls at once")
+    daily.add_argument("--pages", action="store_true", help="also write each campus's dashboard for the browser")
 
     commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
 
@@ -75,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     particular = run.add_argument_group("for the jobs that take them").add_argument
     particular("--label", help="names a delivery, so that it counts once")
     particular("--campuses", nargs="+")
+    particular("--search", dest="searches", action="append", type=_search, metavar="CAMPUS:LEVEL:NAME")
     for name in ("--seed", "--files-per-batch"):
         particular(name, type=int)
     for name in ("--since", "--quiz-day", "--next-quiz"):
@@ -113,7 +120,7 @@ def _run_daily(options: argparse.Namespace) -> int:
     settings, service, spark = _settings(options), _service(options), _session(options)
     exports = (Exports.from_csv if options.format == "csv" else Exports.from_tables)(spark, options.input)
     templates = load_templates(spark.read.parquet(options.templates)) if options.templates else DEFAULT_TEMPLATES
-    run = DailyRun(spark, exports, templates, options.output, settings, service, options.parallel_calls)
+    run = DailyRun(spark, exports, templates, options.output, settings, service, options.parallel_calls, options.pages)
     return run.run().exit_code
 
 

@@ -16,7 +16,6 @@ EARLIEST_DATE = "1677-09-22"
 LATEST_DATE = "2262-04-11"
 
 _WHITE_SPACE = r"^\p{IsWhite_Space}*+\z"
-_DATE = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 _NUMBER = r"^\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?))\s*+\z"
 
 _TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
@@ -49,11 +48,14 @@ def as_text(name: str) -> Column:
 def as_date(name: str) -> Column:
     """The cell as a date if it is exactly year-month-day, else null.
 
-    Spark's cast alone would also accept padding, a time of day or a bare year.
+    Spark's cast also accepts longer years, padding, a time of day or a missing day. These are ruled
+    out without a pattern, which would cost several times as much as the cast.
     """
-    parsed = f"try_cast({name} AS DATE)"
+    has_plain_form = f"instr({name}, '-') = 5 AND NOT contains({name}, ' ') AND NOT contains({name}, 'T')"
+    # A time may begin only right after the day, so the added T demands that the day ends the cell.
+    parsed = f"try_cast({name} || 'T' AS DATE)"
     in_range = f"({name} BETWEEN '1700' AND '2200' OR {parsed} BETWEEN '{EARLIEST_DATE}' AND '{LATEST_DATE}')"
-    return F.expr(f"IF({name} RLIKE r'{_DATE}' AND {in_range}, {parsed}, NULL)")
+    return F.expr(f"IF({has_plain_form} AND {in_range}, {parsed}, NULL)")
 
 
 def is_number(name: str) -> Column:

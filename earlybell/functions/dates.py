@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEK_DAYS = 7
 
+# The days of a period are tracked as the bits of one 64-bit integer.
+LONGEST_PERIOD_DAYS = 63
+
 MINUTE_MICROS = 60 * 1_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
@@ -25,3 +30,19 @@ def utc_date(name: str) -> Column:
 def utc_hour(name: str) -> Column:
     """The start of the UTC hour in which a timestamp lies."""
     return F.timestamp_micros(_truncated_micros(name, HOUR_MICROS))
+
+
+def day_bits(name: str, first: date, last: date, condition: Column) -> Column:
+    """An aggregate with one bit for each day from ``first`` to ``last`` on which a row meets ``condition``.
+
+    The last day is the lowest bit. Bits combine before the shuffle, whatever the size of a group.
+    """
+    if (last - first).days >= LONGEST_PERIOD_DAYS:
+        raise ValueError(f"a period may have at most {LONGEST_PERIOD_DAYS} days")
+    bit = F.expr(f"IF({name} BETWEEN DATE '{first}' AND DATE '{last}', shiftleft(1L, datediff('{last}', {name})), 0)")
+    return F.bit_or(F.when(condition, bit))
+
+
+def day_marks(name: str, days: int) -> Column:
+    """A column of ``day_bits`` as a text of 0 and 1, first day first. Null has no day marked."""
+    return F.expr(f"lpad(bin(coalesce({name}, 0)), {days}, '0')")

@@ -123,6 +123,7 @@ def _held_out_error(predicted: DataFrame) -> dict[str, object]:
 
 
 def _save(spark: SparkSession, model: PipelineModel, quality: Mapping[str, object], path: str) -> None:
+    files.claim(spark, path)
     model.write().overwrite().save(f"{path}/model")
     files.write_text(spark, f"{path}/quality.json", json.dumps(quality, indent=2))
     logger.info("Saved %s; on held-out students: %s", path, quality)
@@ -167,7 +168,8 @@ def note_text_risk_model(spark: SparkSession, data_dir: str, output_dir: str | N
     exports = Exports.from_tables(spark, data_dir)
     students = materialize(
         note_words(exports.notes_to_match)
-        .join(exports.roster, "student_id", "left_semi")
+        # Spark would move a semi join ahead of the aggregation, and a heavy student's notes to one task.
+        .join(exports.roster.select("student_id"), "student_id")
         .join(read_table(spark, data_dir, OUTCOMES), "student_id", "left")
         .select("student_id", is_held_out().alias("held_out"), "disengaged", "word_ids")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.functions.cells import is_blank
-from earlybell.functions.dates import WEEK_DAYS
+from earlybell.functions.dates import WEEK_DAYS, day_bits, day_marks
 from earlybell.ingest.activity import attended, in_period, last_record_per_day
 from earlybell.ingest.exports import Exports, typed_metrics
 from earlybell.settings import COURSE, Settings
@@ -35,23 +35,26 @@ def campus_days(roster: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def absences(roster: DataFrame, metrics: DataFrame, settings: Settings) -> DataFrame:
-    """Each student's absent days and runs of them in the period; a day without data is an absence.
+def with_presence(roster: DataFrame, metrics: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``presence``: the period as a text with 1 for each day in class and 0 for any other day.
 
-    The days present are the bits of one integer per student, so there is no row per day and no sort.
+    It comes from one integer per student, so there is no row per day and no sort by date.
     """
-    days_ago = F.datediff(F.lit(settings.as_of), "metric_date")
-    day_bit = F.when(in_period(settings) & attended(), F.call_function("shiftleft", F.lit(1).cast("bigint"), days_ago))
-    present = metrics.groupBy("student_id").agg(F.bit_or(day_bit).alias("present"))
-    bits = F.coalesce("present", F.lit(0))
-    runs = F.split(F.lpad(F.bin(bits), settings.period_days, "0"), "1")
+    days_present = day_bits("metric_date", settings.period_start, settings.as_of, attended())
+    students = roster.join(metrics.groupBy("student_id").agg(days_present.alias("presence")), "student_id", "left")
+    return students.withColumn("presence", day_marks("presence", settings.period_days))
+
+
+def absences(roster: DataFrame, metrics: DataFrame, settings: Settings) -> DataFrame:
+    """Each student's absent days and runs of them in the period; a day without data is an absence."""
+    runs = F.split("presence", "1")
     current_streak = F.length(F.element_at(runs, -1))
-    return roster.join(present, "student_id", "left").select(
+    return with_presence(roster, metrics, settings).select(
         "student_id",
-        (settings.period_days - F.bit_count(bits)).alias("absent_days"),
+        F.length(F.concat_ws("", runs)).alias("absent_days"),
         F.length(F.array_max(runs)).alias("longest_streak"),
         current_streak.alias("current_streak"),
-        F.when(bits != 0, F.date_sub(F.lit(settings.as_of), current_streak)).alias("last_present"),
+        F.when(F.size(runs) > 1, F.date_sub(F.lit(settings.as_of), current_streak)).alias("last_present"),
     )
 
 

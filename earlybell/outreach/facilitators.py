@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +40,51 @@ def workloads(scored: DataFrame) -> DataFrame:
     return shared.select(*loads.columns, F.try_divide("at_risk", "campus_at_risk").alias("campus_share"))
 
 
-def contact_plan(scored: DataFrame, first_day: date, deadline: date, per_day: int = CONTACTS_PER_DAY) -> DataFrame:
-    """A contact date before ``deadline`` for each at-risk student; null if nobody can reach them in time."""
+@dataclass(frozen=True)
+class Diary:
+    """The contacts that one facilitator can make from ``first_day`` until the day before ``deadline``."""
+
+    first_day: date
+    deadline: date
+    per_day: int = CONTACTS_PER_DAY
+
+    @property
+    def slots(self) -> int:
+        return (self.deadline - self.first_day).days * self.per_day
+
+    def contact_date(self) -> Column:
+        """The day of the slot at ``position``, counted from 1; null if there is no such slot."""
+        day = f"date_add(DATE '{self.first_day}', INT((position - 1) DIV {self.per_day}))"
+        return F.expr(f"IF(position <= {self.slots}, {day}, NULL)")
+
+
+def contact_plan(scored: DataFrame, diary: Diary) -> DataFrame:
+    """A ``contact_date`` for each at-risk student; null if their facilitator cannot reach them in time."""
     queues = scored.where(is_at_risk()).select("student_id", "campus_id", facilitator(), "risk_score", "line_no")
-    turn = F.floor((F.col("position") - 1) / per_day)
-    in_time = (turn < (deadline - first_day).days) & (F.col("facilitator") != UNASSIGNED)
-    ranked = with_rank(queues, ["campus_id", "facilitator"], priority_order(), "position").drop("line_no")
-    return ranked.withColumn("contact_date", F.when(in_time, F.date_add(F.lit(first_day), turn.cast("int"))))
+    ranked = with_rank(queues, ["campus_id", "facilitator"], priority_order(), "position")
+    return ranked.withColumn("contact_date", F.when(F.col("facilitator") != UNASSIGNED, diary.contact_date()))
+
+
+def hand_over(scored: DataFrame, diary: Diary) -> DataFrame:
+    """Give the students whom the contact plan leaves out the free slots of colleagues on their campus.
+
+    The most urgent student gets the earliest slot. Both are numbered within the campus and joined
+    on that number, one to one. ``handed_to`` is null once the campus has no slot left.
+    """
+    needed = ("student_id", "campus_id", "facilitator_email", "risk_score", "risk_level", "line_no")
+    students = materialize(scored.select(*needed))
+    waiting = contact_plan(students, diary).where(F.isnull("contact_date")).drop("position", "contact_date")
+    openings = (
+        students.groupBy("campus_id", facilitator().alias("handed_to"))
+        .agg(F.count_if(is_at_risk()).alias("booked"))
+        .where((F.col("handed_to") != UNASSIGNED) & (F.col("booked") < diary.slots))
+        .withColumn("position", F.explode(F.sequence(F.col("booked") + 1, F.lit(diary.slots))))
+    )
+    matched = with_rank(waiting, ["campus_id"], priority_order(), "turn").join(
+        with_rank(openings, ["campus_id"], ["position", "handed_to"], "turn"), ["campus_id", "turn"], "left"
+    )
+    dated = matched.withColumn("contact_date", diary.contact_date())
+    return dated.select("student_id", "campus_id", "facilitator", "risk_score", "handed_to", "contact_date")
 
 
 @job
@@ -59,4 +98,12 @@ def facilitator_contact_plan(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, next_quiz: date = NEXT_QUIZ
 ) -> DataFrame:
     """Spread each facilitator's at-risk students over the days before the next quiz."""
-    return contact_plan(read_scored(spark, data_dir, settings), settings.as_of, next_quiz)
+    return contact_plan(read_scored(spark, data_dir, settings), Diary(settings.as_of, next_quiz)).drop("line_no")
+
+
+@job
+def contact_handovers(
+    spark: SparkSession, data_dir: str, settings: Settings = COURSE, next_quiz: date = NEXT_QUIZ
+) -> DataFrame:
+    """Hand the students whom their facilitator cannot reach in time to colleagues who can."""
+    return hand_over(read_scored(spark, data_dir, settings), Diary(settings.as_of, next_quiz))

@@ -8,25 +8,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.functions.dates import day_bits, day_marks
 from earlybell.functions.numbers import total
 from earlybell.ingest.activity import days_of_period
 from earlybell.ingest.exports import Exports
+from earlybell.outreach.engagement import with_presence
 from earlybell.scoring.risk import is_at_risk, scored_students
-from earlybell.settings import COURSE, LAST_QUIZ, Settings
+from earlybell.settings import ALERT_AFTER_DAYS, COURSE, LAST_QUIZ, Settings
 from earlybell.sources.tables import OUTCOMES, read_table
 
 PASS_MARK = 60
 TARGET_RATE = 0.8
 EFFECT_DAYS = 3
+PROMPT_WITHIN_DAYS = 2
+
+
+def with_follow_ups(students: DataFrame, notes: DataFrame, quiz_day: date, as_of: date) -> DataFrame:
+    """Add ``followed_up``: whether the student has had a note since the quiz."""
+    noted = notes.where(F.col("note_date").between(quiz_day, as_of)).select("student_id").distinct()
+    joined = students.join(noted.withColumn("followed_up", F.lit(True)), "student_id", "left")
+    return joined.fillna(False, ["followed_up"])
 
 
 def follow_up_rates(scored: DataFrame, notes: DataFrame, outcomes: DataFrame, quiz_day: date, as_of: date) -> DataFrame:
     """Per campus: who failed the quiz, who has had a note since, and who is flagged but still waiting."""
-    noted = notes.where(F.col("note_date").between(quiz_day, as_of)).groupBy("student_id").count()
-    failed, reached = F.col("quiz1_score") < PASS_MARK, F.isnotnull("count")
+    failed, reached = F.col("quiz1_score") < PASS_MARK, F.col("followed_up")
     return (
-        scored.join(outcomes.where(failed), "student_id", "left")
-        .join(noted, "student_id", "left")
+        with_follow_ups(scored, notes, quiz_day, as_of)
+        .join(outcomes.where(failed), "student_id", "left")
         .groupBy("campus_id")
         .agg(
             F.count_if(failed).alias("failed"),
@@ -56,7 +65,7 @@ def minutes_around_notes(roster: DataFrame, metrics: DataFrame, notes: DataFrame
         return total(F.when(counted, F.col("session_attended_min")))
 
     return (
-        note_days.join(roster, "student_id", "left_semi")
+        note_days.join(roster.select("student_id"), "student_id")
         .join(days_of_period(metrics, settings), "student_id", "left")
         .groupBy(*note_days.columns)
         .agg(minutes(-EFFECT_DAYS, -1).alias("minutes_before"), minutes(1, EFFECT_DAYS).alias("minutes_after"))
@@ -64,6 +73,39 @@ def minutes_around_notes(roster: DataFrame, metrics: DataFrame, notes: DataFrame
     )
 
 
+def response_times(roster: DataFrame, metrics: DataFrame, notes: DataFrame, settings: Settings) -> DataFrame:
+    """Per campus, the days from each student's first absence alert of the period to their next note.
+
+    ``longest_open_wait`` counts the days up to the as-of date for those who have had no note since.
+    """
+    days_noted = day_bits("note_date", settings.period_start, settings.as_of, F.lit(True))
+    noted = notes.groupBy("student_id").agg(days_noted.alias("noted"))
+    absence = "0" * ALERT_AFTER_DAYS
+    return (
+        with_presence(roster, metrics, settings)
+        .where(F.col("presence").contains(absence))
+        .join(noted, "student_id", "left")
+        .withColumn("noted", day_marks("noted", settings.period_days))
+        .withColumn("alert_day", F.instr("presence", absence) + ALERT_AFTER_DAYS - 1)
+        .withColumn("wait", F.expr("nullif(locate('1', noted, alert_day), 0) - alert_day"))
+        .groupBy("campus_id")
+        .agg(
+            F.count("*").alias("absentees"),
+            F.count("wait").alias("followed_up"),
+            F.count_if(F.col("wait") <= PROMPT_WITHIN_DAYS).alias("followed_up_promptly"),
+            F.avg("wait").alias("mean_days_to_note"),
+            F.max(F.when(F.isnull("wait"), settings.period_days - F.col("alert_day"))).alias("longest_open_wait"),
+        )
+    )
+
+
+@job
+def absence_response_times(spark: SparkSession, data_dir: str, settings: Settings = COURSE) -> DataFrame:
+    """Measure per campus how quickly facilitators follow up on three days of absence."""
+    exports = Exports.from_tables(spark, data_dir)
+    return response_times(exports.roster, exports.metrics_to_match, exports.notes_to_match, settings)
+
+
 @job
 def outreach_rate(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, quiz_day: date = LAST_QUIZ

@@ -24,6 +24,7 @@ from earlybell.quality.events import write_events
 from earlybell.reports.campuses import CAMPUS_LISTS, campus_list_locations, write_campus_lists
 from earlybell.reports.dashboard import DASHBOARD, write_dashboard
 from earlybell.reports.management import REPORT, write_report
+from earlybell.reports.pages import DASHBOARD_PAGES, write_pages
 from earlybell.reports.parent_messages import PARENT_MESSAGES, write_parent_messages
 from earlybell.reports.rankings import PRIORITY_LIST, write_priority_list
 from earlybell.scoring.risk import SCORE_COLUMNS, scored_students
@@ -48,7 +49,10 @@ _OUTPUT_KEYS = {
 
 @dataclass
 class RunResult:
-    """How a run ended. ``outputs`` reads what it wrote, and is empty unless it succeeded."""
+    """How a run ended. ``outputs`` reads what it wrote, and is empty unless it succeeded.
+
+    The outputs with a folder per campus are not among them, since merely opening one lists every folder.
+    """
 
     log: RunLog
     outputs: dict[str, DataFrame] = field(default_factory=dict)
@@ -65,7 +69,8 @@ class DailyRun:
 
     Every output has a fixed place under ``folder`` and replaces that of an earlier run, so a
     restart needs no cleaning up. Only the service's replies accumulate, so that none is paid for
-    twice. ``on_written`` is told each output's name as soon as it is complete.
+    twice. ``with_pages`` adds the browser pages of each campus. ``on_written`` is told each
+    output's name as soon as it is complete.
     """
 
     spark: SparkSession
@@ -75,6 +80,7 @@ class DailyRun:
     settings: Settings
     service: Service | None = None
     parallel_calls: int | None = None
+    with_pages: bool = False
     on_written: Callable[[str], None] = partial(logger.info, "Wrote %s")
 
     def run(self) -> RunResult:
@@ -115,13 +121,16 @@ class DailyRun:
             DASHBOARD: partial(write_dashboard, students),
             REPORT: partial(write_report, students, events, self.settings),
         }
+        if self.with_pages:
+            writers[DASHBOARD_PAGES] = partial(write_pages, students, self.settings.as_of)
 
-        def write(name: str) -> DataFrame:
+        def write(name: str) -> DataFrame | None:
             written = writers[name](self.folder)
             self.on_written(name)
             return written
 
-        return run_together(self.spark, {name: partial(write, name) for name in writers})
+        outputs = run_together(self.spark, {name: partial(write, name) for name in writers})
+        return {name: output for name, output in outputs.items() if output is not None}
 
     def _record_failure(self, log: RunLog, error: Exception) -> None:
         # An error's message may quote a cell, so only its kind and where it arose are logged.
@@ -140,7 +149,7 @@ def load_exports(spark: SparkSession, exports: Exports) -> dict[str, DataFrame]:
     return run_together(spark, {table: partial(exports.raw, table) for table in EXPORT_COLUMNS})
 
 
-def list_outputs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
+def list_outputs(spark: SparkSession, outputs: dict[str, DataFrame], folder: str) -> DataFrame:
     """Count the records of a successful run's outputs, as they are on storage."""
     single = [
         outputs[name].agg(
@@ -148,7 +157,7 @@ def list_outputs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
         )
         for name, key in _OUTPUT_KEYS.items()
     ]
-    campuses = campus_list_locations(outputs[CAMPUS_LISTS], folder)
+    campuses = campus_list_locations(spark, folder)
     campus_key = F.concat(F.lit("campus_"), "campus_id").alias("output_key")
     return stack([*single, campuses.select(campus_key, "row_count", "location")])
 
@@ -176,4 +185,4 @@ def publish_outputs(
         raise result.error
     if not result.outputs:
         return spark.createDataFrame([], "output_key string, row_count bigint, location string")
-    return list_outputs(result.outputs, folder)
+    return list_outputs(spark, result.outputs, folder)

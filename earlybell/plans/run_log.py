@@ -61,7 +61,7 @@ class RunLog:
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the log without a Spark job, which may be the very thing that failed."""
-        files.write_text(spark, f"{folder}/{RUN_LOG}", json.dumps(asdict(self), indent=2))
+        files.replace_text(spark, f"{folder}/{RUN_LOG}", json.dumps(asdict(self), indent=2) + "\n")
 
 
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from earlybell.reports.rankings import PRIORITY_COLUMNS
 from earlybell.reports.summaries import campus_totals
 from earlybell.scoring.risk import priority_order
 from earlybell.settings import COURSE, Settings
-from earlybell.storage.spreadsheet import save_spreadsheet
+from earlybell.storage.spreadsheet import read_spreadsheet, write_spreadsheet
 from earlybell.storage.workspace import output_folder
 
 CAMPUS_LISTS = "campus_lists"
@@ -27,9 +27,17 @@ DOWNLOAD_PREFIX = "facilitator_dashboard_"
 # A campus is cut into part files only at multiples of this many students.
 SHEET_STUDENTS = 5_000
 
+_SHEET_SCHEMA = """
+    rank bigint, student_id string, student_name string, campus_id string, facilitator_email string,
+    risk_score double, risk_level string, attendance_rate double, avg_practice_questions double,
+    trend_direction string, days_since_last_note double, recommended_action string,
+    facilitator_summary string, whatsapp_message string, generated_by string,
+    total_students bigint, critical_count bigint, high_count bigint, coverage_pct double
+"""
 
-def write_campus_lists(drafted: DataFrame, folder: str) -> DataFrame:
-    """Write a folder per campus, and return the student rows that the folders hold.
+
+def write_campus_lists(drafted: DataFrame, folder: str) -> None:
+    """Write a folder per campus.
 
     A campus's sheet starts with its summary line, which has no rank, and goes on with its students
     by rank. A very large campus is written by several tasks, as consecutive part files.
@@ -43,14 +51,20 @@ def write_campus_lists(drafted: DataFrame, folder: str) -> DataFrame:
         .repartitionByRange(tasks, "campus", sheet)
         .sortWithinPartitions("campus", "rank")
     )
-    written = save_spreadsheet(sheets, f"{folder}/{CAMPUS_LISTS}", partition_by=["campus"])
-    return written.where(F.isnotnull("rank")).select("rank", *CAMPUS_LIST_COLUMNS)
+    write_spreadsheet(sheets, f"{folder}/{CAMPUS_LISTS}", partition_by=["campus"])
+
+
+def read_campus_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The student rows of all written campus lists."""
+    lines = read_spreadsheet(spark, f"{folder}/{CAMPUS_LISTS}", _SHEET_SCHEMA)
+    return lines.where(F.isnotnull("rank")).select("rank", *CAMPUS_LIST_COLUMNS)
 
 
-def campus_list_locations(lists: DataFrame, folder: str) -> DataFrame:
+def campus_list_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The number of students in each written campus list, and where it lies."""
     location = F.concat(F.lit(f"{folder}/{CAMPUS_LISTS}/campus="), folder_name("campus_id"))
-    return lists.groupBy("campus_id").agg(F.count("*").alias("row_count")).withColumn("location", location)
+    counts = read_campus_lists(spark, folder).groupBy("campus_id").agg(F.count("*").alias("row_count"))
+    return counts.withColumn("location", location)
 
 
 def download_names(roster: DataFrame) -> DataFrame:
@@ -67,7 +81,9 @@ def campus_lists(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
     """Write one ranked list per campus, with drafts and a summary line."""
-    return write_campus_lists(read_offline_drafts(spark, data_dir, settings), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    write_campus_lists(read_offline_drafts(spark, data_dir, settings), folder)
+    return read_campus_lists(spark, folder)
 
 
 @job

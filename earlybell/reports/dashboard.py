@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from earlybell.operators.rows import one_row_each
 from earlybell.reports.rankings import BRIEF_COLUMNS
 from earlybell.scoring.risk import COMPONENT_COLUMNS, SIGNAL_COLUMNS, has_level, priority_order, read_scored
 from earlybell.settings import COURSE, ONLINE_CAMPUS, Settings
-from earlybell.storage.workspace import materialize, output_folder
+from earlybell.storage.workspace import materialize, output_folder, replacing
 
 DASHBOARD = "dashboard"
 DASHBOARD_COLUMNS = (
@@ -78,8 +79,8 @@ def write_dashboard(drafted: DataFrame, folder: str) -> DataFrame:
     run_together(
         spark,
         {
-            "records": lambda: records.write.mode("overwrite").text(f"{path}/records"),
-            "campuses": lambda: campuses.write.mode("overwrite").json(f"{path}/campuses"),
+            "records": partial(replacing(records, f"{path}/records").save, format="text"),
+            "campuses": partial(replacing(campuses, f"{path}/campuses").save, format="json"),
         },
     )
     written = spark.read.text(f"{path}/records").toDF("record")

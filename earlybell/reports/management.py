@@ -1,4 +1,4 @@
-"""The tables of the management report."""
+"""The management report: its tables, and a document that presents the small ones."""
 
 from __future__ import annotations
 
@@ -14,10 +14,12 @@ from earlybell.drafting.templates import read_templates, with_template_drafts
 from earlybell.functions.numbers import percent, total
 from earlybell.ingest.exports import Exports
 from earlybell.quality.events import repair_events, summarize_events
+from earlybell.reports.document import SECTIONS, render_report
 from earlybell.reports.rankings import deep_dives, first_of_each_level, most_at_risk
 from earlybell.reports.summaries import campus_totals, level_shares
 from earlybell.scoring.risk import SCORE_COLUMNS, scored_students
-from earlybell.settings import COURSE, MEDIUM_FROM, Settings
+from earlybell.settings import COURSE, LEVELS, MEDIUM_FROM, Settings
+from earlybell.storage import files
 from earlybell.storage.workspace import materialize, output_folder, save_table
 
 REPORT = "report"
@@ -53,9 +55,14 @@ def method(spark: SparkSession, settings: Settings) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in used.items()))
 
 
+def busiest_campuses(campuses: DataFrame, count: int = 10) -> DataFrame:
+    """The rows of ``campus_totals`` with the most at-risk students."""
+    return campuses.orderBy((F.col("critical_count") + F.col("high_count")).desc(), "campus_id").limit(count)
+
+
 def write_report(drafted: DataFrame, events: DataFrame, settings: Settings, folder: str) -> DataFrame:
-    """Write every table of the report and return the headline. ``drafted`` should be a stored table."""
-    spark = drafted.sparkSession
+    """Write the report's tables and its document; return the headline. ``drafted`` should be a stored table."""
+    spark, path = drafted.sparkSession, f"{folder}/{REPORT}"
     tables = {
         "headline": headline(drafted),
         "level_distribution": level_shares(drafted),
@@ -65,8 +72,15 @@ def write_report(drafted: DataFrame, events: DataFrame, settings: Settings, fold
         "quality_summary": summarize_events(events),
         "method": method(spark, settings),
     }
-    writes = {name: partial(save_table, table, f"{folder}/{REPORT}/{name}") for name, table in tables.items()}
-    return run_together(spark, writes)["headline"]
+    saved = run_together(spark, {name: partial(save_table, table, f"{path}/{name}") for name, table in tables.items()})
+
+    shown = saved | {
+        "busiest_campuses": busiest_campuses(saved["campus_summary"]),
+        "level_deep_dives": saved["level_deep_dives"].orderBy(F.desc("risk_score")).limit(len(LEVELS)),
+    }
+    rows = run_together(spark, {name: shown[name].collect for name in ("headline", *SECTIONS)})
+    files.replace_text(spark, f"{path}/report.md", render_report(rows["headline"][0], rows))
+    return saved["headline"]
 
 
 @job

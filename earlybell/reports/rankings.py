@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from earlybell.catalog import job
 from earlybell.drafting.templates import read_templates, with_template_drafts
 from earlybell.operators.ordering import with_rank
-from earlybell.scoring.risk import SIGNAL_COLUMNS, priority_order, read_scored
+from earlybell.operators.rows import keep_last
+from earlybell.scoring.risk import SIGNAL_COLUMNS, priority_order, read_scored, urgency
 from earlybell.settings import COURSE, Settings
 from earlybell.storage.spreadsheet import save_spreadsheet
 from earlybell.storage.workspace import output_folder
@@ -36,9 +37,7 @@ def most_at_risk(scored: DataFrame, count: int = 10) -> DataFrame:
 
 def first_of_each_level(scored: DataFrame) -> DataFrame:
     """The highest-scoring student of every level, found by aggregation rather than by sorting a level."""
-    urgency = F.struct("risk_score", F.bitwise_not("line_no"))
-    kept = (F.max_by(name, urgency).alias(name) for name in scored.columns if name != "risk_level")
-    return scored.groupBy("risk_level").agg(*kept)
+    return keep_last(scored.withColumn("urgency", urgency()), ["risk_level"], order="urgency")
 
 
 def deep_dives(drafted: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def priority_order() -> list[Column]:
     return [F.desc("risk_score"), F.asc("line_no")]
 
 
+def urgency() -> Column:
+    """A value that is greatest for the student who comes first in ``priority_order``."""
+    return F.struct("risk_score", F.bitwise_not("line_no"))
+
+
 def with_risk(students: DataFrame, settings: Settings, as_of_column: str | None = None) -> DataFrame:
     """Add ``SCORE_COLUMNS`` to the student table. ``as_of_column`` gives each row a date of its own."""
     as_of = as_of_column or f"DATE '{settings.as_of}'"

@@ -15,6 +15,11 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run compiles several hundred stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No stream drops late records, so its state only grows and belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 
+from earlybell.functions.dates import LONGEST_PERIOD_DAYS
+
 # Risk levels from most to least severe, each with the action recommended to the facilitator.
 ACTIONS = {
     "CRITICAL": "Contact parent immediately",
@@ -16,12 +18,12 @@ LEVELS = tuple(ACTIONS)
 AT_RISK_LEVELS = ("CRITICAL", "HIGH")
 MEDIUM_FROM = 25
 
+# This many days of absence running call for a facilitator's attention.
+ALERT_AFTER_DAYS = 3
+
 COMPONENTS = ("attendance", "practice", "trend", "notes")
 WEIGHT_TOLERANCE = 1e-9
 
-# A period's days are tracked as the bits of one 64-bit integer.
-LONGEST_PERIOD_DAYS = 63
-
 
 class InvalidSettings(ValueError):
     """The settings cannot give a meaningful run."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Beside its outputs the library keeps this folder, with one empty file named after each.
+CLAIMS = "_earlybell"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +37,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve ``path`` for an output that later runs may replace. Anyone else's files there are refused."""
+    folder, _, name = path.rpartition("/")
+    marker = f"{folder}/{CLAIMS}/{name}"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by this library and will not be replaced")
+        write_text(spark, marker, "")
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small output file in place of the one that an earlier run wrote."""
+    claim(spark, path)
+    write_text(spark, path, text)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     system, location = _locate(spark, path)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from earlybell.functions.csv_text import BYTE_ORDER_MARK
+from earlybell.storage.workspace import replacing
 
 # Spreadsheet programs open little more than this many rows.
 ROWS_PER_FILE = 1_000_000
@@ -17,25 +19,36 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _NULL_STAND_IN = "\0null\0"
 
 
-def save_spreadsheet(
+def write_spreadsheet(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), *, keep_empty_text: bool = True
-) -> DataFrame:
-    """Write ``frame`` in its order as CSV files under ``path``, and return what the files hold.
+) -> None:
+    """Write ``frame`` in its order as CSV files under ``path``.
 
     Every file starts with a byte-order mark, without which spreadsheets garble Arabic, and with a
     header. Quotes are doubled and no text is trimmed. Unless ``keep_empty_text`` is set, empty text
     is written like null. The columns ``partition_by`` name folders and are not part of the files.
     """
     first = frame.columns[0]
-    frame.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(
+    replacing(frame.withColumnRenamed(first, BYTE_ORDER_MARK + first), path).partitionBy(*partition_by).save(
+        format="csv",
         **_DIALECT,
         emptyValue='""' if keep_empty_text else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-        partitionOverwriteMode="static",
-    ).partitionBy(*partition_by).csv(path, mode="overwrite")
-    reader = frame.sparkSession.read.options(
-        **_DIALECT, multiLine=True, recursiveFileLookup=True, nullValue=_NULL_STAND_IN if keep_empty_text else ""
     )
-    return reader.schema(frame.drop(*partition_by).schema).csv(path)
+
+
+def read_spreadsheet(
+    spark: SparkSession, path: str, schema: StructType | str, *, keep_empty_text: bool = True
+) -> DataFrame:
+    """The rows of all files that ``write_spreadsheet`` left under ``path``."""
+    null_value = _NULL_STAND_IN if keep_empty_text else ""
+    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, nullValue=null_value)
+    return reader.schema(schema).csv(path)
+
+
+def save_spreadsheet(frame: DataFrame, path: str, *, keep_empty_text: bool = True) -> DataFrame:
+    """Write ``frame`` as one folder of CSV files, and return what the files hold."""
+    write_spreadsheet(frame, path, keep_empty_text=keep_empty_text)
+    return read_spreadsheet(frame.sparkSession, path, frame.schema, keep_empty_text=keep_empty_text)

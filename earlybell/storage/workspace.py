@@ -11,9 +11,9 @@ import tempfile
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from earlybell.storage.files import make_temporary_folder
+from earlybell.storage.files import claim, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,19 +35,22 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/earlybell-output-{uuid4().hex}"
 
 
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose ``save()`` puts ``frame`` at ``path``, in place of what an earlier run wrote there."""
+    claim(frame.sparkSession, path)
+    return frame.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+
+
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as the whole Parquet table at ``path`` and return the table as written."""
-    return _overwrite(frame, path, partition_by, "static")
+    replacing(frame, path).partitionBy(*partition_by).save(format="parquet")
+    return _as_written(frame, path)
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``frame`` has rows for, and return the whole table."""
-    return _overwrite(frame, path, partition_by, "dynamic")
-
-
-def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
-    frame.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    replacing(frame, path).partitionBy(*partition_by).save(format="parquet", partitionOverwriteMode="dynamic")
+    return _as_written(frame, path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -55,4 +58,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = f"{shared_folder(spark)}/earlybell-scratch-{uuid4().hex}"
     make_temporary_folder(spark, folder)
-    return save_table(frame, f"{folder}/rows")
+    frame.write.parquet(f"{folder}/rows")
+    return _as_written(frame, f"{folder}/rows")
+
+
+def _as_written(frame: DataFrame, path: str) -> DataFrame:
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return table if table.columns == frame.columns else table.select(*frame.columns)

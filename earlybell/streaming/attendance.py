@@ -14,13 +14,12 @@ from earlybell.catalog import job
 from earlybell.functions.cells import is_blank
 from earlybell.ingest.activity import attended
 from earlybell.ingest.exports import Exports, typed_metrics
+from earlybell.settings import ALERT_AFTER_DAYS
 from earlybell.sources.tables import METRICS, stream_table
 from earlybell.storage.keyed_table import KeyedTable
 from earlybell.storage.workspace import materialize, output_folder
 from earlybell.streaming.runner import catch_up, each_batch
 
-ALERT_AFTER_DAYS = 3
-
 _PAGE_DAYS = 64
 _MARKS = ("reported", "present")
 _CALENDAR_SCHEMA = (

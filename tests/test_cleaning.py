@@ -1,5 +1,8 @@
 """Cleaning and joining the exports. Names and corrupted cells are made up for the tests."""
 
+import random
+import re
+from contextlib import suppress
 from datetime import date
 from math import inf
 
@@ -35,6 +38,25 @@ def test_cells_are_read_strictly(spark, reader, expected):
     assert dict(cells.select("cell", reader("cell")).collect()) == expected
 
 
+def test_a_date_is_read_only_if_it_is_exactly_year_month_day(spark):
+    def strictly(cell):
+        match = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)", cell, re.ASCII)
+        with suppress(ValueError):
+            if match and date(1677, 9, 22) <= (day := date(*map(int, match.groups()))) <= date(2262, 4, 11):
+                return day
+
+    def corrupted(cell):
+        for _ in range(chance.randrange(4)):
+            place, stray = chance.randrange(len(cell) + 1), chance.choice(["", *"0129--+T t:Z.\t\n\0\x7f٣é"])
+            cell = cell[:place] + stray + cell[place + chance.randrange(3) :]
+        return cell
+
+    chance = random.Random(5)
+    sound = ["2026-09-03", "2026-9-3", "2024-02-29", "1677-09-22", "2262-4-11", "1700-1-1", "2200-12-31"]
+    expected = {cell: strictly(cell) for cell in map(corrupted, chance.choices(sound, k=50_000))}
+    assert dict(frame(spark, zip(expected), "cell string").select("cell", as_date("cell")).collect()) == expected
+
+
 def test_one_counter_numbers_all_blank_ids_past_999(spark):
     roster = [(line * 5000, None, "Nameless", "C1") for line in range(1, 1000)] + [(1, "S1", "Lina", " ")]
     exports = exports_of(spark, roster, metrics=[(7, "", None, "1", "1")], notes=[(3, "N1", "\t")])

@@ -78,7 +78,8 @@ def test_a_failure_leaves_a_partial_log_and_logs_no_details(spark, tmp_path, cap
 
 
 def test_the_command_line_runs_the_job_with_its_settings(spark, odd_dir, tmp_path):
-    assert daily(write_csv_exports(odd_dir, tmp_path / "in"), tmp_path / "out", "--critical-from", "60") == 0
+    assert daily(write_csv_exports(odd_dir, tmp_path / "in"), tmp_path / "out", "--critical-from", "60", "--pages") == 0
+    assert len(list(tmp_path.glob("out/dashboard_pages/*/*.htm"))) == len(defined("campus_summary", odd_dir))
     critical = [row for row in defined("score_students", odd_dir) if row["risk_score"] >= 60]
     assert log_in(tmp_path / "out")["critical_count"] == len(critical)
 
@@ -110,3 +111,10 @@ def test_any_job_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), defined("campus_summary", odd_dir))
     assert main(["run", "no_such_job", "--data", odd_dir]) == 1
     assert main(["run", "draft_with_service", "--data", odd_dir]) == 1
+
+
+def test_a_search_can_be_given_on_the_command_line(spark, odd_dir, tmp_path):
+    found = str(tmp_path / "found")
+    assert main(["run", "dashboard_search", "--data", odd_dir, "--search", ":HIGH:MIR", "--save", found]) == 0
+    expected = [row | {"search_no": 1} for row in defined("dashboard_search", odd_dir) if row["search_no"] == 2]
+    assert_same_rows(spark.read.parquet(found), expected)

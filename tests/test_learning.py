@@ -21,6 +21,7 @@ from earlybell.learning.predictors import (
     reengagement_model,
 )
 from earlybell.learning.themes import note_themes
+from earlybell.learning.uplift import estimate_uplift
 from earlybell.learning.validation import read_tracked
 from earlybell.scoring.risk import COMPONENT_COLUMNS
 from earlybell.settings import COURSE
@@ -75,6 +76,17 @@ def test_calibration_needs_both_outcomes(spark, tmp_path):
     assert weight_calibration(spark, data_dir).isEmpty()
 
 
+def test_a_planted_uplift_is_found_although_the_weakest_get_most_follow_ups(spark):
+    chance, students = random.Random(6), [("failed", 1, 0, True, 99.0)]
+    for band in chance.choices([2, 3, 4, 5], k=4000):
+        followed_up = chance.random() < 1.4 - band / 4
+        students.append(("failed", band, 0, followed_up, 6 * band + 4 * followed_up + chance.gauss(0, 5)))
+    schema = "first_quiz string, quiz_band int, attendance_band int, followed_up boolean, gain double"
+    uplift = estimate_uplift(frame(spark, students, schema)).where("first_quiz = 'ALL'").first()
+    assert uplift.raw_difference < 0 and uplift.compared == uplift.followed_up - 1
+    assert abs(uplift.adjusted_difference - 4) < 3 * uplift.standard_error < 1
+
+
 def test_clusters_are_settled(spark, any_dir):
     points = {row["student_id"]: [row[name] for name in COMPONENTS] for row in defined("score_students", any_dir)}
     rows = engagement_clusters(spark, any_dir).collect()

@@ -2,14 +2,21 @@
 
 import json
 import math
+import re
 from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import Row
 
 from earlybell.plans.run_log import run_log
 from earlybell.reports.campuses import campus_lists
 from earlybell.reports.dashboard import DASHBOARD_COLUMNS, Search, dashboard_records, dashboard_search
+from earlybell.reports.document import SECTIONS, render_report
 from earlybell.reports.management import risk_report
+from earlybell.reports.pages import dashboard_pages
 from earlybell.reports.parent_messages import parent_message_export
 from earlybell.reports.rankings import priority_list
+from earlybell.storage.files import CLAIMS
 from tests.support import assert_same_rows, csv_records, defined
 
 
@@ -30,7 +37,7 @@ def test_every_campus_gets_its_own_sheet_with_a_summary_line(spark, odd_dir, tmp
     monkeypatch.setattr("earlybell.reports.campuses.SHEET_STUDENTS", 12)
     campus_lists(spark, odd_dir, output_dir=str(tmp_path))
     summaries = {row["campus_id"]: row for row in defined("campus_summary", odd_dir)}
-    assert [path.name for path in tmp_path.iterdir()] == ["campus_lists"]
+    assert {path.name for path in tmp_path.iterdir()} == {"campus_lists", CLAIMS}
     folders = list((tmp_path / "campus_lists").glob("campus=*"))
     assert len({folder.name.lower() for folder in folders}) == len(summaries)
     for folder in folders:
@@ -62,6 +69,24 @@ def test_dashboard_records_are_safe_inside_a_script(spark, any_dir, tmp_path):
     assert campuses == sorted({row["campus_id"] for row in expected})
 
 
+def test_pages_hold_every_student_once_and_no_live_markup(spark, any_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("earlybell.reports.pages.PAGE_STUDENTS", 25)
+    ranks = {row["student_id"]: row["rank"] for row in defined("campus_lists", any_dir)}
+    expected = {(row["campus_id"], ranks[row["student_id"]]): row for row in defined("dashboard_values", any_dir)}
+    summaries = {row["campus_id"]: row for row in defined("campus_summary", any_dir)}
+    for listed in dashboard_pages(spark, any_dir, output_dir=str(tmp_path)).collect():
+        path = Path(urlparse(listed.location).path)
+        html = path.read_text(encoding="utf-8")
+        assert path.suffix == ".htm" and html.startswith("<!DOCTYPE html>")
+        assert html.count("</script") == 2 and "<!--" not in html
+        page = json.loads(re.search('application/json">(.*?)</script', html)[1])
+        assert summaries[listed.campus_id].items() <= page.items()
+        assert len(page["students"]) == listed.students and listed.first_rank == 25 * (listed.page - 1) + 1
+        for rank, student in enumerate(page["students"], start=listed.first_rank):
+            assert student == {"rank": rank, **expected.pop((listed.campus_id, rank))}
+    assert not expected
+
+
 def test_a_search_has_no_wildcards_and_may_be_empty(spark, odd_dir):
     found = dashboard_search(spark, odd_dir, searches=[Search(name_part="%"), Search(name_part=".*"), Search()])
     assert dict(found.groupBy("search_no").count().collect()) == {3: len(defined("clean_roster", odd_dir))}
@@ -74,6 +99,18 @@ def test_the_report_writes_all_its_tables(spark, odd_dir, tmp_path):
     method = spark.read.parquet(str(tmp_path / "report" / "method")).first()
     assert (method.weight_attendance, method.medium_from, method.critical_from) == (0.35, 25, 75)
 
+    document = (tmp_path / "report" / "report.md").read_text(encoding="utf-8")
+    opening, *sections = document.split("\n\n## ")
+    assert f"Of {len(defined('clean_roster', odd_dir))} students" in opening
+    assert [section.count("\n| ") - 2 for section in sections] == [4, 10, 10, 4, 5, 1]
+
+
+def test_a_name_cannot_break_out_of_its_cell_in_the_report():
+    # The name is made up to hold markup.
+    tables = dict.fromkeys(SECTIONS, []) | {"top_ten_at_risk": [Row(student_name="a|b\n<i>[c]", risk_score=None)]}
+    headline = Row(students=1000, campuses=1, critical_count=0, high_count=0, critical_pct=0, coverage_pct=0.0)
+    assert r"| a\|b \<i\>\[c\] | N/A |" in render_report(headline, tables).splitlines()
+
 
 def test_the_run_log_holds_the_figures_and_nothing_else(spark, any_dir, tmp_path):
     log = run_log(spark, any_dir, output_dir=str(tmp_path))

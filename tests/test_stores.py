@@ -15,7 +15,7 @@ from earlybell.settings import COURSE
 from earlybell.sources.tables import METRICS, NOTES, ROSTER
 from earlybell.storage import keyed_table
 from earlybell.storage.keyed_table import KeyedTable
-from earlybell.storage.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from earlybell.storage.workspace import SHARED_FOLDER_SETTING, materialize, save_table, shared_folder
 from tests.support import assert_same_rows, defined, files_under, frame, stopping_after, table_rows, write_tables
 
 PAIRS = "key string, amount int"
@@ -57,6 +57,16 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     assert table.read().collect() == [("a", 1)] and not table.has_applied("second")
 
 
+def test_only_what_the_library_wrote_is_ever_replaced(spark, tmp_path):
+    for size in (3, 2):
+        assert save_table(spark.range(size), str(tmp_path / "ours")).count() == size
+    spark.range(5).write.parquet(str(tmp_path / "theirs"))
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError):
+        save_table(spark.range(1), str(tmp_path / "theirs"))
+    assert files_under(tmp_path) == before
+
+
 def test_working_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
