@@ -30,6 +30,12 @@ class _Parser(argparse.ArgumentParser):
         raise InvalidSettings(message)
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _search(text: str) -> Search:
     return Search(*(part or None for part in text.split(":", 2)))
 
@@ -66,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day to score for")
     daily.add_argument("--format", choices=("csv", "parquet"), default="csv")
     daily.add_argument("--templates", help="a Parquet table of fallback texts, in place of the built-in ones")
-    daily.add_argument("--parallel-calls", type=int, help="the most service calls at once")
+    daily.add_argument("--parallel-calls", type=_positive, help="the most service calls at once")
     daily.add_argument("--pages", action="store_true", help="also write each campus's dashboard for the browser")
 
     commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
@@ -82,8 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     particular("--label", help="names a delivery, so that it counts once")
     particular("--campuses", nargs="+")
     particular("--search", dest="searches", action="append", type=_search, metavar="CAMPUS:LEVEL:NAME")
-    for name in ("--seed", "--files-per-batch"):
-        particular(name, type=int)
+    particular("--seed", type=int)
+    particular("--files-per-batch", type=_positive)
     for name in ("--since", "--quiz-day", "--next-quiz"):
         particular(name, type=date.fromisoformat)
     return parser

@@ -22,6 +22,6 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     return {name: future.result() for name, future in running.items()}
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """A number of tasks that keeps every core busy and suits the data that the session is set up for."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -49,7 +51,8 @@ _EXCHANGE_SCHEMA = (
 class Caller:
     """A service, the table in which its replies are kept, and how many calls may run at once.
 
-    Without ``parallel_calls``, every core of the cluster makes calls.
+    Without ``parallel_calls``, every core of the cluster makes one call at a time. Calls mostly
+    wait, so it may exceed the number of cores if the service can be used from several threads.
     """
 
     service: Service
@@ -85,15 +88,17 @@ class Caller:
         return spark.read.schema(self._called(requests).schema).parquet(*paths)
 
     def _called(self, requests: DataFrame) -> DataFrame:
-        service = self.service
+        service, cores = self.service, requests.sparkSession.sparkContext.defaultParallelism
+        at_once = self.parallel_calls or cores
+        tasks, threads = min(at_once, cores), max(at_once // cores, 1)
 
         def call(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in chunks:
-                batches = zip(chunk["request_id"], chunk["batch_no"], chunk.pop("payload"))
-                exchanges = pd.DataFrame([ask(service, *batch) for batch in batches], columns=Exchange._fields)
-                yield pd.concat([chunk, exchanges], axis="columns")
+            with ThreadPoolExecutor(threads) as pool:
+                for chunk in chunks:
+                    batches = chunk["request_id"], chunk["batch_no"], chunk.pop("payload")
+                    exchanges = pd.DataFrame(pool.map(partial(ask, service), *batches), columns=Exchange._fields)
+                    yield pd.concat([chunk, exchanges], axis="columns")
 
-        tasks = self.parallel_calls or requests.sparkSession.sparkContext.defaultParallelism
         return judge_batches(
             requests.select("request_id", "campus_id", "batch_no", "student_ids", "payload")
             .repartition(tasks, "request_id")

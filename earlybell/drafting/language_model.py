@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -59,8 +60,11 @@ class LanguageModel:
     max_tokens: int = 4096
     temperature: float = 0.3
     timeout_seconds: float = 30
+    seconds_before_repeat: float = 2
 
     def __call__(self, request: Request) -> Reply:
+        if request.attempt > 1:
+            time.sleep(self.seconds_before_repeat)
         try:
             with urllib.request.urlopen(self._post(request), timeout=self.timeout_seconds) as response:
                 answer = json.load(response)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Spark's options for quotes that are escaped by doubling. Without the second, a NUL before a quote is lost.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"

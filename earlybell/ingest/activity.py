@@ -63,8 +63,10 @@ def summarize_metrics(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
 def gather_sessions(metrics: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Bring the records of each key together, except those in the middle of a heavy key.
 
-    The middle of a shared login only adds to totals, so it is scattered over all tasks. With
-    columns ``within``, the first and last sessions of each of their values stay with the key.
+    Exports come day by day, so a task rarely sees an ordinary student twice and has nothing to
+    combine before the shuffle. The middle of a shared login only adds to totals: it is scattered
+    over all tasks and summed there. With columns ``within``, the first and last sessions of each of
+    their values stay with the key.
     """
     marked = mark_middles(metrics, [*keys, *within], "line_no", EARLY_SESSIONS, RECENT_SESSIONS)
     return marked.repartition(*keys, MIDDLE)

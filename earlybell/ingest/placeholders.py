@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.functions.cells import is_blank
-from earlybell.operators.ordering import block_of, over
+from earlybell.operators.ordering import RANGE, Ranges, over
 from earlybell.operators.rows import stack
 
 PLACEHOLDER_PREFIX = "UNKNOWN_"
@@ -25,20 +27,19 @@ def flag_blank_ids(records: DataFrame, id_columns: Sequence[str]) -> DataFrame:
 
 
 class BlankIds:
-    """The blank cells in the id columns of one export. Each value of ``scope`` has its own counter.
+    """The blank cells in the id columns of one export.
 
-    Intact records are never shuffled. Damaged ones are numbered within blocks of line numbers, and
-    only one row of counts per block is added up in order.
+    Intact records are never shuffled. Damaged ones are numbered in parallel pieces, each of which
+    is told where the counter stands. A piece is a range of lines or, with ``scope`` columns, one
+    uploaded file, which has a counter of its own.
     """
 
     def __init__(self, records: DataFrame, id_columns: Sequence[str], scope: Sequence[str] = ()) -> None:
-        self._flags = {name: was_blank(name) for name in id_columns}
-        self._scope, self._block = list(scope), [*scope, "_block"]
+        self._id_columns, self._scope = list(id_columns), list(scope)
+        self._flags = [was_blank(name) for name in id_columns]
         self._flagged = flag_blank_ids(records, id_columns)
-        self._is_damaged = " OR ".join(self._flags.values())
-        self._damaged = self._flagged.where(self._is_damaged).withColumn("_block", block_of("line_no"))
-        counts = (F.expr(f"count_if({flag}) AS {flag}") for flag in self._flags.values())
-        self._counts = self._damaged.groupBy(*self._block).agg(*counts)
+        self._is_damaged = " OR ".join(self._flags)
+        self._damaged = self._flagged.where(self._is_damaged)
 
     def replaced(self, after: Sequence[BlankIds] = ()) -> DataFrame:
         """The flagged records with UNKNOWN_001, UNKNOWN_002, ... for their blank ids.
@@ -46,24 +47,30 @@ class BlankIds:
         The counter goes on from the exports that it comes ``after``, and runs through the id
         columns one by one, each in line order.
         """
-        unflagged = dict.fromkeys(self._flags.values(), F.lit(False))
-        intact = self._flagged.where(f"NOT ({self._is_damaged})").withColumns(unflagged)
+        intact = self._flagged.where(f"NOT ({self._is_damaged})").withColumns(dict.fromkeys(self._flags, F.lit(False)))
+        pieces = self._with_scope_counters(after) if self._scope else self._with_range_counters(after)
         filled = {}
-        for name, flag in self._flags.items():
-            number = f"{flag}_before + count_if({flag}) {over(self._block, 'line_no')}"
+        for name, flag in zip(self._id_columns, self._flags):
+            number = f"{flag}_before + count_if({flag}) {over(self._scope or [RANGE], 'line_no')}"
             filled[name] = F.expr(f"IF({flag}, format_string('{PLACEHOLDER_PREFIX}%03d', {number}), {name})")
-        blocks = self._damaged.repartition(*self._block).join(self._counter_per_block(after), self._block, "left")
-        return intact.union(blocks.withColumns(filled).selectExpr(*intact.columns))
-
-    def _counter_per_block(self, after: Sequence[BlankIds]) -> DataFrame:
-        flags = list(self._flags.values())
-        # Earlier exports enter as null blocks of the first column, which sort before all others.
-        used = (other._used(flags[0]) for other in after)
-        counters, earlier_columns = [], "0"
-        for flag in flags:
-            counters.append(f"{earlier_columns} + sum({flag}) {over(self._scope, '_block')} - {flag} AS {flag}_before")
-            earlier_columns += f" + sum({flag}) {over(self._scope)}"
-        return stack([self._counts, *used]).selectExpr(*self._block, *counters)
-
-    def _used(self, name: str) -> DataFrame:
-        return self._counts.selectExpr(*self._scope, f"{' + '.join(self._flags.values())} AS {name}")
+        return intact.union(pieces.withColumns(filled).selectExpr(*intact.columns))
+
+    @cached_property
+    def _ranges(self) -> Ranges:
+        return Ranges.of(self._damaged, "line_no", counting=self._flags)
+
+    def _with_range_counters(self, after: Sequence[BlankIds]) -> DataFrame:
+        counter = sum(sum(counts) for other in after for counts in other._ranges.counts.values())
+        counters = {}
+        for flag, counts in self._ranges.counts.items():
+            *counters[f"{flag}_before"], counter = accumulate(counts, initial=counter)
+        return self._ranges.assign(self._damaged, **counters)
+
+    def _with_scope_counters(self, after: Sequence[BlankIds]) -> DataFrame:
+        columns = [(export, flag) for export in (*after, self) for flag in export._flags]
+        cells = stack(
+            export._damaged.where(flag).selectExpr(*self._scope, f"{turn} AS turn")
+            for turn, (export, flag) in enumerate(columns)
+        )
+        counters = (F.expr(f"count_if(turn < {columns.index((self, flag))}) AS {flag}_before") for flag in self._flags)
+        return self._damaged.join(cells.groupBy(*self._scope).agg(*counters), self._scope, "left")

@@ -6,29 +6,71 @@ pieces, work on the pieces in parallel, and carry one small row per piece across
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlybell.operators.skew import HeavyKeys
+from earlybell.concurrency import task_count
+from earlybell.operators.skew import HeavyKeys, slice_rows
 from earlybell.storage.workspace import materialize
 
-BLOCK_BITS = 18
+RANGE = "_range"
 
+# Ranges reach their tasks by hash, which is even only if there are several per task.
+_RANGES_PER_CORE = 3
 
-def block_of(order: str) -> Column:
-    """The block of consecutive integers in which ``order`` lies.
 
-    Where ``order`` is unique, as line numbers are, a block has at most 2 ** BLOCK_BITS rows.
-    """
-    return F.shiftright(order, BLOCK_BITS)
+@dataclass(frozen=True)
+class Ranges:
+    """Consecutive ranges of an integer column that each hold about as many rows of some frame.
 
+    Their number follows the size of the cluster, not of the data, and gaps in the values do not
+    matter. The first range takes every value below the start of the second.
+    """
 
-def over(groups: Sequence[str], order: str | None = None) -> str:
+    order: str
+    starts: Sequence[int]
+    counts: Mapping[str, Sequence[int]]
+
+    @classmethod
+    def of(cls, frame: DataFrame, order: str, counting: Sequence[str] = ()) -> Ranges:
+        """Find them, and count exactly how often each flag in ``counting`` is set in each."""
+        figures = [F.expr("count(*) AS _rows"), *(F.expr(f"count_if({flag}) AS {flag}") for flag in counting)]
+        one_slice = slice_rows(frame)
+        whole = frame.limit(one_slice + 1).agg(*figures).first()
+        if whole["_rows"] <= one_slice:
+            return cls(order, [0], {flag: [whole[flag]] for flag in counting})
+
+        # Range partitioning reads its input twice. Aggregating first makes that a shuffle, not the source.
+        per_value = frame.groupBy(order).agg(*figures)
+        found = sorted(
+            per_value.repartitionByRange(task_count(frame.sparkSession, _RANGES_PER_CORE), order)
+            .groupBy(F.spark_partition_id().alias(RANGE))
+            .agg(F.min(order).alias(order), *(F.sum(flag).alias(flag) for flag in counting))
+            .collect()
+        )
+        return cls(order, [row[order] for row in found], {flag: [row[flag] for row in found] for flag in counting})
+
+    def assign(self, frame: DataFrame, **per_range: Sequence[int]) -> DataFrame:
+        """Add each row's ``RANGE``, found by binary search, and a column for each list of values ``per_range``."""
+        steps = _integers([2**power for power in reversed(range(len(self.starts).bit_length()))])
+        advance = f"IF(get({_integers(self.starts)}, INT(found + step)) <= {self.order}, found + step, found)"
+        ranged = frame.selectExpr("*", f"INT(aggregate({steps}, 0L, (found, step) -> {advance})) AS {RANGE}")
+        looked_up = (f"{_integers(values)}[{RANGE}] AS {name}" for name, values in per_range.items())
+        return ranged.selectExpr("*", *looked_up)
+
+
+def _integers(values: Sequence[int]) -> str:
+    """An array that is a single constant of the plan, however long it is."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
+
+
+def over(groups: Sequence[str], order: str) -> str:
     """The SQL clause of a plain window. For groups known to be small."""
-    clauses = (groups and f"PARTITION BY {', '.join(groups)}", order and f"ORDER BY {order}")
-    return f"OVER ({' '.join(filter(None, clauses))})"
+    partition = f"PARTITION BY {', '.join(groups)} " if groups else ""
+    return f"OVER ({partition}ORDER BY {order})"
 
 
 def total_before(amount: str, groups: Sequence[str], order: str) -> Column:
@@ -68,15 +110,15 @@ def with_running_total(frame: DataFrame, groups: Sequence[str], order: str, amou
 
     ``order`` is an integer that is unique within a group.
     """
-    piece = [*groups, "_block"]
-    blocked = frame.withColumns({"_block": block_of(order), "_amount": amount})
+    piece = [*groups, RANGE]
+    ranged = Ranges.of(frame, order).assign(frame).withColumn("_amount", amount)
     carried = (
-        blocked.groupBy(*piece)
+        ranged.groupBy(*piece)
         .agg(F.sum("_amount").alias("_amount"))
-        .select(*piece, total_before("_amount", groups, "_block").alias("_carried"))
+        .select(*piece, total_before("_amount", groups, RANGE).alias("_carried"))
     )
     running = f"_carried + sum(_amount) {over(piece, order)} AS {name}"
-    return blocked.repartition(*piece).join(carried, piece, "left").selectExpr(*frame.columns, running)
+    return ranged.repartition(*piece).join(carried, piece, "left").selectExpr(*frame.columns, running)
 
 
 def with_previous(frame: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:
@@ -84,15 +126,17 @@ def with_previous(frame: DataFrame, groups: Sequence[str], order: str, name: str
 
     ``order`` is an integer that is unique within a group.
     """
-    is_cut = HeavyKeys.of(frame, groups).holds_row()
-    piece = [*groups, "_block"]
-    row = F.struct(*frame.columns)
-    blocked = frame.withColumn("_block", F.when(is_cut, block_of(order)).otherwise(0))
+    row, heavy = f"struct({', '.join(frame.columns)})", HeavyKeys.of(frame, groups)
+    light = frame.where(~heavy.holds_row()).selectExpr("*", f"lag({row}) {over(groups, order)} AS {name}")
+    if not heavy:
+        return light
+
+    piece, crowded = [*groups, RANGE], frame.where(heavy.holds_row())
+    ranged = Ranges.of(crowded, order).assign(crowded)
     carried = (
-        blocked.where(is_cut)
-        .groupBy(*piece)
-        .agg(F.max_by(row, order).alias("_last"))
-        .select(*piece, F.lag("_last").over(Window.partitionBy(*groups).orderBy("_block")).alias("_carried"))
+        ranged.groupBy(*piece)
+        .agg(F.expr(f"max_by({row}, {order}) AS _last"))
+        .selectExpr(*piece, f"lag(_last) {over(groups, RANGE)} AS _carried")
     )
-    previous = F.coalesce(F.lag(row).over(Window.partitionBy(*piece).orderBy(order)), "_carried")
-    return blocked.join(carried, piece, "left").select(*frame.columns, previous.alias(name))
+    previous = f"coalesce(lag({row}) {over(piece, order)}, _carried) AS {name}"
+    return light.union(ranged.join(carried, piece, "left").selectExpr(*frame.columns, previous))

@@ -31,11 +31,16 @@ _PROBES_PER_SLICE = 100
 _SMALLEST_ORDER, _LARGEST_ORDER = -(2**63), 2**63 - 1
 
 
+def slice_rows(frame: DataFrame) -> int:
+    """The number of rows up to which a group is not worth splitting."""
+    return int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def _probe(frame: DataFrame) -> tuple[DataFrame, int]:
     """A random sample that reveals the heavy keys, and how many of its rows stand for one slice."""
-    slice_rows = int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    probes_per_slice = min(_PROBES_PER_SLICE, slice_rows)
-    return frame.sample(probes_per_slice / slice_rows, seed=0), probes_per_slice
+    rows = slice_rows(frame)
+    probes_per_slice = min(_PROBES_PER_SLICE, rows)
+    return frame.sample(probes_per_slice / rows, seed=0), probes_per_slice
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earlybell.catalog import job
 from earlybell.functions.cells import is_blank
 from earlybell.functions.dates import WEEK_DAYS, day_bits, day_marks
-from earlybell.ingest.activity import attended, in_period, last_record_per_day
+from earlybell.ingest.activity import attended, last_record_per_day
 from earlybell.ingest.exports import Exports, typed_metrics
 from earlybell.settings import COURSE, Settings
 from earlybell.sources.tables import METRICS, read_table

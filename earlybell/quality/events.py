@@ -78,7 +78,7 @@ def repair_events(exports: Exports) -> DataFrame:
     reduced = exports.with_table(METRICS, materialize(dirty))
     in_cells = [events_of(reduced.identified(table), table, cell_repairs(table), exports.scope) for table in ID_COLUMNS]
     repeated = Repair("duplicate_id", "student_id", F.col("versions") > 1)
-    return stack([*in_cells, events_of(exports.roster, ROSTER, [repeated], exports.scope)])
+    return stack([*in_cells, events_of(reduced.roster, ROSTER, [repeated], exports.scope)])
 
 
 def write_events(exports: Exports, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlybell.functions.csv_text import ends_inside_quotes
+from earlybell.functions.csv_text import DOUBLED_QUOTES, ends_inside_quotes
 from earlybell.operators.ordering import number_as_read
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, HEADER_ALIASES
 from earlybell.storage.workspace import materialize
@@ -21,12 +21,7 @@ def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     records are numbered in the order of the file names and of their place in each file.
     """
     path = f"{folder}/{EXPORT_FILE_NAMES[table]}"
-    lines = spark.read.text(path)
-    # Spark can split a large file only if no record spans lines, which a quick scan settles.
-    spans_lines = not lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
-    is_one_file = len(lines.inputFiles()) == 1
-    cells = spark.read.csv(path, header=True, escape='"', multiLine=spans_lines, enforceSchema=is_one_file)
-
+    cells = spark.read.options(**_reader_options(spark, path)).csv(path)
     columns = [_find(cells.columns, name).alias(name) for name in EXPORT_COLUMNS[table]]
     if "line_no" in cells.columns:
         return materialize(cells.select(F.col("line_no").cast("bigint"), *columns))
@@ -35,6 +30,17 @@ def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return materialize(numbered.select("line_no", *EXPORT_COLUMNS[table]))
 
 
+def _reader_options(spark: SparkSession, path: str) -> dict[str, object]:
+    lines = spark.read.text(path)
+    options = {"header": True, "enforceSchema": len(lines.inputFiles()) == 1, **DOUBLED_QUOTES}
+    # Spark can split a large file only if no record spans lines, which a quick scan settles.
+    if lines.where(ends_inside_quotes(F.col("value"))).isEmpty():
+        return options
+    # Left to detect the line end, the reader would also rewrite the line breaks inside fields.
+    line_ends = spark.read.text(path, lineSep="\n").selectExpr(r"regexp_substr(value || '\n', '\r\n?|\n')")
+    return options | {"multiLine": True, "lineSep": line_ends.first()[0]}
+
+
 def _find(header: Sequence[str], name: str) -> Column:
     for wanted in filter(None, (name, HEADER_ALIASES.get(name))):
         for place, found in enumerate(header):

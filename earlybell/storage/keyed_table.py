@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +26,9 @@ class _Commit(NamedTuple):
     folder: str
     label: str
 
+    def has_label(self, label: str) -> bool:
+        return unquote(self.label) == label
+
 
 class KeyedTable:
     """A table with one current row per key and a single writer.
@@ -53,7 +56,7 @@ class KeyedTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether the upsert with this label is part of the table."""
-        return bool(self._labelled(label))
+        return any(commit.has_label(label) for commit in self._commits())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a frame of key columns, only the rows found in it."""
@@ -69,13 +72,15 @@ class KeyedTable:
     def upsert(self, label: str, rows: DataFrame, remove_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return what this label wrote.
 
-        Rows that meet ``remove_where`` take their key out of the table instead.
+        Rows that meet ``remove_where`` take their key out of the table instead. A label from before
+        the last snapshot returns no rows.
         """
         if not self.has_applied(label):
             if len(self._live()) >= SNAPSHOT_EVERY:
                 self.rewrite(f"snapshot-{uuid4().hex}", self.read())
             self._commit(_CHANGES, label, rows, F.lit(False) if remove_where is None else remove_where)
-        return self._scan(self._labelled(label)).where("NOT _removed").selectExpr(*self.columns)
+        written = [commit for commit in self._live() if commit.has_label(label)]
+        return self._scan(written).where("NOT _removed").selectExpr(*self.columns)
 
     def rewrite(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, which is cheaper than an upsert that touches most keys."""
@@ -104,9 +109,6 @@ class KeyedTable:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return [_Commit(*name.split("+")) for name in names if not name.startswith(".")]
 
-    def _labelled(self, label: str) -> list[_Commit]:
-        return [commit for commit in self._commits() if commit.label == quote(label, safe="")]
-
     def _live(self) -> list[_Commit]:
         commits = self._commits()
         snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from earlybell.functions.csv_text import BYTE_ORDER_MARK
+from earlybell.functions.csv_text import BYTE_ORDER_MARK, DOUBLED_QUOTES
 from earlybell.storage.workspace import replacing
 
 # Spreadsheet programs open little more than this many rows.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "lineSep": "\n", **DOUBLED_QUOTES}
 
 # The reader takes an empty field for this text and this text for null, which leaves "" empty.
 _NULL_STAND_IN = "\0null\0"

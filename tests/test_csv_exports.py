@@ -1,12 +1,15 @@
 """Exports as CSV files. All records are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from earlybell.plans.daily_run import ingest_csv_exports
 from earlybell.sources.csv_exports import read_csv_export
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, METRICS, NOTES, ROSTER
-from tests.support import assert_same_rows, defined, write_csv, write_csv_exports
+from earlybell.storage.spreadsheet import save_spreadsheet
+from tests.support import assert_same_rows, defined, frame, write_csv, write_csv_exports
 
 
 @pytest.mark.parametrize(("parts", "numbered"), [(1, False), (3, False), (3, True)])
@@ -27,6 +30,27 @@ def test_columns_are_found_by_header_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_any_text_survives_being_written_and_read(spark, tmp_path, line_breaks):
+    alphabet = f'a ,,""\\#\t\0\x1a\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}ب🎉{line_breaks}'
+    chance = random.Random(7)
+    texts = [None, *("".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(3000))]
+    notes = [(line, *chance.choices(texts, k=5)) for line in range(3000)]
+    # The line number comes last in the file, so that a record may start with any character.
+    table = frame(spark, notes, NOTES).select(*EXPORT_COLUMNS[NOTES], "line_no")
+    written = save_spreadsheet(table, str(tmp_path / EXPORT_FILE_NAMES[NOTES]))
+    assert sorted(written.select("line_no", *EXPORT_COLUMNS[NOTES]).collect()) == notes
+    as_export = [tuple(None if cell == "" else cell for cell in note) for note in notes]
+    assert sorted(read_csv_export(spark, str(tmp_path), NOTES).collect()) == as_export
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_line_breaks_in_a_note_stay_as_they_are(spark, tmp_path, line_end):
+    texts = ["one\ntwo", "one\r\ntwo", "one\rtwo\n", "plain"]
+    write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES], ["note_text"], zip(texts), line_end=line_end)
+    assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == texts
+
+
 def test_one_large_file_is_split_and_keeps_its_order(spark, tmp_path):
     lines = [[number, "a,b"] for number in range(1, 3001)]
     write_csv(tmp_path / EXPORT_FILE_NAMES[METRICS], ["student_id", "date"], lines)

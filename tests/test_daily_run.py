@@ -97,7 +97,8 @@ def test_without_students_nothing_is_written(spark, empty_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "options", ["--high-from 80", "--batch-size 0", "--drafting on", "--drafting maybe", "--as-of soon"]
+    "options",
+    ["--high-from 80", "--batch-size 0", "--parallel-calls -1", "--drafting on", "--drafting maybe", "--as-of soon"],
 )
 def test_invalid_options_stop_the_run_before_it_starts(odd_dir, tmp_path, options):
     assert daily(odd_dir, tmp_path, *options.split()) == 1

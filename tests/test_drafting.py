@@ -106,6 +106,13 @@ def test_no_stored_batch_is_sent_again(spark, tmp_path, monkeypatch):
     assert caller.send(changed).count() == 6 and len(recorded_requests(tmp_path / "sent")) == 7
 
 
+def test_calls_from_several_threads_keep_their_own_replies(spark, tmp_path):
+    caller = Caller(scripted_service(tmp_path / "sent"), str(tmp_path / "replies"), parallel_calls=32)
+    batches = caller.send(build_requests(absent_students(spark, tmp_path, 200), batch_size=2)).collect()
+    assert len(batches) == len(recorded_requests(tmp_path / "sent")) == 100
+    assert all([item.student_id for item in batch["items"]] == batch.student_ids for batch in batches)
+
+
 def test_the_two_service_jobs_share_their_stored_replies(spark, odd_dir, tmp_path):
     service = scripted_service(tmp_path / "sent")
     batches = send_draft_requests(spark, odd_dir, service, output_dir=str(tmp_path)).collect()
@@ -158,4 +165,5 @@ def test_the_language_model_names_its_errors(monkeypatch, error, kind):
         raise error
 
     monkeypatch.setattr("urllib.request.urlopen", fail)
-    assert ask(LanguageModel("https://model.example/messages", "some-model"), "id", 1, "[]")[:3] == (kind, 2, kind)
+    model = LanguageModel("https://model.example/messages", "some-model", seconds_before_repeat=0)
+    assert ask(model, "id", 1, "[]")[:3] == (kind, 2, kind)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earlybell.operators import near_matches, skew
 from earlybell.operators.components import component_roots
-from earlybell.operators.ordering import with_previous, with_rank, with_running_total
+from earlybell.operators.ordering import RANGE, Ranges, with_previous, with_rank, with_running_total
 from earlybell.operators.skew import MIDDLE, HeavyKeys, mark_middles, salted_join
 from earlybell.quality import roster
 from tests.support import assert_same_rows, defined, frame, rows_of
@@ -53,6 +53,18 @@ def test_salted_join_equals_a_plain_join(spark, lopsided, how):
     assert_same_rows(joined, rows_of(lopsided.join(lookup, "key", how)))
 
 
+def test_ranges_are_even_and_exactly_counted_whatever_the_gaps(spark, small_slices):
+    chance = random.Random(4)
+    lines = sorted({-(2**63), 2**63 - 1, *range(2**60, 2**60 + 3000), *(chance.getrandbits(62) for _ in range(3000))})
+    rows = frame(spark, [(line, line % 3 == 0) for line in lines], "line bigint, flag boolean")
+    ranges = Ranges.of(rows, "line", counting=["flag"])
+    assigned = ranges.assign(rows, start=ranges.starts).orderBy("line").toPandas()
+    pieces = assigned.groupby(RANGE)
+    assert assigned[RANGE].is_monotonic_increasing and pieces.size().max() < len(lines) / 6
+    assert pieces.line.min().tolist() == pieces.start.first().tolist() == ranges.starts
+    assert pieces.flag.sum().tolist() == ranges.counts["flag"]
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 def test_rank_equals_a_row_number(lopsided, many_partitions, groups):
     order = [F.desc("amount"), "line"]

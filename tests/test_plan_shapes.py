@@ -7,6 +7,8 @@ import pytest
 from earlybell.learning.sampling import review_sample
 from earlybell.reports.rankings import top_ten_at_risk
 from earlybell.reports.summaries import level_distribution
+from earlybell.scoring.risk import read_scored
+from earlybell.settings import COURSE
 from earlybell.sources.uploads import upload_file_audit
 
 
@@ -27,6 +29,10 @@ def test_scoring_scans_the_metrics_once_reads_no_text_and_stays_in_the_jvm(spark
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_scoring_gathers_nothing_in_one_task_and_builds_no_lists(spark, sample_dir, plan_of):
+    assert not re.search("SinglePartition|collect_list", plan_of(read_scored(spark, sample_dir, COURSE)))
+
+
 def test_the_top_ten_needs_no_global_sort(spark, sample_dir, plan_of):
     plan = plan_of(top_ten_at_risk(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

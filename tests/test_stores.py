@@ -32,10 +32,11 @@ def test_upserts_replace_remove_and_count_once_across_snapshots(spark, table, mo
     changes = [{"a": 1, "b": 2}, {"b": None, "c": 3}, {"a": 4}, {"b": 5, "c": None}, {}]
     expected = {}
     for number, change in enumerate(changes):
-        table.upsert(f"day {number}/+", frame(spark, change.items(), PAIRS), remove_where=F.isnull("amount"))
+        written = table.upsert(f"day {number}/+", frame(spark, change.items(), PAIRS), remove_where=F.isnull("amount"))
+        assert table.upsert(f"day {number}/+", frame(spark, [("z", 9)], PAIRS)).collect() == written.collect()
         expected = {key: amount for key, amount in (expected | change).items() if amount is not None}
         assert dict(table.read().collect()) == expected
-    assert dict(table.upsert("day 0/+", frame(spark, [("z", 9)], PAIRS)).collect()) == changes[0]
+    assert table.upsert("day 0/+", frame(spark, [("z", 9)], PAIRS)).isEmpty()
     assert dict(table.read().collect()) == expected
 
 
@@ -47,6 +48,7 @@ def test_a_rewrite_replaces_all_rows_once_and_supersedes_their_folders(spark, ta
         table.rewrite("second", frame(spark, rows, PAIRS))
     [folder] = table.superseded_folders()
     assert table.read().collect() == [("b", 2)] and all(folder in path for path in earlier)
+    assert not table.upsert("first", frame(spark, [("a", 1)], PAIRS)).inputFiles()
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
