@@ -21,6 +21,7 @@ from earlybell.plans.daily_run import DailyRun
 from earlybell.reports.dashboard import Search
 from earlybell.session import get_session
 from earlybell.settings import COURSE, InvalidSettings, Settings, Weights
+from earlybell.sources.tables import HEADER_ALIASES
 
 logger = logging.getLogger(__name__)
 
@@ -71,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="the folder for all outputs")
     daily.add_argument("--as-of", required=True, type=date.fromisoformat, help="the day to score for")
     daily.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    daily.add_argument("--alias", nargs=2, action="append", default=[], metavar=("COLUMN", "CSV_HEADER"))
     daily.add_argument("--templates", help="a Parquet table of fallback texts, in place of the built-in ones")
     daily.add_argument("--parallel-calls", type=_positive, help="the most service calls at once")
     daily.add_argument("--pages", action="store_true", help="also write each campus's dashboard for the browser")
@@ -90,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     particular("--search", dest="searches", action="append", type=_search, metavar="CAMPUS:LEVEL:NAME")
     particular("--seed", type=int)
     particular("--files-per-batch", type=_positive)
-    for name in ("--since", "--quiz-day", "--next-quiz"):
+    for name in ("--since", "--quiz-day", "--next-quiz", "--refresh-to"):
         particular(name, type=date.fromisoformat)
     return parser
 
@@ -124,7 +126,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _run_daily(options: argparse.Namespace) -> int:
     settings, service, spark = _settings(options), _service(options), _session(options)
-    exports = (Exports.from_csv if options.format == "csv" else Exports.from_tables)(spark, options.input)
+    if options.format == "csv":
+        exports = Exports.from_csv(spark, options.input, HEADER_ALIASES | dict(options.alias))
+    else:
+        exports = Exports.from_tables(spark, options.input)
     templates = load_templates(spark.read.parquet(options.templates)) if options.templates else DEFAULT_TEMPLATES
     run = DailyRun(spark, exports, templates, options.output, settings, service, options.parallel_calls, options.pages)
     return run.run().exit_code

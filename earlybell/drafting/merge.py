@@ -52,6 +52,6 @@ def merge_model_drafts(
     drafted = with_template_drafts(read_scored(spark, data_dir, settings).select(*REQUEST_FIELDS), templates)
     path = f"{output_folder(spark, output_dir)}/student_drafts"
     students = KeyedTable(spark, path, drafted.schema.toDDL(), ["student_id"])
-    students.upsert(f"scores-{uuid4().hex}", drafted)
+    students.rewrite(f"scores-{uuid4().hex}", drafted)
     merge_replies(students, read_logged_batches(spark, data_dir), templates)
     return students.read().select("student_id", "risk_level", *DRAFT_COLUMNS)

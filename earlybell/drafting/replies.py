@@ -22,6 +22,7 @@ def reply_items() -> Column:
     # trails the reply.
     document = """try_parse_json(concat('{"blocks":', content, ',"closed":true}'))"""
     parsed = f"try_variant_get({document}, '$', 'struct<blocks: array<variant>, closed: boolean>')"
+    # Passing through an array lets the one parse serve both the check and the result.
     blocks = f"get(filter(array({parsed}), reply -> reply.closed), 0).blocks"
     tool_blocks = f"filter({blocks}, block -> try_variant_get(block, '$.type', 'string') = 'tool_use')"
     students = f"try_variant_get(get({tool_blocks}, 0), '$.input.students', 'array<variant>')"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,17 @@ from earlybell.functions.cells import as_date, as_measure, as_text
 from earlybell.ingest.placeholders import PLACEHOLDER_PREFIX, BlankIds, flag_blank_ids
 from earlybell.operators.rows import keep_last
 from earlybell.sources.csv_exports import read_csv_export
-from earlybell.sources.tables import EXPORT_COLUMNS, MEASURES, METRICS, NOTES, ROSTER, ROSTER_DETAILS, read_table
+from earlybell.sources.tables import (
+    EXPORT_COLUMNS,
+    HEADER_ALIASES,
+    MEASURES,
+    METRICS,
+    NOTES,
+    ROSTER,
+    ROSTER_DETAILS,
+    as_export,
+    read_table,
+)
 
 # The id columns of each export, in the order in which placeholders are numbered.
 ID_COLUMNS = {ROSTER: ("student_id", "campus_id"), METRICS: ("student_id",), NOTES: ("student_id",)}
@@ -58,14 +68,15 @@ class Exports:
         return cls(partial(read_table, spark, data_dir))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str) -> Exports:
-        """The exports as CSV files in a folder."""
-        return cls(partial(read_csv_export, spark, folder))
+    def from_csv(cls, spark: SparkSession, folder: str, aliases: Mapping[str, str] = HEADER_ALIASES) -> Exports:
+        """The exports as CSV files in a folder. ``aliases`` gives a column another header to be found under."""
+        return cls(partial(read_csv_export, spark, folder, aliases=aliases))
 
     @classmethod
     def from_frames(cls, roster: DataFrame, metrics: DataFrame, notes: DataFrame) -> Exports:
-        """The exports from any source, as frames with the declared columns."""
-        return cls({ROSTER: roster, METRICS: metrics, NOTES: notes}.__getitem__)
+        """The exports from any source, each with a unique ``line_no`` that orders its records."""
+        frames = {ROSTER: roster, METRICS: metrics, NOTES: notes}
+        return cls(lambda table: as_export(frames[table], table))
 
     def with_table(self, table: str, records: DataFrame) -> Exports:
         """These exports, but with other raw records for one of them."""

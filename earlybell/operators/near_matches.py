@@ -99,11 +99,10 @@ def _within(entries: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    shorter = entries.where(~F.col("is_longer")).select("bucket", "group", F.col("text").alias("shorter"))
-    longer = entries.where("is_longer").select("bucket", "group", F.col("text").alias("longer"), "surplus")
-    return (
-        shorter.join(longer, ["bucket", "group"])
-        .where((F.col("surplus") > 0) | (F.col("shorter") < F.col("longer")))
-        .select("group", "shorter", "longer", F.levenshtein("shorter", "longer", max_edits).alias("distance"))
-        .where(F.col("distance") > 0)
-    )
+    """The matches within each bucket. Most pairs already fail on the few characters that are left of them."""
+    shorter = entries.where("NOT is_longer").selectExpr("bucket", "group", "text AS shorter", "rest AS shorter_rest")
+    longer = entries.where("is_longer").selectExpr("bucket", "group", "text AS longer", "rest", "surplus")
+    is_candidate = f"(surplus > 0 OR shorter < longer) AND levenshtein(shorter_rest, rest, {max_edits}) >= 0"
+    distance = f"IF({is_candidate}, levenshtein(shorter, longer, {max_edits}), -1) AS distance"
+    pairs = shorter.join(longer, ["bucket", "group"])
+    return pairs.selectExpr("group", "shorter", "longer", distance).where("distance > 0")

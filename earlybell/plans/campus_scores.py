@@ -40,16 +40,15 @@ class CampusScores:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/campus_scores", _SCHEMA, ["student_id"])
 
-    def refresh(self, exports: Exports, settings: Settings, campuses: Sequence[str] | None = None) -> None:
-        """Replace the rows of ``campuses``, or of all. No file of any other campus is rewritten."""
-        stored = self.table.read()
-        if campuses is None:
-            scored = scored_students(exports, settings)
-        else:
-            scored = score_campuses(exports, campuses, settings)
-            stored = stored.where(F.col("campus_id").isin(*campuses))
-        rows = scored.withColumn("as_of", F.lit(settings.as_of)).join(stored.select("student_id"), "student_id", "full")
-        self.table.upsert(f"{settings.as_of}-{uuid4().hex}", rows, remove_where=F.isnull("as_of"))
+    def score_all(self, exports: Exports, settings: Settings) -> None:
+        """Replace the whole table."""
+        self.table.rewrite(uuid4().hex, scored_students(exports, settings).withColumn("as_of", F.lit(settings.as_of)))
+
+    def refresh(self, exports: Exports, settings: Settings, campuses: Sequence[str]) -> None:
+        """Replace the rows of ``campuses`` and drop their leavers. No other campus's row is rewritten."""
+        scored = score_campuses(exports, campuses, settings).withColumn("as_of", F.lit(settings.as_of))
+        stored = self.table.read().where(F.col("campus_id").isin(*campuses)).select("student_id")
+        self.table.upsert(uuid4().hex, scored.join(stored, "student_id", "full"), remove_where=F.isnull("as_of"))
 
 
 @job
@@ -59,13 +58,15 @@ def campus_refresh(
     settings: Settings = COURSE,
     output_dir: str | None = None,
     campuses: Sequence[str] = (ONLINE_CAMPUS,),
+    refresh_to: date | None = None,
 ) -> DataFrame:
-    """Bring some campuses' stored scores forward to the day after the as-of date.
+    """Bring the stored scores of some campuses forward to a later day, and leave all others as they are.
 
-    If nothing is stored yet, all campuses are scored for the as-of date first.
+    That day is ``refresh_to``, or else the one after the as-of date. If nothing is stored yet, all
+    campuses are scored for the as-of date first.
     """
     exports, scores = Exports.from_tables(spark, data_dir), CampusScores(spark, output_folder(spark, output_dir))
     if scores.table.is_new():
-        scores.refresh(exports, settings)
-    scores.refresh(exports, replace(settings, as_of=settings.as_of + timedelta(days=1)), campuses)
+        scores.score_all(exports, settings)
+    scores.refresh(exports, replace(settings, as_of=refresh_to or settings.as_of + timedelta(days=1)), campuses)
     return scores.table.read()

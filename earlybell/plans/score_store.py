@@ -57,16 +57,16 @@ class ScoreStore:
         """
         if not self.scores.has_applied(label):
             self.activity.rewrite(label, _merged(_summaries(metrics, notes), self.activity.read()))
-            self.rescore(label, roster, self.activity.read())
+            self.scores.upsert(label, self.score(roster, self.activity.read()))
 
     def absorb(self, label: str, metrics: DataFrame, notes: DataFrame) -> DataFrame:
         """Merge a few raw records into the stored summaries, and return only those that they touched."""
         return self.activity.merge(label, _summaries(metrics, notes), _merged)
 
-    def rescore(self, label: str, students: DataFrame, summaries: DataFrame) -> None:
-        """Upsert the scores of ``students``; those without a summary are scored as inactive."""
+    def score(self, students: DataFrame, summaries: DataFrame) -> DataFrame:
+        """The rows of ``scores`` for these students; those without a summary count as inactive."""
         active = with_activity(students.select("student_id", "campus_id"), summaries, ["student_id"])
-        self.scores.upsert(label, with_risk(active, self.settings))
+        return with_risk(active, self.settings)
 
 
 @job

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, HEADER_A
 from earlybell.storage.workspace import materialize
 
 
-def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, folder: str, table: str, aliases: Mapping[str, str] = HEADER_ALIASES
+) -> DataFrame:
     """Read one export by its header names, every cell as text, and stage it as Parquet.
 
     The export is one file, or a folder of parts with the same header. Absent columns are null,
@@ -22,7 +24,7 @@ def read_csv_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     path = f"{folder}/{EXPORT_FILE_NAMES[table]}"
     cells = spark.read.options(**_reader_options(spark, path)).csv(path)
-    columns = [_find(cells.columns, name).alias(name) for name in EXPORT_COLUMNS[table]]
+    columns = [_find(cells.columns, name, aliases.get(name, name)).alias(name) for name in EXPORT_COLUMNS[table]]
     if "line_no" in cells.columns:
         return materialize(cells.select(F.col("line_no").cast("bigint"), *columns))
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
@@ -41,10 +43,10 @@ def _reader_options(spark: SparkSession, path: str) -> dict[str, object]:
     return options | {"multiLine": True, "lineSep": line_ends.first()[0]}
 
 
-def _find(header: Sequence[str], name: str) -> Column:
-    for wanted in filter(None, (name, HEADER_ALIASES.get(name))):
+def _find(header: Sequence[str], *names: str) -> Column:
+    for wanted in names:
         for place, found in enumerate(header):
             # Spark tells equal header names apart by appending their place; the first one counts.
             if found in (wanted, f"{wanted}{place}"):
-                return F.col(found)
+                return F.col(f"`{found}`")
     return F.lit(None).cast("string")

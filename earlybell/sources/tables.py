@@ -65,6 +65,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def as_export(records: DataFrame, table: str) -> DataFrame:
+    """Records from any source in the shape of an export. Only ``line_no`` is required; other types become text."""
+    cells = (f"STRING({name if name in records.columns else 'NULL'}) AS {name}" for name in EXPORT_COLUMNS[table])
+    return records.selectExpr("BIGINT(line_no) AS line_no", *cells)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -67,12 +67,12 @@ def stream_risk_scores(
     folder = output_folder(spark, output_dir)
     roster = materialize(Exports.from_tables(spark, data_dir).roster.select("student_id", "campus_id"))
     store = ScoreStore(spark, folder, settings)
-    store.rescore(f"start-{uuid4().hex}", roster, store.activity.read())
+    store.scores.rewrite(f"start-{uuid4().hex}", store.score(roster, store.activity.read()))
 
     def apply(label: str, batch: DataFrame) -> None:
         metrics, notes = (batch.where(F.col("source_table") == table) for table in (METRICS, NOTES))
         touched = store.absorb(label, metrics, notes)
-        store.rescore(label, roster.join(touched, "student_id", "left_semi"), touched)
+        store.scores.upsert(label, store.score(roster.join(touched, "student_id", "left_semi"), touched))
 
     arrivals = stack(
         stream_table(spark, data_dir, table, files_per_batch).withColumn("source_table", F.lit(table))

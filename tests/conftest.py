@@ -6,7 +6,7 @@ import pytest
 from earlybell.operators.skew import SLICE_ROWS_SETTING
 from earlybell.session import get_session
 from tests.odd_school import odd_school
-from tests.support import write_tables
+from tests.support import SMALL_SLICE_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +40,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def small_slices(spark):
     """Treat any key with more than twenty rows as heavy, so that small inputs take the split paths."""
-    spark.conf.set(SLICE_ROWS_SETTING, "20")
+    spark.conf.set(SLICE_ROWS_SETTING, SMALL_SLICE_ROWS)
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
 

@@ -16,6 +16,9 @@ from earlybell.definitions import definition
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, SCHEMAS, table_path
 from earlybell.storage import files
 
+# With slices this small, the inputs of the tests take the paths for heavy keys.
+SMALL_SLICE_ROWS = 20
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -95,6 +95,16 @@ def test_totals_count_every_record_and_the_latest_note_wins(spark):
     ]
 
 
+def test_frames_may_be_typed_and_lack_columns(spark):
+    exports = Exports.from_frames(
+        frame(spark, [(1, 7)], "line_no int, student_id int"),
+        frame(spark, [(1, 7, 45.5), (2, 7, None)], "line_no int, student_id int, session_attended_min double"),
+        frame(spark, [(1, 7, date(2026, 9, 2))], "line_no int, student_id int, note_date date"),
+    )
+    shown = ("student_id", "campus_id", "session_total_min", "latest_note_date")
+    assert student_table(exports).select(*shown).collect() == [("7", "UNKNOWN_001", 45.5, date(2026, 9, 2))]
+
+
 @pytest.mark.parametrize("is_heavy", [True, False])
 def test_a_long_series_is_cut_into_blocks_without_loss(spark, request, is_heavy):
     if is_heavy:

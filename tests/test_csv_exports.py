@@ -28,6 +28,7 @@ def test_columns_are_found_by_header_name(spark, tmp_path):
         (1, None, "007", None, "2026-9-1", 'say "hi",\nthen \\'),
         (2, None, None, None, None, " padded "),
     ]
+    assert min(read_csv_export(spark, str(tmp_path), NOTES, aliases={"note_id": "a.b"}).collect()).note_id == "x"
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])

@@ -1,14 +1,34 @@
 """Every job that has a SQL definition must give its rows, on sample, odd and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from earlybell.catalog import all_jobs
 from earlybell.definitions import statements
-from tests.support import assert_same_rows, defined
+from earlybell.operators.skew import SLICE_ROWS_SETTING
+from tests.support import SMALL_SLICE_ROWS, assert_same_rows, defined
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected cases, started at once: a small job spends most of its time on one core, being planned."""
+    splitting = spark.newSession()
+    splitting.conf.set(SLICE_ROWS_SETTING, SMALL_SLICE_ROWS)
+
+    def start(name, folder):
+        session, data_dir = splitting if folder == "odd_dir" else spark, request.getfixturevalue(folder)
+        return pool.submit(lambda: assert_same_rows(JOBS[name](session, data_dir), defined(name, data_dir)))
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["folder"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statements()])
-def test_job_equals_its_definition(spark, any_dir, name):
-    assert_same_rows(JOBS[name](spark, any_dir), defined(name, any_dir))
+def test_job_equals_its_definition(comparisons, name, folder):
+    comparisons[name, folder].result()

@@ -112,7 +112,7 @@ def test_refreshing_a_campus_drops_its_leavers_and_touches_no_other(spark, tmp_p
     scores, next_day = CampusScores(spark, str(tmp_path / "out")), date(2026, 9, 15)
     before = exports("before", [(1, "stays", None, "A"), (2, "leaves", None, "A"), (3, "other", None, "B")])
     after = exports("after", [(1, "stays", None, "A"), (4, "joins", None, "A")])
-    scores.refresh(before, COURSE)
+    scores.score_all(before, COURSE)
     stored = files_under(tmp_path / "out")
     scores.refresh(after, replace(COURSE, as_of=next_day), ["A"])
     dates = dict(scores.table.read().select("student_id", "as_of").collect())
