@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 SLICE_ROWS_SETTING = "spark.earlybell.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
 
+# Only the heaviest keys are split, which bounds what is collected or broadcast about them. Any other
+# key is processed whole, and holds less than one part in this many of the rows.
 MAX_LISTED_KEYS = 2_000
 MAX_MARKED_KEYS = 20_000
+
 MAX_JOIN_SLICES = 2_048
 
 MIDDLE = "_middle"
@@ -146,7 +149,7 @@ def mark_middles(rows: DataFrame, keys: Sequence[str], order: str, head: int, ta
     firsts, lasts = lane_ends("min", head, _LARGEST_ORDER), lane_ends("max", tail, _SMALLEST_ORDER)
     probes, probes_per_slice = _probe(rows)
     middles = (
-        probes.groupBy(*keys)
+        probes.groupBy(*(F.expr(f"{key} AS _{key}") for key in keys))
         .agg(
             F.expr("count(*) AS _probes"),
             F.expr(f"array_max(array({', '.join(firsts)})) AS _after"),
@@ -157,4 +160,5 @@ def mark_middles(rows: DataFrame, keys: Sequence[str], order: str, head: int, ta
         .limit(MAX_MARKED_KEYS)
     )
     middle = f"IF({order} > _after AND {order} < _before, {order}, NULL) AS {MIDDLE}"
-    return rows.join(F.broadcast(middles), list(keys), "left").selectExpr(*rows.columns, middle)
+    same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
+    return rows.join(F.broadcast(middles), same_key, "left").selectExpr(*rows.columns, middle)

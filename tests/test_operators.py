@@ -40,8 +40,9 @@ def test_marking_the_middles_keeps_every_row_and_spares_both_ends(lopsided):
     assert marks.head(11).isna().all() and marks.tail(3).isna().all() and marks.count()["hot"] > 200
 
 
-def test_few_rows_of_a_huge_key_stay_together(spark):
-    rows = spark.range(2_000_000).selectExpr("IF(id % 3 = 0, -1, id % 100000) AS key", "id * 1000 - 7 AS line")
+@pytest.mark.parametrize("huge_key", ["-1", "NULL"])
+def test_few_rows_of_a_huge_key_stay_together(spark, huge_key):
+    rows = spark.range(2_000_000).selectExpr(f"IF(id % 3 = 0, {huge_key}, id % 100000) AS key", "id * 1000 - 7 AS line")
     groups = mark_middles(rows, ["key"], "line", head=11, tail=3).groupBy("key", MIDDLE).count()
     assert 14 <= groups.agg(F.max("count")).first()[0] < 10_000
 
