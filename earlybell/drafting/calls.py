@@ -121,6 +121,8 @@ def draft(
         batches = caller.send(build_requests(scored, settings.batch_size))
         drafted = with_service_drafts(scored, student_answers(batches), templates)
         usage = total_usage(batches)
+        if usage["fallbacks"] and not usage["api_calls"]:
+            logger.warning("The drafting service answered no request; its errors are kept in %s", caller.replies_path)
     logger.info("Drafting done: %s", usage)
     return drafted, usage
 

@@ -101,6 +101,9 @@ def number_as_read(frame: DataFrame, groups: Sequence[str], run: Column, name: s
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
         .select(*piece, (total_before("_rows", groups, "_run") + 1 - F.col("_start")).alias("_shift"))
     )
+    if not groups:
+        # With one row per run this is tiny. Knowing its size, Spark joins it without shuffling the rows.
+        shifts = materialize(shifts)
     number = F.col("_place") + F.col("_shift")
     return placed.join(shifts, piece, "left").select(*frame.columns, number.alias(name))
 

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from earlybell.functions.csv_text import DOUBLED_QUOTES, ends_inside_quotes
 from earlybell.operators.ordering import number_as_read
+from earlybell.sources.large_csv import read_in_pieces
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, HEADER_ALIASES
 from earlybell.storage.workspace import materialize
 
+# Up to this many bytes, a file whose records span lines is left to one task, which is far less work.
+LARGEST_WHOLE_FILE = 2**29
+
+_LINE_END = r"regexp_substr(value || '\n', '\r\n?|\n')"
+
 
 def read_csv_export(
     spark: SparkSession, folder: str, table: str, aliases: Mapping[str, str] = HEADER_ALIASES
@@ -22,25 +28,27 @@ def read_csv_export(
     an empty file is an empty table, and a missing file is an error. Without a ``line_no`` column,
     records are numbered in the order of the file names and of their place in each file.
     """
-    path = f"{folder}/{EXPORT_FILE_NAMES[table]}"
-    cells = spark.read.options(**_reader_options(spark, path)).csv(path)
+    cells = _read_cells(spark, f"{folder}/{EXPORT_FILE_NAMES[table]}")
     columns = [_find(cells.columns, name, aliases.get(name, name)).alias(name) for name in EXPORT_COLUMNS[table]]
     if "line_no" in cells.columns:
         return materialize(cells.select(F.col("line_no").cast("bigint"), *columns))
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    numbered = number_as_read(cells.select(*columns, split.alias("split")), [], F.col("split"), "line_no")
+    numbered = number_as_read(cells.select(*columns, "_split"), [], F.col("_split"), "line_no")
     return materialize(numbered.select("line_no", *EXPORT_COLUMNS[table]))
 
 
-def _reader_options(spark: SparkSession, path: str) -> dict[str, object]:
+def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of the files, and the ``_split`` in which each record was read."""
     lines = spark.read.text(path)
-    options = {"header": True, "enforceSchema": len(lines.inputFiles()) == 1, **DOUBLED_QUOTES}
-    # Spark can split a large file only if no record spans lines, which a quick scan settles.
-    if lines.where(ends_inside_quotes(F.col("value"))).isEmpty():
-        return options
-    # Left to detect the line end, the reader would also rewrite the line breaks inside fields.
-    line_ends = spark.read.text(path, lineSep="\n").selectExpr(r"regexp_substr(value || '\n', '\r\n?|\n')")
-    return options | {"multiLine": True, "lineSep": line_ends.first()[0]}
+    reader = spark.read.options(header=True, enforceSchema=len(lines.inputFiles()) == 1, **DOUBLED_QUOTES)
+    # Spark can split a file only if no record spans lines, which a quick scan settles.
+    spanning = lines.where(ends_inside_quotes(F.col("value")))
+    if not spanning.isEmpty():
+        # Left to detect the line end, the reader would also rewrite the line breaks inside fields.
+        line_end = spark.read.text(path, lineSep="\n").selectExpr(_LINE_END).first()[0]
+        reader = reader.options(multiLine=True, lineSep=line_end)
+        if "\n" in line_end and not spanning.where(F.col("_metadata.file_size") > LARGEST_WHOLE_FILE).isEmpty():
+            return read_in_pieces(spark, path, reader.csv(path).columns)
+    return reader.csv(path).withColumn("_split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
 def _find(header: Sequence[str], *names: str) -> Column:

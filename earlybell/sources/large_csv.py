@@ -1,0 +1,64 @@
+"""Reading a large CSV file in parallel although its quoted fields span lines.
+
+Spark gives such a file to one task, since a reader that starts in the middle cannot know whether it
+is inside quotes. Here every chunk of lines is examined under both assumptions. Two flags per chunk
+then settle which chunks begin with a new record, and each other chunk joins the one before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earlybell.functions.csv_text import ends_inside_quotes, split_fields, split_records, unquote
+from earlybell.operators.ordering import over
+from earlybell.storage.workspace import materialize
+
+CHUNK_LINES = 5_000
+
+
+def read_in_pieces(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The records of files with this ``header``, as text. Column ``_split`` orders the pieces they come in."""
+    chunks = materialize(_chunks(spark, path))
+    pieces = (
+        chunks.join(materialize(_piece_numbers(chunks)), ["file_path", "chunk"])
+        .groupBy("file_path", "piece")
+        .agg(split_records(F.expr("array_join(sort_array(collect_list(struct(chunk, text))).text, '')")).alias("lines"))
+    )
+    if pieces.where("piece = 0").select(F.get("lines", 0)).dropna().distinct().count() > 1:
+        raise ValueError(f"the parts of {path} differ in their header")
+
+    cells = (F.nullif(unquote(F.get("fields", place)), F.lit("")).alias(name) for place, name in enumerate(header))
+    return (
+        pieces.selectExpr("struct(file_path, piece) AS _split", "posexplode(lines) AS (index, line)")
+        .where("_split.piece > 0 OR index > 0")
+        .withColumn("fields", split_fields(F.col("line")))
+        .select(*cells, "_split")
+    )
+
+
+def _chunks(spark: SparkSession, path: str) -> DataFrame:
+    origin = ("_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS id")
+    lines = spark.read.text(path, lineSep="\n").selectExpr("value", *origin)
+    chunk = F.expr(f"struct(file_block_start, id DIV {CHUNK_LINES} AS part) AS chunk")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(id, value))).value, '\n') || '\n' AS text")
+    return lines.groupBy("file_path", chunk).agg(text)
+
+
+def _piece_numbers(chunks: DataFrame) -> DataFrame:
+    """Each chunk's ``piece``: how many earlier chunks of its file end outside quotes."""
+    ends_inside = {
+        "from_outside": ends_inside_quotes(F.col("text")),
+        "from_inside": ends_inside_quotes(F.concat(F.lit('"'), "text")),
+    }
+    so_far = over(["file_path"], "chunk")
+    # A chunk keeps the state, flips it, or ends in the same state from either start.
+    return (
+        chunks.withColumns(ends_inside)
+        .selectExpr("*", f"count_if(from_outside AND NOT from_inside) {so_far} AS flips")
+        .selectExpr("*", f"last(IF(from_outside = from_inside, INT(from_inside) - flips, NULL), true) {so_far} AS base")
+        .selectExpr("*", "1 - pmod(coalesce(base, 0) + flips, 2) AS ends_outside")
+        .selectExpr("file_path", "chunk", f"sum(ends_outside) {so_far} - ends_outside AS piece")
+    )

@@ -1,11 +1,14 @@
 """Exports as CSV files. All records are made up for the tests."""
 
+import csv
+import io
 import random
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from earlybell.plans.daily_run import ingest_csv_exports
+from earlybell.sources import csv_exports, large_csv
 from earlybell.sources.csv_exports import read_csv_export
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, METRICS, NOTES, ROSTER
 from earlybell.storage.spreadsheet import save_spreadsheet
@@ -52,18 +55,47 @@ def test_line_breaks_in_a_note_stay_as_they_are(spark, tmp_path, line_end):
     assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == texts
 
 
-def test_one_large_file_is_split_and_keeps_its_order(spark, tmp_path):
+@pytest.fixture
+def large_files(spark, monkeypatch):
+    """Let files of a few kilobytes count as too large for one task."""
+    monkeypatch.setattr(csv_exports, "LARGEST_WHOLE_FILE", 0)
+    monkeypatch.setattr(large_csv, "CHUNK_LINES", 3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_one_large_file_is_split_and_keeps_its_order(spark, tmp_path, large_files):
     lines = [[number, "a,b"] for number in range(1, 3001)]
     write_csv(tmp_path / EXPORT_FILE_NAMES[METRICS], ["student_id", "date"], lines)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
-        records = read_csv_export(spark, str(tmp_path), METRICS)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    records = read_csv_export(spark, str(tmp_path), METRICS)
     assert len(records.inputFiles()) > 1
     assert sorted(records.select("line_no", "student_id").collect()) == [(line, str(line)) for line in range(1, 3001)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_whose_records_span_lines_are_read_as_python_reads_them(spark, tmp_path, large_files, line_end):
+    def field():
+        text = "".join(chance.choices('a,"\n\n\r🎉', k=chance.choice([0, 1, 3, 40])))
+        return chance.choice(['"' + text.replace('"', '""') + '"', '"' + "\n" * 9 + '"', '5" tall', "plain", ""])
+
+    chance, folder, expected = random.Random(8), tmp_path / EXPORT_FILE_NAMES[NOTES], []
+    folder.mkdir()
+    for part in range(2):
+        content = line_end.join(["student_id,note_text", *(f"{field()},{field()}" for _ in range(400))])
+        (folder / f"part-{part}.csv").write_text(content, encoding="utf-8-sig", newline="")
+        expected += list(csv.reader(io.StringIO(content, newline="")))[1:]
+    notes = read_csv_export(spark, str(tmp_path), NOTES).select("line_no", "student_id", "note_text")
+    assert sorted(notes.collect()) == [(line, *(cell or None for cell in row)) for line, row in enumerate(expected, 1)]
+
+
+def test_large_parts_must_share_their_header(spark, tmp_path, large_files):
+    for part, header in enumerate([["student_id", "note_text"], ["note_text", "student_id"]]):
+        write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES] / f"part-{part}.csv", header, [["one", "two\nlines"]])
+    with pytest.raises(ValueError, match="differ in their header"):
+        read_csv_export(spark, str(tmp_path), NOTES)
+
+
 @pytest.mark.parametrize("content", ["", "\n\n", "\N{BYTE ORDER MARK}", "student_id,campus_id\n"])
 def test_a_file_without_records_is_an_empty_table(spark, tmp_path, content):
     (tmp_path / EXPORT_FILE_NAMES[ROSTER]).write_text(content, encoding="utf-8")

@@ -92,6 +92,13 @@ def test_every_way_that_a_call_can_go(spark, tmp_path):
     assert "Private" not in str(sent) and "0501234567" not in str(sent)
 
 
+def test_a_service_that_never_answers_is_reported(spark, tmp_path, caplog):
+    service = scripted_service(tmp_path / "sent", dict.fromkeys([(1, 1), (1, 2)], ConnectionError()))
+    caller = Caller(service, str(tmp_path / "replies"))
+    _, usage = draft(absent_students(spark, tmp_path, 2), DEFAULT_TEMPLATES, COURSE, caller)
+    assert usage["fallbacks"] == 2 and "answered no request" in caplog.text
+
+
 def test_no_stored_batch_is_sent_again(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(calls, "WAVE_REQUESTS", 2)
     requests = materialize(build_requests(absent_students(spark, tmp_path, 55), batch_size=10))
