@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "sources", "ingest", "quality", "scoring", "reports", "drafting", "outreach", "learning", "plans", "streaming",
+)
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,10 +25,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job on a school's tables, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -53,12 +53,12 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
     return _as_written(frame, path)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a table that lasts until the application ends."""
     spark = frame.sparkSession
     folder = f"{shared_folder(spark)}/earlybell-scratch-{uuid4().hex}"
     make_temporary_folder(spark, folder)
-    frame.write.parquet(f"{folder}/rows")
+    frame.write.parquet(f"{folder}/rows", compression=compression)
     return _as_written(frame, f"{folder}/rows")
 
 
