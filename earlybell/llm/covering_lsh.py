@@ -4,8 +4,8 @@ Covering locality-sensitive hashing (Pagh, Locality-sensitive Hashing without Fa
 puts each fingerprint into one bucket per mask. The masks are built so that any ``radius`` bits are all
 hidden by at least one of them, and under that mask two fingerprints within the radius look the same.
 
-A crowded bucket is never gathered. It is covered again on the bits that its mask left free, which halves
-their number each time, and a bucket with ``n`` free bits cannot hold more than ``2**n`` fingerprints.
+A crowded bucket is never gathered. It is covered again on the bits that its mask left free, which about
+halves their number each time, and a bucket with ``n`` free bits cannot hold more than ``2**n`` fingerprints.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     Each free bit gets a non-zero vector of ``radius + 1`` bits, and the mask of a vector ``v`` shows the bits
     whose vector has an odd product with it. Some ``v`` is orthogonal to any ``radius`` vectors.
     """
-    vectors = range(1, 2 ** (radius + 1))
+    # Unit vectors come first, then the others of odd weight, so every mask shows some of even a few free bits.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=lambda vector: (vector.bit_count() % 2 == 0, vector.bit_count()))
     free = [bit for bit in range(64) if not fixed >> bit & 1]
     masks = {
         fixed % 2**64 | sum(1 << bit for bit, own in zip(free, cycle(vectors)) if (own & vector).bit_count() % 2)
