@@ -107,6 +107,10 @@ def _next_iban(value: str, permutation: Permutation) -> str:
     return value[:2] + _iban_check_digits(value[:4] + account) + account
 
 
+def _is_phone(value: str) -> bool:
+    return 8 <= len(_digits_of(value)) <= 15 and not value.startswith("00")
+
+
 def _next_phone(value: str, permutation: Permutation) -> str:
     return _permute_digits(value, permutation, "phone", first=max(len(_digits_of(value)) - _PHONE_DIGITS, 1))
 
@@ -213,5 +217,5 @@ FORMATS = {
         lambda value, permutation: _permute_digits(value, permutation, "social security"),
     ),
     "date": Format(_DATE, _read_date, _next_date),
-    "phone": Format(_standing_alone("|".join(_PHONES)), lambda value: 8 <= len(_digits_of(value)) <= 15, _next_phone),
+    "phone": Format(_standing_alone("|".join(_PHONES)), _is_phone, _next_phone),
 }

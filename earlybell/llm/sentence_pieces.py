@@ -17,9 +17,14 @@ from earlybell.llm.piece_model import WORD_MARK, PieceModel
 from earlybell.llm.viterbi import Segmenter
 from earlybell.llm.word_cache import ID_TYPE, WordCache
 
+# A control id shows nothing, but ends a run of byte pieces. A byte that UTF-8 never uses stands in for it.
+_CONTROL = b"\xff"
+
 # SentencePiece decodes each stray byte to one U+FFFD, where Python would fold several into one.
-_REPLACE_EACH_BYTE = "earlybell.replace_each_byte"
-codecs.register_error(_REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1))
+_STRAY_BYTES = "earlybell.stray_bytes"
+codecs.register_error(
+    _STRAY_BYTES, lambda error: ("" if error.object[error.start] in _CONTROL else "\ufffd", error.start + 1)
+)
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -91,17 +96,18 @@ class _Decoder:
 
         def surface(piece: int, opens_text: bool) -> bytes:
             spelling = library.id_to_piece(piece)
+            if library.is_control(piece):
+                return _CONTROL
             if library.is_byte(piece):
-                return bytes([int(spelling.strip("<>"), 16)])
-            if opens_text or library.is_control(piece) or library.is_unknown(piece):
+                return bytes([int(spelling.strip("<>"), 16)]).replace(_CONTROL, "\ufffd".encode())
+            if opens_text or library.is_unknown(piece):
                 return library.decode([piece]).encode()
             return spelling.replace(WORD_MARK, " ").encode()
 
-        self._surfaces = pa.array(
-            [surface(piece, opens_text) for opens_text in (False, True) for piece in range(self._size)], pa.large_binary()
-        )
-        shows = pc.binary_length(self._surfaces).to_numpy().reshape(2, -1) > 0
-        self._opens_text = shows[1 if model.trims_spaces else 0]
+        inner, opening = ([surface(piece, opens) for piece in range(self._size)] for opens in (False, True))
+        self._surfaces = pa.array(inner + opening, pa.large_binary())
+        deciding = opening if model.trims_spaces else inner
+        self._opens_text = np.array([text not in (b"", _CONTROL) for text in deciding])
 
     def decode(self, lists: pa.Array) -> pa.Array:
         offsets, values = offsets_of(pc.list_value_length(lists).fill_null(0)), lists.flatten()
@@ -117,4 +123,4 @@ class _Decoder:
             places, ends = places[still_closed] + 1, ends[still_closed]
         data, starts = flat_bytes(self._surfaces.take(ids))
         texts = byte_strings(data, starts[offsets]).to_pylist()
-        return pa.array([text.decode(errors=_REPLACE_EACH_BYTE) for text in texts], pa.string())
+        return pa.array([text.decode(errors=_STRAY_BYTES) for text in texts], pa.string())
