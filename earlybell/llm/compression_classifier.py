@@ -1,7 +1,7 @@
 """Scoring quality by which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from good texts and one from bad. The difference of a text's two compressed sizes,
-relative to their sum, becomes a probability through a logistic curve (Platt, Probabilistic Outputs for Support
+relative to its length, becomes a probability through a logistic curve (Platt, Probabilistic Outputs for Support
 Vector Machines, 1999), which is fitted on labelled texts that the dictionaries have not seen. Fitting uses a
 sample of bounded size; scoring is one pass over all texts without a shuffle.
 """
@@ -31,6 +31,9 @@ SAMPLE_ROWS, SAMPLE_BYTES = 2_000, 8 << 20
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
 
+# Texts are compressed in blocks of this size. Otherwise a long text would soon serve as its own dictionary.
+BLOCK_BYTES = 512
+
 # Each text of the sample is measured with dictionaries from the other folds.
 _FOLDS = 5
 
@@ -45,9 +48,9 @@ class CompressionModel:
     intercept: float = 0.0
 
     def differences(self, texts: Sequence[bytes]) -> np.ndarray:
-        """From -1 to 1: how much smaller each text gets with the good dictionary than with the bad one."""
+        """How much smaller each text gets with the good dictionary than with the bad one, per byte of it."""
         good, bad = _compressed_sizes(self.good, texts), _compressed_sizes(self.bad, texts)
-        return (bad - good) / (bad + good)
+        return (bad - good) / [max(len(text), 1) for text in texts]
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is good."""
@@ -112,7 +115,12 @@ def _dictionaries(texts: Sequence[bytes], is_good: np.ndarray, used: np.ndarray)
 
 def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+
+    def size(text: bytes) -> int:
+        blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
+        return sum(map(len, map(compressor.compress, blocks)))
+
+    return np.fromiter(map(size, texts), float)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
