@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # Results never depend on these; the library works in any session it is handed.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,3 +33,15 @@ def get_session(local_cores: int | None = None, options: Mapping[str, str] | Non
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(options or {})).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors see. Only a session on one machine may leave it unset, and then gets its own."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="earlybell-"))
+    return context.getCheckpointDir()

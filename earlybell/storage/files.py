@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 # Beside its outputs the library keeps this folder, with one empty file named after each.
@@ -20,9 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host, so that it means the same place on every machine."""
+    """The path with its scheme and host, as Arrow's file systems on any machine understand it."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -33,6 +36,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the start of a file, unpacked if its name says that it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        if codec := hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, creating its folder if need be."""
     system, location = _locate(spark, path)
@@ -43,14 +69,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _claim_marker(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{CLAIMS}/{name}"
+
+
+def is_claimed(spark: SparkSession, path: str) -> bool:
+    """Whether an output of an earlier run lies at ``path``."""
+    return exists(spark, _claim_marker(path)) and exists(spark, path)
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve ``path`` for an output that later runs may replace. Anyone else's files there are refused."""
-    folder, _, name = path.rpartition("/")
-    marker = f"{folder}/{CLAIMS}/{name}"
-    if not exists(spark, marker):
+    if not exists(spark, _claim_marker(path)):
         if exists(spark, path):
             raise FileExistsError(f"{path} was not written by this library and will not be replaced")
-        write_text(spark, marker, "")
+        write_text(spark, _claim_marker(path), "")
 
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:
@@ -59,10 +93,16 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     write_text(spark, path, text)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that must not exist yet. It goes when the application ends or the result is called."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove

@@ -6,29 +6,15 @@ executor, and Spark plans the following joins from its true size.
 
 from __future__ import annotations
 
-import re
-import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from earlybell.session import shared_folder
 from earlybell.storage.files import claim, make_temporary_folder
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors see. Only a single-machine session may go without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="earlybell-"))
-    return context.getCheckpointDir()
-
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose for a job's outputs, or else a new one in the shared folder."""
@@ -53,15 +39,30 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str])
     return _as_written(frame, path)
 
 
-def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once, into a table that lasts until the application ends."""
-    spark = frame.sparkSession
-    folder = f"{shared_folder(spark)}/earlybell-scratch-{uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    frame.write.parquet(f"{folder}/rows", compression=compression)
+    folder = _scratch_folder(frame.sparkSession)
+    make_temporary_folder(frame.sparkSession, folder)
+    frame.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression=compression)
     return _as_written(frame, f"{folder}/rows")
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` once, into a table that lasts for a ``with`` block. For steps that run again and again."""
+    folder = _scratch_folder(frame.sparkSession)
+    remove = make_temporary_folder(frame.sparkSession, folder)
+    try:
+        frame.write.parquet(f"{folder}/rows")
+        yield _as_written(frame, f"{folder}/rows")
+    finally:
+        remove()
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/earlybell-scratch-{uuid4().hex}"
+
+
 def _as_written(frame: DataFrame, path: str) -> DataFrame:
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return table if table.columns == frame.columns else table.select(*frame.columns)

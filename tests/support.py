@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from earlybell.definitions import definition
+from earlybell.session import shared_folder
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, SCHEMAS, table_path
 from earlybell.storage import files
 
@@ -127,6 +128,10 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def scratch_folders(spark):
+    return set(Path(shared_folder(spark)).glob("earlybell-scratch-*"))
+
+
 @contextmanager
 def stopping_after(table_name):
     """Expect the enclosed job to stop, right after it has committed rows to the named keyed table."""
