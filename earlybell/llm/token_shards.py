@@ -9,7 +9,6 @@ shard gets its name only once it is complete, and a repeated task writes the sam
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterator
 from itertools import chain
 from uuid import uuid4
@@ -52,7 +51,7 @@ def write_token_shards(
     spark = documents.sparkSession
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    location, id_bytes = _shards_uri(spark, folder), 2 if vocabulary.largest_id() < 2**16 else 4
+    location, id_bytes = full_uri(spark, f"{folder}/shards"), 2 if vocabulary.largest_id() < 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (system, shards), partition = FileSystem.from_uri(location), TaskContext.get().partitionId()
@@ -85,7 +84,7 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Collection[int]
     ``ids`` holds little-endian unsigned 32-bit integers. Given ``doc_ids``, only shards whose range holds
     one of them are opened, and only their frames are read. Damage raises ``DamagedShard``.
     """
-    location = _shards_uri(spark, folder)
+    location = full_uri(spark, f"{folder}/shards")
     wanted = None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64))
 
     def may_hold_wanted(shard: dict) -> bool:
@@ -115,8 +114,3 @@ def _documents(shard: ShardReader, first_token: int, wanted: np.ndarray | None)
         ids = byte_strings(np.concatenate(list(map(shard.ids, batch)), dtype=ID_TYPE), offsets_of(lengths[batch]))
         starts = first_token + shard.token_offsets[batch]
         yield pa.record_batch({"doc_id": shard.doc_ids.take(batch), "start": starts, "ids": ids.cast(pa.binary())})
-
-
-def _shards_uri(spark: SparkSession, folder: str) -> str:
-    """Arrow knows Hadoop's schemes for S3 under another name."""
-    return re.sub("^s3[an]:", "s3:", full_uri(spark, f"{folder}/shards"))
