@@ -24,6 +24,11 @@ _TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _USUAL_NUMBERS = ", ".join(f"'{number}'" for number in range(100))
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots, spaces or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def is_token(name: str) -> Column:
     """Whether the cell spells out a missing value; null for a null cell."""
     return F.expr(f"{name} IN ({_TOKENS})")

@@ -19,8 +19,6 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
-_CLOSED_TEXT = rf"^{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z"
 
 
 def split_records(content: Column) -> Column:
@@ -40,8 +38,3 @@ def unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether one or more lines that start with a new record leave a quoted field open."""
-    return text.contains('"') & ~text.rlike(_CLOSED_TEXT)

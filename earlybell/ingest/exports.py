@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.functions.cells import as_date, as_measure, as_text
+from earlybell.ingest.extra_columns import ExtraColumns
 from earlybell.ingest.placeholders import PLACEHOLDER_PREFIX, BlankIds, flag_blank_ids
 from earlybell.operators.rows import keep_last
-from earlybell.sources.csv_exports import read_csv_export
+from earlybell.sources.csv_exports import CsvExport
 from earlybell.sources.tables import (
     EXPORT_COLUMNS,
     HEADER_ALIASES,
@@ -23,6 +24,7 @@ from earlybell.sources.tables import (
     ROSTER_DETAILS,
     as_export,
     read_table,
+    table_path,
 )
 
 # The id columns of each export, in the order in which placeholders are numbered.
@@ -53,11 +55,17 @@ class Exports:
 
     ``load`` returns an export by its table name and is asked only for those a job needs. With
     ``scope`` columns the frames hold many independent data sets, such as campus uploads, and every
-    step keeps them apart.
+    step keeps them apart. ``extra_columns`` returns what the roster holds beyond its known columns.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], scope: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        scope: Sequence[str] = (),
+        extra_columns: Callable[[], ExtraColumns] | None = None,
+    ) -> None:
         self.raw = cache(load)
+        self.extra_columns = extra_columns or (lambda: ExtraColumns.of(self.raw(ROSTER)))
         self.scope = tuple(scope)
         self.student_key = [*scope, "student_id"]
         self._blank_ids = cache(lambda table: BlankIds(self.raw(table), ID_COLUMNS[table], scope))
@@ -65,18 +73,23 @@ class Exports:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Exports:
         """The exports as Parquet tables in a data folder."""
-        return cls(partial(read_table, spark, data_dir))
+        whole_roster = partial(spark.read.parquet, table_path(data_dir, ROSTER))
+        return cls(partial(read_table, spark, data_dir), extra_columns=lambda: ExtraColumns.of(whole_roster()))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, aliases: Mapping[str, str] = HEADER_ALIASES) -> Exports:
         """The exports as CSV files in a folder. ``aliases`` gives a column another header to be found under."""
-        return cls(partial(read_csv_export, spark, folder, aliases=aliases))
+        export = cache(partial(CsvExport, spark, folder, aliases=aliases))
+        return cls(
+            lambda table: export(table).table(),
+            extra_columns=lambda: ExtraColumns(export(ROSTER).records, export(ROSTER).cells(unknown_only=True)),
+        )
 
     @classmethod
     def from_frames(cls, roster: DataFrame, metrics: DataFrame, notes: DataFrame) -> Exports:
         """The exports from any source, each with a unique ``line_no`` that orders its records."""
         frames = {ROSTER: roster, METRICS: metrics, NOTES: notes}
-        return cls(lambda table: as_export(frames[table], table))
+        return cls(lambda table: as_export(frames[table], table), extra_columns=partial(ExtraColumns.of, roster))
 
     def with_table(self, table: str, records: DataFrame) -> Exports:
         """These exports, but with other raw records for one of them."""

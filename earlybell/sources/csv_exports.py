@@ -1,60 +1,159 @@
-"""The three exports as CSV files on storage."""
+"""The three exports as CSV files on storage.
+
+Files of any size are read the same way: once, line by line and in parallel, into a staged table.
+``csv_records`` says where a record ends, and Spark's ``from_csv`` takes the quotes off its fields.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+import logging
+import re
+from collections.abc import Mapping
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earlybell.functions.csv_text import DOUBLED_QUOTES, ends_inside_quotes
-from earlybell.operators.ordering import number_as_read
-from earlybell.sources.large_csv import read_in_pieces
-from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, HEADER_ALIASES
+from earlybell.functions.csv_text import DOUBLED_QUOTES
+from earlybell.sources.csv_records import OPEN_QUOTE, SURPLUS_FIELD, RecordRule, without_line_end
+from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, HEADER_ALIASES, InvalidExport
+from earlybell.storage import files
 from earlybell.storage.workspace import materialize
 
-# Up to this many bytes, a file whose records span lines is left to one task, which is far less work.
-LARGEST_WHOLE_FILE = 2**29
+logger = logging.getLogger(__name__)
+
+# The header must end within this many bytes of a file.
+HEADER_BYTES = 1 << 16
+
+
+class CsvExport:
+    """One export: a file, or a folder of parts with the same header. An empty file has no records; a missing one fails.
+
+    A damaged record is kept with the fields that can be read, and counted in ``damage`` and in the log.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, table: str, aliases: Mapping[str, str] = HEADER_ALIASES
+    ) -> None:
+        self._path = f"{folder}/{EXPORT_FILE_NAMES[table]}"
+        self.header, separator = _read_header(spark, self._path)
+        self._rule = RecordRule(max(len(self.header), 1), separator)
+        self._places = {name: self._place_of(name, aliases.get(name)) for name in ("line_no", *EXPORT_COLUMNS[table])}
+
+        lines = spark.read.text(self._path, lineSep=separator).selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+            "value AS text",
+        )
+        self._staged, self._splits = self._stage(lines)
+        if self.damage[OPEN_QUOTE]:
+            self._staged, self._splits = self._stage(self._rule.join_lines(self._staged))
+        if any(self.damage.values()):
+            logger.warning("Damaged records in %s: %s", EXPORT_FILE_NAMES[table], self.damage)
+
+    @property
+    def damage(self) -> dict[str, int]:
+        """The number of records with each kind of damage."""
+        return {kind: sum(split[kind] for split in self._splits) for kind in (OPEN_QUOTE, SURPLUS_FIELD)}
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Every record's ``line_no``, ``file``, raw ``text`` and ``status``; ``cell`` and ``cells`` reach its fields.
+
+        Without a ``line_no`` column, the lines after the headers are counted from 1, through the files by name.
+        """
+        openings = {split.file: split for split in reversed(self._splits) if split.first_filled is not None}.values()
+        if any(split.first_filled != split.first_header for split in openings):
+            raise InvalidExport(f"the parts of {self._path} differ in their header")
+        header_places = {split.first_header for split in openings}
+        records = self._staged.where(f"NOT is_blank AND place NOT IN ({', '.join(map(str, [-1, *header_places]))})")
+        if "line_no" in self.header:
+            return records.withColumn("line_no", self._given_line_no())
 
-_LINE_END = r"regexp_substr(value || '\n', '\r\n?|\n')"
+        shifts, counted = [], 0
+        for split in self._splits:
+            counted -= split.first_header in header_places
+            shifts.append({"file": split.file, "split": split.split, "shift": counted + 1 - split.first_place})
+            counted += split.lines
+        schema = pa.schema({"file": pa.string(), "split": pa.int64(), "shift": pa.int64()})
+        known = records.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
+        return records.join(known, ["file", "split"], "left").withColumn("line_no", F.expr("place + shift"))
+
+    def table(self) -> DataFrame:
+        """``line_no`` and the export's columns as text. Absent columns are null."""
+        if "line_no" in self.header and (unnumbered := sum(split.unnumbered for split in self._splits)):
+            raise InvalidExport(f"line_no is not a whole number in {unnumbered} records of {self._path}")
+        return self.records.select("line_no", *(self.cell(name).alias(name) for name in list(self._places)[1:]))
+
+    def cell(self, name: str) -> Column:
+        """One of the export's own columns."""
+        place = self._places[name]
+        return F.lit(None).cast("string") if place is None else F.col(f"cell_{place}")
+
+    def cells(self, unknown_only: bool = False) -> list[tuple[str, Column]]:
+        """The header names and cells of all columns but ``line_no``, or of those that are not the export's own."""
+        left_out = self._places.values() if unknown_only else [self._places["line_no"]]
+        return [(name, F.col(f"cell_{place}")) for place, name in enumerate(self.header) if place not in left_out]
+
+    def _place_of(self, *names: str | None) -> int | None:
+        return next((self.header.index(name) for name in names if name in self.header), None)
+
+    def _given_line_no(self) -> Column:
+        return self.cell("line_no").try_cast("bigint")
+
+    def _stage(self, records: DataFrame) -> tuple[DataFrame, list[Row]]:
+        """Store the records with their cells, and sum up each split of the input, of which Spark has a list anyway."""
+        staged = materialize(_parsed(records, self._rule))
+        filled, cells = ~F.col("is_blank"), F.array(*(f"cell_{place}" for place in range(self._rule.width)))
+        is_header = cells == F.lit([name or None for name in self.header]).cast("array<string>")
+        splits = staged.groupBy("file", "split").agg(
+            F.min("place").alias("first_place"),
+            F.min(F.when(filled, F.col("place"))).alias("first_filled"),
+            F.min(F.when(filled & is_header, F.col("place"))).alias("first_header"),
+            F.sum("lines").alias("lines"),
+            F.count_if(filled & self._given_line_no().isNull() & ~is_header).alias("unnumbered"),
+            *(F.count_if(F.col("status") == kind).alias(kind) for kind in (OPEN_QUOTE, SURPLUS_FIELD)),
+        )
+        return staged, sorted(splits.collect())
 
 
 def read_csv_export(
     spark: SparkSession, folder: str, table: str, aliases: Mapping[str, str] = HEADER_ALIASES
 ) -> DataFrame:
-    """Read one export by its header names, every cell as text, and stage it as Parquet.
+    """Read one export by its header names, every cell as text."""
+    return CsvExport(spark, folder, table, aliases).table()
 
-    The export is one file, or a folder of parts with the same header. Absent columns are null,
-    an empty file is an empty table, and a missing file is an error. Without a ``line_no`` column,
-    records are numbered in the order of the file names and of their place in each file.
-    """
-    cells = _read_cells(spark, f"{folder}/{EXPORT_FILE_NAMES[table]}")
-    columns = [_find(cells.columns, name, aliases.get(name, name)).alias(name) for name in EXPORT_COLUMNS[table]]
-    if "line_no" in cells.columns:
-        return materialize(cells.select(F.col("line_no").cast("bigint"), *columns))
-    numbered = number_as_read(cells.select(*columns, "_split"), [], F.col("_split"), "line_no")
-    return materialize(numbered.select("line_no", *EXPORT_COLUMNS[table]))
-
-
-def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of the files, and the ``_split`` in which each record was read."""
-    lines = spark.read.text(path)
-    reader = spark.read.options(header=True, enforceSchema=len(lines.inputFiles()) == 1, **DOUBLED_QUOTES)
-    # Spark can split a file only if no record spans lines, which a quick scan settles.
-    spanning = lines.where(ends_inside_quotes(F.col("value")))
-    if not spanning.isEmpty():
-        # Left to detect the line end, the reader would also rewrite the line breaks inside fields.
-        line_end = spark.read.text(path, lineSep="\n").selectExpr(_LINE_END).first()[0]
-        reader = reader.options(multiLine=True, lineSep=line_end)
-        if "\n" in line_end and not spanning.where(F.col("_metadata.file_size") > LARGEST_WHOLE_FILE).isEmpty():
-            return read_in_pieces(spark, path, reader.csv(path).columns)
-    return reader.csv(path).withColumn("_split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
-
-
-def _find(header: Sequence[str], *names: str) -> Column:
-    for wanted in names:
-        for place, found in enumerate(header):
-            # Spark tells equal header names apart by appending their place; the first one counts.
-            if found in (wanted, f"{wanted}{place}"):
-                return F.col(f"`{found}`")
-    return F.lit(None).cast("string")
+
+def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names in the first file that has any, and the character at which its lines are split."""
+    for name in sorted(spark.read.text(path).inputFiles()):
+        start = files.read_start(spark, name, HEADER_BYTES).decode("utf-8-sig", "replace").lstrip("\r\n")
+        if start:
+            names, line_end = re.match("([^\r\n]*)(\r?\n?)", start).groups()
+            return next(csv.reader([names])), "\r" if line_end == "\r" else "\n"
+    return [], "\n"
+
+
+def _parsed(records: DataFrame, rule: RecordRule) -> DataFrame:
+    names, text = [f"cell_{place}" for place in range(rule.width)], F.col("text")
+    schema, has_quotes = ", ".join(f"{name} string" for name in names), F.col("record").contains('"')
+    cells = (f"nullif(coalesce(quoted.{name}, get(plain, {place})), '') AS {name}" for place, name in enumerate(names))
+    # Splitting at the commas gives a record without quotes the same fields as the parser does, far more cheaply.
+    fields = {
+        "quoted": F.when(has_quotes, F.from_csv("record", schema, DOUBLED_QUOTES)),
+        "plain": F.when(~has_quotes, F.split("record", ",")),
+    }
+    return (
+        records.withColumn("record", without_line_end(text))
+        .withColumns(fields)
+        .select(
+            *records.columns,
+            (F.col("record") == "").alias("is_blank"),
+            F.when(text.contains(rule.separator), F.size(F.split(text, rule.separator))).otherwise(1).alias("lines"),
+            rule.status(F.col("record")).alias("status"),
+            *map(F.expr, cells),
+        )
+    )

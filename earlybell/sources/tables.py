@@ -55,6 +55,10 @@ SCHEMAS = {
 }
 
 
+class InvalidExport(ValueError):
+    """An export cannot be read as a whole. The message quotes none of its cells."""
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder: one Parquet file, or a folder of them."""
     return f"{data_dir}/{table}.parquet"
