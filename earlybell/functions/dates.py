@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from earlybell.settings import InvalidSettings
+
 WEEK_DAYS = 7
 
 # The days of a period are tracked as the bits of one 64-bit integer.
@@ -38,7 +40,7 @@ def day_bits(name: str, first: date, last: date, condition: Column) -> Column:
     The last day is the lowest bit. Bits combine before the shuffle, whatever the size of a group.
     """
     if (last - first).days >= LONGEST_PERIOD_DAYS:
-        raise ValueError(f"a period may have at most {LONGEST_PERIOD_DAYS} days")
+        raise InvalidSettings(f"this job follows single days, for a period of at most {LONGEST_PERIOD_DAYS}")
     bit = F.expr(f"IF({name} BETWEEN DATE '{first}' AND DATE '{last}', shiftleft(1L, datediff('{last}', {name})), 0)")
     return F.bit_or(F.when(condition, bit))
 

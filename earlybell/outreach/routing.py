@@ -10,12 +10,9 @@ from earlybell.functions.text import phone_key
 from earlybell.operators.rows import stack
 from earlybell.operators.skew import with_group_figures
 from earlybell.scoring.risk import is_at_risk, read_scored, urgency
-from earlybell.settings import COURSE, Settings
+from earlybell.settings import COURSE, LARGEST_FAMILY, Settings
 from earlybell.storage.workspace import materialize
 
-# A number that more students carry belongs to an office rather than to a parent.
-LARGEST_FAMILY = 6
-
 
 def route_messages(scored: DataFrame, largest_family: int = LARGEST_FAMILY) -> DataFrame:
     """The ``route`` of each at-risk student's message: send, with_sibling, shared_number or no_phone.
@@ -44,4 +41,4 @@ def route_messages(scored: DataFrame, largest_family: int = LARGEST_FAMILY) -> D
 @job
 def parent_message_routes(spark: SparkSession, data_dir: str, settings: Settings = COURSE) -> DataFrame:
     """Decide which parent messages to send, and hold back those for siblings, offices and bad numbers."""
-    return route_messages(read_scored(spark, data_dir, settings))
+    return route_messages(read_scored(spark, data_dir, settings), settings.largest_family)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 
-from earlybell.functions.dates import LONGEST_PERIOD_DAYS
-
 # Risk levels from most to least severe, each with the action recommended to the facilitator.
 ACTIONS = {
     "CRITICAL": "Contact parent immediately",
@@ -21,6 +19,12 @@ MEDIUM_FROM = 25
 # This many days of absence running call for a facilitator's attention.
 ALERT_AFTER_DAYS = 3
 
+# Replies are stored after about this many requests, which is the most that a stopped run pays for twice.
+WAVE_REQUESTS = 10_000
+
+# A phone number that more students carry belongs to an office rather than to a parent.
+LARGEST_FAMILY = 6
+
 COMPONENTS = ("attendance", "practice", "trend", "notes")
 WEIGHT_TOLERANCE = 1e-9
 
@@ -48,7 +52,7 @@ class Weights:
 
 @dataclass(frozen=True)
 class Settings:
-    """How students are scored and batched.
+    """How students are scored, batched and contacted.
 
     The as-of date is always explicit, never the clock, so that any run can be repeated.
     """
@@ -59,16 +63,17 @@ class Settings:
     high_from: float = 50
     critical_from: float = 75
     batch_size: int = 10
+    wave_requests: int = WAVE_REQUESTS
+    largest_family: int = LARGEST_FAMILY
 
     def __post_init__(self) -> None:
         if type(self.as_of) is not date:
             raise InvalidSettings("the as-of date must be a date")
         if not MEDIUM_FROM < self.high_from < self.critical_from:
             raise InvalidSettings(f"thresholds must increase: {MEDIUM_FROM} < high < critical")
-        if not 1 <= self.period_days <= LONGEST_PERIOD_DAYS:
-            raise InvalidSettings(f"the period must have 1 to {LONGEST_PERIOD_DAYS} days")
-        if self.batch_size < 1:
-            raise InvalidSettings("the batch size must be at least 1")
+        for name in ("period_days", "batch_size", "wave_requests", "largest_family"):
+            if getattr(self, name) < 1:
+                raise InvalidSettings(f"{name} must be at least 1")
 
     @property
     def period_start(self) -> date:
