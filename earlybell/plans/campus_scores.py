@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,8 @@ _SCHEMA = (
 )
 
 
-def score_campuses(exports: Exports, campuses: Sequence[str], settings: Settings) -> DataFrame:
-    """Score only these campuses. The metrics of all others are dropped before they are parsed."""
-    roster = materialize(exports.roster.where(F.col("campus_id").isin(*campuses)))
+def score_some(exports: Exports, roster: DataFrame, settings: Settings) -> DataFrame:
+    """Score only the students of a stored part of the roster. Others' metrics are dropped before they are parsed."""
     key = exports.student_key
     own = salted_join(exports.to_match(METRICS), roster.select(*key), key, "left_semi", spread_by=["line_no"])
     metrics = materialize(typed_metrics(own).drop("metric_date"))
@@ -45,9 +44,14 @@ class CampusScores:
         self.table.rewrite(uuid4().hex, scored_students(exports, settings).withColumn("as_of", F.lit(settings.as_of)))
 
     def refresh(self, exports: Exports, settings: Settings, campuses: Sequence[str]) -> None:
-        """Replace the rows of ``campuses`` and drop their leavers. No other campus's row is rewritten."""
-        scored = score_campuses(exports, campuses, settings).withColumn("as_of", F.lit(settings.as_of))
-        stored = self.table.read().where(F.col("campus_id").isin(*campuses)).select("student_id")
+        """Score again whoever is, or is stored as being, at ``campuses``. No other row is rewritten.
+
+        A student who moved away is stored under the new campus; only one who left the roster is removed.
+        """
+        is_chosen = F.col("campus_id").isin(*campuses)
+        stored = materialize(self.table.read_where(is_chosen).select("student_id", F.lit(True).alias("was_here")))
+        due = exports.roster.join(stored, "student_id", "left").where(is_chosen | F.col("was_here")).drop("was_here")
+        scored = score_some(exports, materialize(due), settings).withColumn("as_of", F.lit(settings.as_of))
         self.table.upsert(uuid4().hex, scored.join(stored, "student_id", "full"), remove_where=F.isnull("as_of"))
 
 

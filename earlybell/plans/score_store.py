@@ -53,14 +53,16 @@ class ScoreStore:
     def deliver(self, label: str, roster: DataFrame, metrics: DataFrame, notes: DataFrame) -> None:
         """Take in a day's raw records and score the whole cleaned roster again, since notes age.
 
-        A ``label`` counts once. After a stop, offering the delivery again finishes what was left.
+        Only the summaries of the students in the delivery, and only scores that differ, are written;
+        students who left the roster lose theirs. A ``label`` counts once. After a stop, offering the
+        delivery again finishes what was left.
         """
         if not self.scores.has_applied(label):
-            self.activity.rewrite(label, _merged(_summaries(metrics, notes), self.activity.read()))
-            self.scores.upsert(label, self.score(roster, self.activity.read()))
+            self.absorb(label, metrics, notes)
+            self.scores.sync(label, self.score(roster, self.activity.read()))
 
     def absorb(self, label: str, metrics: DataFrame, notes: DataFrame) -> DataFrame:
-        """Merge a few raw records into the stored summaries, and return only those that they touched."""
+        """Merge raw records into the stored summaries, and return only those that they touched."""
         return self.activity.merge(label, _summaries(metrics, notes), _merged)
 
     def score(self, students: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -12,43 +13,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earlybell.storage import files
-from earlybell.storage.workspace import materialize
+from earlybell.storage.workspace import materialized
 
-# After this many upserts the current rows are written out whole, so a key has few versions to merge.
-SNAPSHOT_EVERY = 16
+# A new table gets this many buckets, or else one per core. It keeps them for good.
+BUCKETS_SETTING = "spark.earlybell.stateBuckets"
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A bucket that this many upserts have written to is written out whole, so a key has few versions to merge.
+SNAPSHOT_EVERY = 16
 
 
 class _Commit(NamedTuple):
     number: str
-    kind: str
     folder: str
     label: str
 
-    def has_label(self, label: str) -> bool:
-        return unquote(self.label) == label
-
 
 class KeyedTable:
     """A table with one current row per key and a single writer.
 
-    An upsert writes only its own rows, to a new folder, and then publishes them by creating one
-    empty marker file. Readers follow the markers, so a writer that stops half-way changes nothing.
-    Every upsert carries a label, and a label is applied at most once: a delivery or micro-batch
-    that is offered again is harmless.
+    Rows lie in buckets by the hash of the first key, and a lookup or compaction reads only the buckets it
+    needs. An upsert writes its own rows to a new folder, with a list of the folders that now make up each
+    bucket, and then publishes them by creating one empty marker file. A writer that stops half-way thus
+    changes nothing. Every upsert carries a label, and a label is applied at most once: a delivery or
+    micro-batch that is offered again is harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._fields = StructType.fromDDL(schema).fields
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self._stored_schema = f"{schema}, _version bigint, _removed boolean"
 
     @property
     def columns(self) -> list[str]:
-        return [field.name for field in self._fields]
+        return list(self._types)
 
     def is_new(self) -> bool:
         """Whether nothing has been applied yet."""
@@ -56,65 +55,116 @@ class KeyedTable:
 
     def has_applied(self, label: str) -> bool:
         """Whether the upsert with this label is part of the table."""
-        return any(commit.has_label(label) for commit in self._commits())
+        return self._folder_of(label) is not None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a frame of key columns, only the rows found in it."""
-        live = self._live()
-        rows = self._scan(live)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.where("NOT _removed").selectExpr(*self.columns)
+        """The current rows; with ``matching``, a cheap frame of the first key and any others, only those in it."""
+        buckets = self._buckets()
+        if matching is None or not any(buckets):
+            return self._current(buckets, range(len(buckets)))
+        touched = matching.agg(F.collect_set(self._bucket(len(buckets)))).first()[0]
+        return self._current(buckets, touched, matching)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a condition. Versions are merged only for keys that have ever met it."""
+        buckets = self._buckets()
+        candidates = self._scan(self._paths(buckets, range(len(buckets)))).where(condition).select(*self.keys)
+        return self._current(buckets, range(len(buckets)), candidates).where(condition)
 
     def upsert(self, label: str, rows: DataFrame, remove_where: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return what this label wrote.
 
-        Rows that meet ``remove_where`` take their key out of the table instead. A label from before
-        the last snapshot returns no rows.
+        Rows that meet ``remove_where`` take their key out of the table instead. Rows that have since gone
+        into a snapshot are not returned.
         """
         if not self.has_applied(label):
-            if len(self._live()) >= SNAPSHOT_EVERY:
-                self.rewrite(f"snapshot-{uuid4().hex}", self.read())
-            self._commit(_CHANGES, label, rows, F.lit(False) if remove_where is None else remove_where)
-        written = [commit for commit in self._live() if commit.has_label(label)]
-        return self._scan(written).where("NOT _removed").selectExpr(*self.columns)
+            buckets = self._buckets()
+            if full := [bucket for bucket, folders in enumerate(buckets) if len(folders) >= SNAPSHOT_EVERY]:
+                self._commit(f"snapshot-{uuid4().hex}", self._current(buckets, full), replaced=set(full))
+            self._commit(label, rows, removed=remove_where)
+        folder = self._folder_of(label)
+        own = [[folder] * (folder in folders) for folders in self._buckets()]
+        return self._current(own, range(len(own)))
 
     def rewrite(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, which is cheaper than an upsert that touches most keys."""
         if not self.has_applied(label):
-            self._commit(_SNAPSHOT, label, rows, F.lit(False))
+            self._commit(label, rows, replaced=range(len(self._buckets())))
+
+    def sync(self, label: str, rows: DataFrame) -> DataFrame:
+        """Make the table equal to ``rows`` in one upsert of only what differs, and return the rows that changed."""
+        if self.is_new():
+            return self.upsert(label, rows)
+        values = [name for name in self.columns if name not in self.keys]
+        new = rows.selectExpr(*self._typed()).select(*self.keys, F.struct(*values).alias("_new"))
+        old = self.read().select(*self.keys, F.struct(*values).alias("_old"))
+        changes = new.join(old, self.keys, "full").where("NOT _new <=> _old")
+        return self.upsert(label, changes.select(*self.keys, "_new", "_new.*"), remove_where=F.isnull("_new"))
 
     def merge(self, label: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Upsert ``combine(rows, stored)``, where ``stored`` is what the table holds for their keys."""
-        if not (self.is_new() or self.has_applied(label)):
-            rows = materialize(rows)
-        return self.upsert(label, combine(rows, self.read(matching=rows.select(*self.keys))))
+        if self.is_new() or self.has_applied(label):
+            return self.upsert(label, combine(rows, self._current([], [])))
+        with materialized(rows) as rows:
+            return self.upsert(label, combine(rows, self.read(matching=rows.select(*self.keys))))
 
     def superseded_folders(self) -> list[str]:
-        """The folders whose rows a later snapshot holds. Nothing here deletes them; their owner may."""
-        return [f"{self.path}/data/{commit.folder}" for commit in self._commits()[: -len(self._live())]]
-
-    def _commit(self, kind: str, label: str, rows: DataFrame, removed: Column) -> None:
-        version = len(self._commits())
-        commit = _Commit(f"{version:010d}", kind, uuid4().hex, quote(label, safe=""))
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields)
-        stored = rows.withColumn("_removed", removed).selectExpr(*typed, f"{version}L AS _version", "_removed")
-        stored.write.parquet(f"{self.path}/data/{commit.folder}")
+        """The folders whose rows later snapshots hold. Nothing here deletes them; their owner may."""
+        live = {folder for folders in self._buckets() for folder in folders}
+        return [f"{self.path}/data/{commit.folder}" for commit in self._commits()[:-1] if commit.folder not in live]
+
+    def _typed(self) -> list[str]:
+        return [f"CAST({name} AS {kind})" for name, kind in self._types.items()]
+
+    def _bucket(self, count: int) -> Column:
+        return F.expr(f"INT(pmod(xxhash64(CAST({self.keys[0]} AS {self._types[self.keys[0]]})), {count}))")
+
+    def _commit(
+        self, label: str, rows: DataFrame, removed: Column | None = None, replaced: Collection[int] = ()
+    ) -> None:
+        version, buckets = len(self._commits()), self._buckets()
+        commit = _Commit(f"{version:010d}", uuid4().hex, quote(label, safe=""))
+        folder = f"{self.path}/data/{commit.folder}"
+        flagged = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+        stored = flagged.selectExpr(*self._typed(), f"{version}L AS _version", "_removed")
+        stored = stored.withColumn("_bucket", self._bucket(len(buckets)))
+        stored.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+
+        written = set(files.list_names(self.spark, folder))
+        after = [
+            folders * (bucket not in replaced) + [commit.folder] * (f"_bucket={bucket}" in written)
+            for bucket, folders in enumerate(buckets)
+        ]
+        files.write_text(self.spark, f"{folder}/_buckets.json", json.dumps(after))
         files.write_text(self.spark, f"{self.path}/commits/{'+'.join(commit)}", "")
 
     def _commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.path}/commits")
         return [_Commit(*name.split("+")) for name in names if not name.startswith(".")]
 
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0):]
+    def _folder_of(self, label: str) -> str | None:
+        return next((commit.folder for commit in self._commits() if unquote(commit.label) == label), None)
+
+    def _buckets(self) -> list[list[str]]:
+        """For each bucket, the folders that hold its rows."""
+        if commits := self._commits():
+            return json.loads(files.read_text(self.spark, f"{self.path}/data/{commits[-1].folder}/_buckets.json"))
+        return [[]] * int(self.spark.conf.get(BUCKETS_SETTING, str(self.spark.sparkContext.defaultParallelism)))
+
+    def _paths(self, buckets: Sequence[Sequence[str]], chosen: Iterable[int]) -> list[str]:
+        return [f"{self.path}/data/{folder}/_bucket={bucket}" for bucket in chosen for folder in buckets[bucket]]
+
+    def _current(
+        self, buckets: Sequence[Sequence[str]], chosen: Collection[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._scan(self._paths(buckets, chosen))
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if any(len(buckets[bucket]) > 1 for bucket in chosen):
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        return rows.where("NOT _removed").selectExpr(*self.columns)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self.path}/data/{commit.folder}" for commit in commits]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)

@@ -67,7 +67,7 @@ def stream_risk_scores(
     folder = output_folder(spark, output_dir)
     roster = materialize(Exports.from_tables(spark, data_dir).roster.select("student_id", "campus_id"))
     store = ScoreStore(spark, folder, settings)
-    store.scores.rewrite(f"start-{uuid4().hex}", store.score(roster, store.activity.read()))
+    store.scores.sync(f"start-{uuid4().hex}", store.score(roster, store.activity.read()))
 
     def apply(label: str, batch: DataFrame) -> None:
         metrics, notes = (batch.where(F.col("source_table") == table) for table in (METRICS, NOTES))

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from earlybell.ingest.exports import Exports
 from earlybell.plans.campus_scores import CampusScores
 from earlybell.plans.roster_store import RosterStore, apply_roster_delivery
-from earlybell.plans.score_store import apply_activity_delivery
+from earlybell.plans.score_store import ScoreStore, apply_activity_delivery
+from earlybell.session import SHARED_FOLDER_SETTING, shared_folder
 from earlybell.settings import COURSE
 from earlybell.sources.tables import METRICS, NOTES, ROSTER
 from earlybell.storage import keyed_table
 from earlybell.storage.keyed_table import KeyedTable
-from earlybell.storage.workspace import SHARED_FOLDER_SETTING, materialize, save_table, shared_folder
-from tests.support import assert_same_rows, defined, files_under, frame, stopping_after, table_rows, write_tables
+from earlybell.storage.workspace import materialize, save_table
+from tests.support import (
+    assert_same_rows,
+    defined,
+    files_under,
+    frame,
+    scratch_folders,
+    stopping_after,
+    table_rows,
+    write_tables,
+)
 
 PAIRS = "key string, amount int"
 
@@ -110,11 +120,41 @@ def test_refreshing_a_campus_drops_its_leavers_and_touches_no_other(spark, tmp_p
         return Exports.from_tables(spark, write_tables(tmp_path / name, student_metadata=roster))
 
     scores, next_day = CampusScores(spark, str(tmp_path / "out")), date(2026, 9, 15)
-    before = exports("before", [(1, "stays", None, "A"), (2, "leaves", None, "A"), (3, "other", None, "B")])
-    after = exports("after", [(1, "stays", None, "A"), (4, "joins", None, "A")])
+    at_a = [(1, "stays", None, "A"), (2, "leaves", None, "A"), (5, "moves", None, "A")]
+    before = exports("before", [*at_a, (3, "other", None, "B")])
+    after = exports("after", [(1, "stays", None, "A"), (4, "joins", None, "A"), (5, "moves", None, "B")])
     scores.score_all(before, COURSE)
     stored = files_under(tmp_path / "out")
     scores.refresh(after, replace(COURSE, as_of=next_day), ["A"])
     dates = dict(scores.table.read().select("student_id", "as_of").collect())
-    assert dates == {"stays": next_day, "joins": next_day, "other": COURSE.as_of}
+    assert dates == {"stays": next_day, "joins": next_day, "moves": next_day, "other": COURSE.as_of}
+    assert sorted(row[0] for row in scores.table.read_where(F.col("campus_id") == "A").collect()) == ["joins", "stays"]
     assert stored.items() <= files_under(tmp_path / "out").items()
+
+
+def test_lookups_and_snapshots_touch_only_their_own_bucket(spark, table, monkeypatch):
+    def buckets(paths):
+        return {str(path).split("_bucket=")[1].split("/")[0] for path in paths if "_bucket=" in str(path)}
+
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+    table.upsert("all", frame(spark, [(str(number), 0) for number in range(100)], PAIRS))
+    before, one = files_under(table.path), frame(spark, [("7", 1)], PAIRS)
+    for label in ("first", "second"):
+        table.upsert(label, one)
+    own = buckets(table.read(matching=one.select("key")).inputFiles())
+    assert len(own) == 1 < len(buckets(before)) and buckets(files_under(table.path).keys() - before.keys()) == own
+    assert dict(table.read().collect()) == {str(number): number == 7 for number in range(100)}
+
+
+def test_a_small_delivery_writes_only_what_changed_and_leaves_no_scratch(spark, tmp_path):
+    def stored_rows(table):
+        return spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True).count()
+
+    roster = frame(spark, [(f"S{number}", "C1") for number in range(50)], "student_id string, campus_id string")
+    store, notes = ScoreStore(spark, str(tmp_path), COURSE), frame(spark, [], NOTES)
+    store.deliver("all", roster, frame(spark, [(n, f"S{n}", None, "30", "1") for n in range(50)], METRICS), notes)
+    before = scratch_folders(spark)
+    store.deliver("one", roster.where("student_id != 'S0'"), frame(spark, [(99, "S7", None, "5", "1")], METRICS), notes)
+    assert (stored_rows(store.activity), stored_rows(store.scores), scratch_folders(spark)) == (51, 52, before)
+    days = dict(store.scores.read().select("student_id", "attendance_days").collect())
+    assert days == {f"S{number}": 1 + (number == 7) for number in range(1, 50)}
