@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,9 +28,9 @@ from earlybell.drafting.templates import (
     with_template_drafts,
 )
 from earlybell.scoring.risk import is_at_risk, read_scored
-from earlybell.settings import COURSE, Settings
+from earlybell.settings import COURSE, WAVE_REQUESTS, InvalidSettings, Settings
 from earlybell.storage import files
-from earlybell.storage.workspace import materialize, output_folder
+from earlybell.storage.workspace import materialize, output_folder, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +38,10 @@ logger = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(protocol)
 cloudpickle.register_pickle_by_value(language_model)
 
-WAVE_REQUESTS = 50_000
-MAX_WAVES = 100
-
 _REQUEST_SCHEMA = "request_id string, campus_id string, batch_no bigint, student_ids array<string>"
 _EXCHANGE_SCHEMA = (
     "first_error string, attempt int, error_kind string, content string, stop_reason string, "
-    "input_tokens bigint, output_tokens bigint"
+    "input_tokens bigint, output_tokens bigint, pauses array<double>"
 )
 
 
@@ -58,17 +56,18 @@ class Caller:
     service: Service
     replies_path: str
     parallel_calls: int | None = None
+    wave_requests: int = WAVE_REQUESTS
 
     @classmethod
     def for_run(cls, service: Service, folder: str, settings: Settings, parallel_calls: int | None = None) -> Caller:
         """A caller that keeps each as-of date's replies in a table of its own under an output folder."""
-        return cls(service, f"{folder}/service_replies/{settings.as_of}", parallel_calls)
+        return cls(service, f"{folder}/service_replies/{settings.as_of}", parallel_calls, settings.wave_requests)
 
     def send(self, requests: DataFrame) -> DataFrame:
         """The judged batch for each request, calling the service only for those not yet stored.
 
-        Calls go out in waves, each stored before the next begins, so a stopped job loses one wave
-        at most. What is returned reads the stored replies: using it again never calls again.
+        Calls go out in waves of about ``wave_requests``, each stored before the next begins, so a stopped job
+        loses one wave at most. What is returned reads the stored replies: using it again never calls again.
         """
         identity = F.sha2(F.to_json(F.struct("campus_id", "batch_no", "payload")), 256)
         requests = materialize(requests.withColumn("request_id", identity))
@@ -76,9 +75,7 @@ class Caller:
         if files.exists(requests.sparkSession, self.replies_path):
             pending = materialize(requests.join(self._stored(requests), "request_id", "left_anti"))
 
-        waves = min(MAX_WAVES, math.ceil(pending.count() / WAVE_REQUESTS))
-        for wave in range(waves):
-            due = pending.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
+        for due in in_waves(pending, self.wave_requests):
             self._called(due).write.mode("append").parquet(self.replies_path)
         return self._stored(requests).join(requests, "request_id", "left_semi")
 
@@ -106,6 +103,26 @@ class Caller:
         )
 
 
+def in_waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Deal stored requests into waves of about ``size``. Each lies in a folder of its own and reads no other."""
+    waves = math.ceil(requests.count() / size)
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64("request_id"), F.lit(waves)))
+    if waves > 1:
+        dealt = materialize(dealt.repartition("wave"), partition_by=["wave"])
+    return (dealt.where(F.col("wave") == wave) for wave in range(waves))
+
+
+def require_key(spark: SparkSession, service: Service | None) -> None:
+    """Refuse a service whose key is not set where it will be needed. Only a yes or no leaves the executor."""
+    variable = getattr(service, "key_variable", None)
+
+    def look(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (chunk.assign(id=bool(os.environ.get(variable))) for chunk in chunks)
+
+    if variable and not spark.range(1, numPartitions=1).mapInPandas(look, "id boolean").collect()[0].id:
+        raise InvalidSettings(f"the drafting service needs a key in the executors' environment variable {variable}")
+
+
 def draft(
     scored: DataFrame, templates: Templates, settings: Settings, caller: Caller | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -132,6 +149,7 @@ def send_draft_requests(
     spark: SparkSession, data_dir: str, service: Service, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
     """Send every batch to a drafting service, keep the replies, and show how each batch fared."""
+    require_key(spark, service)
     caller = Caller.for_run(service, output_folder(spark, output_dir), settings)
     batches = caller.send(build_requests(read_scored(spark, data_dir, settings), settings.batch_size))
     return batches.select(
@@ -151,16 +169,35 @@ def draft_with_service(
     spark: SparkSession, data_dir: str, service: Service, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
     """Have a service draft for every at-risk student, falling back to the templates where it fails."""
+    require_key(spark, service)
     return _drafts(spark, data_dir, settings, Caller.for_run(service, output_folder(spark, output_dir), settings))
 
 
+@job
+def draft_with_retry_report(
+    spark: SparkSession, data_dir: str, service: Service, settings: Settings = COURSE, output_dir: str | None = None
+) -> DataFrame:
+    """Write drafts through a service that may be overloaded, and show the requests and pauses of each batch."""
+    require_key(spark, service)
+    folder, scored = output_folder(spark, output_dir), _scored_for_drafting(spark, data_dir, settings)
+    batches = Caller.for_run(service, folder, settings).send(build_requests(scored, settings.batch_size))
+    drafted = with_service_drafts(scored.where(is_at_risk()), student_answers(batches), read_templates(spark, data_dir))
+    save_table(drafted.select("student_id", "risk_level", *DRAFT_COLUMNS), f"{folder}/drafts")
+    counts = ("attempt + size(pauses) AS requests", "attempt AS attempts")
+    return batches.selectExpr("campus_id", "batch_no", *counts, "outcome", "fallbacks", "pauses")
+
+
 @job
 def draft_messages_offline(spark: SparkSession, data_dir: str, settings: Settings = COURSE) -> DataFrame:
     """Fill the fallback templates for every at-risk student, with no service call."""
     return _drafts(spark, data_dir, settings, caller=None)
 
 
+def _scored_for_drafting(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return materialize(read_scored(spark, data_dir, settings).select("campus_id", "line_no", *REQUEST_FIELDS))
+
+
 def _drafts(spark: SparkSession, data_dir: str, settings: Settings, caller: Caller | None) -> DataFrame:
-    scored = materialize(read_scored(spark, data_dir, settings).select("campus_id", "line_no", *REQUEST_FIELDS))
+    scored = _scored_for_drafting(spark, data_dir, settings)
     drafted, _ = draft(scored, read_templates(spark, data_dir), settings, caller)
     return drafted.select("student_id", "risk_level", *DRAFT_COLUMNS)

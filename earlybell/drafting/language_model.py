@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import time
 import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -15,6 +14,8 @@ from earlybell.drafting.protocol import (
     ITEM_FIELDS,
     MESSAGE_WORD_LIMIT,
     SUMMARY_SENTENCES,
+    Backoff,
+    KeyRefused,
     Reply,
     Request,
     ServiceError,
@@ -60,16 +61,17 @@ class LanguageModel:
     max_tokens: int = 4096
     temperature: float = 0.3
     timeout_seconds: float = 30
-    seconds_before_repeat: float = 2
+    backoff: Backoff = Backoff()
 
     def __call__(self, request: Request) -> Reply:
-        if request.attempt > 1:
-            time.sleep(self.seconds_before_repeat)
         try:
             with urllib.request.urlopen(self._post(request), timeout=self.timeout_seconds) as response:
                 answer = json.load(response)
         except HTTPError as error:
-            raise ServiceError(_ERROR_KINDS.get(error.code, "server_error")) from error
+            if error.code in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
+                raise KeyRefused(f"the service refused the key in {self.key_variable}") from error
+            other = "server_error" if error.code >= HTTPStatus.INTERNAL_SERVER_ERROR else "invalid_request"
+            raise ServiceError(_ERROR_KINDS.get(error.code, other)) from error
         except URLError as error:
             raise ServiceError("timeout" if isinstance(error.reason, TimeoutError) else "connection") from error
         usage = answer.get("usage") or {}
@@ -89,5 +91,7 @@ class LanguageModel:
         headers = {"content-type": "application/json", "idempotency-key": request.request_id, **self.headers}
         post = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
         if self.key_variable:
+            if not os.environ.get(self.key_variable):
+                raise KeyRefused(f"{self.key_variable} is not set on this executor")
             post.add_unredirected_header("x-api-key", os.environ[self.key_variable])
         return post

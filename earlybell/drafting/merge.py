@@ -8,15 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
-from earlybell.drafting.batches import REQUEST_FIELDS
 from earlybell.drafting.replies import read_logged_batches, student_answers
-from earlybell.drafting.templates import (
-    DRAFT_COLUMNS,
-    Templates,
-    read_templates,
-    with_service_drafts,
-    with_template_drafts,
-)
+from earlybell.drafting.templates import DRAFT_COLUMNS, read_templates, with_service_drafts
 from earlybell.scoring.risk import read_scored
 from earlybell.settings import COURSE, Settings
 from earlybell.storage.keyed_table import KeyedTable
@@ -36,22 +29,16 @@ def read_logged_drafts(spark: SparkSession, data_dir: str, settings: Settings) -
     return with_service_drafts(read_scored(spark, data_dir, settings), answers, read_templates(spark, data_dir))
 
 
-def merge_replies(students: KeyedTable, batches: DataFrame, templates: Templates) -> DataFrame:
-    """Update stored students from logged batches and return the rows that changed."""
-    before = students.read().withColumn("before", F.struct(*DRAFT_COLUMNS))
-    after = with_service_drafts(before, latest_answers(batches), templates, how="inner")
-    return students.upsert(f"replies-{uuid4().hex}", after.where(F.col("before") != F.struct(*DRAFT_COLUMNS)))
-
-
 @job
 def merge_model_drafts(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the scored students with template drafts, then merge the logged replies into them."""
-    templates = read_templates(spark, data_dir)
-    drafted = with_template_drafts(read_scored(spark, data_dir, settings).select(*REQUEST_FIELDS), templates)
+    """Merge the logged replies into the stored drafts, with templates where the service failed or was not asked.
+
+    Only rows that differ are written, in one step, so a run that stops or is repeated loses no draft.
+    """
+    drafts = read_logged_drafts(spark, data_dir, settings).select("student_id", "risk_level", *DRAFT_COLUMNS)
     path = f"{output_folder(spark, output_dir)}/student_drafts"
-    students = KeyedTable(spark, path, drafted.schema.toDDL(), ["student_id"])
-    students.rewrite(f"scores-{uuid4().hex}", drafted)
-    merge_replies(students, read_logged_batches(spark, data_dir), templates)
-    return students.read().select("student_id", "risk_level", *DRAFT_COLUMNS)
+    students = KeyedTable(spark, path, drafts.schema.toNullable().toDDL(), ["student_id"])
+    students.sync(f"replies-{uuid4().hex}", drafts)
+    return students.read()

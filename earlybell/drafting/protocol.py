@@ -1,11 +1,16 @@
 """What a drafting service looks like to this library: any picklable ``Request -> Reply`` function.
 
+A service may have two attributes, which ``Resilient`` gives to any function: ``key_variable`` names the
+environment variable that it cannot work without, and ``backoff`` says how passing errors are retried.
 Apart from the service itself, this is the only drafting code that runs in Python workers.
 """
 
 from __future__ import annotations
 
+import random
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # What a reply must say about each student, and the rules that the request sets for the texts.
@@ -13,9 +18,11 @@ ITEM_FIELDS = ("student_id", "facilitator_summary", "whatsapp_message")
 SUMMARY_SENTENCES = 2
 MESSAGE_WORD_LIMIT = 100
 
+PASSING_ERRORS = ("timeout", "rate_limit", "connection", "server_error")
+
 
 class Request(NamedTuple):
-    """One attempt to have a batch drafted.
+    """One request to have a batch drafted: the ``number``-th for it, made in its first or second ``attempt``.
 
     ``payload`` is a JSON array of students. ``request_id`` is the same whenever the same batch is
     sent, so a service can use it as an idempotency key.
@@ -25,6 +32,7 @@ class Request(NamedTuple):
     batch_no: int
     attempt: int
     payload: str
+    number: int = 1
 
 
 class Reply(NamedTuple):
@@ -37,18 +45,49 @@ class Reply(NamedTuple):
 
 
 class ServiceError(Exception):
-    """A failed call. ``kind`` is timeout, rate_limit, connection or server_error."""
+    """A failed call. ``kind`` is one of ``PASSING_ERRORS``, or invalid_request."""
 
     def __init__(self, kind: str) -> None:
         super().__init__(kind)
         self.kind = kind
 
 
+class KeyRefused(Exception):
+    """The key is missing or wrong. No batch could succeed, so the job fails rather than store this as a result."""
+
+
 Service = Callable[[Request], Reply]
 
 
+@dataclass(frozen=True)
+class Backoff:
+    """Retries within an attempt. Pauses double, and differ by request so that callers do not return together."""
+
+    retries: int = 3
+    first_pause: float = 0.5
+    wait: Callable[[float], object] = time.sleep
+
+    def pause(self, request_id: str, retry: int) -> float:
+        """Wait before the retry with this number, counted from 0, and return the seconds."""
+        seconds = self.first_pause * 2**retry * random.Random(request_id).uniform(0.5, 1)
+        self.wait(seconds)
+        return seconds
+
+
+@dataclass(frozen=True)
+class Resilient:
+    """Any service, with a key that is checked before a run starts and with retries."""
+
+    service: Service
+    key_variable: str | None = None
+    backoff: Backoff = Backoff()
+
+    def __call__(self, request: Request) -> Reply:
+        return self.service(request)
+
+
 class Exchange(NamedTuple):
-    """How the calls for one batch went: the first error, and the last attempt."""
+    """How the calls for one batch went: how the first attempt failed, the last attempt, and the pauses made."""
 
     first_error: str | None
     attempt: int
@@ -57,20 +96,33 @@ class Exchange(NamedTuple):
     stop_reason: str | None
     input_tokens: int
     output_tokens: int
+    pauses: list[float]
 
 
 def ask(service: Service, request_id: str, batch_no: int, payload: str) -> Exchange:
-    """Call the service, and once more after an error. Whatever it raises becomes a result."""
-    first_error, reply = _attempt(service, Request(request_id, batch_no, 1, payload))
+    """Make an attempt, and one more if it ends in an error. Any error but ``KeyRefused`` becomes a result."""
+    backoff, pauses = getattr(service, "backoff", Backoff(retries=0)), []
+
+    def attempt(number: int) -> tuple[str | None, Reply]:
+        for retry in range(backoff.retries + 1):
+            error, reply = _call(service, Request(request_id, batch_no, number, payload, number + len(pauses)))
+            if error not in PASSING_ERRORS or retry == backoff.retries:
+                break
+            pauses.append(backoff.pause(request_id, retry))
+        return error, reply
+
+    first_error, reply = attempt(1)
     if first_error is None:
-        return Exchange(None, 1, None, *reply)
-    error, reply = _attempt(service, Request(request_id, batch_no, 2, payload))
-    return Exchange(first_error, 2, error, *reply)
+        return Exchange(None, 1, None, *reply, pauses)
+    error, reply = attempt(2)
+    return Exchange(first_error, 2, error, *reply, pauses)
 
 
-def _attempt(service: Service, request: Request) -> tuple[str | None, Reply]:
+def _call(service: Service, request: Request) -> tuple[str | None, Reply]:
     try:
         return None, Reply(*service(request))
+    except KeyRefused:
+        raise
     except TimeoutError:
         kind = "timeout"
     except OSError:

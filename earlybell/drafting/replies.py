@@ -16,18 +16,39 @@ USAGE_COLUMNS = ("api_calls", "input_tokens", "output_tokens", "fallbacks")
 ATTEMPT_COLUMNS = ("attempt", "error_kind", "stop_reason", "input_tokens", "output_tokens", "content")
 
 
+def _parsed(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
+
+
+def _tool_blocks() -> str:
+    is_tool_use = "get_json_object(content, '$[' || place || '].type') = 'tool_use'"
+    return f"filter({_parsed('content', 'array<string>')}, (block, place) -> {is_tool_use})"
+
+
+def _students_of_block(item_type: str) -> str:
+    return _parsed("block", f"input struct<students: array<{item_type}>>") + ".input.students"
+
+
+def is_json() -> Column:
+    """Whether ``content`` is exactly one JSON value."""
+    # The parser ignores what trails a value. So the reply is followed by its own digest, which it cannot
+    # contain, and that must come out as the second of two values.
+    values = _parsed("""concat('[', content, ',"', sha2(content, 256), '"]')""", "array<string>")
+    return F.expr(f"slice({values}, 2, 2) <=> array(sha2(content, 256))")
+
+
 def reply_items() -> Column:
     """The student list of the first tool_use block in ``content``; null if there is none or it is not JSON."""
-    # The parser stops at the end of the first value. It reaches the closing field only if nothing
-    # trails the reply.
-    document = """try_parse_json(concat('{"blocks":', content, ',"closed":true}'))"""
-    parsed = f"try_variant_get({document}, '$', 'struct<blocks: array<variant>, closed: boolean>')"
-    # Passing through an array lets the one parse serve both the check and the result.
-    blocks = f"get(filter(array({parsed}), reply -> reply.closed), 0).blocks"
-    tool_blocks = f"filter({blocks}, block -> try_variant_get(block, '$.type', 'string') = 'tool_use')"
-    students = f"try_variant_get(get({tool_blocks}, 0), '$.input.students', 'array<variant>')"
-    fields = ", ".join(f"try_variant_get(item, '$.{name}', 'string') AS {name}" for name in ITEM_FIELDS)
-    return F.expr(f"transform({students}, item -> struct({fields}))")
+    item = f"struct<{', '.join(f'{name}: string' for name in ITEM_FIELDS)}>"
+    # A list with an item that is no object is still a list, but of items that say nothing.
+    items = f"coalesce({_students_of_block(item)}, transform({_students_of_block('string')}, other -> NULL::{item}))"
+    return F.when(is_json(), F.expr(f"get(transform(slice({_tool_blocks()}, 1, 1), block -> {items}), 0)"))
+
+
+def named_students() -> Column:
+    """The ``student_id`` of every item of every tool_use block in ``content``."""
+    items = f"flatten(array_compact(transform({_tool_blocks()}, block -> {_students_of_block('string')})))"
+    return F.expr(f"transform({items}, item -> {_parsed('item', 'student_id string')}.student_id)")
 
 
 def judge_batches(batches: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlybell.functions.numbers import round_half_even
+from earlybell.drafting.fields import parse, render
 from earlybell.scoring.risk import has_level, is_at_risk, read_scored
 from earlybell.settings import Settings
 from earlybell.sources.tables import TEMPLATES, read_table
@@ -19,10 +18,11 @@ NOT_ASKED = "llm_disabled"
 
 
 class Template(NamedTuple):
-    """The fallback texts of one risk level."""
+    """The fallback texts of one risk level, and whether their fields may name any column."""
 
     facilitator_summary: str | None
     whatsapp_message: str | None
+    any_column: bool = False
 
 
 Templates = Mapping[str, Template]
@@ -43,24 +43,6 @@ DEFAULT_TEMPLATES: Templates = {
 }
 
 
-def _fixed(value: Column, decimals: int) -> Column:
-    """Java's formatter takes halves up, so the value is rounded before it is formatted."""
-    return F.format_string(f"%.{decimals}f", round_half_even(value, decimals))
-
-
-# The fields that a template may hold, and the text that each stands for.
-_FIELDS: dict[str, Callable[[], Column]] = {
-    "{student_id}": lambda: F.col("student_id"),
-    "{trend_direction}": lambda: F.col("trend_direction"),
-    "{recommended_action}": lambda: F.col("recommended_action"),
-    "{risk_score}": lambda: F.col("risk_score").cast("string"),
-    "{attendance_rate:.0%}": lambda: F.concat(_fixed(F.col("attendance_rate") * 100, 0), F.lit("%")),
-    "{avg_practice_questions:.1f}": lambda: _fixed(F.col("avg_practice_questions"), 1),
-    "{days_since_last_note:.0f}": lambda: _fixed(F.col("days_since_last_note"), 0),
-}
-_ANY_FIELD = re.compile(f"({'|'.join(map(re.escape, _FIELDS))})")
-
-
 def load_templates(table: DataFrame) -> dict[str, Template]:
     """The templates of the at-risk levels, from a table with at most one row per level."""
     rows = table.where(is_at_risk()).collect()
@@ -72,26 +54,28 @@ def read_templates(spark: SparkSession, data_dir: str) -> dict[str, Template]:
     return load_templates(read_table(spark, data_dir, TEMPLATES))
 
 
-def render(text: str | None) -> Column:
-    """A template as one concatenation, so inserted values are never scanned for further fields."""
-    if text is None:
-        return F.lit(None).cast("string")
-    return F.concat(*(_FIELDS[piece]() if piece in _FIELDS else F.lit(piece) for piece in _ANY_FIELD.split(text)))
+def naming_any_column(templates: Templates) -> dict[str, Template]:
+    """Let the templates name any column of a scored student. An unknown field or a stray brace is refused here."""
+    for template in templates.values():
+        for text in filter(None, (template.facilitator_summary, template.whatsapp_message)):
+            parse(text, any_column=True)
+    return {level: template._replace(any_column=True) for level, template in templates.items()}
 
 
-def template_drafts(templates: Templates, reason: Column) -> dict[str, Column]:
-    """``DRAFT_COLUMNS`` from the templates; all null for a level that has none."""
+def by_level(templates: Templates, value: Callable[[Template], Column], otherwise: Column) -> Column:
+    """The ``value`` of the template of a student's level."""
+    return F.coalesce(*(F.when(has_level(level), value(template)) for level, template in templates.items()), otherwise)
 
-    def by_level(value: Callable[[Template], Column]) -> Column:
-        choices = (F.when(has_level(level), value(template)) for level, template in templates.items())
-        return F.coalesce(*choices, F.lit(None).cast("string"))
 
-    return {
-        "facilitator_summary": by_level(lambda template: render(template.facilitator_summary)),
-        "whatsapp_message": by_level(lambda template: render(template.whatsapp_message)),
-        "generated_by": by_level(lambda _: F.lit("template")),
-        "llm_error_reason": by_level(lambda _: reason),
+def template_drafts(templates: Templates, reason: Column) -> dict[str, Column]:
+    """``DRAFT_COLUMNS`` from the templates; all null for a level that has none."""
+    values = {
+        "facilitator_summary": lambda template: render(template.facilitator_summary, template.any_column),
+        "whatsapp_message": lambda template: render(template.whatsapp_message, template.any_column),
+        "generated_by": lambda _: F.lit("template"),
+        "llm_error_reason": lambda _: reason,
     }
+    return {name: by_level(templates, value, F.lit(None).cast("string")) for name, value in values.items()}
 
 
 def with_template_drafts(scored: DataFrame, templates: Templates) -> DataFrame:
@@ -99,11 +83,11 @@ def with_template_drafts(scored: DataFrame, templates: Templates) -> DataFrame:
     return scored.withColumns(template_drafts(templates, F.lit(NOT_ASKED)))
 
 
-def with_service_drafts(scored: DataFrame, answers: DataFrame, templates: Templates, how: str = "left") -> DataFrame:
+def with_service_drafts(scored: DataFrame, answers: DataFrame, templates: Templates) -> DataFrame:
     """Draft from ``answers``, which gives a student at most one ``outcome`` and ``answer``.
 
     A failed batch falls back to the templates. A student whom a sound reply left out gets no
-    draft, so that the gap stays visible. An inner join keeps only the students asked about.
+    draft, so that the gap stays visible.
     """
     outcome = F.coalesce("outcome", F.lit(NOT_ASKED))
     answered = {
@@ -116,7 +100,7 @@ def with_service_drafts(scored: DataFrame, answers: DataFrame, templates: Templa
         name: F.when((outcome == "ok") & is_at_risk(), answered[name]).otherwise(fallback)
         for name, fallback in template_drafts(templates, outcome).items()
     }
-    return scored.join(answers, "student_id", how).withColumns(drafts).drop("outcome", "answer")
+    return scored.join(answers, "student_id", "left").withColumns(drafts).drop("outcome", "answer")
 
 
 def read_offline_drafts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -9,20 +9,27 @@ from urllib.error import HTTPError, URLError
 import pytest
 from pyspark.sql import functions as F
 
-from earlybell.drafting import calls
 from earlybell.drafting.batches import REQUEST_FIELDS, build_requests, draft_request_payloads
-from earlybell.drafting.calls import Caller, draft, draft_with_service, send_draft_requests
+from earlybell.drafting.calls import (
+    Caller,
+    draft,
+    draft_with_retry_report,
+    draft_with_service,
+    in_waves,
+    send_draft_requests,
+)
+from earlybell.drafting.fields import render
 from earlybell.drafting.language_model import LanguageModel
-from earlybell.drafting.merge import merge_replies
-from earlybell.drafting.protocol import Reply, ServiceError, ask
-from earlybell.drafting.replies import read_logged_batches
-from earlybell.drafting.templates import DEFAULT_TEMPLATES, read_offline_drafts, read_templates, render
+from earlybell.drafting.merge import merge_model_drafts
+from earlybell.drafting.personal import personalise
+from earlybell.drafting.protocol import Backoff, KeyRefused, Reply, Resilient, ServiceError, ask
+from earlybell.drafting.replies import call_outcomes
+from earlybell.drafting.templates import DEFAULT_TEMPLATES, Template, naming_any_column
 from earlybell.scoring.risk import read_scored
-from earlybell.settings import COURSE
-from earlybell.storage.keyed_table import KeyedTable
+from earlybell.settings import COURSE, InvalidSettings
 from earlybell.storage.workspace import materialize
 from tests.services import recorded_requests, scripted_service
-from tests.support import defined, frame, write_tables
+from tests.support import assert_same_rows, defined, frame, stopping_after, write_tables
 
 
 def absent_students(spark, folder, count):
@@ -99,10 +106,9 @@ def test_a_service_that_never_answers_is_reported(spark, tmp_path, caplog):
     assert usage["fallbacks"] == 2 and "answered no request" in caplog.text
 
 
-def test_no_stored_batch_is_sent_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(calls, "WAVE_REQUESTS", 2)
+def test_no_stored_batch_is_sent_again(spark, tmp_path):
     requests = materialize(build_requests(absent_students(spark, tmp_path, 55), batch_size=10))
-    caller = Caller(scripted_service(tmp_path / "sent"), str(tmp_path / "replies"), parallel_calls=2)
+    caller = Caller(scripted_service(tmp_path / "sent"), str(tmp_path / "replies"), parallel_calls=2, wave_requests=2)
 
     assert caller.send(requests.where("batch_no <= 2")).count() == 2
     for _ in range(2):
@@ -133,13 +139,85 @@ def test_with_drafting_off_every_at_risk_student_is_one_fallback(spark, tmp_path
     assert usage == {"api_calls": 0, "input_tokens": 0, "output_tokens": 0, "fallbacks": 3}
 
 
-def test_merging_the_same_replies_again_changes_nothing(spark, odd_dir, tmp_path):
-    drafted = read_offline_drafts(spark, odd_dir, COURSE)
-    students = KeyedTable(spark, str(tmp_path), drafted.schema.toDDL(), ["student_id"])
-    students.upsert("scores", drafted)
-    batches, templates = read_logged_batches(spark, odd_dir), read_templates(spark, odd_dir)
-    assert not merge_replies(students, batches, templates).isEmpty()
-    assert merge_replies(students, batches, templates).isEmpty()
+def test_merging_the_same_replies_again_changes_nothing_even_if_it_stops(spark, odd_dir, tmp_path):
+    students = merge_model_drafts(spark, odd_dir, output_dir=str(tmp_path)).count()
+    with stopping_after("student_drafts"):
+        merge_model_drafts(spark, odd_dir, output_dir=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "student_drafts" / "data"), recursiveFileLookup=True).count() == students
+    merged = merge_model_drafts(spark, odd_dir, output_dir=str(tmp_path))
+    assert_same_rows(merged, defined("merge_model_drafts", odd_dir))
+
+
+def test_each_wave_reads_only_its_own_requests(spark):
+    requests = materialize(spark.range(300).selectExpr("STRING(id) AS request_id"))
+    waves = [wave.select("request_id", F.input_file_name()).collect() for wave in in_waves(requests, 100)]
+    assert sorted(int(request) for wave in waves for request, _ in wave) == list(range(300))
+    assert len(waves) == 3 and all(f"/wave={number}/" in path for number in range(3) for _, path in waves[number])
+
+
+def test_passing_errors_are_retried_before_the_templates_are_used(spark, tmp_path):
+    def overloaded(request):
+        if request.number <= [0, 3, 5, 99][request.batch_no - 1]:
+            raise ServiceError("rate_limit")
+        return answering(request)
+
+    answering, templates = scripted_service(tmp_path / "sent"), [("CRITICAL", "Summary", "Template")]
+    roster = [(number, f"S{number}", None, "C1") for number in range(4)]
+    data_dir = write_tables(tmp_path / "in", student_metadata=roster, message_templates=templates)
+    service, settings = Resilient(overloaded, backoff=Backoff(first_pause=0.001)), replace(COURSE, batch_size=1)
+    batches = sorted(draft_with_retry_report(spark, data_dir, service, settings, str(tmp_path / "out")).collect())
+    expected = [(1, 1, "ok", 0), (4, 1, "ok", 0), (6, 2, "ok", 0), (8, 2, "rate_limit", 1)]
+    assert [batch[2:6] for batch in batches] == expected
+    drafts = sorted(spark.read.parquet(str(tmp_path / "out" / "drafts")).collect())
+    assert [row.whatsapp_message for row in drafts] == ["Hello"] * 3 + ["Template"]
+
+
+def test_a_reply_must_be_exactly_one_json_array(spark, tmp_path):
+    block = '{"type": "tool_use", "input": {"students": []}}'
+    replies = {
+        f" [{block}]\n": ("ok", 1),
+        f'[{{"type": "text", "text": "a", "text": "b"}}, 7, null, {block}]': ("ok", 1),
+        f'[{block}],"x":1': ("malformed_response", 0),
+        f'[{block}],"closed":true}} junk': ("malformed_response", 0),
+        f"[{block}]]": ("malformed_response", 0),
+        f"[{block}], []": ("malformed_response", 0),
+        f"[{block}]".replace('"', "'"): ("malformed_response", 0),
+        block: ("malformed_response", 0),
+        json.dumps([block]): ("malformed_response", 0),
+        f"[{block.replace('[]', '[1]')}]": ("malformed_response", 1),
+    }
+    calls = [{"batch_id": n, "attempt": 1, "student_ids": ["S1"], "content": text} for n, text in enumerate(replies)]
+    judged = sorted(call_outcomes(spark, write_tables(tmp_path, model_calls=calls)).collect())
+    assert [(batch.outcome, batch.api_calls) for batch in judged] == list(replies.values())
+
+
+def test_own_templates_may_name_any_column_and_show_their_gaps(spark):
+    schema = "student_id string, risk_level string, student_name string, grade string, session_total_min double"
+    rows = [("1", "HIGH", " {grade}\n", "9", -0.5), ("2", "HIGH", None, None, 2.5), ("3", "CRITICAL"), ("4", "LOW")]
+    templates = {"HIGH": Template("{student_name}/{{grade}}/{session_total_min:.0f}/{grade}{grade}", None)}
+    assert sorted(personalise(frame(spark, rows, schema), templates).collect()) == [
+        ("1", "HIGH", " {grade}\n/{grade}/-0/99", None, []),
+        ("2", "HIGH", "/{grade}/2/", None, ["grade", "student_name"]),
+        ("3", "CRITICAL", None, None, []),
+    ]
+
+
+@pytest.mark.parametrize("text", ["{nickname}", "{}", "open {grade", "closed }", "{grade:.1f}", "{grade!r}"])
+def test_a_slip_in_an_own_template_is_refused_by_name(text):
+    with pytest.raises(InvalidSettings) as refusal:
+        naming_any_column({"HIGH": Template("", text)})
+    assert text in str(refusal.value)
+
+
+def test_a_missing_or_refused_key_is_never_taken_for_an_outage(monkeypatch):
+    def refuse(post, timeout):
+        raise HTTPError("", 401, "", None, None)
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    for key in ("", "made-up-key"):
+        monkeypatch.setenv("MODEL_KEY", key)
+        with pytest.raises(KeyRefused, match="MODEL_KEY"):
+            ask(LanguageModel("https://model.example/messages", "some-model", "MODEL_KEY"), "id", 1, "[]")
 
 
 def test_the_language_model_posts_the_payload_and_reads_the_reply(monkeypatch):
@@ -153,7 +231,7 @@ def test_the_language_model_posts_the_payload_and_reads_the_reply(monkeypatch):
     monkeypatch.setattr("urllib.request.urlopen", answer)
     monkeypatch.setenv("MODEL_KEY", "made-up-key")
     exchange = ask(LanguageModel("https://model.example/messages", "some-model", "MODEL_KEY"), "id", 1, "[]")
-    assert exchange == (None, 1, None, json.dumps(content), "tool_use", 5, 2)
+    assert exchange == (None, 1, None, json.dumps(content), "tool_use", 5, 2, [])
     assert json.loads(posts[0].data)["messages"] == [{"role": "user", "content": "[]"}]
     assert posts[0].get_header("X-api-key") == "made-up-key"
 
@@ -163,6 +241,7 @@ def test_the_language_model_posts_the_payload_and_reads_the_reply(monkeypatch):
     [
         (HTTPError("", 429, "", None, None), "rate_limit"),
         (HTTPError("", 500, "", None, None), "server_error"),
+        (HTTPError("", 400, "", None, None), "invalid_request"),
         (URLError(TimeoutError()), "timeout"),
         (URLError("no route"), "connection"),
     ],
@@ -172,5 +251,8 @@ def test_the_language_model_names_its_errors(monkeypatch, error, kind):
         raise error
 
     monkeypatch.setattr("urllib.request.urlopen", fail)
-    model = LanguageModel("https://model.example/messages", "some-model", seconds_before_repeat=0)
-    assert ask(model, "id", 1, "[]")[:3] == (kind, 2, kind)
+    waited = []
+    model = LanguageModel("https://model.example/messages", "some-model", backoff=Backoff(wait=waited.append))
+    exchange = ask(model, "id", 1, "[]")
+    assert exchange[:3] == (kind, 2, kind) and exchange.pauses == waited
+    assert [pause / waited[0] for pause in waited] == [1, 2, 4, 1, 2, 4] * (kind != "invalid_request")
