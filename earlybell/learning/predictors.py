@@ -23,7 +23,6 @@ from pyspark.sql.types import DoubleType
 from earlybell.catalog import job
 from earlybell.functions.cells import as_measure, is_number
 from earlybell.functions.numbers import clip
-from earlybell.functions.text import words
 from earlybell.ingest.exports import Exports
 from earlybell.learning.validation import area_under_curve, read_tracked
 from earlybell.scoring.risk import COMPONENT_COLUMNS, DAILY_PRACTICE_GOAL
@@ -68,14 +67,19 @@ def profile_features(settings: Settings) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features)))
 
 
-def note_words(notes: DataFrame) -> DataFrame:
-    """The distinct ``word_ids`` in all note texts of each student who has any."""
-    word_id = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), F.lit(WORD_IDS)))
-    return (
-        notes.where(F.isnotnull("note_text"))
-        .select("student_id", F.explode_outer(F.array_distinct(words("note_text"))).alias("word"))
-        .groupBy("student_id")
-        .agg(F.collect_set(word_id).cast("array<string>").alias("word_ids"))
+def note_words() -> SQLTransformer:
+    """The first stage of the note model: from notes to the distinct ``word_ids`` of each student who has a text.
+
+    Every student also has the empty word, so that there is a vocabulary even if no note has a letter.
+    """
+    words = r"array_union(regexp_extract_all(lower(note_text), r'\p{L}+', 0), array(''))"
+    return SQLTransformer(
+        statement=f"""
+            SELECT student_id, CAST(collect_set(pmod(xxhash64(word), {WORD_IDS})) AS ARRAY<STRING>) AS word_ids
+            FROM __THIS__ LATERAL VIEW explode({words}) AS word
+            WHERE note_text IS NOT NULL
+            GROUP BY student_id
+        """
     )
 
 
@@ -160,20 +164,26 @@ def quiz_score_forecast(
 
 @job
 def note_text_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn warning signs of disengagement from what facilitators write, which the score ignores."""
+    """Learn warning signs of disengagement from what facilitators write, which the score ignores.
+
+    The saved model takes notes as they are, with ``student_id`` and ``note_text``, and gives one row per student.
+    """
 
     def stages(rows: int) -> list[Estimator]:
-        return [CountVectorizer(inputCol="word_ids", outputCol="features", binary=True), _classifier(WORD_PRIOR, rows)]
+        vectors = CountVectorizer(inputCol="word_ids", outputCol="features", binary=True, vocabSize=WORD_IDS)
+        return [vectors, _classifier(WORD_PRIOR, rows)]
 
     exports = Exports.from_tables(spark, data_dir)
     students = materialize(
-        note_words(exports.notes_to_match)
+        note_words()
+        .transform(exports.notes_to_match)
         # Spark would move a semi join ahead of the aggregation, and a heavy student's notes to one task.
         .join(exports.roster.select("student_id"), "student_id")
         .join(read_table(spark, data_dir, OUTCOMES), "student_id", "left")
         .select("student_id", is_held_out().alias("held_out"), "disengaged", "word_ids")
     )
-    model = train(students.where(F.size("word_ids") > 0), "disengaged", stages, blind_guess=0.5)
+    model = train(students, "disengaged", stages, blind_guess=0.5)
     predicted = predict(model, students, "probability").drop("word_ids")
-    _save(spark, model, _held_out_auc(predicted, "disengaged"), f"{output_folder(spark, output_dir)}/note_text_risk")
+    path = f"{output_folder(spark, output_dir)}/note_text_risk"
+    _save(spark, PipelineModel([note_words(), *model.stages]), _held_out_auc(predicted, "disengaged"), path)
     return predicted

@@ -194,3 +194,42 @@ def test_every_note_of_a_student_falls_under_one_theme(spark, any_dir):
     students = {row["student_id"] for row in defined("clean_roster", any_dir)}
     notes = [note for note in defined("clean_notes", any_dir) if note["note_text"] and note["student_id"] in students]
     assert sum(row.notes for row in note_themes(spark, any_dir).collect()) == len(notes)
+
+
+def test_a_small_arabic_theme_is_found_among_thousands_of_other_words(spark, tmp_path):
+    def vocabulary(letters, size):
+        return ["".join(chance.choices(letters, k=7)) for _ in range(size)]
+
+    chance = random.Random(5)
+    subjects = [vocabulary("abcdefgh", 600) for _ in range(5)]
+    arabic = vocabulary("ابتثجحخد", 300)
+    texts = [("large", chance.choice(subjects)) for _ in range(6000)] + [("small", arabic)] * 500
+    notes = [(n, None, campus, None, None, " ".join(chance.sample(own, 12))) for n, (campus, own) in enumerate(texts)]
+    notes += [(-line, None, "small", None, None, "10/10") for line in range(1, 700)]
+    roster = [(1, "large", None, "large"), (2, "small", None, "small")]
+
+    themes = note_themes(spark, write_tables(tmp_path, student_metadata=roster, facilitator_notes=notes))
+    first, *_, last = themes.where("campus_id = 'small'").orderBy("rank").collect()
+    assert first.notes > 480 and set(first.theme_words.split(", ")) <= set(arabic)
+    assert (last.theme, last.notes) == (0, 699)
+
+
+def test_the_saved_note_model_scores_raw_text_and_has_learned_from_wordless_notes(spark, tmp_path):
+    students = [(number, f"S{number}5") for number in range(60)]
+    notes = [(line, None, student, None, None, "0/10 !!" if line % 2 else "Fine") for line, student in students]
+    outcomes = [(student, None, None, line % 2 == 1) for line, student in students]
+    tables = {"student_metadata": students, "facilitator_notes": notes, "student_outcomes": outcomes}
+    data_dir = write_tables(tmp_path / "in", **tables)
+    chances = dict(note_text_risk_model(spark, data_dir, str(tmp_path)).select("disengaged", "probability").collect())
+    assert 0 < chances[False] < 0.5 < chances[True]
+
+    new_notes = frame(spark, [("a", "FINE, fine."), ("b", "??"), ("b", None)], "student_id string, note_text string")
+    scored = PipelineModel.load(str(tmp_path / "note_text_risk" / "model")).transform(new_notes).collect()
+    assert [row.estimate[1] for row in sorted(scored)] == pytest.approx([chances[False], chances[True]])
+
+
+def test_the_saved_quiz_model_gives_the_same_forecasts(spark, sample_dir, tmp_path):
+    forecast = quiz_score_forecast(spark, sample_dir, output_dir=str(tmp_path)).select("student_id", "predicted_score")
+    students = read_tracked(spark, sample_dir, COURSE).select("student_id", profile_features(COURSE).alias("features"))
+    again = predict(PipelineModel.load(str(tmp_path / "quiz_forecast" / "model")), students, "score").collect()
+    assert {row.student_id: min(max(row.score, 0), 100) for row in again} == pytest.approx(dict(forecast.collect()))
