@@ -2,11 +2,13 @@
 
 The large-star and small-star steps of Kiveris et al. (Connected Components in MapReduce and Beyond,
 SoCC 2014) flatten a chain in logarithmically many passes. Between passes each task also collapses
-whatever is connected within a batch of its own links, which often settles a small graph at once.
+whatever is connected within a bounded batch of links. The fuller the batches, the fewer passes remain,
+so the number of these tasks follows the number of links rather than the size of the cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from earlybell.operators.skew import with_group_figures
 from earlybell.storage.workspace import materialize
 
+# A task holds about this many links at a time.
+BATCH_LINKS = 500_000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with the smallest node it can reach, its ``root``.
@@ -25,10 +30,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     while True:
-        links = materialize(_collapse_batches(links.distinct()))
+        links = materialize(_collapse_batches(materialize(links)))
         if _is_flat(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(materialize(_large_star(links))).distinct()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -57,8 +62,20 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _collapse_batches(links: DataFrame) -> DataFrame:
+    size = BATCH_LINKS
+
+    def gathered(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for chunk in chunks:
+            held.append(chunk)
+            if sum(map(len, held)) >= size:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
+
     def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in gathered(batches):
             codes, names = pd.factorize(pd.concat([batch["node"], batch["root"]]), sort=True)
             ends = codes.reshape(2, -1)
             parent = np.arange(len(names))
@@ -70,4 +87,5 @@ def _collapse_batches(links: DataFrame) -> DataFrame:
             moved = parent != np.arange(len(names))
             yield pd.DataFrame({"node": names[moved], "root": names[parent[moved]]})
 
-    return links.sortWithinPartitions("root").mapInPandas(collapse, links.schema)
+    tasks = max(math.ceil(links.count() / size), 1)
+    return links.coalesce(tasks).sortWithinPartitions("root").mapInPandas(collapse, links.schema)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earlybell.operators import near_matches, skew
+from earlybell.operators import components, near_matches, skew
 from earlybell.operators.components import component_roots
 from earlybell.operators.ordering import RANGE, Ranges, with_previous, with_rank, with_running_total
 from earlybell.operators.skew import MIDDLE, HeavyKeys, mark_middles, salted_join
@@ -114,7 +114,9 @@ def test_namesakes_are_paired_across_tiles(spark, odd_dir, monkeypatch):
     assert_same_rows(roster.duplicate_enrolments(spark, odd_dir), defined("duplicate_enrolments", odd_dir))
 
 
-def test_components_of_long_chains_and_hubs(spark, small_slices, many_partitions):
+@pytest.mark.parametrize("batch_links", [30, components.BATCH_LINKS])
+def test_components_of_long_chains_and_hubs(spark, small_slices, many_partitions, monkeypatch, batch_links):
+    monkeypatch.setattr(components, "BATCH_LINKS", batch_links)
     nodes = [f"n{number:03d}" for number in random.Random(3).sample(range(400), 400)]
     chain, star, ring = nodes[:250], nodes[250:390], nodes[390:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring * 2)]
