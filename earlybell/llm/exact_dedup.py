@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.llm.columns import whole_text
-from earlybell.llm.joins import broadcast_if_small, document_key, keep_one_per_group
+from earlybell.llm.joins import broadcast_if_small, document_key, keep_one_per_group, sharing_a_group
 from earlybell.operators.skew import salted_join
 from earlybell.storage.workspace import materialize
 
@@ -51,7 +51,7 @@ def find_exact_copies(documents: DataFrame, policy: CopyPolicy = CopyPolicy()) -
     ids repeat; a row without an id is that one only if no copy has an id.
     """
     hashed = _hashed(documents, policy)
-    members = broadcast_if_small(_sharing_a_hash(hashed))
+    members = broadcast_if_small(sharing_a_group(hashed))
     alone = hashed.join(members, "key", "left_anti").selectExpr(
         "key.id AS doc_id", "key.id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )
@@ -75,16 +75,10 @@ def find_exact_copies(documents: DataFrame, policy: CopyPolicy = CopyPolicy()) -
 
 def drop_exact_copies(documents: DataFrame, policy: CopyPolicy = CopyPolicy()) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with their columns unchanged."""
-    members = _sharing_a_hash(_hashed(documents, policy))
+    members = sharing_a_group(_hashed(documents, policy))
     return keep_one_per_group(documents, members, policy.precedence(), split_by=[policy.content()])
 
 
 def _hashed(documents: DataFrame, policy: CopyPolicy) -> DataFrame:
     digests = documents.select(document_key().alias("key"), F.sha2(policy.content(), 256).alias("text_sha256"))
     return materialize(digests).withColumn("group", F.unhex(F.substring("text_sha256", 1, policy.hash_bits // 4)))
-
-
-def _sharing_a_hash(hashed: DataFrame) -> DataFrame:
-    shared = materialize(hashed.groupBy("group").count().where("count > 1").select("group"))
-    members = salted_join(hashed.select("key", "group"), shared, ["group"], "left_semi", spread_by=["key"])
-    return materialize(members.dropDuplicates(["key"]))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.llm.columns import whole_text
+from earlybell.operators.skew import salted_join
+from earlybell.storage.workspace import materialize
 
 BROADCAST_ROWS_SETTING = "spark.earlybell.broadcastRows"
 
@@ -15,7 +17,7 @@ BROADCAST_ROWS_SETTING = "spark.earlybell.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def is_small(table: DataFrame) -> bool:
+def _is_small(table: DataFrame) -> bool:
     """Whether a stored table of narrow, fixed-width rows may be broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return table.count() <= limit
@@ -23,7 +25,14 @@ def is_small(table: DataFrame) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its counted size allows. Otherwise a join shuffles it."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
+    """Join a stored table of few rows per key: broadcast if it is small, and else with the heavy keys salted."""
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, [key], how, spread_by=[spread_by])
 
 
 def document_key() -> Column:
@@ -32,14 +41,20 @@ def document_key() -> Column:
     return F.struct(identifier.isNull().alias("no_id"), identifier.alias("id"), F.xxhash64(whole_text()).alias("text"))
 
 
+def sharing_a_group(grouped: DataFrame) -> DataFrame:
+    """Of a stored table with each document's ``key`` and ``group``: one row per key in a group of several rows."""
+    shared = materialize(grouped.groupBy("group").count().where("count > 1").select("group"))
+    members = join_lookup(grouped.select("key", "group"), shared, "group", "left_semi", spread_by="key")
+    return materialize(members.dropDuplicates(["key"]))
+
+
 def keep_one_per_group(
     documents: DataFrame, members: DataFrame, order: Column, split_by: Sequence[Column] = ()
 ) -> DataFrame:
     """Keep the first document by ``order`` of each group, and all documents that are in no group.
 
-    ``members`` is a stored table with one row per ``key`` (see ``document_key``) and its ``group``.
-    Members stay apart if they differ in ``split_by``. Every task reduces its share of a group to one row
-    before the shuffle, so a group may be of any size.
+    ``members`` comes from ``sharing_a_group``. They stay apart if they differ in ``split_by``. Every task
+    reduces its share of a group to one row before the shuffle, so a group may be of any size.
     """
     members = broadcast_if_small(members)
     row = F.struct("*").alias("row")

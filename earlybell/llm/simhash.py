@@ -20,9 +20,8 @@ from xxhash import xxh64_intdigest
 from earlybell.llm.batches import map_slices
 from earlybell.llm.columns import whole_text
 from earlybell.llm.covering_lsh import BUCKET_LIMIT, spanning_links
-from earlybell.llm.joins import document_key, keep_one_per_group
+from earlybell.llm.joins import document_key, join_lookup, keep_one_per_group, sharing_a_group
 from earlybell.operators.components import component_roots
-from earlybell.operators.skew import salted_join
 from earlybell.storage.workspace import materialize
 
 HASH_SEED = 42
@@ -57,7 +56,7 @@ def find_near_copies(documents: DataFrame, nearness: Nearness = Nearness()) -> D
     """
     grouped = _grouped(documents, nearness)
     groups = grouped.groupBy("group").agg(F.min("key.id").alias("component_id"), F.count("*").alias("group_size"))
-    labelled = salted_join(grouped, materialize(groups.where("group_size > 1")), ["group"], "left", spread_by=["key"])
+    labelled = join_lookup(grouped, materialize(groups.where("group_size > 1")), "group", "left", spread_by="key")
     return labelled.selectExpr(
         "key.id AS doc_id",
         "fingerprint",
@@ -68,10 +67,7 @@ def find_near_copies(documents: DataFrame, nearness: Nearness = Nearness()) -> D
 
 def drop_near_copies(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Exactly one row of each group of ``find_near_copies``, that of the smallest id, with its columns unchanged."""
-    grouped = _grouped(documents, nearness).select("key", "group")
-    shared = materialize(grouped.groupBy("group").count().where("count > 1").select("group"))
-    members = salted_join(grouped, shared, ["group"], "left_semi", spread_by=["key"])
-    return keep_one_per_group(documents, materialize(members.dropDuplicates(["key"])), document_key())
+    return keep_one_per_group(documents, sharing_a_group(_grouped(documents, nearness)), document_key())
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -107,5 +103,5 @@ def _grouped(documents: DataFrame, nearness: Nearness) -> DataFrame:
     printed = materialize(documents.select(document_key().alias("key"), signed.alias("fingerprint")))
     distinct = materialize(printed.select("fingerprint").distinct())
     roots = component_roots(spanning_links(distinct, nearness.max_distance, nearness.bucket_limit))
-    rooted = salted_join(printed, roots.toDF("fingerprint", "root"), ["fingerprint"], "left", spread_by=["key"])
+    rooted = join_lookup(printed, roots.toDF("fingerprint", "root"), "fingerprint", "left", spread_by="key")
     return materialize(rooted.select("key", "fingerprint", F.coalesce("root", "fingerprint").alias("group")))

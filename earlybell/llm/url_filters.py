@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.llm.columns import ascii_lower, let, unused_name, with_fields
-from earlybell.llm.joins import is_small
-from earlybell.operators.skew import salted_join
+from earlybell.llm.joins import join_lookup
 from earlybell.storage.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -91,10 +90,7 @@ def _winning_rules(pages: DataFrame, digests: DataFrame, prefix_bytes: int) -> D
     own_digest = _digest(F.col("host"), F.col("path"))
     expressions = _expressions(pages, digests).withColumn("prefix", F.substring(own_digest, 1, prefix_bytes))
     listed = digests.select(F.substring("digest", 1, prefix_bytes).alias("prefix"), "digest", "blocks")
-    if is_small(digests):
-        hits = expressions.join(F.broadcast(listed), "prefix")
-    else:
-        hits = salted_join(expressions, listed, ["prefix"], "inner", spread_by=["page"])
+    hits = join_lookup(expressions, listed, "prefix", "inner", spread_by="page")
     rule = F.concat("host", "path")
     precedence = F.struct(F.length(rule).alias("length"), "blocks", F.length("host").alias("depth"), rule.alias("rule"))
     return hits.where(F.startswith("digest", own_digest)).groupBy("page").agg(F.max(precedence).alias("winner"))
