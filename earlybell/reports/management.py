@@ -25,9 +25,9 @@ from earlybell.storage.workspace import materialize, output_folder, save_table
 REPORT = "report"
 
 
-def headline(scored: DataFrame) -> DataFrame:
-    """The one row of figures that opens both the report and the dashboard."""
-    counts = campus_totals(scored).agg(
+def headline(campuses: DataFrame) -> DataFrame:
+    """From ``campus_totals``, the one row of figures that opens both the report and the dashboard."""
+    counts = campuses.agg(
         total("total_students").alias("students"),
         F.count("*").alias("campuses"),
         total("critical_count").alias("critical_count"),
@@ -64,7 +64,6 @@ def write_report(drafted: DataFrame, events: DataFrame, settings: Settings, fold
     """Write the report's tables and its document; return the headline. ``drafted`` should be a stored table."""
     spark, path = drafted.sparkSession, f"{folder}/{REPORT}"
     tables = {
-        "headline": headline(drafted),
         "level_distribution": level_shares(drafted),
         "top_ten_at_risk": most_at_risk(drafted),
         "campus_summary": campus_totals(drafted),
@@ -73,6 +72,7 @@ def write_report(drafted: DataFrame, events: DataFrame, settings: Settings, fold
         "method": method(spark, settings),
     }
     saved = run_together(spark, {name: partial(save_table, table, f"{path}/{name}") for name, table in tables.items()})
+    saved["headline"] = save_table(headline(saved["campus_summary"]), f"{path}/headline")
 
     shown = saved | {
         "busiest_campuses": busiest_campuses(saved["campus_summary"]),

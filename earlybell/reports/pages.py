@@ -1,83 +1,210 @@
 """The facilitators' dashboard as pages that open in any browser, with no server and no network.
 
-A page holds one campus, so it can be sent to that campus without showing anyone else's students.
+    index.htm                        the headline figures
+    campuses-1.htm ...               the list of campuses
+    campus-<name>/names-1.htm ...    a campus's students by name
+    campus-<name>/students-1.htm ... the same students by risk, with their drafts and filters
+    part-*.parquet                   the list of all these pages
+
+A campus's folder holds no other campus's students, so it can be sent to that campus by itself.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from importlib import resources
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
-from earlybell.concurrency import task_count
+from earlybell.concurrency import run_together
 from earlybell.drafting.merge import read_logged_drafts
+from earlybell.drafting.templates import DEFAULT_TEMPLATES, with_template_drafts
 from earlybell.functions.text import folder_name
 from earlybell.operators.ordering import with_rank
+from earlybell.operators.rows import stack
 from earlybell.reports.dashboard import DASHBOARD_COLUMNS, script_safe_json
+from earlybell.reports.management import headline
+from earlybell.reports.markup import html, page_links, resource, shown, text_after, whole_page
 from earlybell.reports.summaries import campus_totals
-from earlybell.scoring.risk import priority_order
+from earlybell.scoring.risk import priority_order, read_scored
 from earlybell.settings import COURSE, Settings
-from earlybell.storage.workspace import output_folder, replacing
+from earlybell.storage.named_files import read_files, write_files
+from earlybell.storage.workspace import materialize, output_folder, save_table
 
 DASHBOARD_PAGES = "dashboard_pages"
 PAGE_STUDENTS = 1_000
+PAGE_CAMPUSES = 1_000
 
-# Only the CSV writer lets us choose the file extension. With these options it writes a line as it is.
-_ONE_PAGE_PER_FILE = {"extension": "htm", "sep": "\x01", "escapeQuotes": False, "maxRecordsPerFile": 1}
+_TOTALS = ("total_students", "critical_count", "high_count", "coverage_pct")
+_HEADLINE_LABELS = {
+    "students": "Students",
+    "campuses": "Campuses",
+    "critical_count": "Critical",
+    "high_count": "High",
+    "critical_pct": "Critical, %",
+    "coverage_pct": "Need contact, %",
+}
 
 
-def _page_template() -> list[str]:
-    """The page before and after its data, on one line."""
-    lines = resources.files(__package__).joinpath("page.html").read_text(encoding="utf-8").splitlines()
-    return " ".join(map(str.strip, lines)).split("{{data}}")
+def write_pages(drafted: DataFrame, as_of: date, folder: str) -> None:
+    """Write all pages in place of earlier ones. Long lists span pages, so no student is left out."""
+    ranked = with_rank(drafted.select("line_no", *DASHBOARD_COLUMNS), ["campus_id"], priority_order(), "rank")
+    steps = {"campuses": partial(_campuses, ranked), "names": partial(_in_name_order, ranked)}
+    campuses, names = run_together(drafted.sparkSession, steps).values()
+    kinds = [_entry_page(campuses, as_of), _campus_list(campuses), _name_indexes(names, campuses)]
+    pages = materialize(stack([*kinds, _student_pages(ranked, campuses, as_of)]))
+    save_table(pages.select("path"), f"{folder}/{DASHBOARD_PAGES}")
+    write_files(pages, f"{folder}/{DASHBOARD_PAGES}")
 
 
-def paginate(drafted: DataFrame, as_of: date) -> DataFrame:
-    """One row per campus and ``page``, with the campus's totals and the page's ``students`` by rank."""
-    ranked = with_rank(drafted.select("line_no", *DASHBOARD_COLUMNS), ["campus_id"], priority_order(), "rank")
-    students = ranked.groupBy("campus_id", F.ceil(F.col("rank") / PAGE_STUDENTS).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", *DASHBOARD_COLUMNS))).alias("students")
+def list_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each written page of students lies, and which ranks of which campus it holds."""
+    data = F.substring_index(F.substring_index("content", "</script>", 1), 'type="application/json">', -1)
+    parsed = F.from_json(data, "campus_id string, page bigint, pages bigint, students array<struct<rank: bigint>>")
+    location = F.concat(F.lit(f"{folder}/{DASHBOARD_PAGES}/"), "path")
+    return _read_pages(spark, folder, "students").select(parsed.alias("data"), location.alias("location")).selectExpr(
+        "data.* EXCEPT (students)",
+        "array_min(data.students.rank) AS first_rank",
+        "size(data.students) AS students",
+        "location",
     )
-    headings = (
-        campus_totals(ranked)
-        .withColumns({"as_of": F.lit(as_of), "pages": F.ceil(F.col("total_students") / PAGE_STUDENTS)})
-        .withColumn("page", F.explode(F.sequence(F.lit(1), "pages")))
+
+
+def read_name_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student as the written name indexes show them, with the ``link`` to their page from the output folder."""
+    campus = {
+        "campus_id": text_after("content", "<h1[^>]*>Campus "),
+        "campus_position": F.regexp_extract("content", '<h1 data-position="([0-9]+)"', 1).cast("bigint"),
+        "previous_campus": text_after("content", '">Previous campus: '),
+        "next_campus": text_after("content", '">Next campus: '),
+    }
+    items = F.explode(F.regexp_extract_all("content", F.lit("(?s)<li .*?</li>"), 0))
+    campus_folder, target = F.substring_index("path", "/", 1), F.regexp_extract("item", 'href="([^"#]*)', 1)
+    return _read_pages(spark, folder, "names").withColumns(campus).withColumn("item", items).select(
+        text_after("item", "<small>").alias("student_id"),
+        text_after("item", "<a [^>]*>").alias("student_name"),
+        "campus_id",
+        F.regexp_extract("item", "([A-Z]+)</span>", 1).alias("risk_level"),
+        *list(campus)[1:],
+        F.regexp_extract("item", 'value="([0-9]+)"', 1).cast("bigint").alias("name_position"),
+        F.concat_ws("/", F.lit(DASHBOARD_PAGES), campus_folder, target).alias("link"),
     )
-    return students.join(headings, ["campus_id", "page"], "left")
 
 
-def write_pages(drafted: DataFrame, as_of: date, folder: str) -> None:
-    """Write a folder of pages per campus. A large campus has many pages, so no student is left out."""
-    before, after = _page_template()
-    html = F.concat(F.lit(before), script_safe_json(F.struct("*")), F.lit(after))
-    pages = paginate(drafted, as_of).select(folder_name("campus_id").alias("campus"), "page", html.alias("html"))
-    order, tasks = ["campus", "page"], task_count(drafted.sparkSession)
-    files = pages.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("page")
-    replacing(files, f"{folder}/{DASHBOARD_PAGES}").partitionBy("campus").save(format="csv", **_ONE_PAGE_PER_FILE)
+def _read_pages(spark: SparkSession, folder: str, stem: str) -> DataFrame:
+    root = f"{folder}/{DASHBOARD_PAGES}"
+    paths = spark.read.schema("path string").parquet(f"{root}/part-*.parquet")
+    return read_files(paths.where(F.col("path").contains(f"/{stem}-")), root)
 
 
-def list_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each written page lies, and which ranks of which campus it holds."""
-    before, after = _page_template()
-    data = F.expr(f"substr(value, {len(before) + 1}, length(value) - {len(before) + len(after)})")
-    content = F.from_json(data, "campus_id string, page bigint, pages bigint, students array<struct<rank: bigint>>")
-    files = spark.read.text(f"{folder}/{DASHBOARD_PAGES}", recursiveFileLookup=True)
-    return files.select(content.alias("content"), "_metadata.file_path").selectExpr(
-        "content.* EXCEPT (students)",
-        "array_min(content.students.rank) AS first_rank",
-        "size(content.students) AS students",
-        "file_path AS location",
+def _campuses(ranked: DataFrame) -> DataFrame:
+    """Each campus's totals, its ``position`` by id, and its two neighbours."""
+    campuses = placed = materialize(with_rank(campus_totals(ranked), [], ["campus_id"], "position"))
+    for name, step in (("previous_campus", 1), ("next_campus", -1)):
+        neighbours = placed.selectExpr(f"position + {step} AS position", f"campus_id AS {name}")
+        campuses = campuses.join(neighbours, "position", "left")
+    return materialize(campuses)
+
+
+def _in_name_order(ranked: DataFrame) -> DataFrame:
+    listed = ranked.select("campus_id", "student_id", "student_name", "risk_level", "line_no", "rank")
+    name = F.lower(F.trim("student_name")).asc_nulls_last()
+    return with_rank(listed, ["campus_id"], [name, "line_no"], "name_position")
+
+
+def _folder(campus: str = "campus_id") -> Column:
+    return html("campus-", folder_name(campus))
+
+
+def _list(order: str, item: Column) -> Column:
+    numbered = html('<li value="', F.col(order), '">', item, "</li>")
+    items = F.sort_array(F.collect_list(F.struct(order, numbered.alias("li"))))
+    return html("<ol>\n", F.array_join(items["li"], "\n"), "\n</ol>")
+
+
+def _entry_page(campuses: DataFrame, as_of: date) -> DataFrame:
+    figures = (html(f"<div><dt>{text}</dt><dd>", F.col(name), "</dd></div>") for name, text in _HEADLINE_LABELS.items())
+    link = F.when(F.col("campuses") > 0, '<nav><a href="campuses-1.htm">All campuses</a></nav>')
+    body = (f'<h1>Students to contact</h1><p>As of {as_of}.</p><dl id="figures">', *figures, "</dl>", link)
+    return headline(campuses).select(F.lit("index.htm").alias("path"), whole_page("Overview", *body).alias("content"))
+
+
+def _campus_list(campuses: DataFrame) -> DataFrame:
+    at_risk = F.col("critical_count") + F.col("high_count")
+    item = html(
+        '<a href="', _folder(), '/names-1.htm">', shown("campus_id"), "</a> ",
+        "<small>", at_risk, " of ", F.col("total_students"), " students need contact</small>",
     )
+    page = F.ceil(F.col("position") / PAGE_CAMPUSES).alias("page")
+    lists = campuses.groupBy(page).agg(_list("position", item).alias("list"))
+    body = ('<nav><a href="index.htm">Overview</a></nav><h1>Campuses</h1>', page_links("campuses"), F.col("list"))
+    return lists.withColumn("pages", F.ceil(F.lit(campuses.count() / PAGE_CAMPUSES))).select(
+        html("campuses-", F.col("page"), ".htm").alias("path"), whole_page("Campuses", *body).alias("content")
+    )
+
+
+def _name_indexes(names: DataFrame, campuses: DataFrame) -> DataFrame:
+    rank, level = F.col("rank"), F.col("risk_level")
+    item = html(
+        '<a href="students-', _page_of("rank"), ".htm#rank-", rank, '">',
+        F.coalesce(shown("student_name"), F.lit("<i>no name</i>")), "</a> ",
+        "<small>", shown("student_id"), '</small> <span class="level ', level, '">', level, "</span>",
+    )
+    lists = names.groupBy("campus_id", _page_of("name_position")).agg(_list("name_position", item).alias("list"))
+    return _campus_pages(lists, campuses, "names", "Students by name", F.col("list"))
+
+
+def _student_pages(ranked: DataFrame, campuses: DataFrame, as_of: date) -> DataFrame:
+    students = F.sort_array(F.collect_list(F.struct("rank", *DASHBOARD_COLUMNS))).alias("students")
+    data = F.struct("campus_id", "page", "pages", F.lit(as_of).alias("as_of"), *_TOTALS, "students")
+    before, after = resource("page.html").split("{{data}}")
+    lists = ranked.groupBy("campus_id", _page_of("rank")).agg(students)
+    body = html(before, script_safe_json(data), after)
+    return _campus_pages(lists, campuses, "students", "Students to contact", body)
+
+
+def _page_of(position: str) -> Column:
+    return F.ceil(F.col(position) / PAGE_STUDENTS).alias("page")
+
+
+def _campus_pages(lists: DataFrame, campuses: DataFrame, stem: str, title: str, body: Column) -> DataFrame:
+    """Put each campus's heading and links around the pages of one of its lists."""
+    headings = campuses.withColumn("pages", _page_of("total_students"))
+    headings = headings.withColumn("page", F.explode(F.sequence(F.lit(1), "pages")))
+    neighbours = (
+        F.when(F.isnotnull(name), html('<a href="../', _folder(name), f'/{stem}-1.htm">{label}: ', shown(name), "</a>"))
+        for name, label in (("previous_campus", "Previous campus"), ("next_campus", "Next campus"))
+    )
+    content = whole_page(
+        title,
+        html('<nav><a href="../campuses-', F.ceil(F.col("position") / PAGE_CAMPUSES), '.htm">All campuses</a>'),
+        *neighbours,
+        html('</nav><h1 data-position="', F.col("position"), '">Campus ', shown("campus_id"), "</h1>"),
+        '<nav><a href="students-1.htm">By risk</a> <a href="names-1.htm">By name</a></nav>',
+        page_links(stem),
+        body,
+    )
+    path = html(_folder(), f"/{stem}-", F.col("page"), ".htm")
+    return lists.join(headings, ["campus_id", "page"]).select(path.alias("path"), content.alias("content"))
 
 
 @job
 def dashboard_pages(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each campus a searchable dashboard that opens in a browser, and list its pages."""
+    """Write the browser dashboard with the drafts of the call log, and list each campus's pages."""
     folder = output_folder(spark, output_dir)
     write_pages(read_logged_drafts(spark, data_dir, settings), settings.as_of, folder)
     return list_pages(spark, folder)
+
+
+@job
+def dashboard_directory(
+    spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
+) -> DataFrame:
+    """Write the browser dashboard with template drafts, and list where its name indexes lead for every student."""
+    folder = output_folder(spark, output_dir)
+    write_pages(with_template_drafts(read_scored(spark, data_dir, settings), DEFAULT_TEMPLATES), settings.as_of, folder)
+    return read_name_indexes(spark, folder)

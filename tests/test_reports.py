@@ -13,11 +13,11 @@ from earlybell.reports.campuses import campus_lists
 from earlybell.reports.dashboard import DASHBOARD_COLUMNS, Search, dashboard_records, dashboard_search
 from earlybell.reports.document import SECTIONS, render_report
 from earlybell.reports.management import risk_report
-from earlybell.reports.pages import dashboard_pages
+from earlybell.reports.pages import dashboard_directory, dashboard_pages
 from earlybell.reports.parent_messages import parent_message_export
 from earlybell.reports.rankings import priority_list
 from earlybell.storage.files import CLAIMS
-from tests.support import assert_same_rows, csv_records, defined
+from tests.support import assert_same_rows, csv_records, defined, write_tables
 
 
 def json_lines(folder):
@@ -87,6 +87,36 @@ def test_pages_hold_every_student_once_and_no_live_markup(spark, any_dir, tmp_pa
     assert not expected
 
 
+def test_links_alone_lead_from_the_entry_page_to_every_student(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("earlybell.reports.pages.PAGE_STUDENTS", 7)
+    monkeypatch.setattr("earlybell.reports.pages.PAGE_CAMPUSES", 2)
+    earlier = write_tables(tmp_path / "earlier", student_metadata=[(1, "S", None, "gone")])
+    dashboard_directory(spark, earlier, output_dir=str(tmp_path))
+    directory = dashboard_directory(spark, odd_dir, output_dir=str(tmp_path))
+
+    def name_order(student):
+        return student["student_name"] is None, (student["student_name"] or "").strip(" ").lower(), student["line_no"]
+
+    roster = sorted(defined("clean_roster", odd_dir), key=name_order)
+    levels = {row["student_id"]: row["risk_level"] for row in defined("score_students", odd_dir)}
+    campuses = [None, *sorted({student["campus_id"] for student in roster}), None]
+    assert sorted(row[:-1] for row in directory.collect()) == sorted(
+        (row["student_id"], row["student_name"], campus, levels[row["student_id"]], at, before, after, place)
+        for at, (before, campus, after) in enumerate(zip(campuses, campuses[1:], campuses[2:]), start=1)
+        for place, row in enumerate((row for row in roster if row["campus_id"] == campus), start=1)
+    )
+    for row in directory.collect():
+        page = json.loads(re.search('application/json">(.*?)</script', (tmp_path / row.link).read_text())[1])
+        assert row.student_id in [student["student_id"] for student in page["students"]]
+
+    reached, waiting = set(), [tmp_path / "dashboard_pages" / "index.htm"]
+    while waiting:
+        if (path := waiting.pop().resolve()) not in reached:
+            reached.add(path)
+            waiting += [path.parent / target for target in re.findall('<a href="([^"#]+)', path.read_text())]
+    assert reached == set(tmp_path.rglob("*.htm"))
+
+
 def test_a_search_has_no_wildcards_and_may_be_empty(spark, odd_dir):
     found = dashboard_search(spark, odd_dir, searches=[Search(name_part="%"), Search(name_part=".*"), Search()])
     assert dict(found.groupBy("search_no").count().collect()) == {3: len(defined("clean_roster", odd_dir))}
