@@ -1,4 +1,4 @@
-"""The command line: ``python -m earlybell daily | list | run``. It exits with 0 or 1."""
+"""The command line: ``python -m earlybell daily | demo | list | run``. It exits with 0 or 1."""
 
 from __future__ import annotations
 
@@ -15,13 +15,14 @@ from pyspark.sql import SparkSession
 from earlybell.catalog import all_jobs, required_arguments
 from earlybell.drafting.language_model import LanguageModel
 from earlybell.drafting.protocol import Service
-from earlybell.drafting.templates import DEFAULT_TEMPLATES, load_templates
+from earlybell.drafting.templates import DEFAULT_TEMPLATES, load_templates, naming_any_column
 from earlybell.ingest.exports import Exports
 from earlybell.plans.daily_run import DailyRun
+from earlybell.plans.demo import DEMO_SEED, InventedSchool, run_demo
 from earlybell.reports.dashboard import Search
 from earlybell.session import get_session
 from earlybell.settings import COURSE, InvalidSettings, Settings, Weights
-from earlybell.sources.tables import HEADER_ALIASES
+from earlybell.sources.tables import HEADER_ALIASES, InvalidExport
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +55,8 @@ def _shared_options() -> argparse.ArgumentParser:
     drafting = parser.add_argument_group("drafting").add_argument
     drafting("--drafting", choices=("on", "off"), help="off uses only templates (on if a service is named)")
     drafting("--batch-size", type=int, default=COURSE.batch_size, help="students per request (%(default)s)")
+    drafting("--wave-requests", type=int, default=COURSE.wave_requests, help="requests between saves (%(default)s)")
+    drafting("--largest-family", type=int, default=COURSE.largest_family, help="siblings on one phone (%(default)s)")
     drafting("--service", metavar="MODULE:FUNCTION", help="your own drafting service")
     drafting("--model-url", help="the messages endpoint of a language model")
     drafting("--model", help="the model's name")
@@ -74,9 +77,19 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--format", choices=("csv", "parquet"), default="csv")
     daily.add_argument("--alias", nargs=2, action="append", default=[], metavar=("COLUMN", "CSV_HEADER"))
     daily.add_argument("--templates", help="a Parquet table of fallback texts, in place of the built-in ones")
+    daily.add_argument("--any-template-field", action="store_true", help="let templates name any student column")
+    daily.add_argument("--roster-columns", action="store_true", help="keep extra roster columns in the student table")
+    daily.add_argument("--one-by-one", action="store_true", help="write the outputs in turn, on a crowded cluster")
     daily.add_argument("--parallel-calls", type=_positive, help="the most service calls at once")
     daily.add_argument("--pages", action="store_true", help="also write each campus's dashboard for the browser")
 
+    demo = commands.add_parser("demo", help="invent a school and run the daily job on it")
+    demo.set_defaults(command=_run_demo)
+    demo.add_argument("--output", required=True, help="the folder for the invented exports and all outputs")
+    demo.add_argument("--students", type=_positive, default=300, help="(%(default)s)")
+    demo.add_argument("--seed", type=int, default=DEMO_SEED, help="(%(default)s)")
+    demo.add_argument("--local-cores", type=int, help="run on this machine rather than under spark-submit")
+
     commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", parents=[_shared_options()], help="run one job and show or save its result")
@@ -105,6 +118,8 @@ def _settings(options: argparse.Namespace) -> Settings:
         high_from=options.high_from,
         critical_from=options.critical_from,
         batch_size=options.batch_size,
+        wave_requests=options.wave_requests,
+        largest_family=options.largest_family,
     )
 
 
@@ -131,10 +146,26 @@ def _run_daily(options: argparse.Namespace) -> int:
     else:
         exports = Exports.from_tables(spark, options.input)
     templates = load_templates(spark.read.parquet(options.templates)) if options.templates else DEFAULT_TEMPLATES
-    run = DailyRun(spark, exports, templates, options.output, settings, service, options.parallel_calls, options.pages)
+    run = DailyRun(
+        spark,
+        exports,
+        naming_any_column(templates) if options.any_template_field else templates,
+        options.output,
+        settings,
+        service,
+        options.parallel_calls,
+        with_pages=options.pages,
+        with_roster_columns=options.roster_columns,
+        one_by_one=options.one_by_one,
+    )
     return run.run().exit_code
 
 
+def _run_demo(options: argparse.Namespace) -> int:
+    run_demo(InventedSchool(_session(options), options.students, options.seed), options.output, with_pages=True)
+    return 0
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     for name, function in all_jobs().items():
         print(f"{name:28}{inspect.getdoc(function).splitlines()[0]}")
@@ -168,4 +199,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(options)
     except InvalidSettings as error:
         logger.error("Invalid settings: %s", error)
-        return 1
+    except InvalidExport as error:
+        logger.error("Invalid export: %s", error)
+    return 1

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.concurrency import run_together
-from earlybell.drafting.calls import Caller, draft
+from earlybell.drafting.calls import Caller, draft, require_key
 from earlybell.drafting.protocol import Service
 from earlybell.drafting.templates import DRAFT_COLUMNS, Templates, read_templates
+from earlybell.functions.cells import named
 from earlybell.ingest.exports import Exports
 from earlybell.ingest.students import STUDENT_COLUMNS, student_table
 from earlybell.operators.rows import stack
@@ -28,8 +29,9 @@ from earlybell.reports.pages import DASHBOARD_PAGES, write_pages
 from earlybell.reports.parent_messages import PARENT_MESSAGES, write_parent_messages
 from earlybell.reports.rankings import PRIORITY_LIST, write_priority_list
 from earlybell.scoring.risk import SCORE_COLUMNS, scored_students
-from earlybell.settings import COURSE, Settings
-from earlybell.sources.tables import EXPORT_COLUMNS, ROSTER
+from earlybell.settings import COURSE, InvalidSettings, Settings
+from earlybell.sources.tables import EXPORT_COLUMNS, ROSTER, InvalidExport
+from earlybell.storage import files
 from earlybell.storage.workspace import materialize, output_folder, save_table
 
 logger = logging.getLogger(__name__)
@@ -69,8 +71,9 @@ class DailyRun:
 
     Every output has a fixed place under ``folder`` and replaces that of an earlier run, so a
     restart needs no cleaning up. Only the service's replies accumulate, so that none is paid for
-    twice. ``with_pages`` adds the browser pages of each campus. ``on_written`` is told each
-    output's name as soon as it is complete.
+    twice. ``with_pages`` adds the browser dashboard; once a folder has one, every run keeps it current.
+    ``with_roster_columns`` carries the roster's own extra columns into the student table. ``one_by_one``
+    writes the outputs in turn rather than at once, and ``on_written`` is told each name as it is complete.
     """
 
     spark: SparkSession
@@ -81,12 +84,15 @@ class DailyRun:
     service: Service | None = None
     parallel_calls: int | None = None
     with_pages: bool = False
+    with_roster_columns: bool = False
+    one_by_one: bool = False
     on_written: Callable[[str], None] = partial(logger.info, "Wrote %s")
 
     def run(self) -> RunResult:
-        """Run the job. An error leaves a partial run log; a roster without students leaves nothing."""
+        """Run the job. An error leaves a partial run log; a missing key or an empty roster leaves nothing."""
         log = RunLog()
         try:
+            require_key(self.spark, self.service)
             if load_exports(self.spark, self.exports)[ROSTER].isEmpty():
                 logger.error("The roster has no students; nothing was written")
                 return RunResult(log)
@@ -95,6 +101,9 @@ class DailyRun:
             )
             outputs = self._publish(**tables)
             log.write(self.spark, self.folder)
+        except InvalidSettings as error:
+            logger.error("Invalid settings: %s", error)
+            return RunResult(log, error=error)
         except Exception as error:
             self._record_failure(log, error)
             return RunResult(log, error=error)
@@ -106,7 +115,10 @@ class DailyRun:
         caller = self.service and Caller.for_run(self.service, self.folder, self.settings, self.parallel_calls)
         drafted, usage = draft(scored, self.templates, self.settings, caller)
         log.record_usage(usage)
-        return save_table(drafted.select(*ENRICHED_COLUMNS, "line_no"), f"{self.folder}/{STUDENTS}")
+        students = drafted.select(*ENRICHED_COLUMNS, "line_no")
+        if self.with_roster_columns:
+            students = self.exports.extra_columns().added_to(students)
+        return save_table(students, f"{self.folder}/{STUDENTS}")
 
     def _write_events(self, log: RunLog) -> DataFrame:
         events = write_events(self.exports, self.folder)
@@ -114,6 +126,7 @@ class DailyRun:
         return events
 
     def _publish(self, students: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+        students = students.select(*ENRICHED_COLUMNS, "line_no")
         writers = {
             PRIORITY_LIST: partial(write_priority_list, students),
             CAMPUS_LISTS: partial(write_campus_lists, students),
@@ -121,7 +134,7 @@ class DailyRun:
             DASHBOARD: partial(write_dashboard, students),
             REPORT: partial(write_report, students, events, self.settings),
         }
-        if self.with_pages:
+        if self.with_pages or files.is_claimed(self.spark, f"{self.folder}/{DASHBOARD_PAGES}"):
             writers[DASHBOARD_PAGES] = partial(write_pages, students, self.settings.as_of)
 
         def write(name: str) -> DataFrame | None:
@@ -129,7 +142,10 @@ class DailyRun:
             self.on_written(name)
             return written
 
-        outputs = run_together(self.spark, {name: partial(write, name) for name in writers})
+        if self.one_by_one:
+            outputs = {name: write(name) for name in writers}
+        else:
+            outputs = run_together(self.spark, {name: partial(write, name) for name in writers})
         return {name: output for name, output in outputs.items() if output is not None}
 
     def _record_failure(self, log: RunLog, error: Exception) -> None:
@@ -137,6 +153,8 @@ class DailyRun:
         kind = error.getCondition() if hasattr(error, "getCondition") else None
         frames = "".join(traceback.format_tb(error.__traceback__))
         logger.error("The run failed with %s\n%s", kind or type(error).__name__, frames)
+        if isinstance(error, InvalidExport):
+            logger.error("%s", error)
         log.errors_encountered.append("unrecoverable_error")
         try:
             log.write(self.spark, self.folder)
@@ -174,6 +192,21 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
     return run_together(spark, writes)[STUDENTS]
 
 
+@job
+def score_with_roster_columns(
+    spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
+) -> DataFrame:
+    """Score three CSV exports, write the student table with the roster's own extra columns, and list their cells."""
+    exports = Exports.from_csv(spark, data_dir)
+    load_exports(spark, exports)
+    scored = scored_students(exports, settings).select(*STUDENT_COLUMNS, *SCORE_COLUMNS, "line_no")
+    students = save_table(exports.extra_columns().added_to(scored), f"{output_folder(spark, output_dir)}/{STUDENTS}")
+    carried = enumerate(students.columns[len(scored.columns) :], start=1)
+    cells = F.array(*(F.struct(F.lit(name), F.lit(place), named(name).alias("cell")) for place, name in carried))
+    listed = F.inline(cells.cast("array<struct<column_name: string, position: int, cell_value: string>>"))
+    return students.select("student_id", listed, "risk_score")
+
+
 @job
 def publish_outputs(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None

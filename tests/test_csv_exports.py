@@ -1,18 +1,20 @@
 """Exports as CSV files. All records are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from earlybell.plans.daily_run import ingest_csv_exports
-from earlybell.sources import csv_exports, large_csv
+from earlybell.plans.daily_run import ingest_csv_exports, score_with_roster_columns
+from earlybell.quality.damage import salvage_export
+from earlybell.sources import csv_records
 from earlybell.sources.csv_exports import read_csv_export
-from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, METRICS, NOTES, ROSTER
+from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, METRICS, NOTES, ROSTER, InvalidExport
 from earlybell.storage.spreadsheet import save_spreadsheet
-from tests.support import assert_same_rows, defined, frame, write_csv, write_csv_exports
+from tests.support import assert_same_rows, defined, frame, scratch_folders, table_rows, write_csv, write_csv_exports
 
 
 @pytest.mark.parametrize(("parts", "numbered"), [(1, False), (3, False), (3, True)])
@@ -29,7 +31,7 @@ def test_columns_are_found_by_header_name(spark, tmp_path):
     write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES], header, records, encoding="utf-8-sig", line_end="\r\n")
     assert sorted(read_csv_export(spark, str(tmp_path), NOTES).collect()) == [
         (1, None, "007", None, "2026-9-1", 'say "hi",\nthen \\'),
-        (2, None, None, None, None, " padded "),
+        (3, None, None, None, None, " padded "),
     ]
     assert min(read_csv_export(spark, str(tmp_path), NOTES, aliases={"note_id": "a.b"}).collect()).note_id == "x"
 
@@ -57,9 +59,8 @@ def test_line_breaks_in_a_note_stay_as_they_are(spark, tmp_path, line_end):
 
 @pytest.fixture
 def large_files(spark, monkeypatch):
-    """Let files of a few kilobytes count as too large for one task."""
-    monkeypatch.setattr(csv_exports, "LARGEST_WHOLE_FILE", 0)
-    monkeypatch.setattr(large_csv, "CHUNK_LINES", 3)
+    """Cut files of a few kilobytes into many splits and chunks."""
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", 3)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -79,14 +80,16 @@ def test_large_files_whose_records_span_lines_are_read_as_python_reads_them(spar
         text = "".join(chance.choices('a,"\n\n\r🎉', k=chance.choice([0, 1, 3, 40])))
         return chance.choice(['"' + text.replace('"', '""') + '"', '"' + "\n" * 9 + '"', '5" tall', "plain", ""])
 
-    chance, folder, expected = random.Random(8), tmp_path / EXPORT_FILE_NAMES[NOTES], []
+    chance, folder, expected, line = random.Random(8), tmp_path / EXPORT_FILE_NAMES[NOTES], [], 1
     folder.mkdir()
     for part in range(2):
         content = line_end.join(["student_id,note_text", *(f"{field()},{field()}" for _ in range(400))])
         (folder / f"part-{part}.csv").write_text(content, encoding="utf-8-sig", newline="")
-        expected += list(csv.reader(io.StringIO(content, newline="")))[1:]
+        for row in list(csv.reader(io.StringIO(content, newline="")))[1:]:
+            expected.append((line, *(cell or None for cell in row)))
+            line += 1 + "".join(row).count("\n")
     notes = read_csv_export(spark, str(tmp_path), NOTES).select("line_no", "student_id", "note_text")
-    assert sorted(notes.collect()) == [(line, *(cell or None for cell in row)) for line, row in enumerate(expected, 1)]
+    assert sorted(notes.collect()) == expected
 
 
 def test_large_parts_must_share_their_header(spark, tmp_path, large_files):
@@ -106,3 +109,78 @@ def test_a_file_without_records_is_an_empty_table(spark, tmp_path, content):
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv_export(spark, str(tmp_path), ROSTER)
+
+
+@pytest.mark.parametrize(
+    ("content", "first"),
+    [
+        ('\r\nS1,"A\nl",C1\nS2,Bo,C2\nS3,Cy,C3\n', ("A\nl", "C1")),
+        ('\nS1,"A\r\nl",C1\r\nS2,Bo,C2\r\n\r\nS3,Cy,C3', ("A\r\nl", "C1")),
+        ('\nS1,"Al,C1\nS2,Bo,C2\nS3,Cy,C3\n', ("Al,C1", None)),
+        ('\nS1,"Al,C1\r\nS2,"Bo",C2\nS3,Cy,"C3"\r\n', ("Al,C1", None)),
+        ('\nS1,"Al" ,C1,surplus\nS2,Bo,C2\nS3,Cy,C3\n', ("Al", "C1")),
+    ],
+)
+def test_no_student_is_lost_to_line_ends_or_broken_quotes(spark, tmp_path, content, first):
+    (tmp_path / EXPORT_FILE_NAMES[ROSTER]).write_text(f"student_id,student_name,campus_id{content}", newline="")
+    roster = sorted(read_csv_export(spark, str(tmp_path), ROSTER).collect())
+    assert [student[1:4] for student in roster] == [("S1", *first), ("S2", "Bo", "C2"), ("S3", "Cy", "C3")]
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_damage_is_found_and_logged_however_the_file_is_split(spark, tmp_path, request, caplog, in_pieces):
+    # Deliberately damaged records among sound ones: how each ends, its status, and its note if that is sound.
+    endings = [
+        (',"cut', "open_quote", None),
+        (",,,plain", "sound", "plain"),
+        (',,,"\n\n\n\nlong, ""and"" quoted\r\n"', "sound", '\n\n\n\nlong, "and" quoted\r\n'),
+        (',,,", a, b"', "sound", ", a, b"),
+        (',,,"two\nlines",x', "surplus_field", None),
+        (",,,plain,", "surplus_field", None),
+    ]
+    if in_pieces:
+        request.getfixturevalue("large_files")
+    records = list(enumerate(random.Random(9).choices(endings, k=600)))
+    lines = (f"{line},N,Private{line}{ending}" + "\r\n"[line % 2 :] for line, (ending, _, _) in records)
+    header = ",".join(["line_no", *EXPORT_COLUMNS[NOTES]])
+    (tmp_path / EXPORT_FILE_NAMES[NOTES]).write_text(f"{header}\r\n{''.join(lines)}", newline="")
+
+    found = salvage_export(spark, str(tmp_path), NOTES, str(tmp_path / "out")).collect()
+    assert sorted(found) == [
+        (NOTES, line, status, f"Private{line}", note and ["N", f"Private{line}", None, None, note])
+        for line, (_, status, note) in records
+    ]
+    review = table_rows(tmp_path / "out" / "damaged_records", NOTES)
+    damaged = {(f"{line},N,Private{line}{ending}", status) for line, (ending, status, note) in records if not note}
+    assert {(row["raw_text"], row["reason"]) for row in review} == damaged
+    assert len(table_rows(tmp_path / "out" / "recovered", NOTES)) == len(records) - len(damaged)
+    assert "Damaged records" in caplog.text and "Private" not in caplog.text
+
+
+@pytest.mark.parametrize("line_no", ["N/A", ""])
+def test_an_unreadable_line_number_is_refused_with_a_clear_message(spark, tmp_path, line_no):
+    write_csv(tmp_path / EXPORT_FILE_NAMES[ROSTER], ["line_no", "student_id"], [[1, "S1"], [line_no, "S2"]])
+    with pytest.raises(InvalidExport, match="line_no is not a whole number in 1 records"):
+        read_csv_export(spark, str(tmp_path), ROSTER)
+
+
+def test_a_compressed_export_without_line_numbers_is_staged_once(spark, tmp_path):
+    (tmp_path / EXPORT_FILE_NAMES[ROSTER]).mkdir()
+    (tmp_path / EXPORT_FILE_NAMES[ROSTER] / "all of it.csv.gz").write_bytes(gzip.compress(b"student_id\nS1\nS2\n"))
+    before = scratch_folders(spark)
+    assert sorted(row[:2] for row in read_csv_export(spark, str(tmp_path), ROSTER).collect()) == [(1, "S1"), (2, "S2")]
+    assert len(scratch_folders(spark) - before) == 1
+
+
+def test_extra_roster_columns_of_any_name_reach_the_student_table(spark, empty_dir, tmp_path):
+    folder = write_csv_exports(empty_dir, tmp_path / "in")
+    header = ["Bus `No.`", "student_id", "Risk_Score", "", "Bus `No.`"]
+    records = [["old", "S1", "old", "old", "old"], [" 7 ", "S1", "N/A", "x"], ["8", "", "high"]]
+    write_csv(tmp_path / "in" / EXPORT_FILE_NAMES[ROSTER], header, records)
+    names = ["Bus `No.`", "roster_Risk_Score", "roster_", "roster_Bus `No.`"]
+    cells = {"S1": [" 7 ", None, "x", None], "UNKNOWN_001": ["8", "high", None, None]}
+    assert set(score_with_roster_columns(spark, folder).collect()) == {
+        (student, name, place + 1, own[place], 90.0)
+        for student, own in cells.items()
+        for place, name in enumerate(names)
+    }

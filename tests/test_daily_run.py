@@ -2,8 +2,10 @@
 
 import json
 import logging
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from earlybell.catalog import all_jobs
@@ -13,7 +15,7 @@ from earlybell.ingest.exports import Exports
 from earlybell.plans.daily_run import DailyRun, publish_outputs
 from earlybell.settings import COURSE
 from tests.services import recorded_requests, scripted_service
-from tests.support import assert_same_rows, csv_records, defined, write_csv_exports, write_tables
+from tests.support import assert_same_rows, csv_records, defined, write_csv, write_csv_exports, write_tables
 
 
 def log_in(folder):
@@ -79,7 +81,7 @@ def test_a_failure_leaves_a_partial_log_and_logs_no_details(spark, tmp_path, cap
 
 def test_the_command_line_runs_the_job_with_its_settings(spark, odd_dir, tmp_path):
     assert daily(write_csv_exports(odd_dir, tmp_path / "in"), tmp_path / "out", "--critical-from", "60", "--pages") == 0
-    assert len(list(tmp_path.glob("out/dashboard_pages/*/*.htm"))) == len(defined("campus_summary", odd_dir))
+    assert len(list(tmp_path.glob("out/dashboard_pages/*/students-*.htm"))) == len(defined("campus_summary", odd_dir))
     critical = [row for row in defined("score_students", odd_dir) if row["risk_score"] >= 60]
     assert log_in(tmp_path / "out")["critical_count"] == len(critical)
 
@@ -119,3 +121,50 @@ def test_a_search_can_be_given_on_the_command_line(spark, odd_dir, tmp_path):
     assert main(["run", "dashboard_search", "--data", odd_dir, "--search", ":HIGH:MIR", "--save", found]) == 0
     expected = [row | {"search_no": 1} for row in defined("dashboard_search", odd_dir) if row["search_no"] == 2]
     assert_same_rows(spark.read.parquet(found), expected)
+
+
+def test_a_missing_key_stops_the_run_before_anything_is_read_or_stored(spark, tmp_path, caplog):
+    model = ["--model-url", "https://model.example", "--model", "some-model", "--model-key-variable", "UNSET_KEY"]
+    assert daily(tmp_path / "nowhere", tmp_path, *model) == 1
+    assert "UNSET_KEY" in caplog.text and not list(tmp_path.iterdir())
+
+
+def contents(folder):
+    """What a run wrote, without the run log's time and the names of part files."""
+    found = {}
+    for path in Path(folder).rglob("[!._]*.*"):
+        if path.is_file() and path.name != "run_log.json":
+            is_table = path.suffix == ".parquet"
+            rows = pq.ParquetFile(path).read().to_pylist() if is_table else path.read_bytes().split(b"\n")
+            place = path.parent if path.name.startswith("part-") else path
+            found.setdefault(place.relative_to(folder), []).extend(map(str, rows))
+    return {place: sorted(rows) for place, rows in found.items()} | log_in(folder) | {"run_timestamp": None}
+
+
+def test_a_restart_after_a_partial_run_leaves_what_a_clean_run_does(spark, tmp_path):
+    def run_for(student, campus, folder):
+        data_dir = write_tables(tmp_path / f"{student}-{folder}", student_metadata=[(1, student, None, campus)])
+        return DailyRun(spark, Exports.from_tables(spark, data_dir), DEFAULT_TEMPLATES, str(tmp_path / folder), COURSE)
+
+    def fail(output):
+        raise OSError("stopped for the test")
+
+    assert replace(run_for("earlier", "A", "out"), with_pages=True).run().exit_code == 0
+    today = run_for("current", "B", "out")
+    assert replace(today, one_by_one=True, on_written=fail).run().exit_code == 1
+    listed = [csv_records(tmp_path / "out" / name)[0]["student_id"] for name in ("priority_list", "parent_messages")]
+    assert listed == ["current", "earlier"]
+
+    assert today.run().exit_code == replace(run_for("current", "B", "clean"), with_pages=True).run().exit_code == 0
+    assert contents(tmp_path / "out") == contents(tmp_path / "clean")
+
+
+def test_own_columns_fields_and_a_long_term_can_be_switched_on(spark, empty_dir, tmp_path):
+    folder = write_csv_exports(empty_dir, tmp_path / "in")
+    # The name is made up.
+    write_csv(Path(folder, "student_metadata.csv"), ["student_id", "student_name", "Bus No."], [["S1", "Lina", "7"]])
+    templates = write_tables(tmp_path / "own", message_templates=[("CRITICAL", None, "About {student_name}")])
+    options = ["--templates", f"{templates}/message_templates.parquet", "--any-template-field", "--roster-columns"]
+    assert daily(folder, tmp_path / "out", *options, "--period-days", "90") == 0
+    student = spark.read.parquet(str(tmp_path / "out" / "students")).first()
+    assert (student["Bus No."], student.whatsapp_message) == ("7", "About Lina")
