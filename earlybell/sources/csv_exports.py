@@ -65,17 +65,14 @@ class CsvExport:
 
         Without a ``line_no`` column, the lines after the headers are counted from 1, through the files by name.
         """
-        openings = {split.file: split for split in reversed(self._splits) if split.first_filled is not None}.values()
-        if any(split.first_filled != split.first_header for split in openings):
-            raise InvalidExport(f"the parts of {self._path} differ in their header")
-        header_places = {split.first_header for split in openings}
+        header_places = self._header_places
         records = self._staged.where(f"NOT is_blank AND place NOT IN ({', '.join(map(str, [-1, *header_places]))})")
         if "line_no" in self.header:
             return records.withColumn("line_no", self._given_line_no())
 
         shifts, counted = [], 0
         for split in self._splits:
-            counted -= split.first_header in header_places
+            counted -= split.first_filled in header_places
             shifts.append({"file": split.file, "split": split.split, "shift": counted + 1 - split.first_place})
             counted += split.lines
         schema = pa.schema({"file": pa.string(), "split": pa.int64(), "shift": pa.int64()})
@@ -84,7 +81,8 @@ class CsvExport:
 
     def table(self) -> DataFrame:
         """``line_no`` and the export's columns as text. Absent columns are null."""
-        if "line_no" in self.header and (unnumbered := sum(split.unnumbered for split in self._splits)):
+        unnumbered = sum(split.unnumbered for split in self._splits) - len(self._header_places)
+        if "line_no" in self.header and unnumbered:
             raise InvalidExport(f"line_no is not a whole number in {unnumbered} records of {self._path}")
         return self.records.select("line_no", *(self.cell(name).alias(name) for name in list(self._places)[1:]))
 
@@ -98,6 +96,13 @@ class CsvExport:
         left_out = self._places.values() if unknown_only else [self._places["line_no"]]
         return [(name, F.col(f"cell_{place}")) for place, name in enumerate(self.header) if place not in left_out]
 
+    @cached_property
+    def _header_places(self) -> set[int]:
+        openings = {split.file: split for split in reversed(self._splits) if split.first_filled is not None}.values()
+        if len({split.first_hash for split in openings}) > 1:
+            raise InvalidExport(f"the parts of {self._path} differ in their header")
+        return {split.first_filled for split in openings}
+
     def _place_of(self, *names: str | None) -> int | None:
         return next((self.header.index(name) for name in names if name in self.header), None)
 
@@ -107,14 +112,12 @@ class CsvExport:
     def _stage(self, records: DataFrame) -> tuple[DataFrame, list[Row]]:
         """Store the records with their cells, and sum up each split of the input, of which Spark has a list anyway."""
         staged = materialize(_parsed(records, self._rule))
-        filled, cells = ~F.col("is_blank"), F.array(*(f"cell_{place}" for place in range(self._rule.width)))
-        is_header = cells == F.lit([name or None for name in self.header]).cast("array<string>")
         splits = staged.groupBy("file", "split").agg(
-            F.min("place").alias("first_place"),
-            F.min(F.when(filled, F.col("place"))).alias("first_filled"),
-            F.min(F.when(filled & is_header, F.col("place"))).alias("first_header"),
-            F.sum("lines").alias("lines"),
-            F.count_if(filled & self._given_line_no().isNull() & ~is_header).alias("unnumbered"),
+            F.expr("min(place) AS first_place"),
+            F.expr("min(place) FILTER (WHERE NOT is_blank) AS first_filled"),
+            F.expr("min_by(text_hash, place) FILTER (WHERE NOT is_blank) AS first_hash"),
+            F.expr("sum(lines) AS lines"),
+            F.count_if(~F.col("is_blank") & self._given_line_no().isNull()).alias("unnumbered"),
             *(F.count_if(F.col("status") == kind).alias(kind) for kind in (OPEN_QUOTE, SURPLUS_FIELD)),
         )
         return staged, sorted(splits.collect())
@@ -152,6 +155,7 @@ def _parsed(records: DataFrame, rule: RecordRule) -> DataFrame:
         .select(
             *records.columns,
             (F.col("record") == "").alias("is_blank"),
+            F.xxhash64("record").alias("text_hash"),
             F.when(text.contains(rule.separator), F.size(F.split(text, rule.separator))).otherwise(1).alias("lines"),
             rule.status(F.col("record")).alias("status"),
             *map(F.expr, cells),

@@ -59,14 +59,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, creating its folder if need be."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file, creating its folder if need be, and return its address with scheme and host."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+    return system.makeQualified(location).toUri().toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, creating its folder if need be."""
+    write_bytes(spark, path, text.encode())
 
 
 def _claim_marker(path: str) -> str:
