@@ -219,3 +219,6 @@ FORMATS = {
     "date": Format(_DATE, _read_date, _next_date),
     "phone": Format(_standing_alone("|".join(_PHONES)), _is_phone, _next_phone),
 }
+
+# Sixteen digits that fail the checksum are more often an order number than a card, so that kind must be asked for.
+STANDARD_KINDS = tuple(kind for kind in FORMATS if kind != "mistyped_card")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from earlybell.llm.batches import map_slices, nullable_text
 from earlybell.llm.columns import with_fields
 from earlybell.llm.feistel import Permutation
-from earlybell.llm.personal_formats import FORMATS
+from earlybell.llm.personal_formats import FORMATS, STANDARD_KINDS
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 _RESULT = pa.struct([("text", pa.string()), ("pii_spans", pa.list_(_SPAN))])
@@ -25,7 +25,7 @@ _RESULT_TYPE = "struct<text: string, pii_spans: array<struct<kind: string, start
 _FROM_A_CLUE_TO_THE_LINE_END = re.compile("[0-9@].*")
 
 
-def pseudonymise(documents: DataFrame, key: bytes, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
+def pseudonymise(documents: DataFrame, key: bytes, kinds: Collection[str] = STANDARD_KINDS) -> DataFrame:
     """Replace the valid values of the given ``kinds`` in ``text``, and add ``pii_spans`` to every row.
 
     A span has the ``kind`` of a pseudonym and its ``start`` and ``end`` in the new text, in code points from 0.
@@ -34,7 +34,7 @@ def pseudonymise(documents: DataFrame, key: bytes, kinds: Collection[str] = tupl
     return _rewritten(documents, Permutation(key), kinds)
 
 
-def restore(documents: DataFrame, key: bytes, kinds: Collection[str] = tuple(FORMATS)) -> DataFrame:
+def restore(documents: DataFrame, key: bytes, kinds: Collection[str] = STANDARD_KINDS) -> DataFrame:
     """Undo ``pseudonymise``. A day or month below 10 may come back with or without its leading zero."""
     return _rewritten(documents, Permutation(key, backwards=True), kinds)
 
