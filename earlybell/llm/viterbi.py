@@ -93,8 +93,9 @@ class Segmenter:
             hashes = hashes[:-1] * _HASH_BASE + codes[size - 1 :]
             found = self._tables[size - 1].probe(hashes)
             start, word = np.nonzero(found != NONE)
-            piece, written = found[start, word], codes[start[:, None] + np.arange(size), word[:, None]]
-            no_collision = (self._spellings[piece, :size] == written).all(axis=1)
+            piece, no_collision = found[start, word], np.ones(len(start), bool)
+            for step in range(size):
+                no_collision &= self._spellings[piece, step] == codes[start + step, word]
             lattice[start + size, -size, word] = np.where(no_collision, piece, NONE)
         single = lattice[1:, -1]
         single[single == NONE] = self._unknown_id
