@@ -4,6 +4,7 @@ The operators take a DataFrame with an integer ``doc_id`` and a string ``text``.
 otherwise, these rules hold for all of them:
 
 - A null text counts as empty, and a text of any length is processed whole.
+- Operators that work on characters read broken UTF-8 as U+FFFD.
 - A null ``doc_id`` is carried along, and a repeated row is a document of its own.
 - Further columns never affect a result. Where an operator adds columns, one of the same name is replaced.
 - An empty table gives an empty result with the usual columns.

@@ -7,9 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from earlybell.llm.shipping import ship_library
+
 # A task works on about this many bytes at a time, or on one value if that is larger.
 SLICE_BYTES = 4 << 20
 
@@ -42,6 +44,7 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, result_
             for rows in slices(batch):
                 yield function(batch[rows])
 
+    ship_library(SparkSession.active())
     return F.arrow_udf(apply, result_type)(values)
 
 

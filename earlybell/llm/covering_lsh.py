@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.llm.joins import broadcast_if_small
+from earlybell.llm.shipping import ship_library
 from earlybell.operators.rows import stack
 from earlybell.storage.workspace import materialize
 
@@ -58,6 +59,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_limit: int = BUC
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_limit < 2**radius:
         raise ValueError(f"radius must be from 0 to {MAX_RADIUS}, and bucket_limit at least 2 ** radius")
+    ship_library(fingerprints.sparkSession)
     stride = max(1, bucket_limit // max(_PROBES_PER_BUCKET, 2**radius))
     masks = F.lit(covering_masks(radius)).cast("array<long>")
     entries, settled = fingerprints.select("fingerprint", F.explode(masks).alias("mask")), []

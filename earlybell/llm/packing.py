@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from earlybell.llm.batches import flat_bytes
 from earlybell.llm.joins import broadcast_if_small
+from earlybell.llm.shipping import ship_library
 from earlybell.llm.tokens import Vocabulary, id_and_text, in_id_order
 from earlybell.llm.word_cache import ID_TYPE
 from earlybell.operators.ordering import total_before
@@ -94,5 +95,6 @@ def _tokenised(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             columns = [doc_ids, np.diff(offsets), offsets[:-1], ids.cast(pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "doc_tokens", "local_offset", "ids"])
 
+    ship_library(texts.sparkSession)
     tokens = texts.mapInArrow(tokenise, "doc_id long, doc_tokens long, local_offset long, ids binary")
     return tokens.withColumn("part", F.spark_partition_id())

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earlybell.concurrency import task_count
 from earlybell.llm.batches import SLICE_BYTES, byte_strings, offsets_of
 from earlybell.llm.shard_format import ShardReader, ShardWriter
+from earlybell.llm.shipping import ship_library
 from earlybell.llm.tokens import Vocabulary, id_and_text, in_id_order
 from earlybell.llm.word_cache import ID_TYPE
 from earlybell.operators.ordering import total_before
@@ -72,6 +73,7 @@ def write_token_shards(
             row = (partition << 32 | number, name, held[0], held[-1], len(held), shard.n_tokens)
             yield pa.record_batch([[value] for value in row], _SHARD_SCHEMA)
 
+    ship_library(spark)
     written = materialize(in_id_order(id_and_text(documents)).mapInArrow(write, _SHARD_COLUMNS))
     manifest = written.withColumn("first_token", total_before("n_tokens", [], "place")).drop("place")
     manifest.write.parquet(f"{folder}/manifest")
@@ -99,6 +101,7 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Collection[int]
                 with system.open_input_file(f"{shards}/{shard['name']}") as stream:
                     yield from _documents(ShardReader(stream), shard["first_token"], wanted)
 
+    ship_library(spark)
     manifest = spark.read.parquet(f"{folder}/manifest").repartition(task_count(spark))
     return manifest.mapInArrow(read, "doc_id long, start long, ids binary")
 
