@@ -7,6 +7,8 @@ never costs more than the running stage. ``earlybell.llm`` says how odd rows are
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from earlybell.llm.pseudonyms import pseudonymise
 from earlybell.llm.quality_rules import drop_rejected
 from earlybell.llm.queries import read_documents, with_checksums
 from earlybell.llm.simhash import drop_near_copies
-from earlybell.storage.workspace import materialize
+from earlybell.storage.workspace import materialize, materialized
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +63,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order to the documents of a data folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages in order to the documents of a data folder. Only the last result stays on storage."""
+    docs, (*cleaning, (_, last)) = read_documents(spark, sf_dir), STAGES
+    with ExitStack() as written:
+        for _, stage in cleaning:
+            docs = written.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
