@@ -86,6 +86,8 @@ def score_quality(documents: DataFrame, model: CompressionModel, threshold: floa
     """Add ``score``, from the text alone, and ``predicted`` (1 from ``threshold`` up, else 0) to every row.
 
     Both dictionaries do equally well on a null or empty text, so it gets the score of a difference of 0.
+    A long text is scored whole, repeated rows score alike, and other columns may be null. Columns named like
+    the new ones are replaced, and an empty table stays empty.
     """
     score = map_slices(lambda texts: pa.array(model.scores(texts.to_pylist())), whole_text().cast("binary"), "double")
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -48,7 +48,8 @@ def find_exact_copies(documents: DataFrame, policy: CopyPolicy = CopyPolicy()) -
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Null and empty texts are copies of each other. Exactly one row of a group is kept, even if rows or
-    ids repeat; a row without an id is that one only if no copy has an id.
+    ids repeat; a row without an id is that one only if no copy has an id. Long texts are compared whole,
+    other columns are ignored whatever their names, and an empty table gives no rows.
     """
     hashed = _hashed(documents, policy)
     members = broadcast_if_small(sharing_a_group(hashed))

@@ -85,7 +85,11 @@ def scan_licences(documents: DataFrame, templates: Sequence[Template], threshold
 
     A match has the ``licence``, its ``family``, the ``dice`` coefficient, and the passage's ``start`` and ``end``
     in code points from 0. Of passages that overlap, only the one with the most shared bigrams times ``dice``
-    is listed. A null or empty text has no match. The templates travel with the tasks; nothing is shuffled.
+    is listed. Ties go to the earlier passage and the earlier template.
+
+    A null or empty text has no match, and a long one is searched whole. Only the text counts, so repeated rows
+    match alike and other columns may be null. An existing ``licences`` is replaced, and an empty table stays
+    empty. The templates travel with the tasks; nothing is shuffled.
     """
     if not 0 < threshold <= 1 or any(len(normalised_words(template.text)) < 2 for template in templates):
         raise ValueError("threshold must be above 0 and at most 1, and every template needs two words")

@@ -33,10 +33,10 @@ def pack_documents(
     A record has ``doc_id``, the piece's ``start`` in its document, its ``length``, the document's
     ``doc_tokens``, the ``sequence_id`` and ``offset`` where the piece lies, and its ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is the end id alone, a long one spans many sequences, and
-    a repeated row is packed again.
+    a repeated row is packed again. Other columns are ignored whatever their names; an empty table has no pieces.
 
-    Documents follow each other by id, nulls first, so the result does not depend on the cluster. Without
-    ``by_id`` they follow as they are read, which saves the only shuffle of texts.
+    Documents follow each other by id, nulls first and ties by a hash of the text, so the result does not
+    depend on the cluster. Without ``by_id`` they follow as they are read, which saves the only shuffle of texts.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")

@@ -30,6 +30,9 @@ def pseudonymise(documents: DataFrame, key: bytes, kinds: Collection[str] = STAN
 
     A span has the ``kind`` of a pseudonym and its ``start`` and ``end`` in the new text, in code points from 0.
     A text without personal data is unchanged and has no spans; so is an empty one, and a null one stays null.
+    Long texts are searched whole, and of values that overlap, the kind listed first in ``FORMATS`` wins. Only the
+    text counts, so repeated rows stay equal and other columns may be null. An existing ``pii_spans`` is
+    replaced, and an empty table stays empty.
     """
     return _rewritten(documents, Permutation(key), kinds)
 

@@ -67,7 +67,9 @@ def judge_documents(
     """Add the measures named in ``report``, ``rejected_by`` (a broken rule, or null) and ``kept`` to every row.
 
     Other measures are computed only for documents that reach a rule which needs them. A null or empty
-    text has no words, so the standard rules reject it. Repeated rows get the same verdict.
+    text has no words, so the standard rules reject it; a long one is measured whole and has no upper limit.
+    Only the text counts, so repeated rows get the same verdict and other columns may be null. Columns named
+    like the new ones are replaced, and an empty table stays empty.
     """
     ordered = [step.rule for step in plan_cascade(documents, rules, report, sample_rows)]
 

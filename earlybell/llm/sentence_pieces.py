@@ -31,7 +31,11 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``, as the ``sentencepiece`` library would give them, ``n_pieces`` and ``round_trip`` to every row.
 
     ``round_trip`` tells whether decoding the ids gives exactly the text. It is false where the model loses
-    something, such as a character it normalises or a U+2581, which decodes as a space. A null or empty text has no ids.
+    something, such as a character it normalises or a U+2581, which decodes as a space.
+
+    A null or empty text has no ids, and a long one is encoded whole. Of cuts that tie, the one with the longer
+    last piece wins. Only the text counts, so repeated rows get the same ids and other columns may be null.
+    Columns named like the new ones are replaced, and an empty table stays empty.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

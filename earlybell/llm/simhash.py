@@ -52,7 +52,8 @@ def find_near_copies(documents: DataFrame, nearness: Nearness = Nearness()) -> D
 
     ``component_id`` is the smallest id in the document's group; null only if no member has an id.
     Texts without a word, null ones included, have fingerprint 0 and are linked like any other. Rows that
-    share an id are not linked for that reason.
+    share an id are not linked for that reason, and a repeated row is listed again. Long texts are fingerprinted
+    whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     grouped = _grouped(documents, nearness)
     groups = grouped.groupBy("group").agg(F.min("key.id").alias("component_id"), F.count("*").alias("group_size"))

@@ -47,7 +47,8 @@ def write_token_shards(
     """Write every document's ids into a new ``folder``, in order of ``doc_id``, and return the manifest.
 
     A null or empty text is the end id alone, and a long text is one large frame. Rows without an id come
-    first, and repeated rows are written again. An empty table gives an empty manifest and no shard.
+    first, a hash of the text orders equal ids, and repeated rows are written again. Other columns are ignored
+    whatever their names. An empty table gives an empty manifest and no shard.
     """
     spark = documents.sparkSession
     if exists(spark, folder):

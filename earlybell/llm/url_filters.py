@@ -31,7 +31,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
     A url that is null or lacks ``://`` has an empty host and path, which no rule fits. Rules without a host
     or a verdict are ignored, a null path is empty, and a malformed rule is an error. Null and repeated
-    page ids are carried along, and columns named like the four new ones are replaced.
+    page ids are carried along, columns named like the four new ones are replaced, and an empty table stays
+    empty. A very long url is expanded no further than the longest rule. All columns of ``pages`` pass through
+    one join, so leave out large ones that are not needed.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
