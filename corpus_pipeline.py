@@ -2,7 +2,10 @@
 
 Every stage maps ``(spark, docs, sf_dir)`` to a DataFrame, and all but the last keep the columns of ``docs``.
 Each result is written as Parquet in the shared folder before the next stage reads it, so a lost executor
-never costs more than the running stage. ``earlybell.llm`` says how odd rows are treated.
+never costs more than the running stage.
+
+In every stage a null text counts as empty, a long text is processed whole, and an empty table stays empty. A null
+id loses to any other. Further columns decide nothing and come out as they went in, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -23,17 +26,17 @@ from earlybell.storage.workspace import materialize, materialized
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty ones do."""
+    """Drop the documents that break a quality rule, as null and empty ones do. Repeated rows fare alike."""
     return drop_rejected(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep one row: that with the largest id, once."""
     return drop_exact_copies(docs, production.COPY_POLICY)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that close SimHash fingerprints connect, keep one row: that with the smallest id."""
+    """Of each group that close SimHash fingerprints connect, keep one row: that with the smallest id, once."""
     return drop_near_copies(docs, production.NEARNESS)
 
 
@@ -49,7 +52,7 @@ def pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of a document with its ids, their checksum, and its place in a sequence."""
+    """Every piece of a document with its ids, their checksum, and its place in a sequence. Repeats are packed too."""
     return with_checksums(pack_documents(docs, production.packing_vocabulary()))
 
 
