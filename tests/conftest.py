@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Test jobs end before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # An offset of half an hour exposes anything that depends on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
