@@ -93,7 +93,16 @@ class Exports:
 
     def with_table(self, table: str, records: DataFrame) -> Exports:
         """These exports, but with other raw records for one of them."""
-        return Exports(lambda name: records if name == table else self.raw(name), self.scope)
+        changed = Exports(lambda name: records if name == table else self.raw(name), self.scope)
+        own_blank_ids = changed._blank_ids
+        changed._blank_ids = lambda name: own_blank_ids(name) if name == table else self._blank_ids(name)
+        return changed
+
+    def prepare(self, table: str) -> DataFrame:
+        """Load a raw export. For the roster, also take the counts that later steps would otherwise wait for."""
+        if table == ROSTER:
+            _ = self.roster, self._roster_imitates_placeholders
+        return self.raw(table)
 
     def identified(self, table: str) -> DataFrame:
         """An export with placeholders for its blank ids; all other cells are still raw."""

@@ -164,7 +164,7 @@ class DailyRun:
 
 def load_exports(spark: SparkSession, exports: Exports) -> dict[str, DataFrame]:
     """Load all three exports at once, so that a missing one fails a job before it writes anything."""
-    return run_together(spark, {table: partial(exports.raw, table) for table in EXPORT_COLUMNS})
+    return run_together(spark, {table: partial(exports.prepare, table) for table in EXPORT_COLUMNS})
 
 
 def list_outputs(spark: SparkSession, outputs: dict[str, DataFrame], folder: str) -> DataFrame:

@@ -48,9 +48,10 @@ class CsvExport:
             "monotonically_increasing_id() AS place",
             "value AS text",
         )
-        self._staged, self._splits = self._stage(lines)
-        if self.damage[OPEN_QUOTE]:
-            self._staged, self._splits = self._stage(self._rule.join_lines(self._staged))
+        self._staged = materialize(_parsed(lines, self._rule))
+        if not self._staged.where(F.col("status") == OPEN_QUOTE).isEmpty():
+            self._staged = materialize(_parsed(self._rule.join_lines(self._staged), self._rule))
+        self._splits = self._sum_up_splits()
         if any(self.damage.values()):
             logger.warning("Damaged records in %s: %s", EXPORT_FILE_NAMES[table], self.damage)
 
@@ -109,10 +110,9 @@ class CsvExport:
     def _given_line_no(self) -> Column:
         return self.cell("line_no").try_cast("bigint")
 
-    def _stage(self, records: DataFrame) -> tuple[DataFrame, list[Row]]:
-        """Store the records with their cells, and sum up each split of the input, of which Spark has a list anyway."""
-        staged = materialize(_parsed(records, self._rule))
-        splits = staged.groupBy("file", "split").agg(
+    def _sum_up_splits(self) -> list[Row]:
+        """One row for each split of the input, of which Spark holds a list anyway, in order."""
+        splits = self._staged.groupBy("file", "split").agg(
             F.expr("min(place) AS first_place"),
             F.expr("min(place) FILTER (WHERE NOT is_blank) AS first_filled"),
             F.expr("min_by(text_hash, place) FILTER (WHERE NOT is_blank) AS first_hash"),
@@ -120,7 +120,7 @@ class CsvExport:
             F.count_if(~F.col("is_blank") & self._given_line_no().isNull()).alias("unnumbered"),
             *(F.count_if(F.col("status") == kind).alias(kind) for kind in (OPEN_QUOTE, SURPLUS_FIELD)),
         )
-        return staged, sorted(splits.collect())
+        return sorted(splits.collect())
 
 
 def read_csv_export(
