@@ -48,6 +48,8 @@ class WordCache:
         words, first_words = self.split(texts)
         coded = words.dictionary_encode()
         data, offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
+        # Arrow would keep its working memory for as long as the Python worker lives.
+        pa.default_memory_pool().release_unused()
         return byte_strings(data, offsets[first_words])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
