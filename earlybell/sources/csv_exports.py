@@ -6,10 +6,11 @@ Files of any size are read the same way: once, line by line and in parallel, int
 
 from __future__ import annotations
 
+import codecs
 import csv
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.functions.csv_text import DOUBLED_QUOTES
-from earlybell.sources.csv_records import OPEN_QUOTE, SURPLUS_FIELD, RecordRule, without_line_end
+from earlybell.sources.csv_records import OPEN_QUOTE, SOUND, SURPLUS_FIELD, RecordRule, without_line_end
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, HEADER_ALIASES, InvalidExport
 from earlybell.storage import files
 from earlybell.storage.workspace import materialize
@@ -38,7 +39,8 @@ class CsvExport:
         self, spark: SparkSession, folder: str, table: str, aliases: Mapping[str, str] = HEADER_ALIASES
     ) -> None:
         self._path = f"{folder}/{EXPORT_FILE_NAMES[table]}"
-        self.header, separator = _read_header(spark, self._path)
+        header_line, separator = _read_header(spark, self._path)
+        self.header = next(csv.reader([header_line.decode(errors="replace")]))
         self._rule = RecordRule(max(len(self.header), 1), separator)
         self._places = {name: self._place_of(name, aliases.get(name)) for name in ("line_no", *EXPORT_COLUMNS[table])}
 
@@ -48,9 +50,10 @@ class CsvExport:
             "monotonically_increasing_id() AS place",
             "value AS text",
         )
-        self._staged = materialize(_parsed(lines, self._rule))
+        stage = _staging(self._rule, header_line)
+        self._staged = stage(lines)
         if not self._staged.where(F.col("status") == OPEN_QUOTE).isEmpty():
-            self._staged = materialize(_parsed(self._rule.join_lines(self._staged), self._rule))
+            self._staged = stage(self._rule.join_lines(self._staged))
         self._splits = self._sum_up_splits()
         if any(self.damage.values()):
             logger.warning("Damaged records in %s: %s", EXPORT_FILE_NAMES[table], self.damage)
@@ -100,7 +103,7 @@ class CsvExport:
     @cached_property
     def _header_places(self) -> set[int]:
         openings = {split.file: split for split in reversed(self._splits) if split.first_filled is not None}.values()
-        if len({split.first_hash for split in openings}) > 1:
+        if len(openings) > 1 and not all(split.opens_with_header for split in openings):
             raise InvalidExport(f"the parts of {self._path} differ in their header")
         return {split.first_filled for split in openings}
 
@@ -115,7 +118,7 @@ class CsvExport:
         splits = self._staged.groupBy("file", "split").agg(
             F.expr("min(place) AS first_place"),
             F.expr("min(place) FILTER (WHERE NOT is_blank) AS first_filled"),
-            F.expr("min_by(text_hash, place) FILTER (WHERE NOT is_blank) AS first_hash"),
+            F.expr("min_by(is_header, place) FILTER (WHERE NOT is_blank) AS opens_with_header"),
             F.expr("sum(lines) AS lines"),
             F.count_if(~F.col("is_blank") & self._given_line_no().isNull()).alias("unnumbered"),
             *(F.count_if(F.col("status") == kind).alias(kind) for kind in (OPEN_QUOTE, SURPLUS_FIELD)),
@@ -130,34 +133,44 @@ def read_csv_export(
     return CsvExport(spark, folder, table, aliases).table()
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names in the first file that has any, and the character at which its lines are split."""
+def _read_header(spark: SparkSession, path: str) -> tuple[bytes, str]:
+    """The header line of the first file that has one, and the character at which its lines are split."""
     for name in sorted(spark.read.text(path).inputFiles()):
-        start = files.read_start(spark, name, HEADER_BYTES).decode("utf-8-sig", "replace").lstrip("\r\n")
+        start = files.read_start(spark, name, HEADER_BYTES).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
         if start:
-            names, line_end = re.match("([^\r\n]*)(\r?\n?)", start).groups()
-            return next(csv.reader([names])), "\r" if line_end == "\r" else "\n"
-    return [], "\n"
+            line, line_end = re.match(b"([^\r\n]*)(\r?\n?)", start).groups()
+            return line, "\r" if line_end == b"\r" else "\n"
+    return b"", "\n"
 
 
-def _parsed(records: DataFrame, rule: RecordRule) -> DataFrame:
-    names, text = [f"cell_{place}" for place in range(rule.width)], F.col("text")
-    schema, has_quotes = ", ".join(f"{name} string" for name in names), F.col("record").contains('"')
-    cells = (f"nullif(coalesce(quoted.{name}, get(plain, {place})), '') AS {name}" for place, name in enumerate(names))
+def _staging(rule: RecordRule, header_line: bytes) -> Callable[[DataFrame], DataFrame]:
+    """A function that parses each row's ``text`` and stores the rows with their cells and status.
+
+    A regular record, which has all its fields and no quote, is stored as cells only: they spell its text.
+    """
+    names, text, record = [f"cell_{place}" for place in range(rule.width)], F.col("text"), F.col("record")
+    schema, has_quotes = ", ".join(f"{name} string" for name in names), record.contains('"')
     # Splitting at the commas gives a record without quotes the same fields as the parser does, far more cheaply.
     fields = {
-        "quoted": F.when(has_quotes, F.from_csv("record", schema, DOUBLED_QUOTES)),
-        "plain": F.when(~has_quotes, F.split("record", ",")),
+        "quoted": F.when(has_quotes, F.from_csv(record, schema, DOUBLED_QUOTES)),
+        "plain": F.when(~has_quotes, F.split(record, ",")),
     }
-    return (
-        records.withColumn("record", without_line_end(text))
-        .withColumns(fields)
-        .select(
-            *records.columns,
-            (F.col("record") == "").alias("is_blank"),
-            F.xxhash64("record").alias("text_hash"),
-            F.when(text.contains(rule.separator), F.size(F.split(text, rule.separator))).otherwise(1).alias("lines"),
-            rule.status(F.col("record")).alias("status"),
-            *map(F.expr, cells),
-        )
-    )
+    is_regular = F.size("plain") == rule.width
+    cells = (f"nullif(coalesce(quoted.{name}, get(plain, {place})), '') AS {name}" for place, name in enumerate(names))
+    stored = [
+        F.when(is_regular, None).otherwise(text).alias("irregular_text"),
+        text.endswith("\r").alias("ends_in_cr"),
+        (record == "").alias("is_blank"),
+        (record.cast("binary") == F.lit(header_line)).alias("is_header"),
+        F.when(text.contains(rule.separator), F.size(F.split(text, rule.separator))).otherwise(1).alias("lines"),
+        F.when(is_regular, SOUND).otherwise(rule.status(record)).alias("status"),
+        *map(F.expr, cells),
+    ]
+    spelled = f"array_join(array({', '.join(names)}), ',', '') || IF(ends_in_cr, chr(13), '')"
+
+    def stage(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumn("record", without_line_end(text)).withColumns(fields)
+        staged = materialize(parsed.select("file", "split", "place", *stored))
+        return staged.selectExpr("*", f"coalesce(irregular_text, {spelled}) AS text")
+
+    return stage

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from earlybell.plans.daily_run import ingest_csv_exports, score_with_roster_columns
 from earlybell.quality.damage import salvage_export
 from earlybell.sources import csv_records
-from earlybell.sources.csv_exports import read_csv_export
+from earlybell.sources.csv_exports import CsvExport, read_csv_export
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, METRICS, NOTES, ROSTER, InvalidExport
 from earlybell.storage.spreadsheet import save_spreadsheet
 from tests.support import assert_same_rows, defined, frame, scratch_folders, table_rows, write_csv, write_csv_exports
@@ -172,6 +172,22 @@ def test_a_compressed_export_without_line_numbers_is_staged_once(spark, tmp_path
     assert len(scratch_folders(spark) - before) == 1
 
 
+def test_the_raw_text_of_every_record_is_known_after_staging(spark, tmp_path):
+    lines = ["S1,Al,C1", "S2,,C2\r", ",,", " S3 ,ب,", "S4", "S5,Bo,C5,", '"S6",Cy,""\r']
+    content = "\n".join(["student_id,student_name,campus_id", *lines, ""])
+    (tmp_path / EXPORT_FILE_NAMES[ROSTER]).write_text(content, encoding="utf-8", newline="")
+    records = CsvExport(spark, str(tmp_path), ROSTER).records
+    assert sorted(records.select("line_no", "text").collect()) == list(enumerate(lines, start=1))
+
+
+def test_ingestion_writes_nothing_if_an_export_is_missing(spark, tmp_path):
+    for table in (ROSTER, METRICS):
+        write_csv(tmp_path / EXPORT_FILE_NAMES[table], ["student_id"], [["S1"]])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ingest_csv_exports(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_extra_roster_columns_of_any_name_reach_the_student_table(spark, empty_dir, tmp_path):
     folder = write_csv_exports(empty_dir, tmp_path / "in")
     header = ["Bus `No.`", "student_id", "Risk_Score", "", "Bus `No.`"]
