@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,17 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     return {name: future.result() for name, future in running.items()}
 
 
+def once(compute: Callable[..., Result]) -> Callable[..., Result]:
+    """Like ``functools.cache``, but threads that ask for the same result wait for one computation of it."""
+    cached, locks = cache(compute), {}
+
+    def guarded(*arguments: Hashable) -> Result:
+        with locks.setdefault(arguments, Lock()):
+            return cached(*arguments)
+
+    return guarded
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """A number of tasks that keeps every core busy and suits the data that the session is set up for."""
     return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.concurrency import once
 from earlybell.functions.cells import as_date, as_measure, as_text
 from earlybell.ingest.extra_columns import ExtraColumns
 from earlybell.ingest.placeholders import PLACEHOLDER_PREFIX, BlankIds, flag_blank_ids
@@ -56,6 +57,8 @@ class Exports:
     ``load`` returns an export by its table name and is asked only for those a job needs. With
     ``scope`` columns the frames hold many independent data sets, such as campus uploads, and every
     step keeps them apart. ``extra_columns`` returns what the roster holds beyond its known columns.
+
+    Several threads may use one instance. Each waits only for the exports that it needs.
     """
 
     def __init__(
@@ -64,11 +67,13 @@ class Exports:
         scope: Sequence[str] = (),
         extra_columns: Callable[[], ExtraColumns] | None = None,
     ) -> None:
-        self.raw = cache(load)
+        self.raw = once(load)
         self.extra_columns = extra_columns or (lambda: ExtraColumns.of(self.raw(ROSTER)))
         self.scope = tuple(scope)
         self.student_key = [*scope, "student_id"]
-        self._blank_ids = cache(lambda table: BlankIds(self.raw(table), ID_COLUMNS[table], scope))
+        self._blank_ids = once(lambda table: BlankIds(self.raw(table), ID_COLUMNS[table], scope))
+        self._identified = once(self._with_placeholders)
+        self._roster_imitates_placeholders = once(lambda: _imitates_placeholders(self.raw(ROSTER)))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Exports:
@@ -79,7 +84,7 @@ class Exports:
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, aliases: Mapping[str, str] = HEADER_ALIASES) -> Exports:
         """The exports as CSV files in a folder. ``aliases`` gives a column another header to be found under."""
-        export = cache(partial(CsvExport, spark, folder, aliases=aliases))
+        export = once(partial(CsvExport, spark, folder, aliases=aliases))
         return cls(
             lambda table: export(table).table(),
             extra_columns=lambda: ExtraColumns(export(ROSTER).records, export(ROSTER).cells(unknown_only=True)),
@@ -91,9 +96,9 @@ class Exports:
         frames = {ROSTER: roster, METRICS: metrics, NOTES: notes}
         return cls(lambda table: as_export(frames[table], table), extra_columns=partial(ExtraColumns.of, roster))
 
-    def with_table(self, table: str, records: DataFrame) -> Exports:
-        """These exports, but with other raw records for one of them."""
-        changed = Exports(lambda name: records if name == table else self.raw(name), self.scope)
+    def with_table(self, table: str, load: Callable[[], DataFrame]) -> Exports:
+        """These exports, but with other raw records for one of them, loaded when first needed."""
+        changed = Exports(lambda name: load() if name == table else self.raw(name), self.scope)
         own_blank_ids = changed._blank_ids
         changed._blank_ids = lambda name: own_blank_ids(name) if name == table else self._blank_ids(name)
         return changed
@@ -101,13 +106,12 @@ class Exports:
     def prepare(self, table: str) -> DataFrame:
         """Load a raw export. For the roster, also take the counts that later steps would otherwise wait for."""
         if table == ROSTER:
-            _ = self.roster, self._roster_imitates_placeholders
+            _ = self.roster, self._roster_imitates_placeholders()
         return self.raw(table)
 
     def identified(self, table: str) -> DataFrame:
         """An export with placeholders for its blank ids; all other cells are still raw."""
-        tables = list(ID_COLUMNS)
-        return self._blank_ids(table).replaced(after=[self._blank_ids(name) for name in tables[: tables.index(table)]])
+        return self._identified(table)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -141,13 +145,16 @@ class Exports:
         A blank id matches no student, and neither does its placeholder unless someone typed that
         very text into the roster. Only then is the numbering worth its extra scans.
         """
-        if self._roster_imitates_placeholders:
-            return self.identified(table)
-        return flag_blank_ids(self.raw(table), ID_COLUMNS[table])
+        flagged = flag_blank_ids(self.raw(table), ID_COLUMNS[table])
+        return self.identified(table) if self._roster_imitates_placeholders() else flagged
 
-    @cached_property
-    def _roster_imitates_placeholders(self) -> bool:
-        return not self.raw(ROSTER).where(F.startswith("student_id", F.lit(PLACEHOLDER_PREFIX))).isEmpty()
+    def _with_placeholders(self, table: str) -> DataFrame:
+        tables = list(ID_COLUMNS)
+        return self._blank_ids(table).replaced(after=[self._blank_ids(name) for name in tables[: tables.index(table)]])
+
+
+def _imitates_placeholders(roster: DataFrame) -> bool:
+    return not roster.where(F.startswith("student_id", F.lit(PLACEHOLDER_PREFIX))).isEmpty()
 
 
 @job

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earlybell.concurrency import once
 from earlybell.functions.cells import is_blank
 from earlybell.operators.ordering import RANGE, Ranges, over
 from earlybell.operators.rows import stack
@@ -40,6 +40,7 @@ class BlankIds:
         self._flagged = flag_blank_ids(records, id_columns)
         self._is_damaged = " OR ".join(self._flags)
         self._damaged = self._flagged.where(self._is_damaged)
+        self._ranges = once(lambda: Ranges.of(self._damaged, "line_no", counting=self._flags))
 
     def replaced(self, after: Sequence[BlankIds] = ()) -> DataFrame:
         """The flagged records with UNKNOWN_001, UNKNOWN_002, ... for their blank ids.
@@ -55,16 +56,12 @@ class BlankIds:
             filled[name] = F.expr(f"IF({flag}, format_string('{PLACEHOLDER_PREFIX}%03d', {number}), {name})")
         return intact.union(pieces.withColumns(filled).selectExpr(*intact.columns))
 
-    @cached_property
-    def _ranges(self) -> Ranges:
-        return Ranges.of(self._damaged, "line_no", counting=self._flags)
-
     def _with_range_counters(self, after: Sequence[BlankIds]) -> DataFrame:
-        counter = sum(sum(counts) for other in after for counts in other._ranges.counts.values())
-        counters = {}
-        for flag, counts in self._ranges.counts.items():
+        ranges, counters = self._ranges(), {}
+        counter = sum(sum(counts) for other in after for counts in other._ranges().counts.values())
+        for flag, counts in ranges.counts.items():
             *counters[f"{flag}_before"], counter = accumulate(counts, initial=counter)
-        return self._ranges.assign(self._damaged, **counters)
+        return ranges.assign(self._damaged, **counters)
 
     def _with_scope_counters(self, after: Sequence[BlankIds]) -> DataFrame:
         columns = [(export, flag) for export in (*after, self) for flag in export._flags]

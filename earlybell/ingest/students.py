@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from earlybell.concurrency import run_together
 from earlybell.ingest.activity import TOTALS, summarize_metrics, summarize_notes, trend_sign
 from earlybell.ingest.exports import Exports
 from earlybell.sources.tables import ROSTER_DETAILS
@@ -28,10 +29,19 @@ def join_students(roster: DataFrame, metrics: DataFrame, notes: DataFrame, keys:
     Both kinds of activity shrink to one row per student first, so the joins are one to one and
     share the partitioning of the aggregations.
     """
-    students = with_activity(roster, summarize_metrics(metrics, keys), keys)
-    return students.join(summarize_notes(notes, keys), list(keys), "left")
+    return _join_summaries(roster, summarize_metrics(metrics, keys), summarize_notes(notes, keys), keys)
 
 
 def student_table(exports: Exports) -> DataFrame:
-    """Clean and join the three exports."""
-    return join_students(exports.roster, exports.metrics_to_match, exports.notes_to_match, exports.student_key)
+    """Clean the three exports, which are loaded side by side, and join them as ``join_students`` does."""
+    keys = exports.student_key
+    parts = {
+        "roster": lambda: exports.roster,
+        "metrics": lambda: summarize_metrics(exports.metrics_to_match, keys),
+        "notes": lambda: summarize_notes(exports.notes_to_match, keys),
+    }
+    return _join_summaries(**run_together(SparkSession.active(), parts), keys=keys)
+
+
+def _join_summaries(roster: DataFrame, metrics: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return with_activity(roster, metrics, keys).join(notes, list(keys), "left")

@@ -184,7 +184,6 @@ def list_outputs(spark: SparkSession, outputs: dict[str, DataFrame], folder: str
 def ingest_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read, clean and join the three CSV exports; write the student table and the quality events."""
     exports, folder = Exports.from_csv(spark, data_dir), output_folder(spark, output_dir)
-    load_exports(spark, exports)
     writes = {
         STUDENTS: lambda: save_table(student_table(exports).select(*STUDENT_COLUMNS), f"{folder}/{STUDENTS}"),
         "events": lambda: write_events(exports, folder),
@@ -198,7 +197,6 @@ def score_with_roster_columns(
 ) -> DataFrame:
     """Score three CSV exports, write the student table with the roster's own extra columns, and list their cells."""
     exports = Exports.from_csv(spark, data_dir)
-    load_exports(spark, exports)
     scored = scored_students(exports, settings).select(*STUDENT_COLUMNS, *SCORE_COLUMNS, "line_no")
     students = save_table(exports.extra_columns().added_to(scored), f"{output_folder(spark, output_dir)}/{STUDENTS}")
     carried = enumerate(students.columns[len(scored.columns) :], start=1)

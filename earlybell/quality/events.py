@@ -5,7 +5,7 @@ Events hold ids and unreadable numbers, never names, phones or note texts.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.concurrency import run_together
 from earlybell.functions.cells import as_date, is_missing, is_number
 from earlybell.functions.numbers import total
 from earlybell.ingest.exports import ID_COLUMNS, Exports
@@ -73,12 +74,23 @@ def events_of(records: DataFrame, table: str, repairs: list[Repair], scope: tupl
 def repair_events(exports: Exports) -> DataFrame:
     """Every repair made to the three exports, also in records that are later superseded."""
     # Numbering placeholders takes several passes. The largest export is read once, for its dirty records.
+    reduced = exports.with_table(METRICS, lambda: materialize(_dirty_metrics(exports)))
+
+    def in_cells(source: Exports, table: str) -> DataFrame:
+        repairs = cell_repairs(table)
+        return events_of(source.identified(table), table, repairs, exports.scope)
+
+    def in_roster() -> DataFrame:
+        repeated = Repair("duplicate_id", "student_id", F.col("versions") > 1)
+        return in_cells(exports, ROSTER).union(events_of(exports.roster, ROSTER, [repeated], exports.scope))
+
+    parts = {ROSTER: in_roster, **{table: partial(in_cells, reduced, table) for table in (METRICS, NOTES)}}
+    return stack(run_together(SparkSession.active(), parts).values())
+
+
+def _dirty_metrics(exports: Exports) -> DataFrame:
     flagged = flag_blank_ids(exports.raw(METRICS), ID_COLUMNS[METRICS])
-    dirty = flagged.where(reduce(or_, (repair.needed for repair in cell_repairs(METRICS))))
-    reduced = exports.with_table(METRICS, materialize(dirty))
-    in_cells = [events_of(reduced.identified(table), table, cell_repairs(table), exports.scope) for table in ID_COLUMNS]
-    repeated = Repair("duplicate_id", "student_id", F.col("versions") > 1)
-    return stack([*in_cells, events_of(reduced.roster, ROSTER, [repeated], exports.scope)])
+    return flagged.where(reduce(or_, (repair.needed for repair in cell_repairs(METRICS))))
 
 
 def write_events(exports: Exports, folder: str) -> DataFrame:
