@@ -6,11 +6,14 @@ pieces, work on the pieces in parallel, and carry one small row per piece across
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from earlybell.concurrency import task_count
 from earlybell.operators.skew import HeavyKeys, slice_rows
@@ -21,6 +24,9 @@ RANGE = "_range"
 # Ranges reach their tasks by hash, which is even only if there are several per task.
 _RANGES_PER_CORE = 3
 
+# The cuts between sorted ranges are chosen from about this many sampled keys per range.
+_PROBES_PER_RANGE = 50
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -55,7 +61,7 @@ class Ranges:
 
     def assign(self, frame: DataFrame, **per_range: Sequence[int]) -> DataFrame:
         """Add each row's ``RANGE``, found by binary search, and a column for each list of values ``per_range``."""
-        steps = _integers([2**power for power in reversed(range(len(self.starts).bit_length()))])
+        steps = _search_steps(len(self.starts))
         advance = f"IF(get({_integers(self.starts)}, INT(found + step)) <= {self.order}, found + step, found)"
         ranged = frame.selectExpr("*", f"INT(aggregate({steps}, 0L, (found, step) -> {advance})) AS {RANGE}")
         looked_up = (f"{_integers(values)}[{RANGE}] AS {name}" for name, values in per_range.items())
@@ -67,6 +73,11 @@ def _integers(values: Sequence[int]) -> str:
     return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
 
 
+def _search_steps(size: int) -> str:
+    """The strides of a binary search among ``size`` values."""
+    return _integers([2**power for power in reversed(range(size.bit_length()))])
+
+
 def over(groups: Sequence[str], order: str) -> str:
     """The SQL clause of a plain window. For groups known to be small."""
     partition = f"PARTITION BY {', '.join(groups)} " if groups else ""
@@ -88,6 +99,38 @@ def with_rank(frame: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return number_as_read(ranges, groups, F.spark_partition_id(), name)
 
 
+def in_rank_order(table: DataFrame, key: Column, name: str) -> DataFrame:
+    """Number a stored table's rows from 1, greatest ``key`` first, and leave rows and partitions in that order.
+
+    Only the keys are read to count the rows of each range. The rows are then shuffled and sorted once, ready
+    to be written. A row's range follows from its key alone, so a repeated task numbers alike. Keys must be
+    unique and not null, though fields of theirs may be.
+    """
+    keyed, rows = table.withColumn("_key", key), table.count()
+    ranges = max(min(task_count(table.sparkSession), math.ceil(rows / slice_rows(table))), 1)
+    ranged = keyed.withColumn(RANGE, _descending_range(keyed, rows, ranges))
+    sizes = dict(ranged.where(F.col(RANGE) < ranges - 1).groupBy(RANGE).count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(ranges - 1)), initial=0))
+    rank = f"{_integers(before)}[{RANGE}] + row_number() {over([RANGE], '_key DESC')}"
+    return ranged.repartitionById(ranges, RANGE).withColumn(name, F.expr(rank)).drop("_key", RANGE)
+
+
+def _descending_range(keyed: DataFrame, rows: int, ranges: int) -> Column:
+    """The number of a row's range: how many of the cuts, which come from a sample, lie at or above its ``_key``."""
+    if ranges == 1:
+        return F.lit(0)
+    probes = keyed.select("_key").sample(min(1.0, ranges * _PROBES_PER_RANGE / rows), seed=0)
+    evenly = f"transform(sequence(1L, {ranges - 1}), cut -> get(keys, INT(cut * size(keys) DIV {ranges})))"
+    descending = probes.selectExpr("sort_array(collect_list(_key), false) AS keys")
+    [chosen] = descending.selectExpr(f"to_json({evenly})").first()
+    cuts = F.from_json(F.lit(chosen), ArrayType(keyed.schema["_key"].dataType))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, (found + step - 1).cast("int")) >= F.col("_key"), found + step).otherwise(found)
+
+    return F.aggregate(F.expr(_search_steps(ranges)), F.lit(0).cast("long"), advance).cast("int")
+
+
 def number_as_read(frame: DataFrame, groups: Sequence[str], run: Column, name: str) -> DataFrame:
     """Number rows that are already in order, in consecutive runs that one task each reads.
 

@@ -39,9 +39,9 @@ def slice_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _probe(frame: DataFrame) -> tuple[DataFrame, int]:
+def _probe(frame: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
     """A random sample that reveals the heavy keys, and how many of its rows stand for one slice."""
-    rows = slice_rows(frame)
+    rows = rows or slice_rows(frame)
     probes_per_slice = min(_PROBES_PER_SLICE, rows)
     return frame.sample(probes_per_slice / rows, seed=0), probes_per_slice
 
@@ -56,9 +56,12 @@ class HeavyKeys:
     too_many_to_list: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-        """Estimate them with one scan of the key columns. ``frame`` should be cheap to read."""
-        probes, probes_per_slice = _probe(frame)
+    def of(cls, frame: DataFrame, keys: Sequence[str], rows: int | None = None) -> HeavyKeys:
+        """Estimate them with one scan of the key columns. ``frame`` should be cheap to read.
+
+        A slice holds ``rows`` rows, or else as many as the session says.
+        """
+        probes, probes_per_slice = _probe(frame, rows)
         heaviest = (
             probes.groupBy(F.xxhash64(*keys).alias("hash"))
             .agg(F.count("*").alias("probes"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
@@ -12,13 +12,13 @@ from earlybell.functions.text import folder_name
 from earlybell.ingest.exports import Exports
 from earlybell.operators.ordering import with_rank
 from earlybell.operators.rows import stack
-from earlybell.operators.skew import with_group_figures
+from earlybell.operators.skew import HeavyKeys, with_group_figures
 from earlybell.reports.rankings import PRIORITY_COLUMNS
 from earlybell.reports.summaries import campus_totals
 from earlybell.scoring.risk import priority_order
 from earlybell.settings import COURSE, Settings
 from earlybell.storage.spreadsheet import read_spreadsheet, write_spreadsheet
-from earlybell.storage.workspace import output_folder
+from earlybell.storage.workspace import materialize, output_folder
 
 CAMPUS_LISTS = "campus_lists"
 CAMPUS_LIST_COLUMNS = (*PRIORITY_COLUMNS, "facilitator_summary", "whatsapp_message", "generated_by")
@@ -27,6 +27,7 @@ DOWNLOAD_PREFIX = "facilitator_dashboard_"
 # A campus is cut into part files only at multiples of this many students.
 SHEET_STUDENTS = 5_000
 
+_SUMMARY_COLUMNS = ("total_students", "critical_count", "high_count", "coverage_pct")
 _SHEET_SCHEMA = """
     rank bigint, student_id string, student_name string, campus_id string, facilitator_email string,
     risk_score double, risk_level string, attendance_rate double, avg_practice_questions double,
@@ -37,19 +38,29 @@ _SHEET_SCHEMA = """
 
 
 def write_campus_lists(drafted: DataFrame, folder: str) -> None:
-    """Write a folder per campus.
+    """Write a folder per campus. ``drafted`` should be a stored table.
 
     A campus's sheet starts with its summary line, which has no rank, and goes on with its students
-    by rank. A very large campus is written by several tasks, as consecutive part files.
+    by rank. A very large campus is written by several tasks, as consecutive part files, and has to be
+    ranked beforehand. Any other is ranked by the task that writes it.
     """
-    ranked = with_rank(drafted.select("line_no", *CAMPUS_LIST_COLUMNS), ["campus_id"], priority_order(), "rank")
-    lines = stack([ranked.select("rank", *CAMPUS_LIST_COLUMNS), campus_totals(ranked)])
-    # Creating files costs more than filling them, so the tasks are not merged by size.
-    tasks, sheet = task_count(drafted.sparkSession), F.expr(f"coalesce(rank - 1, 0) DIV {SHEET_STUDENTS}")
+    students = drafted.select("line_no", *CAMPUS_LIST_COLUMNS)
+    large = HeavyKeys.of(students, ["campus_id"], SHEET_STUDENTS)
+    lines = [students.where(~large.holds_row()).withColumn("rank", F.lit(None).cast("bigint")), campus_totals(students)]
+    if large:
+        lines.append(with_rank(students.where(large.holds_row()), ["campus_id"], priority_order(), "rank"))
+
+    is_student = F.isnull("total_students")
+    sheet = {"campus": folder_name("campus_id"), "sheet": F.expr(f"coalesce(rank - 1, 0) DIV {SHEET_STUDENTS}")}
+    place = F.row_number().over(Window.partitionBy(*sheet).orderBy("is_student", *priority_order())) - 1
     sheets = (
-        lines.withColumn("campus", folder_name("campus_id"))
-        .repartitionByRange(tasks, "campus", sheet)
-        .sortWithinPartitions("campus", "rank")
+        stack(lines)
+        .withColumns({**sheet, "is_student": is_student})
+        # Creating files costs more than filling them, so the tasks are not merged by size.
+        .repartitionByRange(task_count(drafted.sparkSession), *sheet)
+        .withColumn("rank", F.coalesce("rank", F.when(is_student, place)))
+        .sortWithinPartitions(*sheet, "is_student", *priority_order())
+        .select("rank", *CAMPUS_LIST_COLUMNS, *_SUMMARY_COLUMNS, "campus")
     )
     write_spreadsheet(sheets, f"{folder}/{CAMPUS_LISTS}", partition_by=["campus"])
 
@@ -82,7 +93,8 @@ def campus_lists(
 ) -> DataFrame:
     """Write one ranked list per campus, with drafts and a summary line."""
     folder = output_folder(spark, output_dir)
-    write_campus_lists(read_offline_drafts(spark, data_dir, settings), folder)
+    drafted = read_offline_drafts(spark, data_dir, settings).select("line_no", *CAMPUS_LIST_COLUMNS)
+    write_campus_lists(materialize(drafted), folder)
     return read_campus_lists(spark, folder)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.drafting.templates import read_templates, with_template_drafts
-from earlybell.operators.ordering import with_rank
+from earlybell.operators.ordering import in_rank_order
 from earlybell.operators.rows import keep_last
 from earlybell.scoring.risk import SIGNAL_COLUMNS, priority_order, read_scored, urgency
 from earlybell.settings import COURSE, Settings
 from earlybell.storage.spreadsheet import save_spreadsheet
-from earlybell.storage.workspace import output_folder
+from earlybell.storage.workspace import materialize, output_folder
 
 PRIORITY_LIST = "priority_list"
 PRIORITY_COLUMNS = (
@@ -23,9 +23,9 @@ BRIEF_COLUMNS = ("student_id", "student_name", "campus_id", "risk_score", "risk_
 
 
 def write_priority_list(scored: DataFrame, folder: str) -> DataFrame:
-    """Write all students in priority order. The part files follow one another by name."""
-    ranked = with_rank(scored.select("line_no", *PRIORITY_COLUMNS), [], priority_order(), "rank")
-    return save_spreadsheet(ranked.select("rank", *PRIORITY_COLUMNS).orderBy("rank"), f"{folder}/{PRIORITY_LIST}")
+    """Write all students of a stored table in priority order. The part files follow one another by name."""
+    ranked = in_rank_order(scored.select("line_no", *PRIORITY_COLUMNS), urgency(), "rank")
+    return save_spreadsheet(ranked.select("rank", *PRIORITY_COLUMNS), f"{folder}/{PRIORITY_LIST}")
 
 
 def most_at_risk(scored: DataFrame, count: int = 10) -> DataFrame:
@@ -52,7 +52,8 @@ def priority_list(
     spark: SparkSession, data_dir: str, settings: Settings = COURSE, output_dir: str | None = None
 ) -> DataFrame:
     """Rank all students by risk and write the list that says whom to contact first."""
-    return write_priority_list(read_scored(spark, data_dir, settings), output_folder(spark, output_dir))
+    scored = materialize(read_scored(spark, data_dir, settings).select("line_no", *PRIORITY_COLUMNS))
+    return write_priority_list(scored, output_folder(spark, output_dir))
 
 
 @job

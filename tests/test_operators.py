@@ -1,6 +1,7 @@
 """The skew-proof operators, against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earlybell.operators import components, near_matches, skew
 from earlybell.operators.components import component_roots
-from earlybell.operators.ordering import RANGE, Ranges, with_previous, with_rank, with_running_total
+from earlybell.operators.ordering import RANGE, Ranges, in_rank_order, with_previous, with_rank, with_running_total
 from earlybell.operators.skew import MIDDLE, HeavyKeys, mark_middles, salted_join
 from earlybell.quality import roster
 from tests.support import assert_same_rows, defined, frame, rows_of
@@ -73,6 +74,27 @@ def test_rank_equals_a_row_number(lopsided, many_partitions, groups):
     assert_same_rows(with_rank(lopsided, groups, order, "rank"), rows_of(expected))
 
 
+def test_rows_come_out_in_rank_order_from_even_ranges_after_one_sort(spark, small_slices, capsys):
+    chance = random.Random(5)
+    scores = [None, float("nan"), float("inf"), -0.0, 0.0, 0.1 + 0.2, *[90.0] * 4]
+    rows = [(chance.choice(scores), line) for line in chance.sample(range(2**62, 2**62 + 10**6), 2000)]
+    table = frame(spark, rows, "score double, line bigint")
+    ranked = in_rank_order(table, F.struct("score", F.bitwise_not("line")), "rank")
+    ranked.explain()
+    assert re.findall(r"\b(Exchange|Sort)\b", capsys.readouterr().out) == ["Sort", "Exchange"]
+
+    found = ranked.select("rank", "line", F.spark_partition_id().alias("task")).collect()
+    expected = [row.line for row in table.orderBy(F.desc("score"), "line").collect()]
+    assert [(row.rank, row.line) for row in found] == list(enumerate(expected, start=1))
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 2.5
+
+
+@pytest.mark.parametrize("size", [0, 1, 20, 21])
+def test_rank_order_of_tables_around_the_size_of_one_range(spark, small_slices, size):
+    ranked = in_rank_order(spark.range(size), F.col("id"), "rank")
+    assert ranked.collect() == [(size - rank, rank) for rank in range(1, size + 1)]
+
+
 def test_running_total_and_previous_row_equal_their_windows(lopsided):
     window, amount = Window.partitionBy("key").orderBy("line"), F.coalesce("amount", F.lit(0))
     totals = with_running_total(lopsided, ["key"], "line", amount, "total")

@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import Row
 
 from earlybell.plans.run_log import run_log
@@ -25,8 +26,12 @@ def json_lines(folder):
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
-def test_the_priority_list_is_written_in_rank_order(spark, odd_dir, tmp_path, many_partitions):
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_the_priority_list_is_written_in_rank_order(spark, odd_dir, tmp_path, many_partitions, request, in_parts):
+    if in_parts:
+        request.getfixturevalue("small_slices")
     priority_list(spark, odd_dir, output_dir=str(tmp_path))
+    assert (len(list((tmp_path / "priority_list").glob("part-*"))) > 1) == in_parts
     expected = sorted(defined("priority_list", odd_dir), key=lambda row: row["rank"])
     written = csv_records(tmp_path / "priority_list")
     assert list(written[0]) == list(expected[0])
