@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlybell.llm.joins import broadcast_if_small
+from earlybell.llm.joins import sized_for_join
 from earlybell.llm.shipping import ship_library
 from earlybell.operators.rows import stack
 from earlybell.storage.workspace import materialize
@@ -69,7 +69,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_limit: int = BUC
         crowded = materialize(probes.where(F.col("count") * stride > bucket_limit).select(*_BUCKET))
         if crowded.isEmpty():
             return _link_within_buckets(stack([*settled, entries]), radius)
-        crowded = broadcast_if_small(crowded)
+        crowded = sized_for_join(crowded)
         settled.append(entries.join(crowded, _BUCKET, "left_anti"))
         entries = materialize(_cover_again(entries.join(crowded, _BUCKET, "left_semi"), radius))
 

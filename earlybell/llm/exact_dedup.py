@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.llm.columns import whole_text
-from earlybell.llm.joins import broadcast_if_small, document_key, keep_one_per_group, sharing_a_group
+from earlybell.llm.joins import document_key, keep_one_per_group, sharing_a_group, sized_for_join
 from earlybell.operators.skew import salted_join
 from earlybell.storage.workspace import materialize
 
@@ -52,7 +52,7 @@ def find_exact_copies(documents: DataFrame, policy: CopyPolicy = CopyPolicy()) -
     other columns are ignored whatever their names, and an empty table gives no rows.
     """
     hashed = _hashed(documents, policy)
-    members = broadcast_if_small(sharing_a_group(hashed))
+    members = sized_for_join(sharing_a_group(hashed))
     alone = hashed.join(members, "key", "left_anti").selectExpr(
         "key.id AS doc_id", "key.id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256"
     )

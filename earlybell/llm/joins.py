@@ -17,20 +17,27 @@ BROADCAST_ROWS_SETTING = "spark.earlybell.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether a stored table of narrow, fixed-width rows may be broadcast."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return table.count() <= limit
+def _rows_in_memory(table: DataFrame) -> int:
+    """How many narrow, fixed-width rows a task may hold in a hash table."""
+    return int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its counted size allows. Otherwise a join shuffles it."""
-    return F.broadcast(table) if _is_small(table) else table
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """Mark a stored table of one narrow row per key for the cheapest join that its counted size allows.
+
+    A small one is broadcast. A larger one is shuffled, and hashed if each task's share is small, which spares
+    the other side, often whole texts, its sort. Beyond that both sides are sorted, which works at any size.
+    """
+    rows, limit = table.count(), _rows_in_memory(table)
+    if rows <= limit:
+        return F.broadcast(table)
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if rows <= limit * tasks else table
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str) -> DataFrame:
     """Join a stored table of few rows per key: broadcast if it is small, and else with the heavy keys salted."""
-    if _is_small(lookup):
+    if lookup.count() <= _rows_in_memory(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, [key], how, spread_by=[spread_by])
 
@@ -56,7 +63,7 @@ def keep_one_per_group(
     ``members`` comes from ``sharing_a_group``. They stay apart if they differ in ``split_by``. Every task
     reduces its share of a group to one row before the shuffle, so a group may be of any size.
     """
-    members = broadcast_if_small(members)
+    members = sized_for_join(members)
     row = F.struct("*").alias("row")
     keyed = documents.select(document_key().alias("key"), row)
     alone = keyed.join(members, "key", "left_anti").select("row.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlybell.llm.batches import flat_bytes
-from earlybell.llm.joins import broadcast_if_small
+from earlybell.llm.joins import sized_for_join
 from earlybell.llm.shipping import ship_library
 from earlybell.llm.tokens import Vocabulary, id_and_text, in_id_order
 from earlybell.llm.word_cache import ID_TYPE
@@ -47,7 +47,7 @@ def pack_documents(
 
     width, size = ID_TYPE.itemsize, sequence_length
     return (
-        tokens.join(broadcast_if_small(bases), "part")
+        tokens.join(sized_for_join(bases), "part")
         .selectExpr("doc_id", "doc_tokens", "ids", "base + local_offset AS first")
         .selectExpr("*", f"explode(sequence(first DIV {size}, (first + doc_tokens - 1) DIV {size})) AS sequence_id")
         .selectExpr("*", f"greatest(sequence_id * {size} - first, 0) AS start")
