@@ -50,9 +50,35 @@ def document_key() -> Column:
 
 def sharing_a_group(grouped: DataFrame) -> DataFrame:
     """Of a stored table with each document's ``key`` and ``group``: one row per key in a group of several rows."""
+    return materialize(_in_shared_groups(grouped).dropDuplicates(["key"]))
+
+
+def _in_shared_groups(grouped: DataFrame) -> DataFrame:
     shared = materialize(grouped.groupBy("group").count().where("count > 1").select("group"))
-    members = join_lookup(grouped.select("key", "group"), shared, "group", "left_semi", spread_by="key")
-    return materialize(members.dropDuplicates(["key"]))
+    return join_lookup(grouped.select("key", "group"), shared, "group", "left_semi", spread_by="key")
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
+
+
+def keep_least_key(documents: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Keep each group's document of the least key. ``grouped`` is a stored table of every ``key`` and ``group``.
+
+    The choice is made on keys alone, and one scan of the documents leaves out the losers. Only winners whose
+    row is repeated need a second scan, which keeps one of their copies.
+    """
+    members = materialize(_in_shared_groups(grouped).groupBy("key", "group").agg(F.count("*").alias("copies")))
+    winners = members.groupBy("group").agg(F.min(F.struct("key", "copies")).alias("winner")).select("winner.*")
+    judged = members.select("key").join(winners, "key", "left")
+    taken_out = materialize(judged.where("copies IS NULL OR copies > 1"))
+
+    keyed, repeated = _keyed(documents), taken_out.where("copies > 1")
+    kept = keyed.join(sized_for_join(taken_out), "key", "left_anti")
+    if not repeated.isEmpty():
+        copies = keyed.join(sized_for_join(repeated), "key", "left_semi")
+        kept = kept.union(copies.groupBy("key").agg(F.first("row")))
+    return kept.select("row.*")
 
 
 def keep_one_per_group(
@@ -63,9 +89,7 @@ def keep_one_per_group(
     ``members`` comes from ``sharing_a_group``. They stay apart if they differ in ``split_by``. Every task
     reduces its share of a group to one row before the shuffle, so a group may be of any size.
     """
-    members = sized_for_join(members)
-    row = F.struct("*").alias("row")
-    keyed = documents.select(document_key().alias("key"), row)
+    members, keyed = sized_for_join(members), _keyed(documents)
     alone = keyed.join(members, "key", "left_anti").select("row.*")
     grouped = keyed.join(members, "key").select("group", "row", "row.doc_id", "row.text")
     first = grouped.groupBy("group", *split_by).agg(F.min_by("row", order).alias("row"))

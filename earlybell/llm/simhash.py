@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from earlybell.llm.batches import map_slices
 from earlybell.llm.columns import whole_text
 from earlybell.llm.covering_lsh import BUCKET_LIMIT, spanning_links
-from earlybell.llm.joins import document_key, join_lookup, keep_one_per_group, sharing_a_group
+from earlybell.llm.joins import document_key, join_lookup, keep_least_key
 from earlybell.operators.components import component_roots
 from earlybell.storage.workspace import materialize
 
@@ -68,7 +68,7 @@ def find_near_copies(documents: DataFrame, nearness: Nearness = Nearness()) -> D
 
 def drop_near_copies(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Exactly one row of each group of ``find_near_copies``, that of the smallest id, with its columns unchanged."""
-    return keep_one_per_group(documents, sharing_a_group(_grouped(documents, nearness)), document_key())
+    return keep_least_key(documents, _grouped(documents, nearness))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

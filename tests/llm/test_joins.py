@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from earlybell.llm.exact_dedup import drop_exact_copies
 from earlybell.llm.joins import BROADCAST_ROWS_SETTING
+from earlybell.llm.simhash import drop_near_copies
 from tests.llm.corpus import prose
 from tests.support import frame
 
@@ -26,3 +28,17 @@ def test_the_join_follows_the_counted_size_and_the_result_does_not(spark, capsys
     kept.explain()
     assert set(re.findall(r"\w+Join\b", capsys.readouterr().out)) == {join}
     assert sorted(kept.collect()) == PAIRS_OF_COPIES[::2]
+
+
+def test_near_copies_are_dropped_by_one_join_that_moves_no_text(spark, capsys):
+    kept = drop_near_copies(documents_with_limit(spark, 20))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"\w+Join\b", plan) == ["BroadcastHashJoin"] and "hashpartitioning" not in plan
+    assert sorted(kept.collect()) == PAIRS_OF_COPIES[::2]
+
+
+def test_a_repeated_winner_stays_once_with_all_its_columns(spark):
+    once = documents_with_limit(spark, 5).withColumn("copies", F.create_map(F.lit(1), "doc_id"))
+    kept = drop_near_copies(once.union(once.where("doc_id < 7")))
+    assert sorted(kept.collect()) == [(doc_id, text, {1: doc_id}) for doc_id, text in PAIRS_OF_COPIES[::2]]
