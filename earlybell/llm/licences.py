@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import tomllib
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import heappop, heappush
 from importlib.resources import files
 from itertools import pairwise, repeat
 from typing import NamedTuple
@@ -81,11 +83,13 @@ def standard_templates() -> tuple[Template, ...]:
 
 
 def scan_licences(documents: DataFrame, templates: Sequence[Template], threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``licences`` to every row: each template's best passage if it reaches ``threshold``, strongest first.
+    """Add ``licences`` to every row: all passages that reach ``threshold`` with a template, strongest first.
 
     A match has the ``licence``, its ``family``, the ``dice`` coefficient, and the passage's ``start`` and ``end``
-    in code points from 0. Of passages that overlap, only the one with the most shared bigrams times ``dice``
-    is listed. Ties go to the earlier passage and the earlier template.
+    in code points from 0. Matches never overlap: each template offers its passage of the highest ``dice`` among
+    the words still free, the strongest offer is listed, and so on until none is left. Strength is ``dice`` times
+    the bigrams shared in the template's order, so a passage made of one notice's end and the next one's start is
+    weak. Ties go to the earlier template and the earlier passage. A repeated notice is listed each time.
 
     A null or empty text has no match, and a long one is searched whole. Only the text counts, so repeated rows
     match alike and other columns may be null. An existing ``licences`` is replaced, and an empty table stays
@@ -114,11 +118,13 @@ class _Scanner:
     def __init__(self, templates: tuple[Template, ...], threshold: float) -> None:
         self._templates, self._threshold, self._ratio = templates, threshold, threshold / (2 - threshold)
         self._numbers: dict[tuple[str, str], int] = {}
-        self._bags = [
-            Counter(self._numbers.setdefault(bigram, len(self._numbers)) for bigram in pairwise(words))
+        self._sequences = [
+            [self._numbers.setdefault(bigram, len(self._numbers)) for bigram in pairwise(words)]
             for words in (normalised_words(template.text) for template in templates)
         ]
+        self._bags = list(map(Counter, self._sequences))
         self._needed = [int(np.ceil(self._ratio * bag.total() - _SLACK)) for bag in self._bags]
+        self._required = [template.required_words() for template in templates]
         self._users = defaultdict(list)
         for template in np.argsort(self._needed).tolist():
             for bigram in self._bags[template]:
@@ -127,17 +133,18 @@ class _Scanner:
     def matches(self, text: str) -> list[Match]:
         words = normalised_words(text)
         bigrams = np.fromiter(map(self._numbers.get, pairwise(words), repeat(-1)), np.int32)
-        found = []
-        for number in self._candidates(bigrams[bigrams >= 0].tolist()):
-            template, (dice, shared, first, last) = self._templates[number], self._best_passage(bigrams, number)
-            if dice >= self._threshold and template.required_words() <= set(words[first : last + 1]):
-                found.append((-shared * dice, number, dice, first, last))
+        found, taken = [], bytearray(len(words))
+        candidates = self._candidates(bigrams[bigrams >= 0].tolist())
+        searches = [self._offers(words, bigrams, number, taken) for number in candidates]
+        while offers := [offer for search in searches if (offer := next(search, None))]:
+            found.append(min(offers))
+            *_, first, last = found[-1]
+            taken[first : last + 1] = b"\x01" * (last + 1 - first)
 
         spans, listed = [word.span() for word in _WORD.finditer(text)] if found else [], []
         for _, number, dice, first, last in sorted(found):
-            template, start, end = self._templates[number], spans[first][0], spans[last][1]
-            if all(end <= other.start or other.end <= start for other in listed):
-                listed.append(Match(template.licence, template.family, dice, start, end))
+            template = self._templates[number]
+            listed.append(Match(template.licence, template.family, dice, spans[first][0], spans[last][1]))
         return listed
 
     def _candidates(self, known: list[int]) -> Iterator[int]:
@@ -150,9 +157,15 @@ class _Scanner:
                 shared[template] += min(count, self._bags[template][bigram])
         return (template for template, count in shared.items() if count >= self._needed[template])
 
-    def _best_passage(self, bigrams: np.ndarray, template: int) -> tuple[float, int, int, int]:
-        """Its Dice coefficient, shared bigrams, and first and last word. It starts and ends with a shared bigram."""
-        bag, needed = self._bags[template], self._needed[template]
+    def _offers(
+        self, words: list[str], bigrams: np.ndarray, template: int, taken: bytearray
+    ) -> Iterator[tuple[float, int, float, int, int]]:
+        """The template's best passage among the words not yet ``taken``, again and again while there is one.
+
+        An offer has its rank, the template, the Dice coefficient, and the first and last word. A passage starts
+        and ends with a shared bigram, so a required word that merely stands next to it does not count.
+        """
+        bag, needed, required = self._bags[template], self._needed[template], self._required[template]
         size, places = bag.total(), np.flatnonzero(np.isin(bigrams, list(bag)))
         # A bigram that the template has n times counts only if its n-th earlier occurrence lies before the passage.
         earlier, blockers = defaultdict(list), np.empty(len(places), int)
@@ -160,11 +173,37 @@ class _Scanner:
             blockers[hit] = earlier[bigram][-bag[bigram]] if len(earlier[bigram]) >= bag[bigram] else -1
             earlier[bigram].append(hit)
 
-        reach, best = np.searchsorted(places, places + int(size / self._ratio + _SLACK)), (0.0, 0, 0, 0)
-        for first in np.flatnonzero(reach - np.arange(len(places)) >= needed):
-            shared = np.cumsum(blockers[first : reach[first]] < first)
-            dice = 2 * shared / (size + places[first : reach[first]] - places[first] + 1)
+        def queue_best(first: int, stop: int) -> None:
+            """Queue the best passage that starts at hit ``first`` and ends before hit ``stop``, if any qualifies."""
+            start, lasts = places[first], places[first:stop] + 1
+            shared = np.cumsum(blockers[first:stop] < first)
+            dice = 2 * shared / (size + lasts - start)
+            if dice.max(initial=0) < self._threshold or not required.issubset(longest := words[start : lasts[-1] + 1]):
+                return
+            dice[lasts < start + max(map(longest.index, required), default=0)] = 0
             top = dice.argmax()
-            if dice[top] > best[0]:
-                best = (dice[top], shared[top], places[first], places[first + top] + 1)
-        return best
+            if dice[top] >= self._threshold:
+                heappush(queue, (-dice[top], first, lasts[top]))
+
+        reach, queue = np.searchsorted(places, places + int(size / self._ratio + _SLACK)), []
+        for first in np.flatnonzero(reach - np.arange(len(places)) >= needed):
+            queue_best(first, reach[first])
+        while queue:
+            minus_dice, first, last = heappop(queue)
+            start, in_order = places[first], None
+            while (obstacle := taken.find(1, start, last + 1)) < 0:
+                in_order = in_order or _shared_in_order(bigrams[start:last].tolist(), self._sequences[template])
+                yield in_order * minus_dice, template, -minus_dice, start, last
+            queue_best(first, np.searchsorted(places, obstacle - 1))
+
+
+def _shared_in_order(passage: list[int], template: list[int]) -> int:
+    """The length of the longest common subsequence (Hunt and Szymanski, 1977)."""
+    places, ends = defaultdict(list), []
+    for place, bigram in enumerate(template):
+        places[bigram].append(place)
+    for bigram in passage:
+        for place in reversed(places[bigram]):
+            length = bisect_left(ends, place)
+            ends[length : length + 1] = [place]
+    return len(ends)

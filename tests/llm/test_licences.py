@@ -3,7 +3,7 @@
 import random
 import textwrap
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations, product
 
 import pytest
 
@@ -54,6 +54,54 @@ def test_other_licences_and_versions_are_not_mistaken_for_known_ones(spark):
     assert scan(spark, texts) == [[], [], []]
 
 
+def test_related_licences_in_one_text_are_all_found(spark):
+    opening = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU {}General Public License as published by the Free Software Foundation, {}"
+    )
+    headers = {
+        "GPL-3.0": opening.format("", "either version 3 of the License, or (at your option) any later version"),
+        "GPL-2.0": opening.format("", "version 2 of the License"),
+        "AGPL-3.0": opening.format("Affero ", "version 3 of the License"),
+    }
+    orders = [*permutations(headers, 2), *permutations(headers), ("GPL-3.0", "GPL-2.0", "GPL-3.0")]
+    cases = [(names, gap.join(map(headers.get, names))) for names in orders for gap in (".\n", f". {prose(4)}\n")]
+    for (names, text), matches in zip(cases, scan(spark, [text for _, text in cases]), strict=True):
+        located = [(m.licence, text[m.start : m.end]) for m in sorted(matches, key=lambda match: match.start)]
+        assert located == [(name, headers[name]) for name in names]
+
+
+def test_a_repeated_notice_is_listed_each_time(spark):
+    notice = "All rights reserved. "
+    [matches] = scan(spark, [notice * 3_000])
+    assert [match.start for match in matches] == list(range(0, len(notice) * 3_000, len(notice)))
+
+
+def shared_in_order(one, other):
+    lengths = Counter()
+    for (i, a), (j, b) in product(enumerate(one), enumerate(other)):
+        lengths[i, j] = max(lengths[i - 1, j], lengths[i, j - 1], lengths[i - 1, j - 1] + (a == b))
+    return max(lengths.values())
+
+
+def by_trying_every_passage(words, templates, threshold):
+    """The matches in a text of one-letter words."""
+    free, listed = [], []
+    for number, template in enumerate(templates):
+        wanted, required = list(pairwise(filter(str.isalpha, template.text))), template.required_words()
+        for first, last in combinations(range(len(words)), 2):
+            bigrams = list(pairwise(passage := words[first : last + 1]))
+            dice = 2 * (Counter(bigrams) & Counter(wanted)).total() / (len(bigrams) + len(wanted))
+            if dice >= threshold and bigrams[0] in wanted and bigrams[-1] in wanted and required <= set(passage):
+                free.append((-dice, first, last, shared_in_order(bigrams, wanted), number))
+    while free:
+        best = {passage[-1]: passage for passage in sorted(free, reverse=True)}.values()
+        listed.append(min((minus * shared, number, -minus, first, last) for minus, first, last, shared, number in best))
+        *_, first, last = listed[-1]
+        free = [passage for passage in free if passage[2] < first or last < passage[1]]
+    return [(templates[n].licence, templates[n].family, dice, 2 * a, 2 * b + 1) for _, n, dice, a, b in sorted(listed)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_passage(spark, threshold):
     def dice(passage):
@@ -62,6 +110,17 @@ def test_pruning_loses_no_passage(spark, threshold):
 
     chance, template = random.Random(10), "a b a b c d a b".split()
     texts = [chance.choices("aabbcdx", k=chance.randrange(30)) for _ in range(300)]
-    found = scan(spark, map(" ".join, texts), [Template("made up", "none", " ".join(template))], threshold=threshold)
+    templates = [Template("made up", "none", " ".join(template))]
+    found = scan(spark, map(" ".join, texts), templates, threshold=threshold)
     best = [max((dice(words[a:b]) for a, b in combinations(range(len(words) + 1), 2)), default=0) for words in texts]
-    assert [[match.dice for match in matches] for matches in found] == [[top] * (top >= threshold) for top in best]
+    assert [sorted(m.dice for m in matches)[-1:] for matches in found] == [[top] * (top >= threshold) for top in best]
+    assert found == [by_trying_every_passage(words, templates, threshold) for words in texts]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_overlaps_and_required_words_lose_no_passage(spark, threshold):
+    chance, wordings = random.Random(11), ["a b a b {c} d a b", "a b a {d}", "{c} a b b a {d}", "b a b"]
+    templates = [Template(f"made up {number}", "none", text) for number, text in enumerate(wordings)]
+    texts = [chance.choices("aabbcdx", k=chance.randrange(40)) for _ in range(150)]
+    found = scan(spark, map(" ".join, texts), templates, threshold=threshold)
+    assert found == [by_trying_every_passage(words, templates, threshold) for words in texts]
