@@ -22,6 +22,9 @@ MONTHS = (
 # A number is the same whether it is dialled with a country code or without, if this many last digits agree.
 _PHONE_DIGITS = 9
 
+# Permuting a string at once takes time in the square of its length, so a longer one is permuted in blocks.
+_BLOCK_CHARACTERS = 512
+
 
 @dataclass(frozen=True)
 class Format:
@@ -72,9 +75,15 @@ def _permute_characters(value: str, permutation: Permutation, domain: str) -> st
 
 
 def _permute_keeping_hex(value: str, permutation: Permutation) -> str:
+    """Each block's permutation depends on the pseudonym of the block before, so equal blocks do not show."""
     classes = (DIGITS, "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ")
-    alphabets = [next((kind for kind in classes if character in kind), character) for character in value]
-    return permutation.of_string(value, alphabets, "hex")
+    changed, domain = [], "hex"
+    for start in range(0, len(value), _BLOCK_CHARACTERS):
+        block = value[start : start + _BLOCK_CHARACTERS]
+        alphabets = [next((kind for kind in classes if character in kind), character) for character in block]
+        changed.append(permutation.of_string(block, alphabets, domain))
+        domain = f"hex after {block if permutation.backwards else changed[-1]}"
+    return "".join(changed)
 
 
 def _next_email(value: str, permutation: Permutation) -> str:
@@ -176,9 +185,11 @@ def _next_date(value: str, permutation: Permutation) -> str:
 
 
 _EMAIL = re.compile(r"(?P<value>(?<![\w.+-])[\w.+-]{1,512}+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})")
+_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
+# A dot or tilde belongs to a secret if another part follows, unless that part labels the next secret.
+_SECRET_JOINT = rf"(?:=*+\.|~)++(?![\w+/-]*?{_SECRET_LABEL})"
 _SECRET = re.compile(
-    r"""(?:(?i:token|secret|passw(?:or)?d|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?|Bearer |\bAKIA|\bgh[pos]_)"""
-    r"(?P<value>[\w+/-]{16,512})",
+    rf"(?:{_SECRET_LABEL}|Bearer |\bAKIA|\bgh[pos]_)(?P<value>[\w+/-](?:(?:{_SECRET_JOINT})?[\w+/-]){{15,}}+)",
     re.ASCII,
 )
 _PHONES = (
