@@ -3,8 +3,12 @@
 A record is one line, unless the line leaves a quote open that a later line closes, so that together they make
 a well-formed record with all its fields. Any other open quote ends with its line and swallows nothing.
 
-Lines are looked at in chunks. One row per chunk tells whether a record can reach across its start, and only
-the lines around open quotes are gathered and cut again.
+A *stop* is a line that an open quote cannot run through. Every line that opens a quote is one too, so a record
+of several lines reaches from one stop to the next. A stop *fits* if it would close such a record. It does so
+unless the stop before has just closed one: after a *misfit*, the first, third, fifth stop and so on end records.
+
+Lines are looked at in chunks. One row per chunk carries that state across the file, each line is given the place
+of its record's first line, and only the lines of one record are ever gathered.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ SOUND, OPEN_QUOTE, SURPLUS_FIELD = "sound", "open_quote", "surplus_field"
 _OPEN = r'"(?:[^"]++|"")*+'
 _ANY_FIELD = rf'(?:{_OPEN}"|(?!"))[^,]*+'
 
+_LINES, _CHUNKS = "PARTITION BY file, chunk ORDER BY place", "PARTITION BY file ORDER BY chunk"
+_SO_FAR, _BEFORE = "ROWS UNBOUNDED PRECEDING", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def without_line_end(text: Column) -> Column:
     """A record without the CR that splitting at LF leaves behind."""
@@ -50,50 +57,80 @@ class RecordRule:
         split) and ``text``.
         """
         chunked = lines.selectExpr("file", "split", "place", "text", f"struct(split, place DIV {CHUNK_LINES}) AS chunk")
-        piece = "CASE WHEN continues AND NOT (place > settled_at) <=> true THEN earlier WHEN any_opens THEN chunk END"
-        placed = chunked.join(self._chunks(chunked), ["file", "chunk"], "left").withColumn("piece", F.expr(piece))
-        pieces = placed.where("piece IS NOT NULL").groupBy("file", "piece")
-        gathered = pieces.agg(F.sort_array(F.collect_list(F.struct("split", "place", "text"))).alias("lines"))
-        return placed.where("piece IS NULL").select("file", "split", "place", "text").union(self._cut(gathered))
+        placed = chunked.join(self._chunks(chunked), ["file", "chunk"], "left")
+        ends = "IF(stops, (stop_no - coalesce(misfit, IF(starts_inside, 0, 1))) % 2 = 1, NULL)"
+        inside = f"coalesce(last({ends}) IGNORE NULLS OVER ({_LINES} DESC {_SO_FAR}), ends_inside)"
+        gathered = F.sort_array(F.collect_list(F.struct("split", "place", "text")))
+        records = (
+            self._with_stops(placed.where("starts_inside IS NOT NULL"))
+            .withColumn("opening", F.expr(f"IF({inside}, coalesce(previous.line, carried), struct(split, place))"))
+            .groupBy("file", "opening")
+            .agg(F.array_join(gathered["text"], self.separator).alias("text"))
+            .select("file", "opening.split", "opening.place", "text")
+        )
+        return placed.where("starts_inside IS NULL").select("file", "split", "place", "text").union(records)
 
     def _field(self) -> str:
         """A well-formed field. A quote may stand inside an unquoted one, but at neither end."""
         return rf'(?:{_OPEN}"|(?!")[^,{self.separator}]*+(?<!"|"\r))'
 
-    def _chunks(self, chunked: DataFrame) -> DataFrame:
-        """Whether each chunk ``continues`` a record of an ``earlier`` one, and the line by which that is settled."""
+    def _with_stops(self, chunked: DataFrame) -> DataFrame:
+        """Add what a line's own chunk tells: the ``stop_no`` and ``misfit`` so far, and the ``previous`` stop.
+
+        ``commas`` sums the commas between fields, reading each line from inside a quote. Adding the ``lead`` of a
+        stop that opens a quote gives the commas of the record that it began. Lines without a quote change nothing.
+        """
         field, text = self._field(), F.col("text")
         leaves_open, from_inside = rf"^(?:{field},)*+{_OPEN}\z", F.concat(F.lit('"'), text)
         traits = {
             "opens": text.rlike(leaves_open),
             "stops": ~from_inside.rlike(leaves_open),
             "closes": from_inside.rlike(rf"^{field}(?:,{field})*+\r?\z"),
+            "commas_outside": F.regexp_count(text, F.lit(rf"\G{field},")),
+            "commas_inside": F.regexp_count(from_inside, F.lit(rf"\G{field},")),
         }
+        so_far = f"OVER ({_LINES} {_SO_FAR})"
+        stop = "struct(struct(split, place) AS line, IF(opens, commas_outside - commas, NULL) AS lead)"
+        fits = f"(closes AND previous.lead + commas >= {self.width - 1}) <=> true"
+        return (
+            chunked.withColumns({name: F.when(text.contains('"'), trait) for name, trait in traits.items()})
+            .selectExpr("*", f"count_if(stops) {so_far} AS stop_no", f"sum(commas_inside) {so_far} AS commas")
+            .selectExpr("*", f"IF(stops, {stop}, NULL) AS stop")
+            .selectExpr("*", f"last(stop) IGNORE NULLS OVER ({_LINES} {_BEFORE}) AS previous")
+            .selectExpr("*", f"max(IF(stops AND stop_no > 1 AND NOT {fits}, stop_no, NULL)) {so_far} AS misfit")
+        )
+
+    def _chunks(self, chunked: DataFrame) -> DataFrame:
+        """Whether a chunk ``starts_inside`` the ``carried`` line's record, and whether it ``ends_inside`` a record.
+
+        Chunks that neither open a quote nor start inside one are left out.
+        """
         summaries = (
             "bool_or(opens) AS any_opens",
-            "min(place) FILTER (WHERE stops AND NOT opens) AS settled_at",
-            "max_by(opens, place) FILTER (WHERE opens OR stops) AS may_end_open",
-            "min_by(closes, place) FILTER (WHERE stops) AS first_closes",
+            "count_if(stops) AS stops",
+            "max(commas) AS commas",
+            "max(commas) FILTER (WHERE stops AND stop_no = 1 AND closes) AS closing_commas",
+            "max(stop) AS last_stop",
+            "max(misfit) AS misfit",
         )
-        before = "IGNORE NULLS OVER (PARTITION BY file ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        ahead = "IGNORE NULLS OVER (PARTITION BY file ORDER BY chunk DESC ROWS UNBOUNDED PRECEDING)"
+        before = f"OVER ({_CHUNKS} {_BEFORE})"
+        totals = (f"coalesce(sum({name}) {before}, 0) AS {name}_before" for name in ("stops", "commas"))
+        last_stop = "IF(stops > 0, struct(last_stop.line AS line, last_stop.lead - commas_before AS lead), NULL)"
+        first_fits = f"(previous.lead + commas_before + closing_commas >= {self.width - 1}) <=> true"
+        misfit = f"max(stops_before + coalesce(misfit, IF(stops > 0 AND NOT {first_fits}, 1, NULL))) {before}"
         return (
-            chunked.withColumns({name: text.contains('"') & trait for name, trait in traits.items()})
+            self._with_stops(chunked.where(F.col("text").contains('"')))
+            .unionByName(chunked.select("file", "chunk").distinct(), allowMissingColumns=True)
             .groupBy("file", "chunk")
             .agg(*map(F.expr, summaries))
-            .selectExpr("*", f"(last(may_end_open) {before} AND last(first_closes) {ahead}) <=> true AS continues")
-            .selectExpr("*", f"last(IF(continues AND settled_at IS NULL, NULL, chunk)) {before} AS earlier")
-            .where("continues OR any_opens")
+            .selectExpr("*", *totals)
+            .selectExpr("*", f"last({last_stop}) IGNORE NULLS {before} AS previous")
+            .selectExpr("*", f"IF(stops > 0, {first_fits} AND (stops_before - {misfit}) % 2 = 0, NULL) AS first_ends")
+            .selectExpr(
+                "*",
+                f"(last(first_ends) IGNORE NULLS OVER ({_CHUNKS} DESC {_SO_FAR})) <=> true AS starts_inside",
+                f"(last(first_ends) IGNORE NULLS OVER ({_CHUNKS} DESC {_BEFORE})) <=> true AS ends_inside",
+            )
+            .where("starts_inside OR any_opens")
+            .selectExpr("file", "chunk", "starts_inside", "ends_inside", "previous.line AS carried")
         )
-
-    def _cut(self, pieces: DataFrame) -> DataFrame:
-        """Cut runs of lines that begin with a new record."""
-        field, end = self._field(), self.separator
-        record = rf"\G({field}(?:,{field}){{{self.width - 1},}}+\r??|[^{end}]*+){end}"
-        records = F.regexp_extract_all(F.concat(F.array_join("lines.text", end), F.lit(end)), F.lit(record))
-
-        def one_per_line(text: Column) -> Column:
-            return F.array_prepend(F.array_repeat(F.lit(None).cast("string"), F.regexp_count(text, F.lit(end))), text)
-
-        rows = F.zip_with("lines", F.flatten(F.transform(records, one_per_line)), lambda a, b: a.withField("text", b))
-        return pieces.select("file", F.inline(rows)).where("text IS NOT NULL")

@@ -4,9 +4,11 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from earlybell.plans.daily_run import ingest_csv_exports, score_with_roster_columns
 from earlybell.quality.damage import salvage_export
@@ -92,6 +94,45 @@ def test_large_files_whose_records_span_lines_are_read_as_python_reads_them(spar
     assert sorted(notes.collect()) == expected
 
 
+@pytest.mark.parametrize(
+    ("content", "notes"),
+    [
+        ('S1,"call\n"\n' * 600, ["call\n"] * 600),
+        # Deliberately damaged: the late quote would close a record that lacks a field.
+        ('"cut\n' + "S1,plain\n" * 600 + 'S2,late"\n', [None, *["plain"] * 600, 'late"']),
+    ],
+    ids=["notes that end in a line break", "a quote that closes much later"],
+)
+def test_no_more_lines_are_gathered_than_one_record_has(spark, tmp_path, large_files, monkeypatch, content, notes):
+    def two_at_most(column):
+        lines = collect_list(column)
+        return F.when(F.size(lines) <= 2, lines).otherwise(F.raise_error("gathered more than one record"))
+
+    collect_list = F.collect_list
+    monkeypatch.setattr(F, "collect_list", two_at_most)
+    (tmp_path / EXPORT_FILE_NAMES[NOTES]).write_text(f"student_id,note_text\n{content}", newline="")
+    assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == notes
+
+
+@pytest.mark.parametrize(("width", "chunk_lines"), [(1, 1), (2, 3), (4, 7), (3, 500)])
+def test_lines_are_joined_as_by_reading_them_in_order(spark, monkeypatch, width, chunk_lines):
+    monkeypatch.setattr(csv_records, "CHUNK_LINES", chunk_lines)
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*+(?<!")(?<!"\r))'
+    record = re.compile(rf"({field}(?:,{field}){{{width - 1},}}\r?|[^\n]*)\n")
+    # Made-up scraps of sound and of deliberately damaged records.
+    scraps = ['"', '"', 'a,"', 'a,a,"', '",a', '","', '",a,"', '""', "a", ",", "", "\r"]
+    chance, rows, expected = random.Random(width), [], []
+    for file in "abcdefgh":
+        lines = ["".join(chance.choices(scraps, k=chance.choice([0, 1, 1, 1, 2, 3]))) for _ in range(600)]
+        rows += [(file, place // 100, place, line) for place, line in enumerate(lines)]
+        place = 0
+        for text in record.findall("\n".join(lines) + "\n"):
+            expected.append((file, place // 100, place, text))
+            place += 1 + text.count("\n")
+    table = spark.createDataFrame(rows, "file string, split bigint, place bigint, text string")
+    assert sorted(csv_records.RecordRule(width).join_lines(table).collect()) == expected
+
+
 def test_large_parts_must_share_their_header(spark, tmp_path, large_files):
     for part, header in enumerate([["student_id", "note_text"], ["note_text", "student_id"]]):
         write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES] / f"part-{part}.csv", header, [["one", "two\nlines"]])
