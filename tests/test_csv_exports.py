@@ -133,6 +133,25 @@ def test_lines_are_joined_as_by_reading_them_in_order(spark, monkeypatch, width,
     assert sorted(csv_records.RecordRule(width).join_lines(table).collect()) == expected
 
 
+def test_open_quotes_that_join_no_lines_do_not_copy_the_export_again(spark, tmp_path):
+    # Deliberately damaged: every hundredth record ends in a quote that nothing closes.
+    lines = [f"S{line}," + ('"cut' if line % 100 == 0 else "plain") for line in range(2000)]
+    (tmp_path / EXPORT_FILE_NAMES[NOTES]).write_text("\n".join(["student_id,note_text", *lines]))
+    before = scratch_folders(spark)
+    export = CsvExport(spark, str(tmp_path), NOTES)
+    assert export.damage == {"open_quote": 20, "surplus_field": 0}
+    assert sorted(export.records.select("line_no", "text").collect()) == list(enumerate(lines, start=1))
+    stored = sum(spark.read.parquet(str(folder / "rows")).count() for folder in scratch_folders(spark) - before)
+    assert stored < 1.1 * len(lines)
+
+
+def test_lines_that_are_too_many_to_broadcast_are_joined_alike(spark, tmp_path, large_files, monkeypatch):
+    monkeypatch.setattr(csv_records, "BROADCAST_LINES", 0)
+    texts = ["one\ntwo", "plain", "over several splits\n" * 400, "a,b"] * 3
+    write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES], ["note_text"], zip(texts))
+    assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == texts
+
+
 def test_large_parts_must_share_their_header(spark, tmp_path, large_files):
     for part, header in enumerate([["student_id", "note_text"], ["note_text", "student_id"]]):
         write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES] / f"part-{part}.csv", header, [["one", "two\nlines"]])
