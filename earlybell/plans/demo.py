@@ -6,11 +6,12 @@ Every random draw is a hash of the seed and of what it is drawn for, so it does
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from earlybell.plans.daily_run import STUDENTS, DailyRun
 from earlybell.scoring.risk import scored_students
 from earlybell.settings import SESSION_MINUTES, Settings
 from earlybell.sources.tables import EXPORT_COLUMNS, EXPORT_FILE_NAMES, METRICS, NOTES, ROSTER, read_table
-from earlybell.storage.spreadsheet import write_spreadsheet
+from earlybell.storage.spreadsheet import ROWS_PER_FILE, write_spreadsheet
 from earlybell.storage.workspace import output_folder
 
 DEMO = Settings(as_of=date(2026, 5, 14))
@@ -42,19 +43,38 @@ _FIRST_NAMES = ("Avo", "Bexa", "Ciro", "Duna", "Emet", "Fela", "Gavi", "Hilo")
 _LAST_NAMES = ("Sample", "Testwell", "Mockford", "Demosen", "Tryon")
 _NOTES = ("Asked for help with fractions.", "Came late, but worked well.", "No answer at home; will try again.")
 
+# Uniform numbers are sorted into this many bands of equal width. Most questions are settled by the band alone.
+_BANDS = 512
+
 # Turns a source of independent uniform numbers into a draw.
 Distribution = Callable[[Callable[[int], Column]], Column]
 
 
+def _band(uniform: Column) -> Column:
+    return (uniform * _BANDS).cast("int")
+
+
+def _numbered(prefix: str, number: Column, digits: int) -> Column:
+    """The prefix and the number, which is padded with zeros to at least so many digits."""
+    text = number.cast("string")
+    return F.concat(F.lit(prefix), F.when(number < 10**digits, F.lpad(text, digits, "0")).otherwise(text))
+
+
 def _poisson(mean: float) -> Distribution:
     """A draw is the number of cumulative probabilities that lie below a uniform number."""
     chances = (math.exp(-mean) * mean**count / math.factorial(count) for count in range(int(3 * mean) + 15))
     steps = list(accumulate(chances))
+    at_edges = (bisect_left(steps, edge / _BANDS) for edge in range(_BANDS + 1))
+    by_band = ", ".join(str(low) if low == high else "NULL" for low, high in pairwise(at_edges))
 
     def count_below(value: Column) -> Column:
         return F.size(F.filter(F.lit(steps), lambda step: step < value))
 
-    return lambda uniform: F.transform(F.array(uniform(0)), count_below)[0]
+    def draw(uniform: Callable[[int], Column]) -> Column:
+        settled = F.get(F.expr(f"array({by_band})"), _band(uniform(0)))
+        return F.coalesce(settled, F.transform(F.array(uniform(0)), count_below)[0])
+
+    return draw
 
 
 def _normal(mean: float, deviation: float) -> Distribution:
@@ -89,16 +109,7 @@ class InventedSchool:
 
     def students(self) -> DataFrame:
         """Each ``student_no`` with its ``student_id``, ``campus_id`` and ``cohort``."""
-        number, names = F.col("student_no"), list(COHORTS)
-        ends = accumulate(self.size * cohort.percent // 100 for cohort in COHORTS.values())
-        cohort = F.coalesce(*(F.when(number <= end, name) for name, end in zip(names, ends)), F.lit(names[-1]))
-        return self.spark.range(1, self.size + 1).toDF("student_no").withColumns(
-            {
-                "student_id": F.format_string("DEMO%06d", number),
-                "campus_id": F.format_string("SITE%04d", F.ceil(number / CAMPUS_STUDENTS)),
-                "cohort": cohort,
-            }
-        )
+        return self._described(self.spark.range(1, self.size + 1).toDF("student_no"))
 
     def write(self, folder: str) -> None:
         """Write the exports as CSV, as a school would deliver them."""
@@ -109,6 +120,18 @@ class InventedSchool:
 
         run_together(self.spark, {table: partial(write_one, table) for table in makers})
 
+    def _described(self, rows: DataFrame) -> DataFrame:
+        number, names = F.col("student_no"), list(COHORTS)
+        ends = accumulate(self.size * cohort.percent // 100 for cohort in COHORTS.values())
+        cohort = F.coalesce(*(F.when(number <= end, name) for name, end in zip(names, ends)), F.lit(names[-1]))
+        return rows.withColumns(
+            {
+                "student_id": _numbered("DEMO", number, 6),
+                "campus_id": _numbered("SITE", F.ceil(number / CAMPUS_STUDENTS), 4),
+                "cohort": cohort,
+            }
+        )
+
     def _roster(self) -> DataFrame:
         students = self._choose(self.students(), "repeated", self.size * REPEATED_PCT // 100)
         mark = F.when(F.col("copy") == 1, "DUPE")
@@ -130,9 +153,13 @@ class InventedSchool:
             draws = (F.when(F.col("cohort") == name, getattr(kind, measure)(uniform)) for name, kind in COHORTS.items())
             return clip(F.rint(F.coalesce(*draws)), 0, SESSION_MINUTES).cast("int").cast("string")
 
-        days = self.students().selectExpr("*", f"explode(sequence(0, {DEMO.period_days - 1})) AS day")
+        # The records are made in the order of the export, day by day, so they need no sorting.
+        records = self.size * DEMO.period_days
+        tasks = max(math.ceil(records / ROWS_PER_FILE), self.spark.sparkContext.defaultParallelism)
+        places = self.spark.range(records, numPartitions=tasks)
+        days = places.selectExpr(f"id % {self.size} + 1 AS student_no", f"INT(id DIV {self.size}) AS day")
         for flag, percent in (("blanked", BLANK_PCT), ("worded", WORD_PCT)):
-            days = self._choose(days, flag, self.size * DEMO.period_days * percent // 100, F.col("day"))
+            days = self._choose(days, flag, records * percent // 100, F.col("day"))
         hits_minutes, blanked = self._uniform("blank cell", F.col("day")) < 0.5, F.col("blanked")
         word = self._pick(_WORDS, "word", F.col("day"))
         cells = {
@@ -140,7 +167,7 @@ class InventedSchool:
             "session_attended_min": F.when(~(blanked & hits_minutes), drawn("minutes")),
             "practice_questions": F.when(F.col("worded"), word).when(~blanked | hits_minutes, drawn("questions")),
         }
-        return days.orderBy("day", "student_no").withColumns(cells)
+        return self._described(days).withColumns(cells)
 
     def _notes(self) -> DataFrame:
         count = F.when(self._uniform("noted") < NOTE_CHANCE, self._pick((1, 2, 3), "notes"))
@@ -163,9 +190,19 @@ class InventedSchool:
         return F.get(F.lit(list(choices)), (self._uniform(*purpose) * len(choices)).cast("int"))
 
     def _choose(self, rows: DataFrame, flag: str, count: int, *key: Column) -> DataFrame:
-        """Flag exactly ``count`` random rows, and at least one. ``key`` tells a student's rows apart."""
-        ranked = with_rank(rows, [], [self._uniform(flag, *key), "student_no", *key], flag)
-        return ranked.withColumn(flag, F.col(flag) <= max(count, 1))
+        """Flag exactly ``count`` random rows, and at least one. ``key`` tells a student's rows apart.
+
+        They are the rows with the smallest draws. Only the band that holds the last of them is ranked.
+        """
+        draw, wanted = self._uniform(flag, *key), max(count, 1)
+        lot = F.array(draw, "student_no", *key)
+        for band, size in sorted(rows.groupBy(_band(draw)).count().collect()):
+            if wanted <= size:
+                ranked = with_rank(rows.where(_band(draw) == band).select(lot.alias("lot")), [], ["lot"], "rank")
+                [last] = ranked.where(F.col("rank") == wanted).collect()
+                return rows.withColumn(flag, lot <= F.lit(last.lot))
+            wanted -= size
+        return rows.withColumn(flag, F.lit(True))
 
 
 def run_demo(

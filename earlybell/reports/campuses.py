@@ -17,7 +17,7 @@ from earlybell.reports.rankings import PRIORITY_COLUMNS
 from earlybell.reports.summaries import campus_totals
 from earlybell.scoring.risk import priority_order
 from earlybell.settings import COURSE, Settings
-from earlybell.storage.spreadsheet import read_spreadsheet, write_spreadsheet
+from earlybell.storage.spreadsheet import read_spreadsheet, write_sheets
 from earlybell.storage.workspace import materialize, output_folder
 
 CAMPUS_LISTS = "campus_lists"
@@ -60,9 +60,9 @@ def write_campus_lists(drafted: DataFrame, folder: str) -> None:
         .repartitionByRange(task_count(drafted.sparkSession), *sheet)
         .withColumn("rank", F.coalesce("rank", F.when(is_student, place)))
         .sortWithinPartitions(*sheet, "is_student", *priority_order())
-        .select("rank", *CAMPUS_LIST_COLUMNS, *_SUMMARY_COLUMNS, "campus")
+        .select("rank", *CAMPUS_LIST_COLUMNS, *_SUMMARY_COLUMNS, *sheet)
     )
-    write_spreadsheet(sheets, f"{folder}/{CAMPUS_LISTS}", partition_by=["campus"])
+    write_sheets(sheets, f"{folder}/{CAMPUS_LISTS}", *sheet)
 
 
 def read_campus_lists(spark: SparkSession, folder: str) -> DataFrame:

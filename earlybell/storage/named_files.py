@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,27 +20,35 @@ from earlybell.storage.files import full_uri
 
 
 def write_files(contents: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` at its ``path`` under ``folder``.
+    """Write each row's ``content`` at its ``path`` under ``folder``."""
+    # Creating files costs more than filling them, so the tasks are not merged by size.
+    spread = contents.select("path", "content").repartition(task_count(contents.sparkSession), "path")
+    writing_files(spread, folder).write.format("noop").mode("append").save()
+
+
+def writing_files(pieces: DataFrame, folder: str, heading: str = "") -> DataFrame:
+    """One row with the ``path`` of each file under ``folder``. Computing these rows writes the files.
 
-    A file gets its name only once it is complete, so a task that is repeated does no harm.
+    A file holds ``heading`` and the ``content`` of its ``pieces``, which must follow one another in one task.
+    It gets its name only once it is complete, so a task that is repeated does no harm.
     """
-    uri = full_uri(contents.sparkSession, folder)
+    uri = full_uri(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                parent = posixpath.dirname(f"{root}/{path}")
-                unfinished = f"{parent}/.{uuid4().hex}.unfinished"
-                system.create_dir(parent)
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_buffer())
-                system.move(unfinished, f"{root}/{path}")
-            yield batch.select(["path"])
+        rows = (row for batch in batches for row in zip(*(cells.to_numpy(False) for cells in batch.columns)))
+        written = []
+        for path, own in groupby(rows, itemgetter(0)):
+            parent = posixpath.dirname(f"{root}/{path}")
+            unfinished = f"{parent}/.{uuid4().hex}.unfinished"
+            system.create_dir(parent)
+            with system.open_output_stream(unfinished) as stream:
+                stream.write(b"".join([heading.encode(), *map(itemgetter(1), own)]))
+            system.move(unfinished, f"{root}/{path}")
+            written.append(path)
+        yield pa.record_batch({"path": pa.array(written, pa.string())})
 
-    # Creating files costs more than filling them, so the tasks are not merged by size.
-    spread = contents.select("path", "content").repartition(task_count(contents.sparkSession), "path")
-    spread.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    return pieces.selectExpr("path", "BINARY(content) AS content").mapInArrow(write, "path string")
 
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:

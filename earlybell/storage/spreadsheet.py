@@ -5,15 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earlybell.functions.csv_text import BYTE_ORDER_MARK, DOUBLED_QUOTES
+from earlybell.storage import files
+from earlybell.storage.named_files import writing_files
 from earlybell.storage.workspace import replacing
 
 # Spreadsheet programs open little more than this many rows.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {"header": True, "lineSep": "\n", **DOUBLED_QUOTES}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# The table that lists the files of ``write_sheets``. Readers of the whole folder pass over a name like this.
+_SHEET_LIST = "_sheets"
 
 # The reader takes an empty field for this text and this text for null, which leaves "" empty.
 _NULL_STAND_IN = "\0null\0"
@@ -33,12 +40,38 @@ def write_spreadsheet(
         format="csv",
         **_DIALECT,
         emptyValue='""' if keep_empty_text else "",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        **_UNTRIMMED,
         maxRecordsPerFile=ROWS_PER_FILE,
     )
 
 
+def write_sheets(frame: DataFrame, path: str, group: str, sheet: str) -> None:
+    """Like ``write_spreadsheet``, for very many small folders: one for each ``group``, which must be a plain name.
+
+    ``sheet`` numbers the parts of a group, each small enough to hold in memory. ``frame`` must be sorted by both,
+    and neither is part of the files.
+
+    In a mounted folder Spark's writer may start several processes for every file, to set its permissions. There
+    the tasks write the same text themselves, and leave a list of their files.
+    """
+    spark, rows = frame.sparkSession, frame.drop(sheet)
+    if not files.full_uri(spark, path).startswith("file:"):
+        write_spreadsheet(rows, path, [group])
+        return
+
+    # Writing no rows clears the output of an earlier run. The folder is marked as complete only at the end.
+    clearing = replacing(rows.limit(0), path).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    clearing.partitionBy(group).save(format="csv")
+    names = rows.drop(group).columns
+    record = F.to_csv(F.struct(*names), _DIALECT | _UNTRIMMED)
+    lines = frame.select(
+        F.format_string(f"{group}=%s/part-%06d.csv", group, sheet).alias("path"),
+        F.concat(record, F.lit("\n")).alias("content"),
+    )
+    writing_files(lines, path, f"{BYTE_ORDER_MARK}{','.join(names)}\n").write.parquet(f"{path}/{_SHEET_LIST}")
+    files.write_text(spark, f"{path}/_SUCCESS", "")
+
+
 def read_spreadsheet(
     spark: SparkSession, path: str, schema: StructType | str, *, keep_empty_text: bool = True
 ) -> DataFrame:

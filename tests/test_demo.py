@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from earlybell.cli import main
+from earlybell.plans import demo
 from earlybell.plans.demo import InventedSchool, demo_run, run_demo
 from earlybell.sources.tables import EXPORT_FILE_NAMES
 from tests.support import csv_records
@@ -43,5 +44,21 @@ def test_the_same_seed_gives_the_same_exports_however_the_work_is_split(spark, t
         assert csv_records(tmp_path / "again" / name) == csv_records(tmp_path / "exports" / name) != []
 
 
+def test_the_dirt_is_chosen_without_ranking_all_records(spark, tmp_path, monkeypatch):
+    def counting(rows, *arguments):
+        ranked.append(rows.count())
+        return with_rank(rows, *arguments)
+
+    ranked, with_rank = [], demo.with_rank
+    monkeypatch.setattr(demo, "with_rank", counting)
+    InventedSchool(spark, 500).write(str(tmp_path))
+    days = csv_records(tmp_path / "student_daily_metrics.csv")
+    assert [(day["metric_date"], day["student_id"]) for day in days] == [
+        (f"2026-05-{day:02d}", f"DEMO{student:06d}") for day in range(1, 15) for student in range(1, 501)
+    ]
+    assert sum(day["practice_questions"] in ("abc", "many", "?") for day in days) == 140
+    assert max(ranked) < len(days) / 100
+
+
 def test_a_school_without_students_gives_no_rows(spark, empty_dir):
     assert demo_run(spark, empty_dir).isEmpty()
