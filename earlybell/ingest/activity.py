@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlybell.concurrency import spread
 from earlybell.operators.ordering import over
 from earlybell.operators.rows import keep_last
 from earlybell.operators.skew import MIDDLE, mark_middles
@@ -27,6 +28,10 @@ TOTALS = {
     "metric_rows": "count(*)",
 }
 
+# The middle of a heavy key can be dealt into this many parts, each with a summary of its own.
+PART = "_part"
+_MIDDLE_PARTS = 1_024
+
 # Means closer than this differ only by floating-point noise.
 _MEAN_TOLERANCE = 1e-12
 
@@ -60,16 +65,24 @@ def summarize_metrics(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize_sessions(gather_sessions(metrics, keys), keys)
 
 
-def gather_sessions(metrics: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def gather_sessions(
+    metrics: DataFrame, keys: Sequence[str], within: Sequence[str] = (), rows: int = 0, in_parts: bool = False
+) -> DataFrame:
     """Bring the records of each key together, except those in the middle of a heavy key.
 
     Exports come day by day, so a task rarely sees an ordinary student twice and has nothing to
     combine before the shuffle. The middle of a shared login only adds to totals: it is scattered
     over all tasks and summed there. With columns ``within``, the first and last sessions of each of
     their values stay with the key.
+
+    Tasks are sized by the number of ``rows`` that will be made of the records, if it is given. ``in_parts`` gives
+    each record a ``PART``, whose summaries need no further shuffle and are put together by ``add_up_parts``.
     """
     marked = mark_middles(metrics, [*keys, *within], "line_no", EARLY_SESSIONS, RECENT_SESSIONS)
-    return marked.repartition(*keys, MIDDLE)
+    if not in_parts:
+        return spread(marked, [*keys, MIDDLE], rows)
+    part = F.when(F.isnotnull(MIDDLE), F.pmod(F.xxhash64(MIDDLE), F.lit(_MIDDLE_PARTS)))
+    return spread(marked.withColumn(PART, part), [*keys, PART], rows)
 
 
 def summarize_sessions(gathered: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
@@ -95,6 +108,13 @@ def summarize_sessions(gathered: DataFrame, keys: Sequence[str], order: str = "l
     return placed.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
 
 
+def add_up_parts(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``TOTALS`` and means, from the summary of every ``PART``. One part holds both ends of a key."""
+    totals = (F.sum(name).alias(name) for name in TOTALS)
+    means = (F.max(name).alias(name) for name in ("early_minutes", "recent_minutes"))
+    return summaries.groupBy(*keys).agg(*totals, *means)
+
+
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Merge a few summaries per key, computing any further aggregates on the way."""
     merged = summaries.groupBy(*keys).agg(

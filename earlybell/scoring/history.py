@@ -9,34 +9,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.concurrency import spread
 from earlybell.functions.dates import WEEK_DAYS
-from earlybell.ingest.activity import gather_sessions, summarize_sessions
+from earlybell.ingest.activity import PART, add_up_parts, gather_sessions, summarize_sessions
 from earlybell.ingest.exports import Exports
 from earlybell.ingest.students import with_activity
 from earlybell.scoring.risk import is_at_risk, with_risk
 from earlybell.settings import COURSE, InvalidSettings, Settings
+from earlybell.sources.tables import METRICS, ROSTER
 from earlybell.storage.workspace import output_folder, replace_partitions
 
 _REST_OF_WEEK = timedelta(days=WEEK_DAYS - 1)
 
 
+def history_dates(settings: Settings, since: date | None = None) -> list[date]:
+    """The dates from ``since``, or else from the end of the period's first week, to the as-of date."""
+    first, last = since or min(settings.period_start + _REST_OF_WEEK, settings.as_of), settings.as_of
+    if first > last:
+        raise InvalidSettings("the history cannot start after the as-of date")
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def risk_history(exports: Exports, settings: Settings, since: date | None = None) -> DataFrame:
     """Every student's score on each date from ``since`` to the as-of date, from one pass.
 
     By default the history starts at the end of the period's first week. A date sees only what was
     known by then: the metrics of its week and the notes dated up to it.
     """
-    first, last = since or min(settings.period_start + _REST_OF_WEEK, settings.as_of), settings.as_of
-    if first > last:
-        raise InvalidSettings("the history cannot start after the as-of date")
-    dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    dates, student_day = history_dates(settings, since), ["student_id", "as_of"]
+    first, last, records = dates[0], dates[-1], exports.raw(METRICS).count()
 
     day = F.col("metric_date")
     week_ends = F.sequence(F.greatest(day, F.lit(first)), F.least(F.date_add(day, WEEK_DAYS - 1), F.lit(last)))
     metrics = exports.metrics_to_match.where(day.between(first - _REST_OF_WEEK, last))
     # A record is copied into its weeks only after the shuffle, so it travels once.
-    sessions = gather_sessions(metrics, ["student_id"], within=["metric_date"])
-    weeks = summarize_sessions(sessions.withColumn("as_of", F.explode(week_ends)), ["student_id", "as_of"])
+    copies = records * min(len(dates), WEEK_DAYS)
+    sessions = gather_sessions(metrics, ["student_id"], within=["metric_date"], rows=copies, in_parts=True)
+    parts = summarize_sessions(sessions.withColumn("as_of", F.explode(week_ends)), [*student_day, PART])
+    # The tasks that add up the parts also join them with the days of the roster's students.
+    rows = max(records, exports.raw(ROSTER).count() * len(dates))
+    weeks = add_up_parts(spread(parts, student_day, rows), student_day)
 
     noted = F.col("note_date")
     latest_by_date = F.array(*(F.max(F.when(noted <= as_of, noted)) for as_of in dates))
@@ -46,7 +58,7 @@ def risk_history(exports: Exports, settings: Settings, since: date | None = None
         .select("student_id", "campus_id", "latest_by_date", F.posexplode(F.lit(dates)).alias("place", "as_of"))
         .withColumn("latest_note_date", F.get("latest_by_date", "place"))
     )
-    students = with_activity(student_days, weeks, ["student_id", "as_of"])
+    students = with_activity(student_days, weeks, student_day)
     scored = with_risk(students, replace(settings, period_days=WEEK_DAYS), as_of_column="as_of")
     return scored.select("as_of", "student_id", "campus_id", "trend_direction", "risk_score", "risk_level")
 
@@ -81,4 +93,6 @@ def risk_history_backfill(
 @job
 def level_transitions(spark: SparkSession, data_dir: str, settings: Settings = COURSE) -> DataFrame:
     """Count per campus and day how students move between risk levels."""
-    return transitions(risk_history(Exports.from_tables(spark, data_dir), settings))
+    exports = Exports.from_tables(spark, data_dir)
+    student_days = exports.raw(ROSTER).count() * len(history_dates(settings))
+    return transitions(spread(risk_history(exports, settings), ["student_id"], student_days))
