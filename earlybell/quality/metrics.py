@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
+from earlybell.concurrency import spread
 from earlybell.functions.numbers import total
 from earlybell.ingest.activity import attended, in_period
 from earlybell.ingest.exports import Exports
 from earlybell.operators.rows import one_row_each
+from earlybell.operators.skew import HeavyKeys
 from earlybell.settings import COURSE, SESSION_MINUTES, Settings
 from earlybell.sources.tables import MEASURES
 from earlybell.storage.workspace import output_folder, save_table
 
 
 def repeated_days(metrics: DataFrame) -> DataFrame:
-    """Student days with several records: how many, how different, and the attendance they add."""
+    """Student days with several records: how many, how different, and the attendance they add.
+
+    An ordinary student's records have next to nothing to combine, so they are shuffled as they are.
+    Only those of a shared login are combined first.
+    """
     day = ["student_id", "metric_date"]
-    variants = (
-        metrics.where(F.isnotnull("metric_date"))
-        .groupBy(*day, *MEASURES)
-        .agg(F.count("*").alias("copies"), F.max("line_no").alias("line_no"))
-    )
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*day, *MEASURES).agg(F.sum("copies").alias("copies"), F.max("line_no").alias("line_no"))
+
+    records = metrics.where(F.isnotnull("metric_date")).selectExpr(*day, *MEASURES, "1L AS copies", "line_no")
+    if heavy := HeavyKeys.of(metrics, ["student_id"]).for_join():
+        records = records.where(~heavy.holds_row()).union(combined(records.where(heavy.holds_row())))
+    variants = combined(spread(records, day, metrics.count()))
     attendances = total(F.when(attended(), F.col("copies")))
     days = variants.groupBy(*day).agg(
         F.sum("copies").alias("row_count"),

@@ -49,3 +49,8 @@ def test_transitions_take_tasks_for_every_week_of_a_record(spark, odd_dir, check
     assert tasks_by_keys(checked("level_transitions"))["student_id, _part"] >= 7 * TASKS
     spark.conf.set(TASK_ROWS_SETTING, len(table_rows(odd_dir, ROSTER)))
     assert tasks_by_keys(all_jobs()["level_transitions"](spark, odd_dir))["student_id"] == 8
+
+
+def test_repeated_days_are_found_in_bounded_tasks(checked, tasks_by_keys):
+    result = checked("repeated_metric_days")
+    assert result.rdd.getNumPartitions() == tasks_by_keys(result)["student_id, metric_date"] >= TASKS
