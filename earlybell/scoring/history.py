@@ -58,7 +58,7 @@ def risk_history(exports: Exports, settings: Settings, since: date | None = None
         .select("student_id", "campus_id", "latest_by_date", F.posexplode(F.lit(dates)).alias("place", "as_of"))
         .withColumn("latest_note_date", F.get("latest_by_date", "place"))
     )
-    students = with_activity(student_days, weeks, student_day)
+    students = with_activity(spread(student_days, student_day, rows), weeks, student_day)
     scored = with_risk(students, replace(settings, period_days=WEEK_DAYS), as_of_column="as_of")
     return scored.select("as_of", "student_id", "campus_id", "trend_direction", "risk_score", "risk_level")
 

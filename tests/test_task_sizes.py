@@ -6,6 +6,9 @@ import pytest
 
 from earlybell.catalog import all_jobs
 from earlybell.concurrency import TASK_ROWS_SETTING
+from earlybell.ingest.exports import Exports
+from earlybell.scoring.history import risk_history
+from earlybell.settings import COURSE
 from earlybell.sources.tables import METRICS, ROSTER
 from tests.support import assert_same_rows, defined, table_rows
 
@@ -54,3 +57,8 @@ def test_transitions_take_tasks_for_every_week_of_a_record(spark, odd_dir, check
 def test_repeated_days_are_found_in_bounded_tasks(checked, tasks_by_keys):
     result = checked("repeated_metric_days")
     assert result.rdd.getNumPartitions() == tasks_by_keys(result)["student_id, metric_date"] >= TASKS
+
+
+def test_the_history_is_joined_and_written_in_bounded_tasks(spark, odd_dir, checked):
+    checked("risk_history_backfill")
+    assert risk_history(Exports.from_tables(spark, odd_dir), COURSE).rdd.getNumPartitions() >= TASKS
