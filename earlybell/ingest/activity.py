@@ -57,7 +57,7 @@ def days_of_period(metrics: DataFrame, settings: Settings) -> DataFrame:
     The middle of a crowded day cannot hold its last record, and so does not enter the shuffle.
     """
     marked = mark_middles(metrics.where(in_period(settings)), ["student_id", "metric_date"], "line_no", 1, 1)
-    return last_record_per_day(marked.where(F.isnull(MIDDLE)).repartition("student_id"))
+    return last_record_per_day(spread(marked.where(F.isnull(MIDDLE)), ["student_id"], metrics.count()))
 
 
 def summarize_metrics(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -62,3 +62,7 @@ def test_repeated_days_are_found_in_bounded_tasks(checked, tasks_by_keys):
 def test_the_history_is_joined_and_written_in_bounded_tasks(spark, odd_dir, checked):
     checked("risk_history_backfill")
     assert risk_history(Exports.from_tables(spark, odd_dir), COURSE).rdd.getNumPartitions() >= TASKS
+
+
+def test_notes_meet_the_days_around_them_in_bounded_tasks(checked, tasks_by_keys):
+    assert tasks_by_keys(checked("note_effect"))["student_id"] >= TASKS
