@@ -60,9 +60,9 @@ def days_of_period(metrics: DataFrame, settings: Settings) -> DataFrame:
     return last_record_per_day(spread(marked.where(F.isnull(MIDDLE)), ["student_id"], metrics.count()))
 
 
-def summarize_metrics(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise cleaned metrics per key, however many records a key has."""
-    return summarize_sessions(gather_sessions(metrics, keys), keys)
+def summarize_metrics(metrics: DataFrame, keys: Sequence[str], rows: int = 0) -> DataFrame:
+    """Summarise cleaned metrics per key, however many records a key has. Their number of ``rows`` sizes the tasks."""
+    return summarize_sessions(gather_sessions(metrics, keys, rows=rows), keys)
 
 
 def gather_sessions(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earlybell.concurrency import run_together
 from earlybell.ingest.activity import TOTALS, summarize_metrics, summarize_notes, trend_sign
 from earlybell.ingest.exports import Exports
-from earlybell.sources.tables import ROSTER_DETAILS
+from earlybell.sources.tables import METRICS, ROSTER_DETAILS
 
 STUDENT_COLUMNS = (
     "student_id", *ROSTER_DETAILS,
@@ -35,9 +35,14 @@ def join_students(roster: DataFrame, metrics: DataFrame, notes: DataFrame, keys:
 def student_table(exports: Exports) -> DataFrame:
     """Clean the three exports, which are loaded side by side, and join them as ``join_students`` does."""
     keys = exports.student_key
+
+    def summarize() -> DataFrame:
+        # Uploaded files would have to be parsed once more to count their records.
+        return summarize_metrics(exports.metrics_to_match, keys, 0 if exports.scope else exports.raw(METRICS).count())
+
     parts = {
         "roster": lambda: exports.roster,
-        "metrics": lambda: summarize_metrics(exports.metrics_to_match, keys),
+        "metrics": summarize,
         "notes": lambda: summarize_notes(exports.notes_to_match, keys),
     }
     return _join_summaries(**run_together(SparkSession.active(), parts), keys=keys)

@@ -66,3 +66,8 @@ def test_the_history_is_joined_and_written_in_bounded_tasks(spark, odd_dir, chec
 
 def test_notes_meet_the_days_around_them_in_bounded_tasks(checked, tasks_by_keys):
     assert tasks_by_keys(checked("note_effect"))["student_id"] >= TASKS
+
+
+def test_both_scores_of_the_calendar_comparison_come_from_bounded_tasks(checked, tasks_by_keys):
+    tasks = tasks_by_keys(checked("calendar_rescore"))
+    assert min(tasks["student_id"], tasks["student_id, _middle"]) >= TASKS
