@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from earlybell.reports.rankings import PRIORITY_COLUMNS
 from earlybell.reports.summaries import campus_totals
 from earlybell.scoring.risk import priority_order
 from earlybell.settings import COURSE, Settings
-from earlybell.storage.spreadsheet import read_spreadsheet, write_sheets
+from earlybell.storage.spreadsheet import read_sheets, write_sheets
 from earlybell.storage.workspace import materialize, output_folder
 
 CAMPUS_LISTS = "campus_lists"
@@ -65,16 +67,15 @@ def write_campus_lists(drafted: DataFrame, folder: str) -> None:
     write_sheets(sheets, f"{folder}/{CAMPUS_LISTS}", *sheet)
 
 
-def read_campus_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The student rows of all written campus lists."""
-    lines = read_spreadsheet(spark, f"{folder}/{CAMPUS_LISTS}", _SHEET_SCHEMA)
-    return lines.where(F.isnotnull("rank")).select("rank", *CAMPUS_LIST_COLUMNS)
+def read_campus_lists(spark: SparkSession, folder: str, columns: Sequence[str] = CAMPUS_LIST_COLUMNS) -> DataFrame:
+    """The student rows of all written campus lists: their ``rank`` and ``columns``."""
+    return read_sheets(spark, f"{folder}/{CAMPUS_LISTS}", _SHEET_SCHEMA, ["rank", *columns]).where(F.isnotnull("rank"))
 
 
 def campus_list_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The number of students in each written campus list, and where it lies."""
     location = F.concat(F.lit(f"{folder}/{CAMPUS_LISTS}/campus="), folder_name("campus_id"))
-    counts = read_campus_lists(spark, folder).groupBy("campus_id").agg(F.count("*").alias("row_count"))
+    counts = read_campus_lists(spark, folder, ["campus_id"]).groupBy("campus_id").agg(F.count("*").alias("row_count"))
     return counts.withColumn("location", location)
 
 

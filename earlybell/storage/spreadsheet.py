@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import csv
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earlybell.concurrency import task_count
 from earlybell.functions.csv_text import BYTE_ORDER_MARK, DOUBLED_QUOTES
 from earlybell.storage import files
 from earlybell.storage.named_files import writing_files
@@ -81,6 +85,30 @@ def read_spreadsheet(
     return reader.schema(schema).csv(path)
 
 
+def read_sheets(spark: SparkSession, path: str, schema: str, names: Sequence[str]) -> DataFrame:
+    """The columns ``names`` of all files that ``write_sheets`` left under ``path``.
+
+    If it left a list of them, the tasks open these files and no folder is searched.
+    """
+    if not files.exists(spark, f"{path}/{_SHEET_LIST}"):
+        return read_spreadsheet(spark, path, schema).select(*names)
+    uri, types, as_text = files.full_uri(spark, path), StructType.fromDDL(schema), dict.fromkeys(names, pa.string())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        nulls = {"null_values": [""], "strings_can_be_null": True, "quoted_strings_can_be_null": False}
+        cells = csv.ConvertOptions(column_types=as_text, include_columns=names, **nulls)
+        for batch in batches:
+            for name in batch["path"].to_pylist():
+                with system.open_input_file(f"{root}/{name}") as sheet:
+                    whole = csv.ReadOptions(use_threads=False, block_size=sheet.size() + 1)
+                    yield from csv.read_csv(sheet, whole, csv.ParseOptions(newlines_in_values=True), cells).to_batches()
+
+    listed = spark.read.schema("path string").parquet(f"{path}/{_SHEET_LIST}/part-*").repartition(task_count(spark))
+    texts = listed.mapInArrow(read, ", ".join(f"{name} string" for name in names))
+    return texts.select(*(F.col(name).cast(types[name].dataType) for name in names))
+
+
 def save_spreadsheet(frame: DataFrame, path: str, *, keep_empty_text: bool = True) -> DataFrame:
     """Write ``frame`` as one folder of CSV files, and return what the files hold."""
     write_spreadsheet(frame, path, keep_empty_text=keep_empty_text)

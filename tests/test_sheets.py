@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from earlybell.storage.spreadsheet import write_sheets, write_spreadsheet
+from earlybell.storage import files
+from earlybell.storage.spreadsheet import read_sheets, write_sheets, write_spreadsheet
 from tests.support import frame
 
 SCHEMA = "line bigint, name string, note string, score double"
@@ -34,3 +35,14 @@ def test_sheets_do_not_replace_anyone_elses_folder(sheets, tmp_path):
     (tmp_path / "taken").mkdir()
     with pytest.raises(FileExistsError):
         write_sheets(sheets, str(tmp_path / "taken"), "campus", "sheet")
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_any_text_is_read_back_and_a_mounted_folder_is_not_searched(spark, sheets, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(files, "full_uri", lambda spark, path: f"hdfs://cluster{path}")
+    path, names = str(tmp_path / "all sheets"), ["line", "score", "note"]
+    write_sheets(sheets, path, "campus", "sheet")
+    written = read_sheets(spark, path, SCHEMA, names)
+    assert sorted(written.collect()) == sorted(sheets.select(*names).collect())
+    assert any("campus=" in name for name in written.inputFiles()) != mounted
