@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from earlybell.storage import files
 from earlybell.storage.spreadsheet import read_sheets, write_sheets, write_spreadsheet
@@ -46,3 +47,16 @@ def test_any_text_is_read_back_and_a_mounted_folder_is_not_searched(spark, sheet
     written = read_sheets(spark, path, SCHEMA, names)
     assert sorted(written.collect()) == sorted(sheets.select(*names).collect())
     assert any("campus=" in name for name in written.inputFiles()) != mounted
+
+
+def test_a_restart_leaves_only_its_own_complete_sheets(spark, sheets, tmp_path):
+    folder, failing = tmp_path / "sheets", F.when(F.col("campus") == "g6", F.raise_error("stopped for the test"))
+    write_sheets(sheets, str(folder), "campus", "sheet")
+    with pytest.raises(Exception, match="stopped for the test"):
+        write_sheets(sheets.withColumn("name", failing.otherwise("written")), str(folder), "campus", "sheet")
+    assert not (folder / "_SUCCESS").exists()
+
+    write_sheets(sheets.where("campus = 'g1'"), str(folder), "campus", "sheet")
+    assert (folder / "_SUCCESS").exists()
+    assert list(folder.glob("campus=*/*")) == [folder / "campus=g1" / "part-000000.csv"]
+    assert read_sheets(spark, str(folder), SCHEMA, ["line"]).count() == len(range(1, 2000, 7))
