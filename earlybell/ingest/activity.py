@@ -62,7 +62,14 @@ def days_of_period(metrics: DataFrame, settings: Settings) -> DataFrame:
 
 def summarize_metrics(metrics: DataFrame, keys: Sequence[str], rows: int = 0) -> DataFrame:
     """Summarise cleaned metrics per key, however many records a key has. Their number of ``rows`` sizes the tasks."""
-    return summarize_sessions(gather_sessions(metrics, keys, rows=rows), keys)
+    # Spark sorts by a single integer without comparing rows. That leaves the exact sort that follows little to move.
+    rough_place = F.shiftleft(_piece_hash(keys), 32).bitwiseOR(F.col("line_no").bitwiseAND(2**32 - 1))
+    return summarize_sessions(gather_sessions(metrics, keys, rows=rows).sortWithinPartitions(rough_place), keys)
+
+
+def _piece_hash(keys: Sequence[str]) -> Column:
+    """A hash of 32 bits that is equal for the records that must be sorted together."""
+    return F.shiftright(F.xxhash64(*keys, MIDDLE), 32)
 
 
 def gather_sessions(
@@ -91,9 +98,8 @@ def summarize_sessions(gathered: DataFrame, keys: Sequence[str], order: str = "l
     Spark builds the list ``edge_sessions`` only for a job that reads it.
     """
     # Ids share long prefixes, which slows a sort; a hash in front settles most comparisons at once.
-    piece = [*keys, MIDDLE]
-    in_order = over(["_hash", *piece], order)
-    placed = gathered.withColumn("_hash", F.xxhash64(*piece)).selectExpr(
+    in_order = over(["_hash", *keys, MIDDLE], order)
+    placed = gathered.withColumn("_hash", _piece_hash(keys)).selectExpr(
         "*",
         f"{MIDDLE} IS NULL AND row_number() {in_order} <= {EARLY_SESSIONS} AS is_early",
         f"{MIDDLE} IS NULL AND lead({order}, {RECENT_SESSIONS}) {in_order} IS NULL AS is_recent",

@@ -41,7 +41,7 @@ def student_table(exports: Exports) -> DataFrame:
         return summarize_metrics(exports.metrics_to_match, keys, 0 if exports.scope else exports.raw(METRICS).count())
 
     parts = {
-        "roster": lambda: exports.roster,
+        "roster": lambda: exports.students,
         "metrics": summarize,
         "notes": lambda: summarize_notes(exports.notes_to_match, keys),
     }

@@ -46,11 +46,11 @@ def cell_repairs(table: str) -> list[Repair]:
     """The repairs that can befall a record of ``Exports.identified(table)``."""
     repairs = [Repair("missing_id", name, F.col(was_blank(name))) for name in ID_COLUMNS[table]]
     if date_column := _DATE_COLUMNS.get(table):
-        repairs.append(Repair("bad_date", date_column, ~is_missing(date_column) & as_date(date_column).isNull()))
+        repairs.append(Repair("bad_date", date_column, as_date(date_column).isNull() & ~is_missing(date_column)))
     if table == METRICS:
         for name in MEASURES:
             repairs.append(Repair("missing_numeric", name, is_missing(name)))
-            repairs.append(Repair("type_mismatch", name, ~is_missing(name) & ~is_number(name)))
+            repairs.append(Repair("type_mismatch", name, ~is_number(name) & ~is_missing(name)))
     return repairs
 
 

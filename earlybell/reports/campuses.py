@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earlybell.catalog import job
-from earlybell.concurrency import task_count
 from earlybell.drafting.templates import read_offline_drafts
 from earlybell.functions.text import folder_name
 from earlybell.ingest.exports import Exports
@@ -19,7 +18,7 @@ from earlybell.reports.rankings import PRIORITY_COLUMNS
 from earlybell.reports.summaries import campus_totals
 from earlybell.scoring.risk import priority_order
 from earlybell.settings import COURSE, Settings
-from earlybell.storage.spreadsheet import read_sheets, write_sheets
+from earlybell.storage.spreadsheet import gather_sheets, read_sheets, write_sheets
 from earlybell.storage.workspace import materialize, output_folder
 
 CAMPUS_LISTS = "campus_lists"
@@ -52,19 +51,17 @@ def write_campus_lists(drafted: DataFrame, folder: str) -> None:
     if large:
         lines.append(with_rank(students.where(large.holds_row()), ["campus_id"], priority_order(), "rank"))
 
-    is_student = F.isnull("total_students")
-    sheet = {"campus": folder_name("campus_id"), "sheet": F.expr(f"coalesce(rank - 1, 0) DIV {SHEET_STUDENTS}")}
+    path, sheet, is_student = f"{folder}/{CAMPUS_LISTS}", ("campus_id", "sheet"), F.isnull("total_students")
+    numbered = stack(lines).withColumn("sheet", F.expr(f"coalesce(rank - 1, 0) DIV {SHEET_STUDENTS}"))
     place = F.row_number().over(Window.partitionBy(*sheet).orderBy("is_student", *priority_order())) - 1
     sheets = (
-        stack(lines)
-        .withColumns({**sheet, "is_student": is_student})
-        # Creating files costs more than filling them, so the tasks are not merged by size.
-        .repartitionByRange(task_count(drafted.sparkSession), *sheet)
+        gather_sheets(numbered, path, *sheet)
+        .withColumn("is_student", is_student)
         .withColumn("rank", F.coalesce("rank", F.when(is_student, place)))
         .sortWithinPartitions(*sheet, "is_student", *priority_order())
-        .select("rank", *CAMPUS_LIST_COLUMNS, *_SUMMARY_COLUMNS, *sheet)
+        .select("rank", *CAMPUS_LIST_COLUMNS, *_SUMMARY_COLUMNS, folder_name("campus_id").alias("campus"), "sheet")
     )
-    write_sheets(sheets, f"{folder}/{CAMPUS_LISTS}", *sheet)
+    write_sheets(sheets, path, "campus", "sheet")
 
 
 def read_campus_lists(spark: SparkSession, folder: str, columns: Sequence[str] = CAMPUS_LIST_COLUMNS) -> DataFrame:

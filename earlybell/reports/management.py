@@ -15,7 +15,7 @@ from earlybell.functions.numbers import percent, total
 from earlybell.ingest.exports import Exports
 from earlybell.quality.events import repair_events, summarize_events
 from earlybell.reports.document import SECTIONS, render_report
-from earlybell.reports.rankings import deep_dives, first_of_each_level, most_at_risk
+from earlybell.reports.rankings import deep_dives, first_of_each_level, level_leaders, most_at_risk
 from earlybell.reports.summaries import campus_totals, level_shares
 from earlybell.scoring.risk import SCORE_COLUMNS, scored_students
 from earlybell.settings import COURSE, LEVELS, MEDIUM_FROM, Settings
@@ -67,7 +67,7 @@ def write_report(drafted: DataFrame, events: DataFrame, settings: Settings, fold
         "level_distribution": level_shares(drafted),
         "top_ten_at_risk": most_at_risk(drafted),
         "campus_summary": campus_totals(drafted),
-        "level_deep_dives": deep_dives(first_of_each_level(drafted)),
+        "level_deep_dives": deep_dives(first_of_each_level(level_leaders(drafted))),
         "quality_summary": summarize_events(events),
         "method": method(spark, settings),
     }

@@ -40,6 +40,12 @@ def first_of_each_level(scored: DataFrame) -> DataFrame:
     return keep_last(scored.withColumn("urgency", urgency()), ["risk_level"], order="urgency")
 
 
+def level_leaders(scored: DataFrame) -> DataFrame:
+    """The students of a stored table who have the highest score of their level."""
+    highest = scored.groupBy("risk_level").agg(F.max("risk_score").alias("risk_score"))
+    return scored.join(F.broadcast(highest), highest.columns, "left_semi")
+
+
 def deep_dives(drafted: DataFrame) -> DataFrame:
     """The figures and the summary with which the report walks through a student."""
     summary = F.coalesce("facilitator_summary", F.lit("N/A")).alias("facilitator_summary")

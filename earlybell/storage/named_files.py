@@ -12,6 +12,7 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -34,11 +35,16 @@ def writing_files(pieces: DataFrame, folder: str, heading: str = "") -> DataFram
     """
     uri = full_uri(pieces.sparkSession, folder)
 
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        paths = pc.run_end_encode(batch["path"])
+        contents = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["content"])
+        joined = pc.binary_join(contents, pa.scalar(b"", batch["content"].type))
+        return zip(paths.values.to_pylist(), joined.to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*(cells.to_numpy(False) for cells in batch.columns)))
         written = []
-        for path, own in groupby(rows, itemgetter(0)):
+        for path, own in groupby((run for batch in batches for run in runs(batch)), itemgetter(0)):
             parent = posixpath.dirname(f"{root}/{path}")
             unfinished = f"{parent}/.{uuid4().hex}.unfinished"
             system.create_dir(parent)

@@ -49,17 +49,32 @@ def write_spreadsheet(
     )
 
 
+def _is_mounted(spark: SparkSession, path: str) -> bool:
+    return files.full_uri(spark, path).startswith("file:")
+
+
+def gather_sheets(frame: DataFrame, path: str, group: str, sheet: str) -> DataFrame:
+    """Bring the rows of each sheet together, in the tasks that will write them under ``path``.
+
+    Spark's writer numbers files by task, so it needs consecutive ranges of sheets, which take one more pass over
+    ``frame`` to find. In a mounted folder the files are named by their sheet, and any task will do.
+    """
+    # Creating files costs more than filling them, so the tasks are not merged by size.
+    deal = frame.repartition if _is_mounted(frame.sparkSession, path) else frame.repartitionByRange
+    return deal(task_count(frame.sparkSession), group, sheet)
+
+
 def write_sheets(frame: DataFrame, path: str, group: str, sheet: str) -> None:
     """Like ``write_spreadsheet``, for very many small folders: one for each ``group``, which must be a plain name.
 
-    ``sheet`` numbers the parts of a group, each small enough to hold in memory. ``frame`` must be sorted by both,
-    and neither is part of the files.
+    ``sheet`` numbers the parts of a group, each small enough to hold in memory. Neither is part of the files.
+    ``frame`` must be sorted by both, as a whole or within the tasks of ``gather_sheets``.
 
     In a mounted folder Spark's writer may start several processes for every file, to set its permissions. There
     the tasks write the same text themselves, and leave a list of their files.
     """
     spark, rows = frame.sparkSession, frame.drop(sheet)
-    if not files.full_uri(spark, path).startswith("file:"):
+    if not _is_mounted(spark, path):
         write_spreadsheet(rows, path, [group])
         return
 
@@ -68,8 +83,9 @@ def write_sheets(frame: DataFrame, path: str, group: str, sheet: str) -> None:
     clearing.partitionBy(group).save(format="csv")
     names = rows.drop(group).columns
     record = F.to_csv(F.struct(*names), _DIALECT | _UNTRIMMED)
+    number = F.expr(f"repeat('0', 6 - length(STRING({sheet}))) || {sheet}")
     lines = frame.select(
-        F.format_string(f"{group}=%s/part-%06d.csv", group, sheet).alias("path"),
+        F.concat_ws("", F.lit(f"{group}="), group, F.lit("/part-"), number, F.lit(".csv")).alias("path"),
         F.concat(record, F.lit("\n")).alias("content"),
     )
     writing_files(lines, path, f"{BYTE_ORDER_MARK}{','.join(names)}\n").write.parquet(f"{path}/{_SHEET_LIST}")

@@ -152,6 +152,34 @@ def test_lines_that_are_too_many_to_broadcast_are_joined_alike(spark, tmp_path,
     assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == texts
 
 
+def test_records_of_several_lines_do_not_make_the_others_be_staged_again(spark, tmp_path):
+    texts = ["one\ntwo" if note % 100 == 0 else "plain" for note in range(2000)]
+    write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES], ["note_text"], zip(texts))
+    before = scratch_folders(spark)
+    assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == texts
+    stored = sum(spark.read.parquet(str(folder / "rows")).count() for folder in scratch_folders(spark) - before)
+    assert stored < 1.1 * len(texts)
+
+
+def test_marks_that_are_too_many_to_broadcast_set_the_same_lines_apart(spark, tmp_path, large_files, monkeypatch):
+    monkeypatch.setattr(csv_records, "BROADCAST_BLOCKS", 0)
+    texts = ["one\ntwo", "plain", "over several splits\n" * 400, "a,b"] * 3
+    write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES], ["note_text"], zip(texts))
+    assert [note.note_text for note in sorted(read_csv_export(spark, str(tmp_path), NOTES).collect())] == texts
+
+
+def test_every_record_knows_its_file_though_no_path_is_staged(spark, tmp_path):
+    parts = [tmp_path / EXPORT_FILE_NAMES[ROSTER] / f"part {number}.csv" for number in range(6)]
+    for number, part in enumerate(parts):
+        write_csv(part, ["student_id"], [[f"S{number}"]])
+    before = scratch_folders(spark)
+    records = CsvExport(spark, str(tmp_path), ROSTER).records.select("line_no", "text", "file")
+    expected = [(number + 1, f"S{number}", part.as_uri().replace("///", "/")) for number, part in enumerate(parts)]
+    assert sorted(records.collect()) == expected
+    [staged] = scratch_folders(spark) - before
+    assert ".csv" not in str(spark.read.parquet(str(staged / "rows")).collect())
+
+
 def test_large_parts_must_share_their_header(spark, tmp_path, large_files):
     for part, header in enumerate([["student_id", "note_text"], ["note_text", "student_id"]]):
         write_csv(tmp_path / EXPORT_FILE_NAMES[NOTES] / f"part-{part}.csv", header, [["one", "two\nlines"]])

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earlybell.operators import components, near_matches, skew
+from earlybell.operators import components, near_matches, ordering, skew
 from earlybell.operators.components import component_roots
 from earlybell.operators.ordering import RANGE, Ranges, in_rank_order, with_previous, with_rank, with_running_total
+from earlybell.operators.rows import keep_last, last_records
 from earlybell.operators.skew import MIDDLE, HeavyKeys, mark_middles, salted_join
 from earlybell.quality import roster
 from tests.support import assert_same_rows, defined, frame, rows_of
@@ -41,6 +42,24 @@ def test_marking_the_middles_keeps_every_row_and_spares_both_ends(lopsided):
     assert marks.head(11).isna().all() and marks.tail(3).isna().all() and marks.count()["hot"] > 200
 
 
+def test_last_records_are_those_of_the_aggregate_and_are_chosen_before_the_shuffle(lopsided, capsys):
+    records = lopsided.union(lopsided).withColumn("key", F.expr("nullif(key, 'warm')"))
+    kept = last_records(records, ["key"], order="line")
+    assert_same_rows(kept, rows_of(keep_last(records, ["key"], order="line")))
+    kept.explain()
+    assert "row_number(), 1, Partial" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("ranges", [2, 8, 9, 25])
+def test_any_number_of_ranges_is_searched_without_an_interpreted_loop(spark, small_slices, monkeypatch, capsys, ranges):
+    monkeypatch.setattr(ordering, "task_count", lambda spark: ranges)
+    ranked = in_rank_order(spark.range(500), F.struct("id"), "rank")
+    assert ranked.collect() == [(500 - rank, rank) for rank in range(1, 501)]
+    assert ranked.select(F.spark_partition_id(), "rank").toPandas().iloc[:, 0].nunique() == ranges
+    ranked.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("huge_key", ["-1", "NULL"])
 def test_few_rows_of_a_huge_key_stay_together(spark, huge_key):
     rows = spark.range(2_000_000).selectExpr(f"IF(id % 3 = 0, {huge_key}, id % 100000) AS key", "id * 1000 - 7 AS line")

@@ -95,6 +95,16 @@ def test_a_heavy_student_is_summarised_exactly_at_once_and_in_parts(spark, small
         assert (summary.metric_rows, summary.attendance_days, summary.practice_total_q) == (1000, 999, 2000)
 
 
+def test_sessions_keep_their_order_where_the_quick_first_sort_misplaces_them(spark, capsys):
+    lines = [-(2**62), -(2**32) - 1, -1, *(step * 2**32 - step for step in range(16)), 2**63 - 1]
+    records = [(line, student, None, str(place)) for student in "AB" for place, line in enumerate(lines)]
+    metrics = typed_metrics(frame(spark, random.Random(2).sample(records, len(records)), METRICS))
+    summaries = activity.summarize_metrics(metrics, ["student_id"])
+    assert summaries.select("edge_sessions.minutes").collect() == [([*range(11), 17, 18, 19],)] * 2
+    summaries.explain()
+    assert "Sort [(shiftleft(" in capsys.readouterr().out
+
+
 def test_infinite_measures_still_give_a_score(spark, tmp_path):
     metrics = [(line, "S1", "2026-09-01", value, value) for line, value in enumerate(["inf", "-inf", "1e999"])]
     data_dir = write_tables(tmp_path, student_metadata=[(1, "S1")], daily_metrics=metrics)

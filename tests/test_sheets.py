@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from earlybell.storage import files
-from earlybell.storage.spreadsheet import read_sheets, write_sheets, write_spreadsheet
-from tests.support import frame
+from earlybell.storage.spreadsheet import gather_sheets, read_sheets, write_sheets, write_spreadsheet
+from tests.support import csv_records, frame
 
 SCHEMA = "line bigint, name string, note string, score double"
 
@@ -32,6 +32,21 @@ def test_sheets_hold_the_same_bytes_as_spreadsheets(sheets, tmp_path):
     assert len(list((tmp_path / "all sheets").glob("campus=*/*"))) == 7
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_gathered_sheets_follow_one_another_by_name(spark, tmp_path, monkeypatch, capsys, mounted):
+    if not mounted:
+        monkeypatch.setattr(files, "full_uri", lambda spark, path: f"hdfs://cluster{path}")
+    # A sheet is longer than a batch of the writing task.
+    rows = spark.range(90_000).selectExpr("id AS line", "'g' || id % 2 AS campus", "id DIV 22000 AS sheet")
+    gathered = gather_sheets(rows, str(tmp_path / "sheets"), "campus", "sheet")
+    write_sheets(gathered.sortWithinPartitions("campus", "sheet", "line"), str(tmp_path / "sheets"), "campus", "sheet")
+    for campus in range(2):
+        written = csv_records(tmp_path / "sheets" / f"campus=g{campus}")
+        assert [int(record["line"]) for record in written] == list(range(campus, 90_000, 2))
+    gathered.explain()
+    assert ("rangepartitioning" in capsys.readouterr().out) != mounted
+
+
 def test_sheets_do_not_replace_anyone_elses_folder(sheets, tmp_path):
     (tmp_path / "taken").mkdir()
     with pytest.raises(FileExistsError):
