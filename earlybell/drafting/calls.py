@@ -123,6 +123,11 @@ def require_key(spark: SparkSession, service: Service | None) -> None:
         raise InvalidSettings(f"the drafting service needs a key in the executors' environment variable {variable}")
 
 
+def offline_usage(scored: DataFrame) -> dict[str, int]:
+    """The usage when drafting is switched off: no calls or tokens, and one fallback for every at-risk student."""
+    return dict.fromkeys(USAGE_COLUMNS, 0) | {"fallbacks": scored.where(is_at_risk()).count()}
+
+
 def draft(
     scored: DataFrame, templates: Templates, settings: Settings, caller: Caller | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -133,7 +138,7 @@ def draft(
     """
     if caller is None:
         drafted = with_template_drafts(scored, templates)
-        usage = dict.fromkeys(USAGE_COLUMNS, 0) | {"fallbacks": scored.where(is_at_risk()).count()}
+        usage = offline_usage(scored)
     else:
         batches = caller.send(build_requests(scored, settings.batch_size))
         drafted = with_service_drafts(scored, student_answers(batches), templates)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from earlybell.catalog import job
 from earlybell.concurrency import run_together
-from earlybell.drafting.calls import Caller, draft, require_key
+from earlybell.drafting.calls import Caller, draft, offline_usage, require_key
 from earlybell.drafting.protocol import Service
-from earlybell.drafting.templates import DRAFT_COLUMNS, Templates, read_templates
+from earlybell.drafting.templates import DRAFT_COLUMNS, Templates, read_templates, with_template_drafts
 from earlybell.functions.cells import named
 from earlybell.ingest.exports import Exports
 from earlybell.ingest.students import STUDENT_COLUMNS, student_table
@@ -110,11 +110,22 @@ class DailyRun:
         return RunResult(log, {**outputs, STUDENTS: tables[STUDENTS], RUN_LOG: read_run_log(self.spark, self.folder)})
 
     def _write_students(self, log: RunLog) -> DataFrame:
-        scored = materialize(scored_students(self.exports, self.settings))
+        scored = scored_students(self.exports, self.settings)
+        if self.service is None:
+            # Templates are filled row by row, so the scores need no table of their own.
+            students = self._save_students(with_template_drafts(scored, self.templates))
+            log.record_scores(students)
+            log.record_usage(offline_usage(students))
+            return students
+
+        scored = materialize(scored.select(*STUDENT_COLUMNS, *SCORE_COLUMNS, "line_no"))
         log.record_scores(scored)
-        caller = self.service and Caller.for_run(self.service, self.folder, self.settings, self.parallel_calls)
+        caller = Caller.for_run(self.service, self.folder, self.settings, self.parallel_calls)
         drafted, usage = draft(scored, self.templates, self.settings, caller)
         log.record_usage(usage)
+        return self._save_students(drafted)
+
+    def _save_students(self, drafted: DataFrame) -> DataFrame:
         students = drafted.select(*ENRICHED_COLUMNS, "line_no")
         if self.with_roster_columns:
             students = self.exports.extra_columns().added_to(students)

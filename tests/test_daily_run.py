@@ -15,7 +15,15 @@ from earlybell.ingest.exports import Exports
 from earlybell.plans.daily_run import DailyRun, publish_outputs
 from earlybell.settings import COURSE
 from tests.services import recorded_requests, scripted_service
-from tests.support import assert_same_rows, csv_records, defined, write_csv, write_csv_exports, write_tables
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    defined,
+    scratch_folders,
+    write_csv,
+    write_csv_exports,
+    write_tables,
+)
 
 
 def log_in(folder):
@@ -62,6 +70,16 @@ def test_published_outputs_are_listed_and_replace_earlier_ones(spark, odd_dir, t
     assert len(list((tmp_path / "out" / "campus_lists").glob("campus=*"))) == 1
 
 
+def test_without_a_service_the_scores_are_stored_only_in_the_student_table(spark, odd_dir, tmp_path):
+    before, scores = scratch_folders(spark), defined("score_students", odd_dir)
+    result = DailyRun(spark, Exports.from_tables(spark, odd_dir), DEFAULT_TEMPLATES, str(tmp_path), COURSE).run()
+    assert_same_rows(result.outputs["students"].select(*scores[0]), scores)
+    assert log_in(tmp_path)["students_processed"] == len(scores)
+    assert log_in(tmp_path)["fallbacks_triggered"] == len(defined("draft_batches", odd_dir))
+    for folder in scratch_folders(spark) - before:
+        assert "notes_component" not in spark.read.parquet(str(folder / "rows")).columns
+
+
 def test_a_failure_leaves_a_partial_log_and_logs_no_details(spark, tmp_path, caplog):
     # The name and phone are made up.
     data_dir = write_tables(tmp_path / "in", student_metadata=[(1, "S1", "Private Name", "C1", "0501234567")])
